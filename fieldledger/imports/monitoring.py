@@ -247,7 +247,11 @@ def _split_by_kind(existing: DataFrame, protocol: Protocol) -> dict[str, DataFra
     )
     return {
         GROUP.table: entities(existing, GROUP.kind).selectExpr(
-            "entity_id AS id_sites_group", "entity_name AS sites_group_name", "entity_code AS sites_group_code", "id_module"
+            "entity_id AS id_sites_group",
+            "entity_name AS sites_group_name",
+            "entity_code AS sites_group_code",
+            "id_module",
+            "comments",
         ),
         SITE.table: sites.selectExpr(
             "entity_id AS id_base_site",
@@ -257,6 +261,7 @@ def _split_by_kind(existing: DataFrame, protocol: Protocol) -> dict[str, DataFra
             "id_module",
             "geom_local",
             "geom_4326",
+            "comments",
             "parent_id AS id_sites_group",
             SITE.key,
         ),

@@ -131,9 +131,13 @@ def fixed_ids(ids: Ids, *names: str) -> list[Column]:
     return [id_literal(ids[name]).alias(name) for name in names]
 
 
+def _no_comments() -> Column:
+    return F.expr("string(NULL) AS comments")
+
+
 def group_records(groups: DataFrame, ids: Ids, *further: str) -> DataFrame:
     code = F.col("sites_group_name").alias("sites_group_code")
-    return groups.select("id_sites_group", "sites_group_name", code, *fixed_ids(ids, "id_module"), *further)
+    return groups.select("id_sites_group", "sites_group_name", code, *fixed_ids(ids, "id_module"), _no_comments(), *further)
 
 
 def site_records(sites: DataFrame, protocol: Protocol, ids: Ids, *further: str) -> DataFrame:
@@ -145,6 +149,7 @@ def site_records(sites: DataFrame, protocol: Protocol, ids: Ids, *further: str)
         *fixed_ids(ids, "id_type_site", "id_module"),
         "geom_local",
         shape_in_degrees("geom_local").alias("geom_4326"),
+        _no_comments(),
         *further,
     )
 

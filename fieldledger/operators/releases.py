@@ -53,16 +53,14 @@ def _is_withdrawn(column: str) -> Column:
 
 
 def _changed_cells(rows: DataFrame, table_name: str, row_id: str, columns: Sequence[str]) -> DataFrame:
-    cells = ", ".join(f"'{name}', {name}, {entry_of(name)}.new_id" for name in columns)
-    return (
-        rows.where(" OR ".join(f"{entry_of(name)}.new_id != {name}" for name in columns))
-        .selectExpr(
-            f"'{table_name}' AS table_name",
-            f"{row_id} AS row_id",
-            f"stack({len(columns)}, {cells}) AS (column_name, old_id, new_id)",
-        )
-        .where("new_id != old_id")
+    cells = ", ".join(
+        f"struct('{name}' AS column_name, {name} AS old_id, {entry_of(name)}.new_id AS new_id)" for name in columns
     )
+    # As a filter of its own, this test would make Spark infer constraints for every subset of the columns.
+    any_change = " OR ".join(f"{entry_of(name)}.new_id != {name}" for name in columns)
+    return rows.selectExpr(
+        f"'{table_name}' AS table_name", f"{row_id} AS row_id", f"inline(IF({any_change}, array({cells}), NULL))"
+    ).where("new_id != old_id")
 
 
 def renumber_sightings(sightings: DataFrame, lists: Tables) -> Change:

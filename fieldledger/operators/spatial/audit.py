@@ -60,7 +60,7 @@ def find_faults(shapes: DataFrame) -> DataFrame:
     polygons = materialize(_polygon_rings(shapes))
     ring_faults = shapes.select("shape_key", _ring_fault("shape").alias("fault")).where("fault IS NOT NULL")
     found = append_rows(ring_faults, _contacts(polygons), _stray_holes(polygons))
-    first_fault = F.element_at(F.lit(list(FAULTS)), F.min(F.array_position(F.lit(list(FAULTS)), F.col("fault"))).cast("int"))
+    first_fault = F.min_by("fault", F.array_position(F.lit(list(FAULTS)), F.col("fault")))
     verdicts = found.groupBy("shape_key").agg(first_fault.alias("reason"), F.collect_set("contact").alias("contacts"))
     return verdicts.where("reason IS NOT NULL")
 

@@ -86,11 +86,11 @@ def outside_own_site(sightings: DataFrame, dataset_sites: DataFrame, tolerance:
 
 
 def _anchors(piece_rows: DataFrame) -> DataFrame:
-    """The first vertex ``p`` of each ring, with its grid row and its band of columns."""
+    """One vertex ``p`` of each line or ring, and every lone point, with its grid row and its band of columns."""
     return (
         rings(piece_rows)
-        .where("size(ring) > 0")
-        .selectExpr("* EXCEPT (piece_no, dim, ring)", "piece_no AS anchor_piece", "get(ring, 0) AS p")
+        .selectExpr("*", "posexplode(IF(dim IN (1, 2), slice(ring, 1, 1), ring)) AS (vertex_no, p)")
+        .selectExpr("* EXCEPT (piece_no, dim, ring_no, ring, vertex_no)", "struct(piece_no, ring_no, vertex_no) AS anchor")
         .selectExpr("*", f"floor(p.x / {_CELL} / {_CELLS_PER_BAND}) AS band", f"floor(p.y / {_CELL}) AS iy")
     )
 
@@ -111,7 +111,7 @@ def _ray_edges(piece_rows: DataFrame, extent: Extent) -> DataFrame:
 
 def _enclosed(anchors_and_edges: DataFrame) -> DataFrame:
     crossings = anchors_and_edges.where(f"p.x >= west AND {planar.crosses_ray(*'abp')}")
-    tests = crossings.groupBy("fid", "id_dataset", "id_area", _LINK, "piece_no", "anchor_piece", "ring_no")
+    tests = crossings.groupBy("fid", "id_dataset", "id_area", _LINK, "piece_no", "anchor")
     return tests.count().where("count % 2 = 1")
 
 

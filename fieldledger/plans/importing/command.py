@@ -84,8 +84,7 @@ def run_imports(
         return append_rows(*counts)
 
     summary = append_rows(*together(spark, *(partial(run, name) for name in names)))
-    summaries = out / "summary"
-    return (summaries / f"run={len(summaries.names()) + 1}").write_once(lambda: summary.withColumn("run_date", F.lit(run_date)))
+    return (out / "summary").next_run().write_once(lambda: summary.withColumn("run_date", F.lit(run_date)))
 
 
 def run_imports_command(

@@ -74,9 +74,9 @@ def approve_and_reimport(
     data_dir: str,
     out_dir: str | None = None,
     run_date: datetime.date = DEFAULT_RUN_DATE,
-    second_run_date: datetime.date = DEFAULT_RUN_DATE + datetime.timedelta(weeks=1),
+    pause: datetime.timedelta = datetime.timedelta(weeks=1),
 ) -> DataFrame:
-    """Import, tick the drafts that are ready, and import again from what the first run wrote.
+    """Import, tick the drafts that are ready, and import again, a ``pause`` later, from what the first run wrote.
 
     Returns the rows that either run imported. A row of the second run never joins a survey of the first.
     """
@@ -89,7 +89,7 @@ def approve_and_reimport(
 
     ticks, _ = together(spark, ready_drafts, lambda: _import_sightings(store, tables, label, tables.occurrence_staging, run_date))
     approved = update_subset(store.snapshot(STAGING), is_draft(), lambda drafts: update_from(drafts, ticks, ["fid"]))
-    _import_sightings(store, tables, f"{label}.approved", approved, second_run_date)
+    _import_sightings(store, tables, f"{label}.approved", approved, run_date + pause)
     return store.read(LEDGER).selectExpr(
         "fid", f"{BATCH} AS run_no", "date_import", "survey_fid", "survey_rows", "id_releve", "id_occurrence"
     )

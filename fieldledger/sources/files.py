@@ -37,6 +37,7 @@ def read_deliveries(
 
     Columns are bound by name; absent ones and empty text are null. Lists and shapes are JSON text. The
     CSV files under one path must share a header, which Spark verifies, but each path may have its own.
+    In a CSV file with Windows line ends, Spark reads those inside a cell as plain line feeds.
     Rows without a ``fid`` are numbered after the largest delivered one.
     """
     cells = dict.fromkeys([*layout, WHOLE_LINE, "source_file"], "string")
@@ -62,7 +63,7 @@ def export_csv(tables: Mapping[str, DataFrame], out: Folder) -> Folder:
         writes = (partial(table.write.options(**CSV_DIALECT).csv, (edition / name).path) for name, table in tables.items())
         together(out.spark, *writes)
         if current.exists():
-            current.move_to(superseded / f"{len(superseded.names()) + 1:06d}")
+            current.move_to(superseded.next_run())
 
     current.publish(write)
     return current

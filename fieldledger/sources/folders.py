@@ -54,6 +54,11 @@ class Folder:
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def next_run(self) -> Folder:
+        """The next free path in a series ``run=1``, ``run=2`` and so on."""
+        taken = (int(name.removeprefix("run=")) for name in self.names())
+        return self / f"run={max(taken, default=0) + 1}"
+
     def signature(self) -> str:
         """Text that changes when files below this path are added, removed or replaced."""
         content = self._file_system.getContentSummary(self._hadoop_path)
