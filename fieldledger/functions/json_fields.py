@@ -5,7 +5,7 @@ Text that is null, isn't strict JSON or isn't an object has no keys and no value
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,32 +25,32 @@ def _parsed(text: Column | str, data_type: str) -> Column:
     return F.get(values, F.lit(1) - F.array_size(values))
 
 
-def _value(text: Column | str, key: str) -> Column:
-    return _parsed(text, f"struct<`{key}`: variant>")[key]
+def _value(text: Column | str, key: str, data_type: str) -> Column:
+    return _parsed(text, f"struct<`{key}`: {data_type}>")[key]
 
 
 def _only_if(value: Column, data_type: str) -> Column:
     return F.when(F.schema_of_variant(value) == data_type, F.try_variant_get(value, "$", data_type))
 
 
-def _with(value: Column, use) -> Column:
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     # Binding a lambda variable evaluates the value once, however often it is used.
     return F.transform(F.array(value), use)[0]
 
 
 def integer_at(text: Column | str, key: str) -> Column:
     """The key's value if it is a JSON integer; ``"7"`` and ``7.0`` are not."""
-    return _with(_value(text, key), lambda value: _only_if(value, "BIGINT"))
+    return _value(text, key, "bigint")
 
 
 def string_at(text: Column | str, key: str) -> Column:
     """The key's value if it is a JSON string."""
-    return _with(_value(text, key), lambda value: _only_if(value, "STRING"))
+    return _with(_value(text, key, "variant"), lambda value: _only_if(value, "STRING"))
 
 
 def integers_at(text: Column | str, key: str) -> Column:
     """The distinct JSON integers in the key's array; null if it holds no array."""
-    elements = F.try_variant_get(_value(text, key), "$", "array<variant>")
+    elements = F.try_variant_get(_value(text, key, "variant"), "$", "array<variant>")
     return F.array_distinct(F.array_compact(F.transform(elements, lambda value: _only_if(value, "BIGINT"))))
 
 

@@ -1,7 +1,7 @@
-"""Short keys that stand for many columns in groupings and joins.
+"""Short keys that stand for many columns in groupings and joins, and keep vertex lists out of shuffles.
 
-A key is the SHA-256 digest of the values. Rows share it when they are equal in all of them, nulls
-included, and it keeps long texts and vertex lists out of shuffles.
+Rows share a key when they are equal in all its values, nulls included. A key is a hash of 128 bits, so
+even among a trillion different rows the chance that any two share one is about one in 10^15.
 """
 
 from __future__ import annotations
@@ -9,15 +9,41 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fieldledger.functions.json_fields import json_object
+from fieldledger.functions.shapes import only_ring
 
 
-def digest(*values: Column | str) -> Column:
-    """The key of values that hold no floating-point numbers."""
-    columns = (F.col(value) if isinstance(value, str) else value for value in values)
-    return F.unhex(F.sha2(json_object(*(column.alias(str(place)) for place, column in enumerate(columns))), 256))
+def digest(*values: str) -> Column:
+    """The key of some SQL values. They are plain, except that the last may be a flat list without nulls."""
+    return _hashed(*map(_marked, values))
 
 
-def fingerprint(shape: str, *others: Column | str) -> Column:
-    """The key of a shape and any other values. NaN equals NaN, and the two zeros are equal."""
-    return digest(F.regexp_replace(F.to_json(shape), r'":-0\.0(?=[,}])', '":0.0'), *others)
+def fingerprint(shape: str, *others: str) -> Column:
+    """The key of a shape and of other values as for ``digest``. NaN equals NaN, and the two zeros are equal."""
+    # The hash of a nested value sees neither its nulls nor where its lists end, so these are hashed too.
+    vertex = "int(v IS NULL) + 2 * int(v.x IS NULL) + 4 * int(v.y IS NULL)"
+    ring = f"struct({_length('ring')}, transform(ring, v -> {vertex}))"
+    piece = f"struct(piece IS NULL, piece.dim IS NULL, {_length('piece.rings')}, transform(piece.rings, ring -> {ring}))"
+    # One complete list of vertices has no such structure to record.
+    complete = (f"array_contains({only_ring(shape)}.{axis}, double('nan')) IS FALSE" for axis in "xy")
+    is_plain = f"get({shape}.pieces, 0).dim IS NOT NULL AND {' AND '.join(complete)}"
+    structure = [
+        *(f"{part} IS NULL" for part in (shape, f"{shape}.type", f"{shape}.srid")),
+        _length(f"{shape}.pieces"),
+        _length(only_ring(shape)),
+        f"IF({is_plain}, NULL, transform({shape}.pieces, piece -> {piece}))",
+    ]
+    return _hashed(*structure, shape, *map(_marked, others))
+
+
+def _marked(value: str) -> str:
+    # xxhash64 skips nulls, so it is told where they are.
+    return f"{value} IS NULL, {value}"
+
+
+def _length(array: str) -> str:
+    return f"coalesce(array_size({array}), -1)"
+
+
+def _hashed(*parts: str) -> Column:
+    halves = (f"lpad(hex(xxhash64({seed}, {', '.join(parts)})), 16, '0')" for seed in (1, 2))
+    return F.expr(f"unhex(concat({', '.join(halves)}))")

@@ -1,21 +1,26 @@
-"""Formulas on points and segments in the plane, as SQL text over columns of ``struct<x, y>``.
+"""Formulas on points and segments in the plane, as SQL text. A point ``p`` is the columns ``p_x`` and ``p_y``.
 
-They use plain arithmetic only, so the joins that apply them stay in generated code.
+They are plain arithmetic on flat columns, so the joins that apply them compile to tight loops.
 """
 
 from __future__ import annotations
 
 
+def as_point(vertex: str, name: str) -> list[str]:
+    """The two columns of the point that a ``struct<x, y>`` holds."""
+    return [f"{vertex}.{axis} AS {name}_{axis}" for axis in "xy"]
+
+
 def side(a: str, b: str, p: str) -> str:
     """1 if ``p`` is left of the line from ``a`` to ``b``, -1 if it is right of it, 0 if it is on it."""
-    return f"signum(({b}.x - {a}.x) * ({p}.y - {a}.y) - ({b}.y - {a}.y) * ({p}.x - {a}.x))"
+    return f"signum(({b}_x - {a}_x) * ({p}_y - {a}_y) - ({b}_y - {a}_y) * ({p}_x - {a}_x))"
 
 
 def boxes_meet(a: str, b: str, c: str, d: str) -> str:
     """The bounding boxes of the segments ``ab`` and ``cd`` share a point."""
     return " AND ".join(
-        f"least({a}.{axis}, {b}.{axis}) <= greatest({c}.{axis}, {d}.{axis}) AND "
-        f"least({c}.{axis}, {d}.{axis}) <= greatest({a}.{axis}, {b}.{axis})"
+        f"least({a}_{axis}, {b}_{axis}) <= greatest({c}_{axis}, {d}_{axis}) AND "
+        f"least({c}_{axis}, {d}_{axis}) <= greatest({a}_{axis}, {b}_{axis})"
         for axis in "xy"
     )
 
@@ -37,16 +42,16 @@ def segments_meet(a: str, b: str, c: str, d: str) -> str:
 
 def run_opposite(a: str, b: str, c: str, d: str) -> str:
     """``ab`` and ``cd`` lie on one line and point in opposite directions."""
-    along = f"({b}.x - {a}.x) * ({d}.x - {c}.x) + ({b}.y - {a}.y) * ({d}.y - {c}.y)"
+    along = f"({b}_x - {a}_x) * ({d}_x - {c}_x) + ({b}_y - {a}_y) * ({d}_y - {c}_y)"
     return f"({side(a, b, c)} = 0 AND {side(a, b, d)} = 0 AND {along} < 0)"
 
 
 def crosses_ray(a: str, b: str, p: str) -> str:
     """``ab`` crosses the ray from ``p`` to the east. A point is inside a polygon if an odd number of edges do."""
-    return f"(({a}.y > {p}.y) != ({b}.y > {p}.y) AND {side(a, b, p)} = signum({b}.y - {a}.y))"
+    return f"(({a}_y > {p}_y) != ({b}_y > {p}_y) AND {side(a, b, p)} = signum({b}_y - {a}_y))"
 
 
 def distance_to_segment(a: str, b: str, p: str) -> str:
-    dx, dy, px, py = f"({b}.x - {a}.x)", f"({b}.y - {a}.y)", f"({p}.x - {a}.x)", f"({p}.y - {a}.y)"
+    dx, dy, px, py = f"({b}_x - {a}_x)", f"({b}_y - {a}_y)", f"({p}_x - {a}_x)", f"({p}_y - {a}_y)"
     along = f"least(1, greatest(0, try_divide({px} * {dx} + {py} * {dy}, {dx} * {dx} + {dy} * {dy})))"
     return f"sqrt(pow({px} - {along} * {dx}, 2) + pow({py} - {along} * {dy}, 2))"

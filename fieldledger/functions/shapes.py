@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from fieldledger.schemas import LOCAL_SRID
 
 
+def only_ring(shape: str) -> str:
+    """SQL for the vertices of a shape that is a single list of them, as nearly all are; else null."""
+    rings = f"get({shape}.pieces, 0).rings"
+    return f"IF(array_size({shape}.pieces) = 1 AND array_size({rings}) = 1, get({rings}, 0), NULL)"
+
+
 def _vertices(shape: str) -> str:
-    # flatten is fast but gives null as soon as one list is null; only such shapes take the second way.
-    rings = f"{shape}.pieces.rings"
-    return f"coalesce(flatten(flatten({rings})), flatten(array_compact(flatten(array_compact({rings})))), array())"
+    all_rings = f"flatten(array_compact(flatten(array_compact({shape}.pieces.rings))))"
+    return f"coalesce({only_ring(shape)}, {all_rings}, array())"
 
 
 def _is_finite(shape: str) -> str:
@@ -19,16 +24,15 @@ def _is_finite(shape: str) -> str:
     return f"forall({_vertices(shape)}, v -> abs(v.x) < double('inf') AND abs(v.y) < double('inf')) IS TRUE"
 
 
-def vertices(shape: str) -> Column:
-    """All stored vertices in order; empty for a null shape."""
-    return F.expr(_vertices(shape))
-
-
 def vertex_count(shape: str) -> Column:
     """The number of stored vertices; null for a null shape."""
     return F.expr(f"IF({shape} IS NULL, NULL, bigint(size({_vertices(shape)})))")
 
 
+def has_vertices(shape: str, at_least: int = 1) -> Column:
+    return F.expr(f"size({_vertices(shape)}) >= {at_least}")
+
+
 def first_vertex(shape: str) -> Column:
     return F.expr(f"get({_vertices(shape)}, 0)")
 

@@ -35,7 +35,7 @@ def first_that_applies(cases: dict[str, Column | str], otherwise: str | None = N
 def all_that_apply(cases: dict[str, Column | str]) -> Column:
     """The names, which hold no comma, of all conditions that are true, as an array in the given order.
 
-    Filtering an array would take a lambda, and with it the whole projection out of generated code.
+    Dropping the nulls from an array would take a lambda, inside which Spark doesn't compile the conditions.
     """
     names = F.concat_ws(",", *(F.when(_condition(holds), name) for name, holds in cases.items()))
     return F.regexp_extract_all(names, F.lit("[^,]+"), 0)

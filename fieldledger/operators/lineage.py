@@ -26,9 +26,9 @@ def survey_claims(surveys: DataFrame, *keep: str) -> DataFrame:
 
 def occurrence_claims(occurrences: DataFrame) -> DataFrame:
     """The pairs ``(id_occurrence, fid)`` that the occurrences' JSON names."""
-    # Generating the value keeps Spark from parsing the JSON a second time for the filter.
-    fid = F.explode(F.array(integer_at("additional_fields", OCCURRENCE_LINEAGE_KEY)))
-    return occurrences.select("id_occurrence", fid.alias("fid")).where("fid IS NOT NULL")
+    parsed = occurrences.select("id_occurrence", integer_at("additional_fields", OCCURRENCE_LINEAGE_KEY).alias("fid"))
+    # Spark would push a plain filter below the projection, and so parse the JSON twice.
+    return parsed.selectExpr("id_occurrence", "explode(IF(fid IS NULL, NULL, array(fid))) AS fid")
 
 
 def first_claims(claims: DataFrame, id_column: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from fieldledger.sources.tables import Tables
 # The staging columns that hold the id of a list entry.
 LISTED_COLUMNS = ("id_dataset", "id_digitiser", "cd_nom", "cd_hab", *TERM_COLUMNS)
 
+MAX_INLINE_TERMS = 5_000
+
 LIST_KEYS = {
     "persons": ["id_role"],
     "taxa": ["cd_nom"],
@@ -49,17 +51,54 @@ def list_behind(lists: Tables, column: str) -> DataFrame:
     return register(lists.registers, {"id_dataset": "dataset", "cd_hab": "habitat"}[column])
 
 
-def entry_of(column: str) -> str:
-    """The name of the struct that ``with_entries`` adds for a column."""
-    return f"_entry_{column}"
+class Entries:
+    """SQL about the list entries that some of the ``LISTED_COLUMNS`` refer to, for rows that ``joined`` returns.
+
+    Each column takes one join. The vocabulary, which sixteen columns refer to, is instead written into
+    the expressions as constants, unless it has more than ``MAX_INLINE_TERMS``.
+    """
+
+    def __init__(self, lists: Tables, columns: Iterable[str]):
+        self._lists, self._columns, self._terms = lists, list(columns), []
+        if not set(self._columns).isdisjoint(TERM_COLUMNS):
+            terms = lists.terms.selectExpr("id_nomenclature AS id", "mnemo_type", "new_id", "withdrawn")
+            self._terms = terms.take(MAX_INLINE_TERMS + 1)
+        if len(self._terms) <= MAX_INLINE_TERMS:
+            self._columns = [column for column in self._columns if column not in TERM_COLUMNS]
+
+    def joined(self, rows: DataFrame, spread_by: str = "fid") -> DataFrame:
+        for column in self._columns:
+            entries = list_behind(self._lists, column)
+            facts = (name for name in entries.columns if name in ("entry_id", "mnemo_type", "new_id", "withdrawn"))
+            named = entries.selectExpr(f"entry_id AS {column}", *(f"{fact} AS _{fact}_{column}" for fact in facts))
+            rows = look_up(rows, named, column, spread_by=spread_by)
+        return rows
+
+    def is_listed(self, column: str) -> str:
+        if column in self._columns:
+            return f"_entry_id_{column} IS NOT NULL"
+        # One text is much lighter on the planner than hundreds of numbers.
+        return f"array_contains(from_json('{[term.id for term in self._terms]}', 'array<bigint>'), {column})"
+
+    def has_type(self, column: str, term_type: str) -> str:
+        if column in self._columns:
+            return f"_mnemo_type_{column} <=> '{term_type}'"
+        return _is_among(column, [term.id for term in self._terms if term.mnemo_type == term_type])
+
+    def is_withdrawn(self, column: str) -> str:
+        if column in self._columns:
+            return f"_withdrawn_{column} IS TRUE"
+        return _is_among(column, [term.id for term in self._terms if term.withdrawn])
+
+    def new_id(self, column: str) -> str:
+        if column in self._columns:
+            return f"_new_id_{column}"
+        pairs = ", ".join(f"{term.id}L, {term.new_id}L" for term in self._terms if term.new_id is not None)
+        return f"map({pairs})[{column}]" if pairs else "bigint(NULL)"
 
 
-def with_entries(rows: DataFrame, lists: Tables, fields: Mapping[str, str], spread_by: str = "fid") -> DataFrame:
-    """For each listed column, add a struct of the given fields of its entry, or null if its id isn't listed."""
-    for column, wanted in fields.items():
-        entries = list_behind(lists, column).selectExpr(f"entry_id AS {column}", f"struct({wanted}) AS {entry_of(column)}")
-        rows = look_up(rows, entries, column, spread_by=spread_by)
-    return rows
+def _is_among(column: str, ids: list[int]) -> str:
+    return f"({column} IN ({', '.join(f'{number}L' for number in ids)})) IS TRUE" if ids else "false"
 
 
 def broken_keys(table: DataFrame, key: list[str]) -> DataFrame:
@@ -109,13 +148,13 @@ def _link_problems(lists: Tables) -> DataFrame:
     link = "id_cor_dataset_site"
     firsts = lists.dataset_sites.groupBy("id_area", "id_dataset").agg(F.min(link).alias("first_link"))
     links = look_up(lists.dataset_sites, firsts, ["id_area", "id_dataset"], spread_by=link)
+    entries = Entries(lists, ["id_dataset"])
     problems = {
-        "unknown_dataset": f"{entry_of('id_dataset')} IS NULL",
+        "unknown_dataset": f"NOT {entries.is_listed('id_dataset')}",
         "no_shape": ~is_usable("geom"),
         "repeated_pair": f"first_link < {link}",
     }
-    links = with_entries(links, lists, {"id_dataset": "entry_id"}, spread_by=link)
-    return links.select(F.lit("dataset_site"), link, F.explode(all_that_apply(problems)))
+    return entries.joined(links, link).select(F.lit("dataset_site"), link, F.explode(all_that_apply(problems)))
 
 
 def entry_picklists(lists: Tables) -> dict[str, DataFrame]:

@@ -6,7 +6,7 @@ that it has now, so a replacement that is itself replaced moves one step only.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from fieldledger.functions.text import first_that_applies
 from fieldledger.functions.workflow import is_pending
 from fieldledger.operators.joins import look_up
-from fieldledger.operators.lists import LISTED_COLUMNS, entry_of, list_behind, with_entries
+from fieldledger.operators.lists import LISTED_COLUMNS, Entries, list_behind
 from fieldledger.operators.updates import append_rows
 from fieldledger.operators.validation import with_dead_links
 from fieldledger.operators.vocabulary import TermDefaults, default_of_cell, id_literal, term_cells
-from fieldledger.schemas import TERM_COLUMNS
+from fieldledger.schemas import INPUT_TABLES, TERM_COLUMNS
 from fieldledger.sources.tables import Tables
 
 LINK_ID = "id_cor_dataset_site"
@@ -35,90 +35,72 @@ class Change(NamedTuple):
     log: DataFrame
 
 
-def _with_futures(rows: DataFrame, lists: Tables, columns: Iterable[str], row_id: str = "fid") -> DataFrame:
-    return with_entries(rows, lists, dict.fromkeys(columns, "new_id, withdrawn"), spread_by=row_id)
-
-
-def _links_with_futures(lists: Tables) -> DataFrame:
-    area = F.expr("struct(area_new_id AS new_id, area_withdrawn AS withdrawn)")
-    return _with_futures(lists.dataset_sites, lists, ["id_dataset"], LINK_ID).withColumn(entry_of("id_area"), area)
-
-
-def _renumbered(column: str) -> Column:
-    return F.expr(f"coalesce({entry_of(column)}.new_id, {column})")
-
-
-def _is_withdrawn(column: str) -> Column:
-    return F.expr(f"{entry_of(column)}.withdrawn IS TRUE")
-
-
-def _changed_cells(rows: DataFrame, table_name: str, row_id: str, columns: Sequence[str]) -> DataFrame:
-    cells = ", ".join(
-        f"struct('{name}' AS column_name, {name} AS old_id, {entry_of(name)}.new_id AS new_id)" for name in columns
-    )
+def _renumbered(rows: DataFrame, table_name: str, row_id: str, new_ids: Mapping[str, str]) -> Change:
+    updated = rows.withColumns({name: F.expr(f"coalesce({new}, {name})") for name, new in new_ids.items()})
+    cells = ", ".join(f"struct('{name}' AS column_name, {name} AS old_id, {new} AS new_id)" for name, new in new_ids.items())
     # As a filter of its own, this test would make Spark infer constraints for every subset of the columns.
-    any_change = " OR ".join(f"{entry_of(name)}.new_id != {name}" for name in columns)
-    return rows.selectExpr(
-        f"'{table_name}' AS table_name", f"{row_id} AS row_id", f"inline(IF({any_change}, array({cells}), NULL))"
-    ).where("new_id != old_id")
+    any_change = " OR ".join(f"{new} != {name}" for name, new in new_ids.items())
+    changed = f"IF({any_change}, filter(array({cells}), cell -> cell.new_id != cell.old_id), NULL)"
+    log = rows.selectExpr(f"'{table_name}' AS table_name", f"{row_id} AS row_id", f"{changed} AS changed")
+    return Change(updated.selectExpr(*INPUT_TABLES[table_name]), log.selectExpr("table_name", "row_id", "inline(changed)"))
 
 
 def renumber_sightings(sightings: DataFrame, lists: Tables) -> Change:
     """The sightings with the new ids, and one row per changed cell."""
-    judged = _with_futures(sightings, lists, LISTED_COLUMNS)
-    renumbered = judged.withColumns({name: _renumbered(name) for name in LISTED_COLUMNS})
-    cells = _changed_cells(judged, "occurrence_staging", "fid", LISTED_COLUMNS)
-    return Change(renumbered.selectExpr(*sightings.columns), cells)
+    entries = Entries(lists, LISTED_COLUMNS)
+    new_ids = {name: entries.new_id(name) for name in LISTED_COLUMNS}
+    return _renumbered(entries.joined(sightings), "occurrence_staging", "fid", new_ids)
 
 
-def renumber_links(lists: Tables) -> Change:
+def renumber_links(links: DataFrame, lists: Tables) -> Change:
     """The links between datasets and areas with the new ids, and one row per changed cell."""
-    columns = ["id_dataset", "id_area"]
-    judged = _links_with_futures(lists)
-    renumbered = judged.withColumns({name: _renumbered(name) for name in columns})
-    cells = _changed_cells(judged, "dataset_sites", LINK_ID, columns)
-    return Change(renumbered.select(*lists.dataset_sites.columns), cells)
+    entries = Entries(lists, ["id_dataset"])
+    new_ids = {"id_dataset": entries.new_id("id_dataset"), "id_area": "area_new_id"}
+    return _renumbered(entries.joined(links, LINK_ID), "dataset_sites", LINK_ID, new_ids)
 
 
 def delete_sightings(sightings: DataFrame, lists: Tables) -> Change:
     """The sightings without those of withdrawn taxa, and one row per deletion."""
-    judged = _with_futures(sightings, lists, ["cd_nom"])
-    deleted = judged.where(_is_withdrawn("cd_nom")).selectExpr(
+    entries = Entries(lists, ["cd_nom"])
+    judged, is_deleted = entries.joined(sightings), F.expr(entries.is_withdrawn("cd_nom"))
+    deleted = judged.where(is_deleted).selectExpr(
         "'occurrence_staging' AS table_name", "fid AS row_id", "'taxon' AS cause", "cd_nom AS withdrawn_id"
     )
-    return Change(judged.where(~_is_withdrawn("cd_nom")).selectExpr(*sightings.columns), deleted)
+    return Change(judged.where(~is_deleted).selectExpr(*sightings.columns), deleted)
 
 
-def delete_links(lists: Tables) -> Change:
+def delete_links(links: DataFrame, lists: Tables) -> Change:
     """The links without those of withdrawn datasets and areas, and one row per deletion."""
-    cause = first_that_applies({"dataset": _is_withdrawn("id_dataset"), "area": _is_withdrawn("id_area")})
-    judged = _links_with_futures(lists).withColumn("cause", cause)
+    entries = Entries(lists, ["id_dataset"])
+    cause = first_that_applies({"dataset": entries.is_withdrawn("id_dataset"), "area": "area_withdrawn"})
+    judged = entries.joined(links, LINK_ID).withColumn("cause", cause)
     deleted = judged.where("cause IS NOT NULL").selectExpr(
         "'dataset_sites' AS table_name",
         f"{LINK_ID} AS row_id",
         "cause",
         "IF(cause = 'dataset', id_dataset, id_area) AS withdrawn_id",
     )
-    return Change(judged.where("cause IS NULL").select(*lists.dataset_sites.columns), deleted)
+    return Change(judged.where("cause IS NULL").select(*links.columns), deleted)
 
 
 def clear_deleted_links(sightings: DataFrame, lists: Tables) -> DataFrame:
     """Empty the ids of withdrawn habitats and of surveys and occurrences that are gone; adds ``n_cleared``."""
-    linked = with_dead_links(sightings, lists.stored_surveys, lists.stored_occurrences)
-    gone = {
-        "cd_hab": _is_withdrawn("cd_hab"),
-        "id_releve": F.col("survey_is_gone"),
-        "id_occurrence": F.col("occurrence_is_gone"),
-    }
-    changes = {name: F.when(~is_gone, F.col(name)) for name, is_gone in gone.items()}
-    changes["n_cleared"] = sum(is_gone.cast("int") for is_gone in gone.values())
-    return _with_futures(linked, lists, ["cd_hab"]).withColumns(changes).selectExpr(*sightings.columns, "n_cleared")
+    entries = Entries(lists, ["cd_hab"])
+    linked = entries.joined(with_dead_links(sightings, lists.stored_surveys, lists.stored_occurrences))
+    gone = {"cd_hab": entries.is_withdrawn("cd_hab"), "id_releve": "survey_is_gone", "id_occurrence": "occurrence_is_gone"}
+    changes = {name: F.expr(f"IF({is_gone}, NULL, {name})") for name, is_gone in gone.items()}
+    changes["n_cleared"] = F.expr(" + ".join(f"int({is_gone})" for is_gone in gone.values()))
+    return linked.withColumns(changes).selectExpr(*sightings.columns, "n_cleared")
 
 
 def reset_withdrawn_terms(sightings: DataFrame, lists: Tables, defaults: TermDefaults) -> Change:
     """The sightings with each withdrawn term replaced by its column's default, and one row per such cell."""
-    resets = {name: F.when(_is_withdrawn(name), id_literal(defaults[name])).otherwise(F.col(name)) for name in TERM_COLUMNS}
-    updated = _with_futures(sightings, lists, TERM_COLUMNS).withColumns(resets).selectExpr(*sightings.columns)
+    entries = Entries(lists, TERM_COLUMNS)
+    resets = {
+        name: F.when(F.expr(entries.is_withdrawn(name)), id_literal(default)).otherwise(F.col(name))
+        for name, default in defaults.items()
+    }
+    updated = entries.joined(sightings).withColumns(resets).selectExpr(*sightings.columns)
     withdrawn = lists.terms.where("withdrawn").select("id_nomenclature")
     cells = look_up(term_cells(sightings, ["fid"]), withdrawn, "id_nomenclature", "left_semi")
     log = cells.selectExpr("fid", "column_name", "id_nomenclature AS old_id")
@@ -140,24 +122,24 @@ def blocked_deletes(sightings: DataFrame, lists: Tables) -> DataFrame:
 
 def apply_release(sightings: DataFrame, lists: Tables, defaults: TermDefaults) -> DataFrame:
     """Every rule at once. Adds ``action`` (deleted, changed or same) and ``blocked``; withdrawal wins over a new id."""
+    entries = Entries(lists, LISTED_COLUMNS)
     if_withdrawn = {
-        **{name: F.col(name) for name in ("id_dataset", "id_digitiser", "cd_nom")},
-        "cd_hab": id_literal(None),
-        **{name: id_literal(defaults[name]) for name in TERM_COLUMNS},
+        **{name: name for name in ("id_dataset", "id_digitiser", "cd_nom")},
+        **{name: "NULL" if default is None else default for name, default in {"cd_hab": None, **defaults}.items()},
     }
-    changes = {name: F.when(_is_withdrawn(name), new).otherwise(_renumbered(name)) for name, new in if_withdrawn.items()}
-    ids = f"array({', '.join(LISTED_COLUMNS)})"
-    action = first_that_applies({"deleted": _is_withdrawn("cd_nom"), "changed": f"_old_ids != {ids}"}, otherwise="same")
-    return (
-        _with_futures(sightings, lists, LISTED_COLUMNS)
-        .withColumns({**changes, "_old_ids": F.expr(ids)})
-        .withColumns({"action": action, "blocked": _is_withdrawn("id_dataset") | _is_withdrawn("id_digitiser")})
-        .selectExpr(*sightings.columns, "action", "blocked")
-    )
+    kept = ", ".join(f"IF({entries.is_withdrawn(name)}, bigint({new}), {name})" for name, new in if_withdrawn.items())
+    moved = ", ".join(f"IF({entries.is_withdrawn(name)}, NULL, {entries.new_id(name)})" for name in if_withdrawn)
+    action = {"deleted": entries.is_withdrawn("cd_nom"), "changed": f"_ids != array({', '.join(if_withdrawn)})"}
+    outcome = {
+        **{name: F.expr(f"get(_ids, {position})") for position, name in enumerate(if_withdrawn)},
+        "action": first_that_applies(action, otherwise="same"),
+        "blocked": F.expr(" OR ".join(map(entries.is_withdrawn, BLOCKING_COLUMNS.values()))),
+    }
+    new_ids = F.expr(f"zip_with(array({moved}), array({kept}), (moved, kept) -> coalesce(moved, kept))")
+    judged = entries.joined(sightings).withColumn("_ids", new_ids)
+    return judged.withColumns(outcome).selectExpr(*sightings.columns, "action", "blocked")
 
 
-def release_links(lists: Tables) -> DataFrame:
+def release_links(links: DataFrame, lists: Tables) -> DataFrame:
     """The links that outlive the release, with their new ids."""
-    kept = _links_with_futures(lists).where(~_is_withdrawn("id_dataset") & ~_is_withdrawn("id_area"))
-    renumbered = kept.withColumns({name: _renumbered(name) for name in ("id_dataset", "id_area")})
-    return renumbered.select(*lists.dataset_sites.columns)
+    return renumber_links(delete_links(links, lists).table, lists).table

@@ -37,8 +37,8 @@ SURVEY_COLUMNS = [name for name in STORED_SURVEYS if name != "observers"]
 OCCURRENCE_COLUMNS = [name for name in STORED_OCCURRENCES if name != "countings"]
 
 
-def survey_key(team: Column | str) -> Column:
-    """The key that sightings share when they agree in place, time span, method and ``team``."""
+def survey_key(team: str) -> Column:
+    """The key that sightings share when they agree in place, time span, method and ``team``, which is SQL."""
     return fingerprint("geom_local", *(name for name in SURVEY_FIELDS if name != "geom_local"), team)
 
 
@@ -81,7 +81,8 @@ def build_surveys(sightings: DataFrame, persons: DataFrame, after: int = 0) -> D
 
 
 def _with_survey_key(sightings: DataFrame, persons: DataFrame) -> DataFrame:
-    return with_team(sightings, team_names(sightings, persons)).withColumn("survey_key", survey_key(listed("names")))
+    named = with_team(sightings, team_names(sightings, persons))
+    return named.withColumn("survey_key", survey_key("array_join(names, ', ')"))
 
 
 def _fids() -> Column:

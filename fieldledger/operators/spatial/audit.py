@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldledger.functions import planar
-from fieldledger.functions.shapes import is_finite, vertex_count
+from fieldledger.functions.shapes import is_finite, only_ring, vertex_count
 from fieldledger.functions.text import first_that_applies
 from fieldledger.operators.joins import attach
 from fieldledger.operators.spatial.segments import (
@@ -83,7 +83,9 @@ def _ring_fault(shape: str) -> Column:
 
 
 def _is_suspect(shape: str) -> Column:
-    return F.expr(f"array_contains({shape}.pieces.dim, 2)") | _ring_fault(shape).isNotNull()
+    is_sound_line = f"(get({only_ring(shape)}, 0) != get({only_ring(shape)}, 1)) IS TRUE"
+    dims = f"{shape}.pieces.dim"
+    return F.expr(f"array_contains({dims}, 2) OR array_contains({dims}, 1) AND NOT {is_sound_line}") | ~is_finite(shape)
 
 
 def _polygon_rings(shapes: DataFrame) -> DataFrame:
@@ -109,11 +111,15 @@ def _polygon_rings(shapes: DataFrame) -> DataFrame:
     return closed.withColumn("ring", F.expr(_without_repeats("ring")))
 
 
+def _ends(points: str) -> list[str]:
+    return [f"{point}_{axis}" for point in points for axis in "xy"]
+
+
 def _contacts(polygons: DataFrame) -> DataFrame:
     edges = nearby_cells(segments(polygons.selectExpr("*", "size(ring) - 1 AS n_edges")), "cell")
     cell = [*_POLYGON, "ix", "iy"]
-    ours = edges.select(*cell, "ring_no", "edge_no", "n_edges", "a", "b")
-    theirs = ours.toDF(*cell, "other_ring", "other_edge", "other_n_edges", "c", "d")
+    ours = edges.select(*cell, "ring_no", "edge_no", "n_edges", *_ends("ab"))
+    theirs = ours.toDF(*cell, "other_ring", "other_edge", "other_n_edges", *_ends("cd"))
 
     one_ring = "ring_no = other_ring"
     neighbours = f"{one_ring} AND other_edge - edge_no IN (1, greatest(n_edges, other_n_edges) - 1)"
@@ -125,7 +131,7 @@ def _contacts(polygons: DataFrame) -> DataFrame:
         .selectExpr(
             "shape_key",
             f"CASE WHEN {one_ring} THEN 'self_crossing' WHEN {planar.segments_cross(*'abcd')} THEN 'rings_cross' END AS fault",
-            "struct(piece_no, a, b, c, d) AS contact",
+            f"struct(piece_no, {', '.join(_ends('abcd'))}) AS contact",
         )
     )
 
@@ -135,9 +141,9 @@ def _stray_holes(polygons: DataFrame) -> DataFrame:
     corners = (
         holed.where("ring_no > 0")
         .selectExpr(*_POLYGON, "cell", "ring_no", "posexplode(ring) AS (vertex_no, p)")
-        .selectExpr(*_POLYGON, "floor(p.y / cell) AS iy", "ring_no", "vertex_no", "p")
+        .selectExpr(*_POLYGON, "floor(p.y / cell) AS iy", "ring_no", "vertex_no", *planar.as_point("p", "p"))
     )
-    shell = grid_rows(segments(holed.where("ring_no = 0")), "cell").select(*_POLYGON, "iy", "a", "b")
+    shell = grid_rows(segments(holed.where("ring_no = 0")), "cell").select(*_POLYGON, "iy", *_ends("ab"))
     covered = f"count_if({planar.crosses_ray(*'abp')}) % 2 = 1 OR count_if({planar.on_segment(*'abp')}) > 0"
     return (
         corners.join(shell.hint("merge"), [*_POLYGON, "iy"], "left")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldledger.functions.keys import fingerprint
+from fieldledger.functions.planar import as_point
 
 _FAR = 2**62
 
@@ -57,16 +58,16 @@ def segments(ring_rows: DataFrame) -> DataFrame:
         ELSE ring END"""
     return (
         ring_rows.selectExpr("*", f"posexplode(arrays_zip(ring, {following})) AS (edge_no, ends)")
-        .selectExpr("*", "ends.ring AS a", "ends.`1` AS b")
-        .where("edge_no = 0 OR a.x != b.x OR a.y != b.y OR (dim IN (1, 2)) IS NOT TRUE")
+        .selectExpr("*", *as_point("ends.ring", "a"), *as_point("ends.`1`", "b"))
+        .where("edge_no = 0 OR a_x != b_x OR a_y != b_y OR (dim IN (1, 2)) IS NOT TRUE")
         .drop("ring", "ends")
     )
 
 
 def x_at(y: str) -> str:
     """SQL for where a row of ``grid_rows`` is at height ``y``, or its nearer end if it doesn't reach it."""
-    between = f"low.x + ({y} - low.y) * (high.x - low.x) / (high.y - low.y)"
-    return f"CASE WHEN {y} <= low.y THEN low.x WHEN {y} >= high.y THEN high.x ELSE {between} END"
+    between = f"low_x + ({y} - low_y) * (high_x - low_x) / (high_y - low_y)"
+    return f"CASE WHEN {y} <= low_y THEN low_x WHEN {y} >= high_y THEN high_x ELSE {between} END"
 
 
 def grid_rows(segment_rows: DataFrame, cell: str, extent: Extent = Extent()) -> DataFrame:
@@ -74,9 +75,15 @@ def grid_rows(segment_rows: DataFrame, cell: str, extent: Extent = Extent()) ->
 
     ``cell`` is SQL for the side of a cell, as a double.
     """
-    first = f"greatest(floor(low.y / {cell}), {extent.first_iy}L)"
-    last = f"least(floor(high.y / {cell}), {extent.last_iy}L)"
-    upright = segment_rows.selectExpr("*", "IF(a.y <= b.y, a, b) AS low", "IF(a.y <= b.y, b, a) AS high")
+    first = f"greatest(floor(low_y / {cell}), {extent.first_iy}L)"
+    last = f"least(floor(high_y / {cell}), {extent.last_iy}L)"
+    upright = segment_rows.selectExpr(
+        "*",
+        "IF(a_y <= b_y, a_x, b_x) AS low_x",
+        "least(a_y, b_y) AS low_y",
+        "IF(a_y <= b_y, b_x, a_x) AS high_x",
+        "greatest(a_y, b_y) AS high_y",
+    )
     return upright.selectExpr("*", f"{each(first, last)} AS iy")
 
 
@@ -92,9 +99,9 @@ def cell_spans(segment_rows: DataFrame, cell: str, extent: Extent = Extent(), ma
     )
     first = f"floor(least(enters, leaves) - {margin!r}D)"
     # A segment that leaves through the top only comes arbitrarily close to its exit point.
-    last = f"""IF({top} <= high.y AND leaves > enters,
+    last = f"""IF({top} <= high_y AND leaves > enters,
         greatest(ceil(leaves + {margin!r}D), {extent.first_ix}L) - 1, floor(greatest(enters, leaves) + {margin!r}D))"""
-    return clipped_spans(passages, first, last, extent).drop("low", "high", "enters", "leaves")
+    return clipped_spans(passages, first, last, extent).select(*segment_rows.columns, "iy", "first_ix", "last_ix")
 
 
 def clipped_spans(rows: DataFrame, first: str, last: str, extent: Extent) -> DataFrame:

@@ -47,7 +47,9 @@ def locate_in_sites(sightings: DataFrame, dataset_sites: DataFrame) -> DataFrame
     seen = pieces(sightings.where(is_usable("geom_local")), "geom_local", ["fid", "id_dataset"])
     areas = pieces(dataset_sites.where(is_usable("geom")), "geom", [_LINK, "id_area"])
 
-    borders = nearby_cells(segments(rings(areas)), _CELL).selectExpr("ix", "iy", "id_area", "a AS c", "b AS d")
+    borders = nearby_cells(segments(rings(areas)), _CELL).selectExpr(
+        "ix", "iy", "id_area", "a_x AS c_x", "a_y AS c_y", "b_x AS d_x", "b_y AS d_y"
+    )
     borders, area_edges = together(
         sightings.sparkSession, lambda: materialize(borders), lambda: materialize(_ray_edges(areas, Extent()))
     )
@@ -70,7 +72,8 @@ def outside_own_site(sightings: DataFrame, dataset_sites: DataFrame, tolerance:
     points = (
         sightings.where(is_usable_point("geom_local"))
         .select("fid", "id_dataset", first_vertex("geom_local").alias("p"))
-        .selectExpr("*", f"floor(p.x / {_NEIGHBOURHOOD}) AS ix", f"floor(p.y / {_NEIGHBOURHOOD}) AS iy")
+        .selectExpr("fid", "id_dataset", *planar.as_point("p", "p"))
+        .selectExpr("*", f"floor(p_x / {_NEIGHBOURHOOD}) AS ix", f"floor(p_y / {_NEIGHBOURHOOD}) AS iy")
     )
     edges = materialize(_deciding_edges(points.select(*neighbourhood).distinct(), dataset_sites))
 
@@ -90,8 +93,9 @@ def _anchors(piece_rows: DataFrame) -> DataFrame:
     return (
         rings(piece_rows)
         .selectExpr("*", "posexplode(IF(dim IN (1, 2), slice(ring, 1, 1), ring)) AS (vertex_no, p)")
-        .selectExpr("* EXCEPT (piece_no, dim, ring_no, ring, vertex_no)", "struct(piece_no, ring_no, vertex_no) AS anchor")
-        .selectExpr("*", f"floor(p.x / {_CELL} / {_CELLS_PER_BAND}) AS band", f"floor(p.y / {_CELL}) AS iy")
+        .selectExpr("*", "struct(piece_no, ring_no, vertex_no) AS anchor", *planar.as_point("p", "p"))
+        .drop("piece_no", "dim", "ring_no", "ring", "vertex_no", "p")
+        .selectExpr("*", f"floor(p_x / {_CELL} / {_CELLS_PER_BAND}) AS band", f"floor(p_y / {_CELL}) AS iy")
     )
 
 
@@ -104,13 +108,13 @@ def _ray_edges(piece_rows: DataFrame, extent: Extent) -> DataFrame:
         "*", "array_min(flatten(array_compact(piece.rings)).x) AS west"
     )
     first = f"floor(greatest(west / {_CELL}, {extent.first_ix}D) / {_CELLS_PER_BAND})"
-    last = f"floor(least(greatest(a.x, b.x) / {_CELL}, {extent.last_ix}D) / {_CELLS_PER_BAND})"
+    last = f"floor(least(greatest(a_x, b_x) / {_CELL}, {extent.last_ix}D) / {_CELLS_PER_BAND})"
     edges = grid_rows(segments(rings(polygons)), _CELL, extent)
-    return edges.selectExpr("* EXCEPT (dim, ring_no, edge_no, low, high)", f"{each(first, last)} AS band")
+    return edges.selectExpr("* EXCEPT (dim, ring_no, edge_no, low_x, low_y, high_x, high_y)", f"{each(first, last)} AS band")
 
 
 def _enclosed(anchors_and_edges: DataFrame) -> DataFrame:
-    crossings = anchors_and_edges.where(f"p.x >= west AND {planar.crosses_ray(*'abp')}")
+    crossings = anchors_and_edges.where(f"p_x >= west AND {planar.crosses_ray(*'abp')}")
     tests = crossings.groupBy("fid", "id_dataset", "id_area", _LINK, "piece_no", "anchor")
     return tests.count().where("count % 2 = 1")
 
@@ -125,16 +129,16 @@ def _deciding_edges(neighbourhoods: DataFrame, dataset_sites: DataFrame) -> Data
     areas = pieces(dataset_sites.where(is_usable("geom")), "geom", ["id_dataset", "id_area", _LINK])
     side = _NEIGHBOURHOOD
     squares = neighbourhoods.repartition(shuffle_partitions(neighbourhoods.sparkSession), *keys).selectExpr(
-        "*", f"named_struct('x', (ix + 0.5D) * {side}, 'y', (iy + 0.5D) * {side}) AS middle"
+        "*", f"(ix + 0.5D) * {side} AS middle_x", f"(iy + 0.5D) * {side} AS middle_y"
     )
-    measured = look_up(squares, segments(rings(areas)), "id_dataset", "inner", spread_by="middle").withColumn(
+    measured = look_up(squares, segments(rings(areas)), "id_dataset", "inner", spread_by="ix").withColumn(
         "gap", F.expr(planar.distance_to_segment("a", "b", "middle"))
     )
     # A point is at most half a diagonal from the middle, so its nearest edge is within one diagonal of the middle's.
     could_be_nearest = f"gap <= smallest_gap + 1.5D * {side}"
-    could_be_hit = f"dim = 2 AND iy BETWEEN floor(least(a.y, b.y) / {side}) AND floor(greatest(a.y, b.y) / {side})"
+    could_be_hit = f"dim = 2 AND iy BETWEEN floor(least(a_y, b_y) / {side}) AND floor(greatest(a_y, b_y) / {side})"
     return (
         measured.withColumn("smallest_gap", F.min("gap").over(Window.partitionBy(*keys)))
-        .where(f"{could_be_nearest} OR {could_be_hit} AND greatest(a.x, b.x) >= ix * {side}")
-        .select(*keys, "id_area", _LINK, "piece_no", "dim", "a", "b")
+        .where(f"{could_be_nearest} OR {could_be_hit} AND greatest(a_x, b_x) >= ix * {side}")
+        .select(*keys, "id_area", _LINK, "piece_no", "dim", "a_x", "a_y", "b_x", "b_y")
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldledger.functions.shapes import first_vertex, is_usable, is_usable_point, vertex_count
+from fieldledger.functions.shapes import first_vertex, has_vertices, is_usable, is_usable_point
 from fieldledger.operators.joins import attach, look_up
 from fieldledger.operators.spatial.segments import (
     Extent,
@@ -74,7 +74,7 @@ def fill_altitudes(sightings: DataFrame, terrain: DataFrame) -> DataFrame:
     are joined to a table of ranges, which is computed once per distinct shape.
     """
     sightings = fill_point_altitude(sightings)
-    needs_range = F.expr("altitude_min IS NULL OR altitude_max IS NULL") & (vertex_count("geom_local") > 1)
+    needs_range = F.expr("altitude_min IS NULL OR altitude_max IS NULL") & has_vertices("geom_local", 2)
     shapes = distinct_shapes(sightings.where(needs_range), "geom_local")
     ranges = materialize(altitude_ranges(shapes, "shape", "shape_key", terrain))
 
@@ -148,7 +148,7 @@ def _inner_spans(edges: DataFrame, key: str, extent: Extent) -> DataFrame:
     middle = f"(iy + 0.5D) * {_CELL}"
     crossings = (
         grid_rows(edges.where("dim = 2"), _CELL, extent)
-        .where(f"low.y <= {middle} AND {middle} < high.y")
+        .where(f"low_y <= {middle} AND {middle} < high_y")
         .groupBy(key, "piece_no", "iy")
         .agg(F.expr(f"sort_array(collect_list({x_at(middle)} / {_CELL} - 0.5D)) AS crossings"))
     )

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldledger.functions.clock import known_hour
 from fieldledger.functions.json_fields import with_key
 from fieldledger.functions.keys import fingerprint
 from fieldledger.functions.text import all_that_apply
 from fieldledger.operators.joins import attach
 from fieldledger.operators.lineage import first_claims, listed_fids, occurrence_claims, survey_claims
-from fieldledger.operators.sightings import observer_pairs
+from fieldledger.operators.sightings import observer_pairs, split_date_hours
 from fieldledger.operators.updates import absent_from, append_rows, update_from, update_subset, update_where
 from fieldledger.schemas import OCCURRENCE_STAGING, SURVEY_FIELDS, SURVEY_LINEAGE_KEY
 from fieldledger.sources.scratch import materialize
@@ -146,12 +145,9 @@ def move_occurrences(occurrences: DataFrame, lookalikes: DataFrame) -> DataFrame
 def match_late_rows(sightings: DataFrame, surveys: DataFrame) -> DataFrame:
     """``(fid, id_releve, n_matches)`` for sightings whose outing is stored already, but without them."""
     identified = "id_dataset IS NOT NULL AND id_digitiser IS NOT NULL AND geom_local IS NOT NULL AND date_min IS NOT NULL"
-
-    def outing(hour):
-        return fingerprint("geom_local", "id_dataset", "id_digitiser", F.col("date_min").cast("date"), hour).alias("outing")
-
-    stored = surveys.where(identified).groupBy(outing("hour_min"))
+    outing = fingerprint("geom_local", "id_dataset", "id_digitiser", "date_min", "hour_min").alias("outing")
+    stored = surveys.where(identified).groupBy(outing)
     stored = stored.agg(F.expr("min(id_releve) AS id_releve"), F.expr("count(*) AS n_matches"))
-    arrived = materialize(sightings.where(identified).select("fid", outing(known_hour(F.col("date_min")))))
+    arrived = split_date_hours(sightings.where(identified)).select("fid", outing)
     matched = attach(arrived, stored, "outing", "inner").select("fid", "id_releve", "n_matches")
     return absent_from(matched, survey_claims(surveys).select("fid").distinct(), ["fid"])

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldledger.functions.shapes import is_finite, is_usable, vertex_count
+from fieldledger.functions.shapes import has_vertices, is_finite, is_usable
 from fieldledger.functions.text import all_that_apply, first_that_applies
 from fieldledger.functions.workflow import is_imported, is_pending
 from fieldledger.operators.joins import attach
-from fieldledger.operators.lists import LISTED_COLUMNS, entry_of, with_entries
+from fieldledger.operators.lists import LISTED_COLUMNS, Entries
 from fieldledger.operators.updates import append_rows
 from fieldledger.schemas import LOCAL_SRID, TERM_COLUMNS
 from fieldledger.sources.scratch import materialize
@@ -51,21 +51,18 @@ def check_new_sightings(sightings: DataFrame, lists: Tables) -> DataFrame:
 
 
 def _checked(sightings: DataFrame, lists: Tables, further_rules: Rules) -> DataFrame:
+    entries = Entries(lists, LISTED_COLUMNS)
+    rules = {f"required:{name}": f"{name} IS NULL" for name in REQUIRED_COLUMNS} | RANGE_RULES
+    for name in LISTED_COLUMNS:
+        suspect = f"{name} IS NOT NULL"
+        if name in TERM_COLUMNS:
+            suspect += f" AND NOT {entries.has_type(name, TERM_COLUMNS[name])}"
+            rules[f"term_type:{name}"] = f"{suspect} AND {entries.is_listed(name)}"
+        rules[f"foreign_key:{name}"] = f"{suspect} AND NOT {entries.is_listed(name)}"
     misplaced = F.expr(f"NOT geom_local.srid <=> {LOCAL_SRID}") | ~is_finite("geom_local")
-    rules = {
-        **{f"required:{name}": f"{name} IS NULL" for name in REQUIRED_COLUMNS},
-        **RANGE_RULES,
-        **{f"foreign_key:{name}": f"{name} IS NOT NULL AND {entry_of(name)} IS NULL" for name in LISTED_COLUMNS},
-        **{
-            f"term_type:{name}": f"{entry_of(name)} IS NOT NULL AND NOT {entry_of(name)}.mnemo_type <=> '{kind}'"
-            for name, kind in TERM_COLUMNS.items()
-        },
-        "domain:meta_device_entry": f"length(meta_device_entry) > {MAX_LABEL_LENGTH}",
-        "domain:geom_local": F.isnotnull("geom_local") & misplaced,
-        **further_rules,
-    }
-    fields = {name: "mnemo_type" if name in TERM_COLUMNS else "entry_id" for name in LISTED_COLUMNS}
-    judged = with_entries(sightings, lists, fields).withColumn("reasons", all_that_apply(rules))
+    rules["domain:meta_device_entry"] = f"length(meta_device_entry) > {MAX_LABEL_LENGTH}"
+    rules["domain:geom_local"] = F.isnotnull("geom_local") & misplaced
+    judged = entries.joined(sightings).withColumn("reasons", all_that_apply(rules | further_rules))
     return judged.selectExpr(*sightings.columns, "reasons")
 
 
@@ -126,7 +123,7 @@ def draft_blockers(drafts: DataFrame, lists: Tables) -> DataFrame:
     blocker = first_that_applies(
         {
             "constraint": "size(reasons) > 0",
-            "no_geometry": F.coalesce(vertex_count("geom_local"), F.lit(0)) == 0,
+            "no_geometry": ~has_vertices("geom_local"),
             "no_observer": "observers IS NOT NULL AND array_max(observers) IS NULL AND coalesce(observers_txt, '') = ''",
         }
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldledger.models import acceptance, counts, habitats
 from fieldledger.models.holdout import EVERY_FIFTH_DAY, EVERY_FIFTH_ROW, split_rows
 from fieldledger.models.trends import fit_trends
-from fieldledger.operators.lists import entry_of, with_entries
+from fieldledger.operators.lists import Entries
 from fieldledger.operators.reports import abundance_index
 from fieldledger.sources.scratch import output_folder
 from fieldledger.sources.tables import Tables
@@ -28,8 +28,9 @@ def predict_review_outcome(spark: SparkSession, data_dir: str, out_dir: str | No
 def predict_missing_habitat(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Suggest a habitat for the sightings that lack one, learned from those that have a listed one."""
     tables = Tables(spark, data_dir)
-    dated = with_entries(tables.occurrence_staging.where("date_min IS NOT NULL"), tables, {"cd_hab": "entry_id"})
-    training, scoring = split_rows(dated, "cd_hab IS NULL", f"{entry_of('cd_hab')} IS NOT NULL", EVERY_FIFTH_DAY)
+    entries = Entries(tables, ["cd_hab"])
+    dated = entries.joined(tables.occurrence_staging.where("date_min IS NOT NULL"))
+    training, scoring = split_rows(dated, "cd_hab IS NULL", entries.is_listed("cd_hab"), EVERY_FIFTH_DAY)
     return _train_and_score(habitats, training, scoring, out_dir)
 
 

@@ -32,7 +32,7 @@ def apply_reference_release(spark: SparkSession, data_dir: str, out_dir: str | N
         batch.append_all(
             {
                 "occurrence_staging": lambda: judged.where(outlives).drop("action", "blocked"),
-                "dataset_sites": lambda: releases.release_links(tables),
+                "dataset_sites": lambda: releases.release_links(tables.dataset_sites, tables),
                 "blocked_deletes": lambda: releases.blocked_deletes(tables.occurrence_staging, tables),
                 "actions": lambda: judged.select("fid", "action", *(F.when(outlives, value).alias(name) for name, value in after.items())),
             }
@@ -45,13 +45,15 @@ def apply_reference_release(spark: SparkSession, data_dir: str, out_dir: str | N
 def cascade_key_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write staging and the dataset links with renumbered ids, and return each changed cell."""
     tables = Tables(spark, data_dir)
-    return _cascade(releases.renumber_sightings(tables.occurrence_staging, tables), releases.renumber_links(tables), out_dir)
+    sightings = releases.renumber_sightings(tables.occurrence_staging, tables)
+    return _cascade(sightings, releases.renumber_links(tables.dataset_sites, tables), out_dir)
 
 
 def cascade_deletes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write staging without withdrawn taxa and the links without withdrawn datasets and areas; return the deletions."""
     tables = Tables(spark, data_dir)
-    return _cascade(releases.delete_sightings(tables.occurrence_staging, tables), releases.delete_links(tables), out_dir)
+    sightings = releases.delete_sightings(tables.occurrence_staging, tables)
+    return _cascade(sightings, releases.delete_links(tables.dataset_sites, tables), out_dir)
 
 
 def _cascade(sightings: releases.Change, links: releases.Change, out_dir: str | None) -> DataFrame:

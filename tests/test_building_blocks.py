@@ -87,7 +87,7 @@ def test_any_scribble_is_redrawn_with_its_area_and_vertices(rings):
     scribble = polygon(*rings)
     edges = [edge for edge in plane.ring_edges(plane.pieces(scribble)[0][1]) if edge[0] != edge[1]]
     contacts = [
-        {"piece_no": 0, **{name: {"x": x, "y": y} for name, (x, y) in zip("abcd", one + other)}}
+        {"piece_no": 0, **{f"{name}_{axis}": value for name, end in zip("abcd", one + other) for axis, value in zip("xy", end)}}
         for one in edges
         for other in edges
         if plane.cross(*one, *other) or plane.shared_ends(*one, *other)
