@@ -20,6 +20,7 @@ from fieldledger.operators.validation import ERROR_MODES, BadRowsError
 from fieldledger.plans.importing.command import IMPORTS, run_imports
 from fieldledger.session import create_session
 from fieldledger.sources.folders import Folder
+from fieldledger.sources.scratch import workspace
 from fieldledger.sources.tables import MissingTablesError, Tables
 from fieldledger.streaming import quarantine, sheets, sightings, synthesis, transects
 from fieldledger.streaming.arrivals import Inbox
@@ -103,9 +104,9 @@ def _run(arguments: argparse.Namespace) -> None:
     spark, job = create_session(arguments.master), JOBS[arguments.job]
     given = vars(arguments) | {"out_dir": arguments.output}
     options = {name: given[name] for name in inspect.signature(job).parameters if given.get(name)}
-    result = job(spark, arguments.input, **options)
     folder = (Folder(spark, arguments.output) / f"{arguments.job}_result").next_run()
-    folder.write(result).show(truncate=40)
+    with workspace(spark):
+        folder.write(job(spark, arguments.input, **options)).show(truncate=40)
     print(f"The whole result is in {folder.path}")
 
 

@@ -5,6 +5,7 @@ Text that is null, isn't strict JSON or isn't an object has no keys and no value
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -13,16 +14,24 @@ from pyspark.sql import functions as F
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 LOSSLESS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+SMALL_INTEGER = "(0|[1-9][0-9]{0,17})"
+_UNESCAPED_STRING = r'"([^"\\\x00-\x1f]*)"'
+
 
 def json_object(*fields: Column | str) -> Column:
     """The named columns as one JSON object, in which a null keeps its key."""
     return F.to_json(F.struct(*fields), LOSSLESS)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    # Binding a lambda variable evaluates the value once, however often it is used.
+    return F.transform(F.array(value), use)[0]
+
+
 def _parsed(text: Column | str, data_type: str) -> Column:
-    # Spark's parser stops after the first value. Inside a list, whatever trails that value is an error.
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{data_type}>", STRICT)
-    return F.get(values, F.lit(1) - F.array_size(values))
+    # Spark's parser stops after the first value. Inside a list, whatever trails that value shows up.
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{data_type}>", STRICT)
+    return _with(listed, lambda values: F.when(F.array_size(values) == 1, values[0]))
 
 
 def _value(text: Column | str, key: str, data_type: str) -> Column:
@@ -33,19 +42,22 @@ def _only_if(value: Column, data_type: str) -> Column:
     return F.when(F.schema_of_variant(value) == data_type, F.try_variant_get(value, "$", data_type))
 
 
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    # Binding a lambda variable evaluates the value once, however often it is used.
-    return F.transform(F.array(value), use)[0]
+def lone_key(key: str, value: str) -> str:
+    """A pattern for an object with just this key. Most stored objects are such, and need no parser."""
+    return rf'^\{{"{re.escape(key)}": ?{value}\}}\z'
 
 
-def integer_at(text: Column | str, key: str) -> Column:
+def integer_at(text: str, key: str) -> Column:
     """The key's value if it is a JSON integer; ``"7"`` and ``7.0`` are not."""
-    return _value(text, key, "bigint")
+    lone = lone_key(key, SMALL_INTEGER)
+    return F.when(F.col(text).rlike(lone), F.regexp_extract(text, lone, 1).cast("bigint")).otherwise(_value(text, key, "bigint"))
 
 
-def string_at(text: Column | str, key: str) -> Column:
+def string_at(text: str, key: str) -> Column:
     """The key's value if it is a JSON string."""
-    return _with(_value(text, key, "variant"), lambda value: _only_if(value, "STRING"))
+    lone = lone_key(key, _UNESCAPED_STRING)
+    parsed = _with(_value(text, key, "variant"), lambda value: _only_if(value, "STRING"))
+    return F.when(F.col(text).rlike(lone), F.regexp_extract(text, lone, 1)).otherwise(parsed)
 
 
 def integers_at(text: Column | str, key: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldledger.functions.keys import digest
 from fieldledger.functions.text import cleaned
 from fieldledger.imports.ledger import LEDGER, REJECTS, new_rejects
-from fieldledger.imports.sightings import STAGING, entity_tables, last_ids, number_sightings
+from fieldledger.imports.sightings import STAGING, entity_tables, last_ids, new_synthesis, number_sightings
 from fieldledger.operators.joins import look_up, shuffle_partitions
 from fieldledger.operators.numbering import assign_ids, largest_id
 from fieldledger.operators.people import team_names, with_team
@@ -65,18 +65,13 @@ def import_inventory(
     keyed = with_team(staged, team_names(staged, lists.persons)).withColumn("survey_key", digest(*_SURVEY_CELLS))
     surveys, rows = number_sightings(keyed, lists.taxa, after, keep=tuple(_WITHOUT_SHAPE))
 
-    # Rows grow manyfold with their shape, so they are dealt out evenly before they get it.
-    partitions = shuffle_partitions(batch.spark)
-    surveys, dealt = surveys.repartition(partitions, "id_releve"), rows.repartition(partitions, "fid")
     mended = apply_repairs(sites, repairs, "geom", spread_by="id_dataset")
-    surveys = look_up(surveys, mended.selectExpr("id_dataset", "geom AS geom_local"), "id_dataset", spread_by="id_releve")
-    placed = look_up(dealt, sites.withColumnRenamed("geom", "geom_local"), "id_dataset")
-
-    tables = entity_tables(surveys, rows, lists.taxa)
-    tables["synthesis"] = entity_tables(surveys, dealt, lists.taxa)["synthesis"]
-    tables[STAGING] = lambda: placed.selectExpr(*OCCURRENCE_STAGING, "id_counting")
+    shapeless = surveys.withColumn("geom_local", F.lit(None))
+    tables = entity_tables(_on_site(surveys, mended, "id_releve"), rows, lists.taxa)
+    tables["synthesis"] = lambda: _on_site(new_synthesis(shapeless, rows, lists.taxa), mended, "id_occurrence")
+    tables[STAGING] = lambda: _on_site(rows, sites, "fid").selectExpr(*OCCURRENCE_STAGING, "id_counting")
     tables[REJECTS] = lambda: new_rejects(store, rejects, [*LINE_KEY, "status"])
-    tables[LEDGER] = lambda: placed.selectExpr(
+    tables[LEDGER] = lambda: look_up(rows, sites, "id_dataset").selectExpr(
         "source_import AS workbook",
         "id_import AS line_no",
         "fid",
@@ -94,6 +89,12 @@ def import_inventory(
     batch.append_all(tables)
 
 
+def _on_site(rows: DataFrame, sites: DataFrame, key: str) -> DataFrame:
+    """Give rows their dataset's shape. That makes them far larger, so they are dealt out evenly first."""
+    dealt = rows.drop("geom_local").repartition(shuffle_partitions(rows.sparkSession), key)
+    return look_up(dealt, sites.selectExpr("id_dataset", "geom AS geom_local"), "id_dataset", spread_by=key)
+
+
 def _judged(lines: DataFrame, lists: Tables, defaults: TermDefaults, sites: DataFrame) -> DataFrame:
     """The lines with values and ids, their ``status``, and the cells as ``typed`` if they are refused."""
     lines = read_cells(lines.withColumn("typed", F.struct(*INVENTORY_SHEETS)))

@@ -120,22 +120,22 @@ def number_sightings(
 
 def entity_tables(surveys: DataFrame, rows: DataFrame, taxa: DataFrame) -> dict[str, Build]:
     """What numbered surveys and rows add to each table of the store."""
-
-    def synthesis() -> DataFrame:
-        occurrences = sightings.occurrence_records(rows, F.array(sightings.counting()).alias("countings"))
-        # The only JSON that new entities have is lineage, which the synthesis leaves out.
-        bare = (table.withColumn("additional_fields", F.lit("{}")) for table in (surveys, occurrences))
-        return build_synthesis(*bare, taxa)
-
     return {
         "surveys": lambda: _with_degrees(sightings.survey_records(surveys.join(listed_fids(rows), "id_releve", "left"))),
         "survey_observers": lambda: sightings.survey_observers(rows),
         "occurrences": lambda: sightings.occurrence_records(rows),
         "countings": lambda: sightings.counting_records(rows),
-        "synthesis": synthesis,
+        "synthesis": lambda: new_synthesis(surveys, rows, taxa),
     }
 
 
+def new_synthesis(surveys: DataFrame, rows: DataFrame, taxa: DataFrame) -> DataFrame:
+    occurrences = sightings.occurrence_records(rows, F.array(sightings.counting()).alias("countings"))
+    # The only JSON that new entities have is lineage, which the synthesis leaves out.
+    bare = (table.withColumn("additional_fields", F.lit("{}")) for table in (surveys, occurrences))
+    return build_synthesis(*bare, taxa)
+
+
 def _with_degrees(surveys: DataFrame) -> DataFrame:
     return surveys.withColumn("geom_4326", shape_in_degrees("geom_local"))
 

@@ -32,8 +32,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     components = merges.pop()
     while merges:
-        components = materialize(relabel(merges.pop(), "component", components, "node"))
-    return components
+        components = relabel(merges.pop(), "component", components, "node")
+    return materialize(components)
 
 
 def relabel(rows: DataFrame, column: str, components: DataFrame, spread_by: str) -> DataFrame:

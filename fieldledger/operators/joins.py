@@ -15,6 +15,7 @@ LIST_BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEY_ROWS = 5_000
 HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 1_000
+MIN_SALTS = 64
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -41,20 +42,27 @@ def attach(
 ) -> DataFrame:
     """Join rows, whose key may be hot or mostly null, to a table of any size that has few rows per key.
 
-    ``other`` is broadcast if its files are within the session's broadcast threshold; materialize it
-    first if it is much larger or smaller than what it is computed from. Otherwise the rows of each hot
-    key are dealt out over all partitions by their ``spread_by`` column, and that key's rows of ``other``
-    are copied to each. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``other`` is broadcast if its files are within the session's broadcast threshold; materialize it first
+    if it is much larger or smaller than what it is computed from. Otherwise this is a ``salted_join``.
     """
-    keys = _names(on)
-    spark = rows.sparkSession
-    if source_bytes(other) <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
-        return rows.join(F.broadcast(other), keys, how)
+    if source_bytes(other) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+        return rows.join(F.broadcast(other), _names(on), how)
+    return salted_join(rows, other, on, how, spread_by)
+
 
+def salted_join(
+    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "left", spread_by: str = "fid"
+) -> DataFrame:
+    """A shuffled join in which no task gets all rows of a hot key.
+
+    Those rows are dealt out over all partitions by their ``spread_by`` column, and the key's rows of
+    ``other`` are copied to each. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    """
+    keys = _names(on)
     is_hot = _hot_key_test(rows, keys)
     if is_hot is None:
         return rows.join(other, keys, how)
-    salts = F.when(is_hot, max(shuffle_partitions(spark), 32)).otherwise(1)
+    salts = F.when(is_hot, max(shuffle_partitions(rows.sparkSession), MIN_SALTS)).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldledger.functions.json_fields import integer_at, integers_at, top_level_keys, without_keys
+from fieldledger.functions.json_fields import SMALL_INTEGER, integer_at, integers_at, lone_key, top_level_keys, without_keys
 from fieldledger.schemas import LINEAGE_KEYS, OCCURRENCE_LINEAGE_KEY, SURVEY_LINEAGE_KEY
 
 # A survey's JSON lists at most this many rows. A longer list would not fit in one task, so it is null
@@ -58,25 +58,17 @@ def _linked(staging: DataFrame, claims: DataFrame, id_column: str, eligible: Col
     return staging.join(first_claims(claims, id_column), "fid", "left").withColumns(changes).drop("claimant")
 
 
-def users_keys(keys: Column) -> Column:
-    """The JSON keys other than the import's own."""
-    return F.array_except(keys, F.lit(list(LINEAGE_KEYS)))
-
-
 def key_list(keys: Column) -> Column:
     return F.array_join(F.sort_array(keys), ",")
 
 
 def strip_lineage(entities: DataFrame) -> DataFrame:
     """Remove the import's keys from ``additional_fields``; adds ``stripped`` and ``kept_keys``."""
-    return (
-        entities.withColumn("_keys", top_level_keys("additional_fields"))
-        .withColumns(
-            {
-                "stripped": F.arrays_overlap("_keys", F.lit(list(LINEAGE_KEYS))),
-                "kept_keys": users_keys(F.col("_keys")),
-                "additional_fields": without_keys("additional_fields", LINEAGE_KEYS),
-            }
-        )
-        .drop("_keys")
-    )
+    is_bare = F.col("additional_fields").rlike(lone_key(OCCURRENCE_LINEAGE_KEY, SMALL_INTEGER))
+    keys = F.when(is_bare, F.lit([OCCURRENCE_LINEAGE_KEY])).otherwise(top_level_keys("additional_fields"))
+    cleaned = {
+        "stripped": F.arrays_overlap("_keys", F.lit(list(LINEAGE_KEYS))),
+        "kept_keys": F.array_except("_keys", F.lit(list(LINEAGE_KEYS))),
+        "additional_fields": F.when(is_bare, "{}").otherwise(without_keys("additional_fields", LINEAGE_KEYS)),
+    }
+    return entities.withColumn("_keys", keys).withColumns(cleaned).drop("_keys")

@@ -57,7 +57,7 @@ def _count(cell: str) -> Column:
 
 def _day(cell: str) -> Column:
     year_first = rf"regexp_replace(trim({cell}), r'^(\d\d)/(\d\d)/(\d{{4}})\z', '$3-$2-$1')"
-    return F.expr(rf"try_cast(regexp_extract({year_first}, r'^(?!0000)\d{{4}}-\d\d-\d\d\z', 0) AS date)")
+    return F.expr(rf"IF({year_first} RLIKE r'^(?!0000)\d{{4}}-\d\d-\d\d\z', try_cast({year_first} AS date), NULL)")
 
 
 def resolve_labels(lines: DataFrame, lists: Tables, defaults: TermDefaults) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldledger.functions.json_fields import json_object, string_at
-from fieldledger.operators.joins import attach, look_up
+from fieldledger.functions.json_fields import string_at
+from fieldledger.functions.keys import fingerprint
+from fieldledger.operators.joins import look_up, salted_join
 from fieldledger.operators.lineage import key_list, strip_lineage
 from fieldledger.operators.sightings import stored_countings
 from fieldledger.operators.updates import absent_from, append_rows
@@ -22,7 +23,8 @@ def synthesis_records(surveys: DataFrame, occurrences: DataFrame) -> DataFrame:
     )
     published = strip_lineage(occurrences).withColumnRenamed("additional_fields", "occurrence_fields")
     countings = stored_countings(published, "id_releve", "cd_nom", "nom_cite", "occurrence_fields", "kept_keys")
-    return attach(countings, places, "id_releve", "inner", spread_by="id_occurrence").select(
+    # Surveys that share a large shape take little room in a file and much in memory, so they are never broadcast.
+    return salted_join(countings, places.hint("merge"), "id_releve", "inner", spread_by="id_occurrence").select(
         *RECORD_KEY,
         "id_counting",
         *FROM_SURVEY,
@@ -47,7 +49,7 @@ def build_synthesis(surveys: DataFrame, occurrences: DataFrame, taxa: DataFrame)
 
 def synthesis_changes(wanted: DataFrame, written: DataFrame | None) -> DataFrame:
     """The new and changed records, and one flagged ``removed`` for each that has left the store."""
-    content = F.xxhash64(json_object(*wanted.drop("geom_local").columns), "geom_local")
+    content = fingerprint("geom_local", *wanted.drop("geom_local").columns)
     wanted = wanted.withColumns({"content": content, "removed": F.lit(False)})
     if written is None:
         return wanted

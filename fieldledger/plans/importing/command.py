@@ -16,7 +16,7 @@ from fieldledger.operators.validation import ERROR_MODES
 from fieldledger.plans.importing import jobs
 from fieldledger.sources.folders import Folder, together
 from fieldledger.sources.scratch import output_folder
-from fieldledger.sources.store import BATCH, Store
+from fieldledger.sources.store import BATCH, INHERITED, Store
 from fieldledger.sources.tables import Tables
 
 
@@ -56,7 +56,7 @@ def run_imports(
 ) -> DataFrame:
     """Run the named imports side by side, and write and return a summary of their outputs.
 
-    ``n_rows`` is what an output holds, and ``added_rows`` how much of it this run added. An import that
+    ``n_rows`` is what all runs have added to an output, and ``added_rows`` this run's share. An import that
     has finished on the same input files is skipped, and one that was stopped goes on where it was.
     """
     names = list(dict.fromkeys(names))
@@ -76,7 +76,7 @@ def run_imports(
             store.read(output).select(
                 F.lit(name).alias("job"),
                 F.lit(output).alias("output_name"),
-                F.count("*").alias("n_rows"),
+                F.count_if(F.col(BATCH) != INHERITED).alias("n_rows"),
                 F.count_if(F.col(BATCH) > earlier).alias("added_rows"),
             )
             for output in job.outputs

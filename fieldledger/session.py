@@ -11,6 +11,9 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # An import compiles a few hundred classes, and each batch of a stream needs the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -1,13 +1,15 @@
 """Folders on any file system that Hadoop can reach, and the tables written to them.
 
-Nothing here deletes or overwrites: a table is written to a path that is free, or not at all.
+Nothing that was there before is deleted or overwritten: a table is written to a free path or not at all.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from functools import cached_property, partial
 from typing import Any
 
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions at once and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
 
 
@@ -69,6 +71,16 @@ class Folder:
         """Create an empty file at this path; fails if there is one."""
         self._file_system.create(self._hadoop_path, False).close()
 
+    @contextmanager
+    def temporary_child(self, purpose: str) -> Iterator[Folder]:
+        """Make a subfolder with a new random name, and remove it again after the block."""
+        child = self / f"{purpose}-{uuid.uuid4().hex}"
+        self._file_system.mkdirs(child._hadoop_path)
+        try:
+            yield child
+        finally:
+            self._file_system.delete(child._hadoop_path, True)
+
     def move_to(self, target: Folder) -> None:
         """Rename to a path that is still free."""
         self._file_system.mkdirs(target._hadoop_path.getParent())

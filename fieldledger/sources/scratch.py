@@ -5,6 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,7 @@ from fieldledger.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _choosing_folder = threading.Lock()
+_workspace: ContextVar[Folder | None] = ContextVar("workspace", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -26,10 +30,13 @@ def _shared_root(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
+def _application_folder(spark: SparkSession) -> Folder:
+    return Folder(spark, _shared_root(spark)) / f"fieldledger-{spark.sparkContext.applicationId}"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> Folder:
     """An unused path in this application's part of the shared folder."""
-    application = f"fieldledger-{spark.sparkContext.applicationId}"
-    return Folder(spark, _shared_root(spark)) / application / f"{purpose}-{uuid.uuid4().hex}"
+    return _application_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> Folder:
@@ -42,4 +49,19 @@ def materialize(table: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, Parquet lets later steps read single columns and tells them the true size.
     """
-    return new_folder(table.sparkSession, "step").write(table)
+    space = _workspace.get()
+    return (space / uuid.uuid4().hex if space else new_folder(table.sparkSession, "step")).write(table)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Keep what is materialized within the block in a new folder, and remove that folder afterwards.
+
+    DataFrames built inside can't be used after the block, so write out what is to last.
+    """
+    with _application_folder(spark).temporary_child("steps") as space:
+        outer = _workspace.set(space)
+        try:
+            yield
+        finally:
+            _workspace.reset(outer)

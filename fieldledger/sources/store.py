@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldledger.sources.folders import Folder, together
+from fieldledger.sources.scratch import workspace
 
 BATCH = "batch"
 # Batch 0 holds what the store was given to start from.
@@ -44,7 +45,8 @@ class Store:
             return
         number = self.last_batch + 1
         entry = f"{number:08d}-{label}"
-        work(Batch(self, number, self.root / "work" / entry))
+        with workspace(self.spark):
+            work(Batch(self, number, self.root / "work" / entry))
         (self.root / "log" / entry).touch()
         self._log.append(entry)
         self._move_into_place(entry)
