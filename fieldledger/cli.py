@@ -63,7 +63,9 @@ def _parser() -> argparse.ArgumentParser:
     folders.add_argument("--output", required=True, help="folder to write to")
     folders.add_argument("--master", help="Spark master, unless spark-submit sets it")
     dated = argparse.ArgumentParser(add_help=False)
-    dated.add_argument("--run-date", type=datetime.date.fromisoformat, default=datetime.date.today(), metavar="YYYY-MM-DD")
+    dated.add_argument(
+        "--run-date", type=datetime.date.fromisoformat, default=datetime.date.today(), metavar="YYYY-MM-DD"
+    )
     dated.add_argument("--on-error", choices=ERROR_MODES, default="quarantine", help="what a bad row does to an import")
 
     parser = argparse.ArgumentParser(prog="fieldledger")
@@ -96,7 +98,9 @@ def _protocol(path: str) -> Protocol:
 
 def _import(arguments: argparse.Namespace) -> None:
     spark = create_session(arguments.master)
-    summary = run_imports(spark, arguments.jobs, arguments.input, arguments.output, arguments.run_date, arguments.on_error)
+    summary = run_imports(
+        spark, arguments.jobs, arguments.input, arguments.output, arguments.run_date, arguments.on_error
+    )
     summary.orderBy("job", "output_name").show(100, truncate=False)
 
 
@@ -113,7 +117,9 @@ def _run(arguments: argparse.Namespace) -> None:
 def _stream(arguments: argparse.Namespace) -> None:
     spark = create_session(arguments.master)
     inbox = Inbox(arguments.inbox, arguments.interval, arguments.files_per_batch)
-    STREAMS[arguments.stream].start(inbox, Tables(spark, arguments.input), Folder(spark, arguments.output)).awaitTermination()
+    STREAMS[arguments.stream].start(
+        inbox, Tables(spark, arguments.input), Folder(spark, arguments.output)
+    ).awaitTermination()
 
 
 def _list(_: argparse.Namespace) -> None:

@@ -22,7 +22,8 @@ def fingerprint(shape: str, *others: str) -> Column:
     # The hash of a nested value sees neither its nulls nor where its lists end, so these are hashed too.
     vertex = "int(v IS NULL) + 2 * int(v.x IS NULL) + 4 * int(v.y IS NULL)"
     ring = f"struct({_length('ring')}, transform(ring, v -> {vertex}))"
-    piece = f"struct(piece IS NULL, piece.dim IS NULL, {_length('piece.rings')}, transform(piece.rings, ring -> {ring}))"
+    rings = f"{_length('piece.rings')}, transform(piece.rings, ring -> {ring})"
+    piece = f"struct(piece IS NULL, piece.dim IS NULL, {rings})"
     # One complete list of vertices has no such structure to record.
     complete = (f"array_contains({only_ring(shape)}.{axis}, double('nan')) IS FALSE" for axis in "xy")
     is_plain = f"get({shape}.pieces, 0).dim IS NOT NULL AND {' AND '.join(complete)}"

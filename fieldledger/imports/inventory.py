@@ -29,7 +29,15 @@ from fieldledger.sources.store import Batch
 from fieldledger.sources.tables import Tables
 
 # Lines share a survey when they agree in these. Shape and altitudes follow from the dataset.
-_SURVEY_CELLS = ("id_dataset", "id_digitiser", "date_min", "date_max", "place_name", "id_nomenclature_grp_typ", "observers")
+_SURVEY_CELLS = (
+    "id_dataset",
+    "id_digitiser",
+    "date_min",
+    "date_max",
+    "place_name",
+    "id_nomenclature_grp_typ",
+    "observers",
+)
 
 # A site's outline can have thousands of vertices, so rows travel without it until they are written.
 _WITHOUT_SHAPE = {name: kind for name, kind in OCCURRENCE_STAGING.items() if name != "geom_local"}
@@ -114,4 +122,6 @@ def _as_staging(lines: DataFrame, defaults: TermDefaults, run_date: datetime.dat
         "nom_cite": cleaned("taxon_name"),
         "observers": F.expr("IF(size(observers) > 0, observers, array(id_digitiser))"),
     }
-    return conform(lines.withColumns(values), _WITHOUT_SHAPE, {**defaults, "import_valid": True, "date_import": run_date})
+    return conform(
+        lines.withColumns(values), _WITHOUT_SHAPE, {**defaults, "import_valid": True, "date_import": run_date}
+    )

@@ -76,7 +76,12 @@ class TransectImport:
     """
 
     def __init__(
-        self, batch: Batch, lists: Tables, protocol: Protocol, existing: DataFrame | None = None, shared_sites: bool = False
+        self,
+        batch: Batch,
+        lists: Tables,
+        protocol: Protocol,
+        existing: DataFrame | None = None,
+        shared_sites: bool = False,
     ):
         self.batch, self.store = batch, batch.store
         self.lists, self.protocol = lists, protocol
@@ -91,7 +96,9 @@ class TransectImport:
         checked = check_transects(unseen(transects, ledger))
         judged, after, _ = together(
             self.batch.spark,
-            lambda: self.batch.step("judged", lambda: monitoring.with_visit_key(checked, self.lists.persons, self.protocol)),
+            lambda: self.batch.step(
+                "judged", lambda: monitoring.with_visit_key(checked, self.lists.persons, self.protocol)
+            ),
             lambda: largest_ids((level.id, self.held[level]) for level in LEVELS),
             self._copy_inherited,
         )
@@ -145,7 +152,9 @@ class TransectImport:
             lambda: self._identified(OBSERVATION, observed, after),
         )
 
-        def with_parent(children: DataFrame, child: Level, parents: DataFrame, key: str, columns: list[str]) -> DataFrame:
+        def with_parent(
+            children: DataFrame, child: Level, parents: DataFrame, key: str, columns: list[str]
+        ) -> DataFrame:
             return attach(children, parents.select(key, *columns), key, spread_by=child.order[-1])
 
         from_group = [GROUP.id, GROUP.stored_id]
@@ -158,9 +167,13 @@ class TransectImport:
     def _identified(self, level: Level, found: DataFrame, after: dict[str, int]) -> DataFrame:
         """The entities with their id: the stored one, or else a new one."""
         if self.held[level] is None or (level is OBSERVATION and not self.merging):
-            return assign_ids(found, level.id, level.order, after[level.id]).withColumn(level.stored_id, id_literal(None))
+            return assign_ids(found, level.id, level.order, after[level.id]).withColumn(
+                level.stored_id, id_literal(None)
+            )
         matched = materialize(self._with_stored_id(level, found)).withColumn(level.id, F.col(level.stored_id))
-        return update_subset(matched, F.isnull(level.id), lambda new: assign_ids(new, level.id, level.order, after[level.id]))
+        return update_subset(
+            matched, F.isnull(level.id), lambda new: assign_ids(new, level.id, level.order, after[level.id])
+        )
 
     def _with_stored_id(self, level: Level, found: DataFrame) -> DataFrame:
         key = [level.key]
@@ -184,7 +197,9 @@ class TransectImport:
         is_ours = F.col("id_module").eqNullSafe(module) & (module.isNotNull() | (F.col(BATCH) != INHERITED))
         return self.held[level].where(is_ours)
 
-    def _entity_tables(self, groups: DataFrame, sites: DataFrame, visits: DataFrame, rows: DataFrame) -> dict[str, Build]:
+    def _entity_tables(
+        self, groups: DataFrame, sites: DataFrame, visits: DataFrame, rows: DataFrame
+    ) -> dict[str, Build]:
         protocol, ids = self.protocol, self.ids
         records = {
             GROUP.table: monitoring.group_records(groups, ids, GROUP.stored_id),
@@ -278,6 +293,10 @@ def _split_by_kind(existing: DataFrame, protocol: Protocol) -> dict[str, DataFra
             "binary(NULL) AS visit_key",
         ),
         OBSERVATION.table: entities(existing, OBSERVATION.kind).selectExpr(
-            "entity_id AS id_observation", "cd_nom", "comments", "string(NULL) AS obs_comment", "parent_id AS id_base_visit"
+            "entity_id AS id_observation",
+            "cd_nom",
+            "comments",
+            "string(NULL) AS obs_comment",
+            "parent_id AS id_base_visit",
         ),
     }

@@ -25,7 +25,7 @@ from fieldledger.operators.spatial.terrain import fill_altitudes
 from fieldledger.operators.synthesis import build_synthesis
 from fieldledger.operators.updates import absent_from, append_rows, update_from, update_subset, update_where
 from fieldledger.operators.validation import check_new_sightings, clean_rows, quarantined_rows, refuse_bad_rows
-from fieldledger.schemas import COUNTING_FIELDS, OCCURRENCE_FIELDS, OCCURRENCE_STAGING
+from fieldledger.schemas import COUNTING_FIELDS, INPUT_TABLES, OCCURRENCE_FIELDS, OCCURRENCE_STAGING, STORED_COUNTING
 from fieldledger.sources.folders import together
 from fieldledger.sources.store import Batch, Build, Store
 from fieldledger.sources.tables import Tables
@@ -53,6 +53,22 @@ class Existing(NamedTuple):
         }
 
 
+def as_input_tables(store: Store) -> dict[str, DataFrame]:
+    """A store in the layout that jobs read: observers listed in their survey, and countings in their occurrence."""
+
+    def with_list(parents: str, children: str, key: str, element: str, name: str) -> DataFrame:
+        lists = store.read(children).groupBy(key).agg(F.expr(f"sort_array(collect_list({element})) AS {name}"))
+        return store.read(parents).join(lists, key, "left").withColumn(name, F.coalesce(name, F.array()))
+
+    counting = f"struct({', '.join(STORED_COUNTING)})"
+    tables = {
+        "occurrence_staging": store.snapshot(STAGING),
+        "stored_surveys": with_list("surveys", "survey_observers", "id_releve", "id_role", "observers"),
+        "stored_occurrences": with_list("occurrences", "countings", "id_occurrence", counting, "countings"),
+    }
+    return {name: table.selectExpr(*INPUT_TABLES[name]) for name, table in tables.items()}
+
+
 def import_sightings(
     batch: Batch,
     staging: DataFrame,
@@ -74,7 +90,9 @@ def import_sightings(
         return quarantined_rows(judged), *number_sightings(accepted, lists.taxa, last_ids(store, existing))
 
     (rejects, surveys, rows), repairs, _ = together(
-        batch.spark, numbered, lambda: find_repairs(waiting), lambda: batch.inherit(existing.tables() if existing else {})
+        batch.spark, numbered, lambda: find_repairs(waiting), lambda: batch.inherit(
+            existing.tables() if existing else {}
+        )
     )
     tables = entity_tables(apply_repairs(surveys, repairs, spread_by="id_releve"), rows, lists.taxa)
     tables[REJECTS] = lambda: new_rejects(store, rejects.selectExpr(*OCCURRENCE_STAGING, "reasons"))
@@ -110,8 +128,12 @@ def number_sightings(
 ) -> tuple[DataFrame, DataFrame]:
     """The numbered surveys of rows with a ``survey_key``, and the rows with their three ids."""
     surveys = sightings.number_surveys(sightings.group_surveys(accepted), after["id_releve"])
-    fields = accepted.selectExpr(*dict.fromkeys(["survey_key", *_ROW_FIELDS, *OCCURRENCE_FIELDS, *COUNTING_FIELDS, *keep]))
-    placed = attach(fields.drop("id_releve"), surveys.select("survey_key", "id_releve", "survey_fid", "survey_rows"), "survey_key")
+    fields = accepted.selectExpr(
+        *dict.fromkeys(["survey_key", *_ROW_FIELDS, *OCCURRENCE_FIELDS, *COUNTING_FIELDS, *keep])
+    )
+    placed = attach(
+        fields.drop("id_releve"), surveys.select("survey_key", "id_releve", "survey_fid", "survey_rows"), "survey_key"
+    )
     rows = sightings.number_occurrences(placed.drop("survey_key"), after["id_occurrence"])
     # With one counting per occurrence, both are numbered in the same order.
     rows = rows.withColumn("id_counting", F.col("id_occurrence") - after["id_occurrence"] + after["id_counting"])
@@ -121,7 +143,9 @@ def number_sightings(
 def entity_tables(surveys: DataFrame, rows: DataFrame, taxa: DataFrame) -> dict[str, Build]:
     """What numbered surveys and rows add to each table of the store."""
     return {
-        "surveys": lambda: _with_degrees(sightings.survey_records(surveys.join(listed_fids(rows), "id_releve", "left"))),
+        "surveys": lambda: _with_degrees(
+            sightings.survey_records(surveys.join(listed_fids(rows), "id_releve", "left"))
+        ),
         "survey_observers": lambda: sightings.survey_observers(rows),
         "occurrences": lambda: sightings.occurrence_records(rows),
         "countings": lambda: sightings.counting_records(rows),
@@ -148,7 +172,9 @@ def _written_back(staging: DataFrame, ledger: DataFrame) -> DataFrame:
     return update_subset(staging, is_pending(), stamped)
 
 
-def resume_sightings(batch: Batch, staging: DataFrame, existing: Existing, taxa: DataFrame, run_date: datetime.date) -> None:
+def resume_sightings(
+    batch: Batch, staging: DataFrame, existing: Existing, taxa: DataFrame, run_date: datetime.date
+) -> None:
     """Complete the pending rows whose survey is stored, adding only what the store lacks for them."""
     store = batch.store
     ledger = store.read(LEDGER)
@@ -162,7 +188,9 @@ def resume_sightings(batch: Batch, staging: DataFrame, existing: Existing, taxa:
         rows = update_subset(
             rows, F.isnull("stored_occurrence"), lambda new: sightings.number_occurrences(new, after["id_occurrence"])
         )
-        return update_subset(rows, F.col("counting_added"), lambda new: sightings.number_countings(new, after["id_counting"]))
+        return update_subset(
+            rows, F.col("counting_added"), lambda new: sightings.number_countings(new, after["id_counting"])
+        )
 
     rows, _ = together(batch.spark, numbered, lambda: batch.inherit(existing.tables()))
     unstored = sightings.complete_occurrences(rows.where("stored_occurrence IS NULL"), taxa)
@@ -172,7 +200,9 @@ def resume_sightings(batch: Batch, staging: DataFrame, existing: Existing, taxa:
             "survey_observers": lambda: absent_from(pairs, stored["survey_observers"], pairs.columns),
             "occurrences": lambda: sightings.occurrence_records(unstored),
             "countings": lambda: sightings.counting_records(rows.where("counting_added")),
-            LEDGER: lambda: rows.select("fid", *_WRITTEN_BACK, "stored_occurrence", "counting_added", "observers_missing"),
+            LEDGER: lambda: rows.select(
+                "fid", *_WRITTEN_BACK, "stored_occurrence", "counting_added", "observers_missing"
+            ),
             STAGING: lambda: _written_back(staging, append_rows(ledger, rows)),
         }
     )

@@ -24,7 +24,7 @@ FACTORS = {
 # A factor's gamma prior, as the number of individuals that it is worth.
 PRIOR_INDIVIDUALS = 10
 
-_RATIO = f"(coalesce(sum(counted), 0) + {PRIOR_INDIVIDUALS}) / (coalesce(sum(expected), 0) + {PRIOR_INDIVIDUALS}) AS ratio"
+_RATIO = "(coalesce(sum(counted), 0) + {0}) / (coalesce(sum(expected), 0) + {0}) AS ratio".format(PRIOR_INDIVIDUALS)
 
 
 def train(transects: DataFrame, model_dir: str) -> None:

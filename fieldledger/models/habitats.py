@@ -30,10 +30,14 @@ def train(sightings: DataFrame, model_dir: str) -> None:
     cues = _cues(sightings, "cd_hab").unpivot("cd_hab", [PRIOR, *CUES], "cue", "value").where("value IS NOT NULL")
     counts = materialize(cues.groupBy("cue", "value", "cd_hab").count())
     # There is one such row per listed habitat.
-    shares = counts.where(F.col("cue") == PRIOR).selectExpr("cd_hab", "count / sum(count) OVER (PARTITION BY cue) AS share")
+    shares = counts.where(F.col("cue") == PRIOR).selectExpr(
+        "cd_hab", "count / sum(count) OVER (PARTITION BY cue) AS share"
+    )
     evidence = f"IF(cue = '{PRIOR}', ln(share), log1p(count / ({SMOOTHING!r}D * share)))"
     weighed = attach(counts, shares, "cd_hab", "inner", spread_by="value").groupBy("cue", "value")
-    weighed.agg(F.expr(f"map_from_entries(collect_list(struct(cd_hab, {evidence}))) AS evidence")).write.parquet(model_dir)
+    weighed.agg(
+        F.expr(f"map_from_entries(collect_list(struct(cd_hab, {evidence}))) AS evidence")
+    ).write.parquet(model_dir)
 
 
 def score(sightings: DataFrame, model_dir: str, *keep: str) -> DataFrame:
@@ -41,7 +45,9 @@ def score(sightings: DataFrame, model_dir: str, *keep: str) -> DataFrame:
     model = sightings.sparkSession.read.parquet(model_dir)
     rows = _cues(sightings, "fid", *keep)
     for cue in CUES:
-        rows = look_up(rows, model.where(F.col("cue") == cue).selectExpr(f"value AS {cue}", f"evidence AS by_{cue}"), cue)
+        rows = look_up(
+            rows, model.where(F.col("cue") == cue).selectExpr(f"value AS {cue}", f"evidence AS by_{cue}"), cue
+        )
     habitats = model.where(F.col("cue") == PRIOR).select(F.map_entries("evidence")).scalar()
     total = " + ".join(["habitat.value", *(f"coalesce(by_{cue}[habitat.key], 0)" for cue in CUES)])
     best = f"array_max(transform(habitats, habitat -> struct({total}, habitat.key AS cd_hab))).cd_hab"
@@ -50,4 +56,6 @@ def score(sightings: DataFrame, model_dir: str, *keep: str) -> DataFrame:
 
 def _cues(sightings: DataFrame, *keep: str) -> DataFrame:
     placed = sightings.withColumn("p", F.when(is_usable("geom_local"), first_vertex("geom_local")))
-    return placed.selectExpr(*keep, f"'any' AS {PRIOR}", *(f"string({value}) AS {name}" for name, value in CUES.items()))
+    return placed.selectExpr(
+        *keep, f"'any' AS {PRIOR}", *(f"string({value}) AS {name}" for name, value in CUES.items())
+    )

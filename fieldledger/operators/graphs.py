@@ -56,7 +56,10 @@ def follow_chains(steps: DataFrame) -> DataFrame:
         ahead = chains.toDF("end", "next_end", "next_hops", "next_open")
         chains = materialize(
             attach(chains, ahead, "end", spread_by="start").selectExpr(
-                "start", "coalesce(next_end, end) AS end", "hops + coalesce(next_hops, 0) AS hops", "next_open IS TRUE AS open"
+                "start",
+                "coalesce(next_end, end) AS end",
+                "hops + coalesce(next_hops, 0) AS hops",
+                "next_open IS TRUE AS open",
             )
         )
     return chains.selectExpr("start", "IF(open, NULL, end) AS end", "int(IF(open, NULL, hops)) AS hops")

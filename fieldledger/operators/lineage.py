@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldledger.functions.json_fields import SMALL_INTEGER, integer_at, integers_at, lone_key, top_level_keys, without_keys
+from fieldledger.functions.json_fields import (
+    SMALL_INTEGER,
+    integer_at,
+    integers_at,
+    lone_key,
+    top_level_keys,
+    without_keys,
+)
 from fieldledger.schemas import LINEAGE_KEYS, OCCURRENCE_LINEAGE_KEY, SURVEY_LINEAGE_KEY
 
 # A survey's JSON lists at most this many rows. A longer list would not fit in one task, so it is null
@@ -21,7 +28,9 @@ def listed_fids(sightings: DataFrame) -> DataFrame:
 
 def survey_claims(surveys: DataFrame, *keep: str) -> DataFrame:
     """The distinct pairs ``(id_releve, fid)`` that the surveys' JSON names."""
-    return surveys.select("id_releve", *keep, F.explode(integers_at("additional_fields", SURVEY_LINEAGE_KEY)).alias("fid"))
+    return surveys.select(
+        "id_releve", *keep, F.explode(integers_at("additional_fields", SURVEY_LINEAGE_KEY)).alias("fid")
+    )
 
 
 def occurrence_claims(occurrences: DataFrame) -> DataFrame:

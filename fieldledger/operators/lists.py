@@ -110,7 +110,9 @@ def broken_keys(table: DataFrame, key: list[str]) -> DataFrame:
 def check_list_keys(lists: Tables) -> None:
     """Fail if a list has a null or repeated key, which would lose or multiply the rows that look it up."""
     broken = (
-        broken_keys(getattr(lists, name), key).selectExpr(f"'{name}' AS name", f"string(struct({', '.join(key)})) AS key")
+        broken_keys(getattr(lists, name), key).selectExpr(
+            f"'{name}' AS name", f"string(struct({', '.join(key)})) AS key"
+        )
         for name, key in LIST_KEYS.items()
     )
     examples = append_rows(*broken).groupBy("name").agg(F.min("key")).orderBy("name").collect()
@@ -161,7 +163,9 @@ def entry_picklists(lists: Tables) -> dict[str, DataFrame]:
     """The choices ``(entry_id, label)`` that the entry workbook offers, by list name."""
     mapped = lists.dataset_sites.selectExpr("id_dataset AS entry_id")
     choices = {
-        "dataset": register(lists.registers, "dataset").join(mapped, "entry_id", "left_semi").select("entry_id", "label"),
+        "dataset": register(lists.registers, "dataset").join(
+            mapped, "entry_id", "left_semi"
+        ).select("entry_id", "label"),
         "person": lists.persons.where("contributor AND active").select("id_role", person_name()),
         "checklist": lists.taxa.select("cd_nom", F.explode(F.array_distinct("local_names"))),
     }

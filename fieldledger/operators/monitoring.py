@@ -44,7 +44,9 @@ class Tally:
     def of_rows(self) -> Column:
         """An aggregate over staging rows."""
         return self._struct(
-            SUMMARIES[summary].tally.format(value=value, recency=self._recency) for value, summary in self._fields.values()
+            SUMMARIES[summary].tally.format(
+                value=value, recency=self._recency
+            ) for value, summary in self._fields.values()
         )
 
     def merged(self) -> Column:
@@ -119,7 +121,10 @@ def visit_teams(keyed: DataFrame) -> DataFrame:
     # A visit has at most one such row per listed person.
     whole_visit = "OVER (PARTITION BY visit_key)"
     return members.selectExpr(
-        f"min(fid) {whole_visit} AS visit_fid", "id_role", "n_rows", f"id_role = min(id_role) {whole_visit} AS is_digitiser"
+        f"min(fid) {whole_visit} AS visit_fid",
+        "id_role",
+        "n_rows",
+        f"id_role = min(id_role) {whole_visit} AS is_digitiser",
     ).where("id_role IS NOT NULL")
 
 
@@ -137,7 +142,9 @@ def _no_comments() -> Column:
 
 def group_records(groups: DataFrame, ids: Ids, *further: str) -> DataFrame:
     code = F.col("sites_group_name").alias("sites_group_code")
-    return groups.select("id_sites_group", "sites_group_name", code, *fixed_ids(ids, "id_module"), _no_comments(), *further)
+    return groups.select(
+        "id_sites_group", "sites_group_name", code, *fixed_ids(ids, "id_module"), _no_comments(), *further
+    )
 
 
 def site_records(sites: DataFrame, protocol: Protocol, ids: Ids, *further: str) -> DataFrame:
@@ -187,7 +194,9 @@ def observation_records(rows: DataFrame, *further: str) -> DataFrame:
 
 def observation_complements(rows: DataFrame, protocol: Protocol, ids: Ids) -> DataFrame:
     values = (F.col("observed")[key].alias(key) for key in protocol.observation_fields)
-    return rows.select("id_observation", json_object(*values, *fixed_ids(ids, *protocol.observation_terms)).alias("data"))
+    return rows.select(
+        "id_observation", json_object(*values, *fixed_ids(ids, *protocol.observation_terms)).alias("data")
+    )
 
 
 def observation_details(rows: DataFrame, protocol: Protocol, after: int = 0) -> DataFrame:

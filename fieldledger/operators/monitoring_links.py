@@ -42,7 +42,9 @@ def link_site_group_ids(transects: DataFrame, stored: DataFrame, protocol: Proto
 
     A ``%`` in the prefix stands for any run of characters.
     """
-    codes = entities(stored, "group").where("entity_code IS NOT NULL").selectExpr("entity_id", "lower(entity_code) AS code")
+    codes = entities(stored, "group").where("entity_code IS NOT NULL").selectExpr(
+        "entity_id", "lower(entity_code) AS code"
+    )
     names = transects.select("transect").distinct().withColumn("prefix", F.lower(group_name(protocol)))
     names = materialize(names.withColumn("pattern", F.expr("btrim(regexp_replace(prefix, '%+', '%'), '%')")))
     exact = codes.groupBy(F.col("code").alias("prefix")).agg(F.min("entity_id").alias("exact"))
@@ -153,4 +155,6 @@ def apply_comment_links(transects: DataFrame, links: DataFrame) -> DataFrame:
 def remove_tags(stored: DataFrame) -> DataFrame:
     """Take the tags out of the comments. Comments without one stay exactly as they are."""
     comments = F.col("comments")
-    return stored.withColumn("comments", F.when(comments.rlike(TAG), cleaned(F.regexp_replace(comments, TAG, ""))).otherwise(comments))
+    return stored.withColumn(
+        "comments", F.when(comments.rlike(TAG), cleaned(F.regexp_replace(comments, TAG, ""))).otherwise(comments)
+    )

@@ -103,7 +103,10 @@ class Protocol:
             module.alias("id_module"),
             F.min(F.when(is_dataset, F.col("entry_id"))).alias("id_dataset"),
             F.when(module.isNotNull(), site_type).alias("id_type_site"),
-            *(smallest_term(*term).alias(name) for name, term in {**self.visit_terms, **self.observation_terms}.items()),
+            *(
+                smallest_term(*term).alias(name)
+                for name, term in {**self.visit_terms, **self.observation_terms}.items()
+            ),
         )
         return found.first().asDict()
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldledger.functions.text import first_that_applies
@@ -37,12 +37,16 @@ class Change(NamedTuple):
 
 def _renumbered(rows: DataFrame, table_name: str, row_id: str, new_ids: Mapping[str, str]) -> Change:
     updated = rows.withColumns({name: F.expr(f"coalesce({new}, {name})") for name, new in new_ids.items()})
-    cells = ", ".join(f"struct('{name}' AS column_name, {name} AS old_id, {new} AS new_id)" for name, new in new_ids.items())
+    cells = ", ".join(
+        f"struct('{name}' AS column_name, {name} AS old_id, {new} AS new_id)" for name, new in new_ids.items()
+    )
     # As a filter of its own, this test would make Spark infer constraints for every subset of the columns.
     any_change = " OR ".join(f"{new} != {name}" for name, new in new_ids.items())
     changed = f"IF({any_change}, filter(array({cells}), cell -> cell.new_id != cell.old_id), NULL)"
     log = rows.selectExpr(f"'{table_name}' AS table_name", f"{row_id} AS row_id", f"{changed} AS changed")
-    return Change(updated.selectExpr(*INPUT_TABLES[table_name]), log.selectExpr("table_name", "row_id", "inline(changed)"))
+    return Change(
+        updated.selectExpr(*INPUT_TABLES[table_name]), log.selectExpr("table_name", "row_id", "inline(changed)")
+    )
 
 
 def renumber_sightings(sightings: DataFrame, lists: Tables) -> Change:
@@ -87,7 +91,11 @@ def clear_deleted_links(sightings: DataFrame, lists: Tables) -> DataFrame:
     """Empty the ids of withdrawn habitats and of surveys and occurrences that are gone; adds ``n_cleared``."""
     entries = Entries(lists, ["cd_hab"])
     linked = entries.joined(with_dead_links(sightings, lists.stored_surveys, lists.stored_occurrences))
-    gone = {"cd_hab": entries.is_withdrawn("cd_hab"), "id_releve": "survey_is_gone", "id_occurrence": "occurrence_is_gone"}
+    gone = {
+        "cd_hab": entries.is_withdrawn("cd_hab"),
+        "id_releve": "survey_is_gone",
+        "id_occurrence": "occurrence_is_gone",
+    }
     changes = {name: F.expr(f"IF({is_gone}, NULL, {name})") for name, is_gone in gone.items()}
     changes["n_cleared"] = F.expr(" + ".join(f"int({is_gone})" for is_gone in gone.values()))
     return linked.withColumns(changes).selectExpr(*sightings.columns, "n_cleared")

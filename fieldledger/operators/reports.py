@@ -49,7 +49,10 @@ def import_progress(staging: DataFrame) -> DataFrame:
     ]
     grains = {"file": ["id_dataset", "source_import"], "dataset": ["id_dataset"], "all": []}
     return append_rows(
-        *(per_taxon.groupBy(*key).agg(*measures).selectExpr(f"'{grain}' AS grain", "*") for grain, key in grains.items())
+        *(
+            per_taxon.groupBy(*key).agg(*measures).selectExpr(f"'{grain}' AS grain", "*")
+            for grain, key in grains.items()
+        )
     )
 
 
@@ -62,7 +65,9 @@ def species_lists(
     counted = look_up(surveys, excluded, "id_nomenclature_grp_typ", "left_anti", spread_by="id_releve")
 
     countings = occurrences.where("cd_nom IS NOT NULL").selectExpr(
-        "id_releve", "cd_nom", "posexplode_outer(arrays_zip(countings.count_min, countings.count_max)) AS (position, counts)"
+        "id_releve",
+        "cd_nom",
+        "posexplode_outer(arrays_zip(countings.count_min, countings.count_max)) AS (position, counts)",
     )
     per_survey = countings.groupBy("id_releve", "cd_nom").agg(
         F.expr("count_if(coalesce(position, 0) = 0) AS n_occurrences"),
@@ -84,7 +89,9 @@ def species_lists(
     return named.select("id_dataset", "cd_nom", "nom_valide", *measures)
 
 
-def new_taxon_squares(sightings: DataFrame, surveys: DataFrame, occurrences: DataFrame, side: int = 10_000) -> DataFrame:
+def new_taxon_squares(
+    sightings: DataFrame, surveys: DataFrame, occurrences: DataFrame, side: int = 10_000
+) -> DataFrame:
     """The map squares in which the sightings would be the store's first record of a taxon."""
     record = ["cd_nom", "cell_x", "cell_y"]
 
@@ -106,7 +113,11 @@ def new_taxon_squares(sightings: DataFrame, surveys: DataFrame, occurrences: Dat
     new = proposed.join(around, record, "left").where("is_known IS NOT TRUE")
     stored_taxa = occurrences.selectExpr("cd_nom", "true AS is_stored").distinct()
     return attach(new, stored_taxa, "cd_nom", spread_by="first_fid").selectExpr(
-        *record, "n_rows", "first_fid", "coalesce(known_neighbours, 0) AS known_neighbours", "is_stored IS NULL AS new_to_store"
+        *record,
+        "n_rows",
+        "first_fid",
+        "coalesce(known_neighbours, 0) AS known_neighbours",
+        "is_stored IS NULL AS new_to_store",
     )
 
 

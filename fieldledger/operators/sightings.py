@@ -55,7 +55,12 @@ def group_surveys(sightings: DataFrame, *measures: Column) -> DataFrame:
         *measures,
     )
     surveys = grouped.selectExpr("* EXCEPT (fields)", "fields.*")
-    return split_date_hours(surveys).withColumn("observers_txt", F.coalesce("observers_txt", listed("names")))
+    return split_date_hours(surveys).withColumn("observers_txt", observers_text())
+
+
+def observers_text() -> Column:
+    """The team as it was typed, or else its ``names``."""
+    return F.coalesce("observers_txt", listed("names")).alias("observers_txt")
 
 
 def split_date_hours(rows: DataFrame) -> DataFrame:

@@ -125,12 +125,13 @@ def _contacts(polygons: DataFrame) -> DataFrame:
     neighbours = f"{one_ring} AND other_edge - edge_no IN (1, greatest(n_edges, other_n_edges) - 1)"
     # Neighbours always share their joint, and more than that only if one runs back along the other.
     meet = f"IF({neighbours}, {planar.run_opposite(*'abcd')}, {planar.segments_meet(*'abcd')})"
+    cross = planar.segments_cross(*"abcd")
     return (
         ours.join(theirs.hint("merge"), cell)
         .where(f"(ring_no < other_ring OR {one_ring} AND edge_no < other_edge) AND {meet}")
         .selectExpr(
             "shape_key",
-            f"CASE WHEN {one_ring} THEN 'self_crossing' WHEN {planar.segments_cross(*'abcd')} THEN 'rings_cross' END AS fault",
+            f"CASE WHEN {one_ring} THEN 'self_crossing' WHEN {cross} THEN 'rings_cross' END AS fault",
             f"struct(piece_no, {', '.join(_ends('abcd'))}) AS contact",
         )
     )

@@ -84,7 +84,9 @@ def _placed(spots: DataFrame, side: float) -> DataFrame:
 
 
 def _cells(spots: DataFrame) -> DataFrame:
-    ranges = (f"{end}({name}) AS {end}_{name}" for name in ("x", "y", "id_digitiser", "cluster") for end in ("min", "max"))
+    ranges = (
+        f"{end}({name}) AS {end}_{name}" for name in ("x", "y", "id_digitiser", "cluster") for end in ("min", "max")
+    )
     return spots.groupBy(*_CELL).agg(F.expr(f"struct(count(*) AS n, {', '.join(ranges)}) AS box"))
 
 

@@ -110,7 +110,9 @@ def _ray_edges(piece_rows: DataFrame, extent: Extent) -> DataFrame:
     first = f"floor(greatest(west / {_CELL}, {extent.first_ix}D) / {_CELLS_PER_BAND})"
     last = f"floor(least(greatest(a_x, b_x) / {_CELL}, {extent.last_ix}D) / {_CELLS_PER_BAND})"
     edges = grid_rows(segments(rings(polygons)), _CELL, extent)
-    return edges.selectExpr("* EXCEPT (dim, ring_no, edge_no, low_x, low_y, high_x, high_y)", f"{each(first, last)} AS band")
+    return edges.selectExpr(
+        "* EXCEPT (dim, ring_no, edge_no, low_x, low_y, high_x, high_y)", f"{each(first, last)} AS band"
+    )
 
 
 def _enclosed(anchors_and_edges: DataFrame) -> DataFrame:

@@ -91,7 +91,9 @@ def fill_altitudes(sightings: DataFrame, terrain: DataFrame) -> DataFrame:
 
 def contradicted_altitudes(sightings: DataFrame, terrain: DataFrame, tolerance: int = 100) -> DataFrame:
     """Point sightings with a typed altitude more than ``tolerance`` metres off the terrain."""
-    points = sightings.where("altitude_min IS NOT NULL OR altitude_max IS NOT NULL").where(is_usable_point("geom_local"))
+    points = sightings.where("altitude_min IS NOT NULL OR altitude_max IS NOT NULL").where(
+        is_usable_point("geom_local")
+    )
     gap = "greatest(abs(bigint(altitude_min) - terrain_altitude), abs(bigint(altitude_max) - terrain_altitude))"
     return (
         _with_first_vertex_altitude(points, terrain)

@@ -93,4 +93,6 @@ def final_taxa(taxa: DataFrame) -> DataFrame:
     outcome = first_that_applies(
         {"cycle": "end IS NULL", "unlisted": "withdrawn IS NULL", "withdrawn": "withdrawn"}, otherwise="current"
     )
-    return ends.select(F.col("start").alias("cd_nom"), F.col("end").alias("final_cd_nom"), "hops", outcome.alias("outcome"))
+    return ends.select(
+        F.col("start").alias("cd_nom"), F.col("end").alias("final_cd_nom"), "hops", outcome.alias("outcome")
+    )

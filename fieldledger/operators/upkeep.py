@@ -40,7 +40,9 @@ def merge_delivery(delivery: DataFrame, current: DataFrame | None) -> DataFrame:
 def plan_rollback(staging: DataFrame, surveys: DataFrame, occurrences: DataFrame) -> DataFrame:
     """``(kind, entity_id, n_children)`` for the staging rows of the latest import and what it stored for them."""
     latest = staging.agg(F.max("date_import")).first()[0]
-    undone = materialize(staging.where(F.col("date_import") == F.lit(latest)).select("fid", "id_releve", "id_occurrence"))
+    undone = materialize(
+        staging.where(F.col("date_import") == F.lit(latest)).select("fid", "id_releve", "id_occurrence")
+    )
 
     named = occurrence_claims(occurrences).select("id_occurrence", "fid")
     named = attach(named, undone.select("fid"), "fid", "left_semi", spread_by="id_occurrence")
@@ -49,7 +51,9 @@ def plan_rollback(staging: DataFrame, surveys: DataFrame, occurrences: DataFrame
     emptied = undone.select("id_releve").distinct().join(in_use, "id_releve", "left_anti")
 
     def described(rows: DataFrame, kind: str, key: str, children: str) -> DataFrame:
-        return rows.selectExpr(f"'{kind}' AS kind", f"{key} AS entity_id", f"bigint(coalesce({children}, 0)) AS n_children")
+        return rows.selectExpr(
+            f"'{kind}' AS kind", f"{key} AS entity_id", f"bigint(coalesce({children}, 0)) AS n_children"
+        )
 
     return append_rows(
         described(undone, "staging_row", "fid", "0"),
@@ -144,10 +148,10 @@ def move_occurrences(occurrences: DataFrame, lookalikes: DataFrame) -> DataFrame
 
 def match_late_rows(sightings: DataFrame, surveys: DataFrame) -> DataFrame:
     """``(fid, id_releve, n_matches)`` for sightings whose outing is stored already, but without them."""
-    identified = "id_dataset IS NOT NULL AND id_digitiser IS NOT NULL AND geom_local IS NOT NULL AND date_min IS NOT NULL"
+    known = ["id_dataset", "id_digitiser", "geom_local", "date_min"]
     outing = fingerprint("geom_local", "id_dataset", "id_digitiser", "date_min", "hour_min").alias("outing")
-    stored = surveys.where(identified).groupBy(outing)
+    stored = surveys.dropna(subset=known).groupBy(outing)
     stored = stored.agg(F.expr("min(id_releve) AS id_releve"), F.expr("count(*) AS n_matches"))
-    arrived = split_date_hours(sightings.where(identified)).select("fid", outing)
+    arrived = split_date_hours(sightings.dropna(subset=known)).select("fid", outing)
     matched = attach(arrived, stored, "outing", "inner").select("fid", "id_releve", "n_matches")
     return absent_from(matched, survey_claims(surveys).select("fid").distinct(), ["fid"])

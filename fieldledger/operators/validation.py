@@ -124,7 +124,7 @@ def draft_blockers(drafts: DataFrame, lists: Tables) -> DataFrame:
         {
             "constraint": "size(reasons) > 0",
             "no_geometry": ~has_vertices("geom_local"),
-            "no_observer": "observers IS NOT NULL AND array_max(observers) IS NULL AND coalesce(observers_txt, '') = ''",
+            "no_observer": "array_size(array_compact(observers)) = 0 AND coalesce(observers_txt, '') = ''",
         }
     )
     judged = check_sightings(drafts, lists).withColumn("blocker", blocker)

@@ -17,13 +17,26 @@ TermDefaults = Mapping[str, int | None]
 
 def term_defaults(terms: DataFrame) -> TermDefaults:
     """Per term column, the smallest default term of the type it expects."""
-    smallest = (f"min(IF(mnemo_type = '{kind}', id_nomenclature, NULL)) AS {name}" for name, kind in TERM_COLUMNS.items())
+    smallest = (
+        f"min(IF(mnemo_type = '{kind}', id_nomenclature, NULL)) AS {name}" for name, kind in TERM_COLUMNS.items()
+    )
     return terms.where("is_default").selectExpr(*smallest).first().asDict()
 
 
 def smallest_term(term_type: str, code: str) -> Column:
     """An aggregate over the terms: the smallest id with this type and code."""
-    return F.min(F.when((F.col("mnemo_type") == term_type) & (F.col("cd_nomenclature") == code), F.col("id_nomenclature")))
+    return F.min(
+        F.when((F.col("mnemo_type") == term_type) & (F.col("cd_nomenclature") == code), F.col("id_nomenclature"))
+    )
+
+
+def resolve_term_codes(rows: DataFrame, terms: DataFrame, code_columns: Mapping[str, str]) -> DataFrame:
+    """Set term columns from columns that hold codes of their type. An unknown code gives null."""
+    for name, code in code_columns.items():
+        of_type = terms.where(F.col("mnemo_type") == TERM_COLUMNS[name])
+        ids = of_type.groupBy(F.col("cd_nomenclature").alias(code)).agg(F.min("id_nomenclature").alias(name))
+        rows = look_up(rows.drop(name), ids, code)
+    return rows
 
 
 def id_literal(value: int | None) -> Column:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.functions.json_fields import LOSSLESS
+from fieldledger.functions.geojson import to_geojson
+from fieldledger.functions.json_fields import LOSSLESS, json_object
 from fieldledger.functions.projection import shape_in_degrees
 from fieldledger.functions.shapes import area, vertex_count
 from fieldledger.functions.workflow import is_pending
@@ -49,13 +50,29 @@ def reproject_geometries(spark: SparkSession, data_dir: str, out_dir: str | None
     return vertices.selectExpr("fid", *positions, "vertex.x AS lon", "vertex.y AS lat")
 
 
+def export_worklist_layer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the sightings without an occurrence as a map layer: one GeoJSON feature per line, in degrees.
+
+    A sighting whose shape can't be placed is a feature without a geometry. Returns the features.
+    """
+    unlinked = Tables(spark, data_dir).occurrence_staging.where("id_occurrence IS NULL")
+    properties = json_object("import_valid", "id_dataset", "date_min", "cd_nom", "nom_cite", "count_min", "count_max")
+    template = '{"type":"Feature","id":%s,"properties":%s,"geometry":%s}'
+    feature = F.format_string(template, "fid", properties, F.coalesce(to_geojson("geom_4326"), F.lit("null")))
+    features = unlinked.withColumn("geom_4326", shape_in_degrees("geom_local")).select("fid", feature.alias("feature"))
+    features.select("feature").write.text((output_folder(spark, out_dir) / "worklist.geojsonl").path)
+    return features
+
+
 def fill_altitudes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write staging with the pending rows' missing altitudes read off the terrain, and return those rows.
 
     ``conflict`` marks a row whose maximum ends up below its minimum.
     """
     tables = Tables(spark, data_dir)
-    filled = update_subset(tables.occurrence_staging, is_pending(), lambda rows: terrain.fill_altitudes(rows, tables.terrain_cells))
+    filled = update_subset(
+        tables.occurrence_staging, is_pending(), lambda rows: terrain.fill_altitudes(rows, tables.terrain_cells)
+    )
     written = output_folder(spark, out_dir).table("occurrence_staging").write(filled)
     return written.where(is_pending()).selectExpr(
         "fid", "altitude_min", "altitude_max", "(altitude_max < altitude_min) IS TRUE AS conflict"
@@ -70,7 +87,11 @@ def fill_geometry_from_site(spark: SparkSession, data_dir: str, out_dir: str | N
     filled = update_subset(staging, shapeless, lambda _: placed.drop("id_area", "n_areas"))
     output_folder(spark, out_dir).table("occurrence_staging").write(filled)
     return placed.select(
-        "fid", "id_area", F.col("geom_local.type").alias("shape_type"), vertex_count("geom_local").alias("n_vertices"), "n_areas"
+        "fid",
+        "id_area",
+        F.col("geom_local.type").alias("shape_type"),
+        vertex_count("geom_local").alias("n_vertices"),
+        "n_areas",
     )
 
 

@@ -8,14 +8,15 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.functions.workflow import is_draft
+from fieldledger.functions.workflow import is_draft, is_waiting
 from fieldledger.imports.inventory import import_inventory
 from fieldledger.imports.ledger import DEFAULT_RUN_DATE, LEDGER, outcomes
 from fieldledger.imports.monitoring import LEVELS, TransectImport
-from fieldledger.imports.sightings import STAGING, Existing, import_sightings, resume_sightings
+from fieldledger.imports.sightings import STAGING, Existing, as_input_tables, import_sightings, resume_sightings
 from fieldledger.operators.joins import attach
 from fieldledger.operators.protocol import BUTTERFLY_TRANSECTS, Protocol
 from fieldledger.operators.sheets import LINE_KEY
+from fieldledger.operators.spatial.sites import fill_geometry_from_site
 from fieldledger.operators.updates import conform, update_from, update_subset
 from fieldledger.operators.validation import draft_blockers
 from fieldledger.schemas import MONITORING_IDS, TRANSECT_STAGING
@@ -30,6 +31,18 @@ OCCURRENCE_INPUTS = (*SIGHTING_STORE, "persons", "terms", "registers", "terrain_
 INVENTORY_INPUTS = ("inventory_sheets", "persons", "taxa", "terms", "registers", "dataset_sites", "terrain_cells")
 TRANSECT_INPUTS = ("transect_staging", "persons", "terms", "registers")
 
+_SIGHTING_OUTCOME = [
+    "fid",
+    "status",
+    "survey_fid",
+    "altitude_min",
+    "altitude_max",
+    "nom_cite",
+    "date_import",
+    "id_releve",
+    "id_occurrence",
+    "id_counting",
+]
 _NEW_IDS = list(MONITORING_IDS.values())
 _STORED_IDS = [level.stored_id for level in LEVELS]
 
@@ -48,18 +61,52 @@ def import_occurrences(
     """
     tables, store = Tables(spark, data_dir), Store(output_folder(spark, out_dir))
     _import_sightings(store, tables, tables.version(OCCURRENCE_INPUTS), tables.occurrence_staging, run_date, on_error)
-    return outcomes(store).select(
-        "fid",
-        "status",
-        "survey_fid",
-        "altitude_min",
-        "altitude_max",
-        "nom_cite",
-        "date_import",
-        "id_releve",
-        "id_occurrence",
-        "id_counting",
+    return outcomes(store).select(*_SIGHTING_OUTCOME)
+
+
+def import_occurrences_on_sites(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_date: datetime.date = DEFAULT_RUN_DATE,
+    on_error: str = "quarantine",
+) -> DataFrame:
+    """As ``import_occurrences``, after giving waiting sightings without a shape that of their dataset's site."""
+    tables, store = Tables(spark, data_dir), Store(output_folder(spark, out_dir))
+
+    def placed(shapeless: DataFrame) -> DataFrame:
+        return fill_geometry_from_site(shapeless, tables.dataset_sites).drop("id_area", "n_areas")
+
+    label = tables.version([*OCCURRENCE_INPUTS, "dataset_sites"])
+    staging = update_subset(tables.occurrence_staging, is_waiting() & F.isnull("geom_local"), placed)
+    _import_sightings(store, tables, label, staging, run_date, on_error)
+    return outcomes(store).select(*_SIGHTING_OUTCOME)
+
+
+def import_and_export_store(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_date: datetime.date = DEFAULT_RUN_DATE,
+    on_error: str = "quarantine",
+) -> DataFrame:
+    """Import sightings, unless that is done, and write staging and the store in the layout of the inputs.
+
+    The three tables under ``export`` can take the place of the input tables for whatever job comes next.
+    Returns each exported survey with its numbers of observers, occurrences and countings.
+    """
+    out = output_folder(spark, out_dir)
+    import_occurrences(spark, data_dir, out.path, run_date, on_error)
+    store = Store(out)
+    export = out / "export" / f"{BATCH}={store.last_batch}"
+    if not export.exists():
+        export.publish(lambda attempt: attempt.write_tables(as_input_tables(store)))
+    exported = Tables(spark, export.path)
+    sizes = exported.stored_occurrences.groupBy("id_releve").agg(
+        F.expr("count(*) AS n_occurrences"), F.expr("sum(size(countings)) AS n_countings")
     )
+    surveys = exported.stored_surveys.selectExpr("id_releve", "id_dataset", "bigint(size(observers)) AS n_observers")
+    return surveys.join(sizes, "id_releve", "left").fillna(0, ["n_occurrences", "n_countings"])
 
 
 def _import_sightings(
@@ -87,7 +134,9 @@ def approve_and_reimport(
         judged = draft_blockers(tables.occurrence_staging.where(is_draft()), tables)
         return materialize(judged.where("blocker IS NULL").select("fid", "import_valid"))
 
-    ticks, _ = together(spark, ready_drafts, lambda: _import_sightings(store, tables, label, tables.occurrence_staging, run_date))
+    ticks, _ = together(
+        spark, ready_drafts, lambda: _import_sightings(store, tables, label, tables.occurrence_staging, run_date)
+    )
     approved = update_subset(store.snapshot(STAGING), is_draft(), lambda drafts: update_from(drafts, ticks, ["fid"]))
     _import_sightings(store, tables, f"{label}.approved", approved, run_date + pause)
     return store.read(LEDGER).selectExpr(
@@ -106,11 +155,22 @@ def resume_occurrence_import(
     tables, store = Tables(spark, data_dir), Store(output_folder(spark, out_dir))
     label = tables.version(SIGHTING_STORE)
     existing = Existing(tables.stored_surveys, tables.stored_occurrences)
-    store.run(f"{label}.resumed", lambda batch: resume_sightings(batch, tables.occurrence_staging, existing, tables.taxa, run_date))
+    store.run(
+        f"{label}.resumed",
+        lambda batch: resume_sightings(batch, tables.occurrence_staging, existing, tables.taxa, run_date),
+    )
     return (
         store.read(LEDGER)
         .where("observers_missing IS NOT NULL")
-        .select("fid", "id_releve", "stored_occurrence", "id_occurrence", "counting_added", "observers_missing", "date_import")
+        .select(
+            "fid",
+            "id_releve",
+            "stored_occurrence",
+            "id_occurrence",
+            "counting_added",
+            "observers_missing",
+            "date_import",
+        )
     )
 
 
@@ -156,11 +216,21 @@ def import_transects(
     Returns each row's status and, if imported, the group, site, visit and observation it became part of.
     """
     return outcomes(_import_transects(spark, data_dir, out_dir, on_error, protocol)).select(
-        "fid", "status", "sites_group_name", "site_fid", "visit_fid", "id_digitiser", "id_dataset", "id_module", *_NEW_IDS
+        "fid",
+        "status",
+        "sites_group_name",
+        "site_fid",
+        "visit_fid",
+        "id_digitiser",
+        "id_dataset",
+        "id_module",
+        *_NEW_IDS,
     )
 
 
-def _import_transects(spark: SparkSession, data_dir: str, out_dir: str | None, on_error: str, protocol: Protocol) -> Store:
+def _import_transects(
+    spark: SparkSession, data_dir: str, out_dir: str | None, on_error: str, protocol: Protocol
+) -> Store:
     tables, store = Tables(spark, data_dir), Store(output_folder(spark, out_dir))
     label = tables.version(TRANSECT_INPUTS)
     staging = conform(tables.transect_staging.drop(*_NEW_IDS), TRANSECT_STAGING)
@@ -179,16 +249,22 @@ def import_custom_protocol(
 
     Returns each row's status and ids, and the JSON stored for its site, visit, observation and detail.
     """
-    protocol = protocol or Protocol.from_json(resources.files(__package__).joinpath("team_walks.json").read_text("utf-8"))
+    protocol = protocol or Protocol.from_json(
+        resources.files(__package__).joinpath("team_walks.json").read_text("utf-8")
+    )
     store = _import_transects(spark, data_dir, out_dir, on_error, protocol)
-    rows = outcomes(store).select("fid", "status", "sites_group_name", "id_module", "id_dataset", "id_digitiser", *_NEW_IDS)
+    rows = outcomes(store).select(
+        "fid", "status", "sites_group_name", "id_module", "id_dataset", "id_digitiser", *_NEW_IDS
+    )
     described = rows
     for kind in ("site", "visit", "observation"):
         key = MONITORING_IDS[kind]
         complements = store.current(f"{kind}_complements", [key])
         described = attach(described, complements.selectExpr(key, f"data AS {kind}_data"), key)
     if protocol.detail_fields:
-        details = store.read("observation_details").selectExpr("id_observation", "id_observation_detail", "data AS detail_data")
+        details = store.read("observation_details").selectExpr(
+            "id_observation", "id_observation_detail", "data AS detail_data"
+        )
         described = attach(described, details, "id_observation")
     return described.select(*rows.columns, *described.drop(*rows.columns).columns)
 

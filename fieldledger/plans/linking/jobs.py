@@ -43,7 +43,9 @@ def strip_lineage(spark: SparkSession, data_dir: str, out_dir: str | None = None
     tables = Tables(spark, data_dir)
     kinds = {"stored_surveys": ("survey", "id_releve"), "stored_occurrences": ("occurrence", "id_occurrence")}
     stripped = {name: lineage.strip_lineage(getattr(tables, name)) for name in kinds}
-    output_folder(spark, out_dir).write_tables({name: table.drop("stripped", "kept_keys") for name, table in stripped.items()})
+    output_folder(spark, out_dir).write_tables(
+        {name: table.drop("stripped", "kept_keys") for name, table in stripped.items()}
+    )
     reports = (
         stripped[name].select(
             F.lit(kind).alias("kind"),
@@ -82,7 +84,9 @@ def link_visit_ids(
 ) -> DataFrame:
     """Link transect rows to the protocol's stored visits by site and calendar day."""
     tables = Tables(spark, data_dir)
-    linked = monitoring_links.link_visit_ids(tables.transect_staging, tables.stored_monitoring, tables.registers, protocol)
+    linked = monitoring_links.link_visit_ids(
+        tables.transect_staging, tables.stored_monitoring, tables.registers, protocol
+    )
     _write(linked, out_dir, "transect_staging")
     return linked.select("fid", "id_base_visit", "n_matches", "changed")
 

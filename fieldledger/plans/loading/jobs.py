@@ -48,8 +48,12 @@ def load_occurrence_files(
     readable, unreadable = _delivered(spark, deliveries_dir or f"{data_dir}/occurrence_deliveries", OCCURRENCE_STAGING)
     defaults = vocabulary.term_defaults(Tables(spark, data_dir).terms)
     staging = vocabulary.apply_term_defaults(readable.fillna(OCCURRENCE_STAGING_DEFAULTS), defaults)
-    described = (F.col(name).alias(name, metadata={"comment": text}) for name, text in OCCURRENCE_STAGING_DESCRIPTIONS.items())
-    written = output_folder(spark, out_dir).write_tables({"occurrence_staging": staging.select(*described), "quarantine": unreadable})
+    described = (
+        F.col(name).alias(name, metadata={"comment": text}) for name, text in OCCURRENCE_STAGING_DESCRIPTIONS.items()
+    )
+    written = output_folder(spark, out_dir).write_tables(
+        {"occurrence_staging": staging.select(*described), "quarantine": unreadable}
+    )
     loaded = written["occurrence_staging"].select(
         "fid",
         F.lit("loaded").alias("status"),
@@ -106,7 +110,9 @@ def load_inventory_sheets(spark: SparkSession, data_dir: str, out_dir: str | Non
     lines = distinct_lines(Tables(spark, data_dir).inventory_sheets)
     lines = read_cells(lines.withColumn("typed", F.struct(*INVENTORY_SHEETS)))
     quarantine = lines.where("bad_columns != ''").select("typed.*", "bad_columns")
-    written = output_folder(spark, out_dir).write_tables({"inventory_lines": lines.drop("typed"), "quarantine": quarantine})
+    written = output_folder(spark, out_dir).write_tables(
+        {"inventory_lines": lines.drop("typed"), "quarantine": quarantine}
+    )
     return written["inventory_lines"].select(
         *LINE_KEY, "date_min", "date_max", "presence", "count_min", "count_max", "place_name", "bad_columns"
     )

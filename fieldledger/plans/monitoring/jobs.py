@@ -31,10 +31,14 @@ def build_site_groups(spark: SparkSession, data_dir: str, protocol: Protocol = B
     tables = Tables(spark, data_dir)
     groups, ids = together(
         spark,
-        lambda: assign_ids(monitoring.build_site_groups(tables.transect_staging, protocol), "id_sites_group", ["group_fid"]),
+        lambda: assign_ids(
+            monitoring.build_site_groups(tables.transect_staging, protocol), "id_sites_group", ["group_fid"]
+        ),
         lambda: protocol.ids(registers=tables.registers),
     )
-    return groups.select("group_fid", "id_sites_group", "sites_group_name", *fixed_ids(ids, "id_module"), "n_transects", "n_rows")
+    return groups.select(
+        "group_fid", "id_sites_group", "sites_group_name", *fixed_ids(ids, "id_module"), "n_transects", "n_rows"
+    )
 
 
 def build_sites(
@@ -44,12 +48,22 @@ def build_sites(
     tables = Tables(spark, data_dir)
     sites, ids = together(
         spark,
-        lambda: assign_ids(_sites(tables, protocol).select("site_fid", "transect", "geom_local"), "id_base_site", ["site_fid"]),
+        lambda: assign_ids(
+            _sites(tables, protocol).select("site_fid", "transect", "geom_local"), "id_base_site", ["site_fid"]
+        ),
         lambda: protocol.ids(tables.registers, tables.terms),
     )
-    written = output_folder(spark, out_dir).table("sites").write(monitoring.site_records(sites, protocol, ids, "site_fid"))
+    written = output_folder(spark, out_dir).table("sites").write(
+        monitoring.site_records(sites, protocol, ids, "site_fid")
+    )
     return written.withColumn("start", first_vertex("geom_4326")).selectExpr(
-        "site_fid", "id_base_site", "base_site_name", "base_site_code", "id_type_site", "start.x AS start_lon", "start.y AS start_lat"
+        "site_fid",
+        "id_base_site",
+        "base_site_name",
+        "base_site_code",
+        "id_type_site",
+        "start.x AS start_lon",
+        "start.y AS start_lat",
     )
 
 
@@ -57,7 +71,9 @@ def build_site_complements(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, protocol: Protocol = BUTTERFLY_TRANSECTS
 ) -> DataFrame:
     """Gather all land cover and habitats noted for each site, and write them as one JSON object per site."""
-    fields = _sites(Tables(spark, data_dir), protocol).select("site_fid", "transect", *Tally.of_site(protocol).json_fields())
+    fields = _sites(Tables(spark, data_dir), protocol).select(
+        "site_fid", "transect", *Tally.of_site(protocol).json_fields()
+    )
     return _written_with_json(fields, protocol.site_fields, out_dir, "site_complements")
 
 
@@ -70,7 +86,9 @@ def latest_site_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each site by its latest known land cover and habitats rather than by all that were ever noted."""
     latest = {name: Field(name, "latest") for name in ("os_1", "os_2", "hab_1", "hab_2")}
     protocol = replace(BUTTERFLY_TRANSECTS, site_fields={"last_visit": Field("visit_date_min", "largest"), **latest})
-    return _sites(Tables(spark, data_dir), protocol).select("site_fid", "transect", *Tally.of_site(protocol).json_fields())
+    return _sites(Tables(spark, data_dir), protocol).select(
+        "site_fid", "transect", *Tally.of_site(protocol).json_fields()
+    )
 
 
 def build_visits(spark: SparkSession, data_dir: str, protocol: Protocol = BUTTERFLY_TRANSECTS) -> DataFrame:
@@ -79,7 +97,9 @@ def build_visits(spark: SparkSession, data_dir: str, protocol: Protocol = BUTTER
     bare = replace(protocol, visit_fields={})
     visits, ids = together(
         spark,
-        lambda: assign_ids(monitoring.build_visits(_with_visit_key(tables, bare), bare), "id_base_visit", ["visit_fid"]),
+        lambda: assign_ids(
+            monitoring.build_visits(_with_visit_key(tables, bare), bare), "id_base_visit", ["visit_fid"]
+        ),
         lambda: protocol.ids(tables.registers, tables.terms),
     )
     return monitoring.visit_records(visits, bare, ids, "visit_fid", "transect").select(
@@ -104,6 +124,15 @@ def build_visit_complements(
     return _written_with_json(fields, protocol.visit_fields, out_dir, "visit_complements")
 
 
+def latest_visit_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe each visit by the weather and surroundings noted last, where its rows disagree."""
+    latest = {name: Field(name, "latest") for name in ("tp", "cn", "vt", "os_1", "os_2", "hab_1", "hab_2")}
+    protocol = replace(BUTTERFLY_TRANSECTS, visit_fields=latest)
+    visits = monitoring.build_visits(_with_visit_key(Tables(spark, data_dir), protocol), protocol)
+    fields = Tally.of_visit(protocol).json_fields()
+    return visits.select("visit_fid", "transect", "visit_date_min", "id_digitiser", *fields)
+
+
 def build_visit_observers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treat a walk that a team made together as one visit, and list who took part."""
     walks = _with_visit_key(Tables(spark, data_dir), replace(BUTTERFLY_TRANSECTS, visit_per_observer=False))

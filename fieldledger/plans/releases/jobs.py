@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from fieldledger.operators import releases
 from fieldledger.operators.joins import look_up
 from fieldledger.operators.taxonomy import final_taxa
-from fieldledger.operators.updates import append_rows
 from fieldledger.operators.vocabulary import term_defaults
 from fieldledger.schemas import TERM_COLUMNS
 from fieldledger.sources.scratch import output_folder
@@ -16,7 +15,9 @@ from fieldledger.sources.store import Batch, Store
 from fieldledger.sources.tables import Tables
 
 
-def apply_reference_release(spark: SparkSession, data_dir: str, out_dir: str | None = None, release: str = "next") -> DataFrame:
+def apply_reference_release(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, release: str = "next"
+) -> DataFrame:
     """Apply all renumberings and withdrawals at once, and return what became of each sighting.
 
     The new staging table, the new links and the blocked deletions are published together. Running again
@@ -34,7 +35,9 @@ def apply_reference_release(spark: SparkSession, data_dir: str, out_dir: str | N
                 "occurrence_staging": lambda: judged.where(outlives).drop("action", "blocked"),
                 "dataset_sites": lambda: releases.release_links(tables.dataset_sites, tables),
                 "blocked_deletes": lambda: releases.blocked_deletes(tables.occurrence_staging, tables),
-                "actions": lambda: judged.select("fid", "action", *(F.when(outlives, value).alias(name) for name, value in after.items())),
+                "actions": lambda: judged.select(
+                    "fid", "action", *(F.when(outlives, value).alias(name) for name, value in after.items())
+                ),
             }
         )
 
@@ -70,7 +73,9 @@ def clear_deleted_links(spark: SparkSession, data_dir: str, out_dir: str | None
     tables = Tables(spark, data_dir)
     cleared = releases.clear_deleted_links(tables.occurrence_staging, tables)
     output_folder(spark, out_dir).table("occurrence_staging").write(cleared.drop("n_cleared"))
-    return cleared.where("n_cleared > 0").select("fid", "cd_hab", "id_releve", "id_occurrence", "date_import", "n_cleared")
+    return cleared.where("n_cleared > 0").select(
+        "fid", "cd_hab", "id_releve", "id_occurrence", "date_import", "n_cleared"
+    )
 
 
 def reset_withdrawn_terms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from fieldledger.operators import sightings
 from fieldledger.operators.joins import attach
 from fieldledger.operators.numbering import largest_id
 from fieldledger.operators.people import team_names, with_team
+from fieldledger.operators.spatial.terrain import fill_point_altitude
 from fieldledger.operators.updates import absent_from
 from fieldledger.schemas import COUNTING_FIELDS, OCCURRENCE_FIELDS
 from fieldledger.sources.folders import together
@@ -32,6 +33,26 @@ def observer_names(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def preview_pending_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what an import will assume where a pending sighting is silent: end, hours, team, name and the like."""
+    tables = Tables(spark, data_dir)
+    pending = tables.occurrence_staging.where(is_pending())
+    rows = sightings.complete_occurrences(with_team(pending, team_names(pending, tables.persons)), tables.taxa)
+    return sightings.split_date_hours(fill_point_altitude(rows)).select(
+        "fid",
+        "date_min",
+        "date_max",
+        "hour_min",
+        "hour_max",
+        sightings.observers_text(),
+        "altitude_min",
+        "altitude_max",
+        "nom_cite",
+        "meta_v_taxref",
+        sightings.presence_label().alias("presence"),
+    )
+
+
 def build_surveys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Collapse the pending sightings without a survey into one numbered survey per place, time, team and method."""
     tables = Tables(spark, data_dir)
@@ -94,12 +115,16 @@ def build_countings(
     tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
     linked = tables.occurrence_staging.where(is_pending() & F.isnotnull("id_occurrence"))
     counted = tables.stored_occurrences.where("size(countings) > 0").select("id_occurrence")
-    rows = attach(linked.select("fid", "id_occurrence", *COUNTING_FIELDS, "presence"), counted, "id_occurrence", "left_anti")
+    rows = attach(
+        linked.select("fid", "id_occurrence", *COUNTING_FIELDS, "presence"), counted, "id_occurrence", "left_anti"
+    )
     after = largest_id(sightings.stored_countings(tables.stored_occurrences), "id_counting")
     countings = sightings.number_countings(rows, after)
     out.table("countings").write(sightings.counting_records(countings))
     out.table("occurrence_staging").write(sightings.stamp_imported(tables.occurrence_staging, run_date))
-    return countings.select("fid", "id_counting", "id_occurrence", *COUNTING_FIELDS, sightings.presence_label().alias("presence"))
+    return countings.select(
+        "fid", "id_counting", "id_occurrence", *COUNTING_FIELDS, sightings.presence_label().alias("presence")
+    )
 
 
 def build_grouped_occurrences(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -116,4 +141,6 @@ def build_grouped_occurrences(spark: SparkSession, data_dir: str, out_dir: str |
             "countings": sightings.counting_records(sightings.number_countings(placed.drop("occurrence_key"), 0)),
         }
     )
-    return occurrences.select("occurrence_fid", "survey_fid", "cd_nom", "nom_cite", "n_countings", "total_min", "total_max", "fids")
+    return occurrences.select(
+        "occurrence_fid", "survey_fid", "cd_nom", "nom_cite", "n_countings", "total_min", "total_max", "fids"
+    )

@@ -54,7 +54,15 @@ def upsert_redelivered_rows(spark: SparkSession, data_dir: str, out_dir: str | N
     tables, store = Tables(spark, data_dir), Store(output_folder(spark, out_dir))
     store.run(tables.version(["occurrence_staging"]), lambda batch: merge_delivery(batch, tables.occurrence_staging))
     return store.current("current_rows", [upkeep.RECORD_KEY]).select(
-        "fid", "source_import", "id_import", "date_maj", "cd_nom", "count_min", "count_max", "n_versions", "already_imported"
+        "fid",
+        "source_import",
+        "id_import",
+        "date_maj",
+        "cd_nom",
+        "count_min",
+        "count_max",
+        "n_versions",
+        "already_imported",
     )
 
 
@@ -91,7 +99,9 @@ def rollback_import_run(spark: SparkSession, data_dir: str, out_dir: str | None
 def reconcile_staging_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every row stamped as imported is in the store once, complete and unchanged."""
     tables = Tables(spark, data_dir)
-    return upkeep.reconcile(tables.occurrence_staging.where(is_imported()), tables.stored_surveys, tables.stored_occurrences)
+    return upkeep.reconcile(
+        tables.occurrence_staging.where(is_imported()), tables.stored_surveys, tables.stored_occurrences
+    )
 
 
 def merge_lookalike_surveys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -108,7 +118,9 @@ def merge_lookalike_surveys(spark: SparkSession, data_dir: str, out_dir: str | N
     out.table("stored_surveys").write(upkeep.merge_surveys(surveys, lookalikes, observers, lineage))
 
     sizes = occurrences.groupBy("id_releve").agg(F.count("*").alias("n_occurrences"))
-    report = attach(lookalikes, observers.withColumnRenamed("id_releve", "kept_releve"), "kept_releve", spread_by="id_releve")
+    report = attach(
+        lookalikes, observers.withColumnRenamed("id_releve", "kept_releve"), "kept_releve", spread_by="id_releve"
+    )
     return report.join(sizes, "id_releve", "left").selectExpr(
         "id_releve",
         "kept_releve",

@@ -8,10 +8,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldledger.functions.geojson import from_geojson, is_geojson
 from fieldledger.functions.text import all_that_apply
+from fieldledger.operators.lists import BrokenKeyError
 from fieldledger.operators.numbering import assign_ids
 from fieldledger.operators.updates import append_rows, conform, update_subset
-from fieldledger.schemas import Layout, ddl
+from fieldledger.schemas import SHAPE, Layout, ddl
 from fieldledger.sources.folders import Folder, together
 from fieldledger.sources.scratch import materialize
 
@@ -33,21 +35,29 @@ WHOLE_LINE = "whole_line"
 def read_deliveries(
     spark: SparkSession, layout: Layout, csv_paths: Iterable[str] = (), json_paths: Iterable[str] = ()
 ) -> DataFrame:
-    """The rows of the files in the layout, plus ``bad_columns`` and, where there are any, ``source_file`` and ``cells``.
+    """The files' rows in the layout, plus ``bad_columns`` and, if there are any, ``source_file`` and ``cells``.
 
-    Columns are bound by name; absent ones and empty text are null. Lists and shapes are JSON text. The
-    CSV files under one path must share a header, which Spark verifies, but each path may have its own.
-    In a CSV file with Windows line ends, Spark reads those inside a cell as plain line feeds.
-    Rows without a ``fid`` are numbered after the largest delivered one.
+    Columns are bound by name; absent ones and empty text are null. Lists and shapes are JSON text, and a
+    shape may also be GeoJSON. The CSV files under one path must share a header, which Spark verifies, but
+    each path may have its own. In a file with Windows line ends, those inside a cell are read as plain
+    line feeds. Rows without a ``fid`` are numbered after the largest one; a repeated ``fid`` is an error.
     """
     cells = dict.fromkeys([*layout, WHOLE_LINE, "source_file"], "string")
-    parts = [*(_csv_cells(spark, path) for path in csv_paths), *(_json_cells(spark, path, layout) for path in json_paths)]
+    parts = [
+        *(_csv_cells(spark, path) for path in csv_paths),
+        *(_json_cells(spark, path, layout) for path in json_paths),
+    ]
     if not parts:
         raise ValueError("There are no files to read")
     rows = materialize(_typed(append_rows(*(conform(part, cells) for part in parts)), layout))
 
-    last_fid, n_missing = rows.agg(F.max("fid"), F.count_if(F.isnull("fid"))).first()
-    if n_missing:
+    fids = rows.groupBy("fid").count()
+    last_fid, repeated, is_missing = fids.selectExpr(
+        "max(fid)", "min(IF(count > 1, fid, NULL))", "any(fid IS NULL)"
+    ).first()
+    if repeated is not None:
+        raise BrokenKeyError(f"The deliveries have a fid more than once, such as {repeated}")
+    if is_missing:
         rows = update_subset(rows, F.isnull("fid"), lambda new: assign_ids(new, "fid", ["arrival"], last_fid or 0))
     return rows.drop("arrival")
 
@@ -60,7 +70,9 @@ def export_csv(tables: Mapping[str, DataFrame], out: Folder) -> Folder:
     current, superseded = out / "current", out / "superseded"
 
     def write(edition: Folder) -> None:
-        writes = (partial(table.write.options(**CSV_DIALECT).csv, (edition / name).path) for name, table in tables.items())
+        writes = (
+            partial(table.write.options(**CSV_DIALECT).csv, (edition / name).path) for name, table in tables.items()
+        )
         together(out.spark, *writes)
         if current.exists():
             current.move_to(superseded.next_run())
@@ -100,8 +112,15 @@ def _typed(cells: DataFrame, layout: Layout) -> DataFrame:
 def _parse(name: str, kind: str) -> Column:
     """The cell as ``struct<value, misfit>``, where ``misfit`` is its text if that isn't of the type."""
     text = f"IF({name} = '', NULL, {name})"
-    if kind.startswith(("array", "struct")):
-        record = F.expr(f"""concat('{{"value":', {text}, '}}')""")
-        return F.from_json(record, f"value {kind}, misfit string", {"columnNameOfCorruptRecord": "misfit"})
-    value = f"try_cast({text} AS {kind})"
-    return F.expr(f"struct({value} AS value, IF({value} IS NULL, {text}, NULL) AS misfit)")
+    if not kind.startswith(("array", "struct")):
+        value = f"try_cast({text} AS {kind})"
+        return F.expr(f"struct({value} AS value, IF({value} IS NULL, {text}, NULL) AS misfit)")
+    record = F.expr(f"""concat('{{"value":', {text}, '}}')""")
+    parsed = F.from_json(record, f"value {kind}, misfit string", {"columnNameOfCorruptRecord": "misfit"})
+    if kind != SHAPE:
+        return parsed
+
+    def judged(shape: Column) -> Column:
+        return F.struct(shape.alias("value"), F.when(shape.isNull(), F.col(name)).alias("misfit"))
+
+    return F.when(is_geojson(name), F.transform(F.array(from_geojson(name)), judged)[0]).otherwise(parsed)

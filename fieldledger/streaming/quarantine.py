@@ -42,9 +42,13 @@ def result(out: Folder) -> DataFrame:
 
 
 def _running_counts(quarantined: DataFrame, before: DataFrame | None) -> DataFrame:
-    new = violations(quarantined, "id_dataset").selectExpr(*_RULE, "1L AS n_rows", "fid AS first_fid", "fid AS last_fid")
+    new = violations(quarantined, "id_dataset").selectExpr(
+        *_RULE, "1L AS n_rows", "fid AS first_fid", "fid AS last_fid"
+    )
     return (
         append_rows(new, before)
         .groupBy(*_RULE)
-        .agg(F.sum("n_rows").alias("n_rows"), F.min("first_fid").alias("first_fid"), F.max("last_fid").alias("last_fid"))
+        .agg(
+            F.sum("n_rows").alias("n_rows"), F.min("first_fid").alias("first_fid"), F.max("last_fid").alias("last_fid")
+        )
     )

@@ -46,7 +46,9 @@ def result(out: Folder) -> DataFrame:
 
 def _updated_totals(records: DataFrame, new_taxa: DataFrame, earlier: DataFrame | None) -> DataFrame:
     parts = [
-        records.selectExpr(*_MONTH, "1L AS n_records", "count_min AS total_min", "count_max AS total_max", "0L AS n_taxa"),
+        records.selectExpr(
+            *_MONTH, "1L AS n_records", "count_min AS total_min", "count_max AS total_max", "0L AS n_taxa"
+        ),
         new_taxa.selectExpr(*_MONTH, "1L AS n_taxa"),
     ]
     if earlier is not None:

@@ -7,8 +7,6 @@ import pytest
 from fieldledger.session import create_session
 from tests import made_up
 
-pytest.register_assert_rewrite("tests.support")
-
 LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
@@ -18,7 +16,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "2g",
             # A zone with daylight saving shows up any step that stops treating times as wall-clock.
             "spark.sql.session.timeZone": "Europe/Paris",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -81,7 +81,9 @@ def imported_sightings(data_dir: str, offered: list[dict]) -> list[dict]:
 def inventory_lines(data_dir: str) -> list[dict]:
     """Each distinct line with its values, ids and site, and its ``status``."""
     sites = {}
-    for link in sorted(input_rows(data_dir, "dataset_sites"), key=lambda link: (link["id_area"], link["id_cor_dataset_site"])):
+    for link in sorted(
+        input_rows(data_dir, "dataset_sites"), key=lambda link: (link["id_area"], link["id_cor_dataset_site"])
+    ):
         if plane.is_usable(link["geom"]):
             sites.setdefault(link["id_dataset"], link)
     parts = [
@@ -90,14 +92,19 @@ def inventory_lines(data_dir: str) -> list[dict]:
     ]
     lines = [parts[0][key] | parts[1][key] | parts[2][key] for key in parts[0]]
     for line in lines:
-        ids = [line[name] for name in ("id_dataset", "id_digitiser", "id_nomenclature_grp_typ", "id_nomenclature_life_stage")]
+        ids = [
+            line[name]
+            for name in ("id_dataset", "id_digitiser", "id_nomenclature_grp_typ", "id_nomenclature_life_stage")
+        ]
         if line["bad_columns"]:
             line["status"] = "bad_cell"
         elif None in ids:
             line["status"] = "bad_label"
         elif line["cd_nom"] is None:
             line["status"] = "no_taxon"
-        elif (line["date_max"] or line["date_min"]) < line["date_min"] or not 0 <= line["count_min"] <= line["count_max"]:
+        elif (
+            line["date_max"] or line["date_min"]
+        ) < line["date_min"] or not 0 <= line["count_min"] <= line["count_max"]:
             line["status"] = "bad_range"
         elif line["id_dataset"] not in sites:
             line["status"] = "no_site"
@@ -105,7 +112,10 @@ def inventory_lines(data_dir: str) -> list[dict]:
             site = sites[line["id_dataset"]]
             if "altitudes" not in site:
                 altitudes = terrain(data_dir).under(site["geom"])
-                site["altitudes"] = {"altitude_min": min(altitudes, default=None), "altitude_max": max(altitudes, default=None)}
+                site["altitudes"] = {
+                    "altitude_min": min(altitudes, default=None),
+                    "altitude_max": max(altitudes, default=None),
+                }
             line.update(site["altitudes"], status="imported", id_area=site["id_area"], geom_local=site["geom"])
             line["observers"] = line["observers"] or [line["id_digitiser"]]
     return lines

@@ -227,7 +227,10 @@ class _Dice(random.Random):
         x, y, reach = self.randrange(-2, 8), self.randrange(-2, 8), self.one(3, 5, 9)
 
         def ring() -> list[tuple]:
-            corners = [(125 * (x + self.randrange(reach)), 125 * (y + self.randrange(reach))) for _ in range(self.randint(3, 7))]
+            corners = [
+                (125 * (x + self.randrange(reach)), 125 * (y + self.randrange(reach)))
+                for _ in range(self.randint(3, 7))
+            ]
             return corners + self.mostly(corners[:1], [], odds=0.1)
 
         return self.one(line(*ring()[:3]), polygon(ring()), polygon(ring()), polygon(ring(), ring()))
@@ -235,7 +238,14 @@ class _Dice(random.Random):
 
 def _awkward_lists(draw: _Dice) -> dict[str, list[dict]]:
     lists = plain_lists()
-    more_people = [("Martin", "Alex"), ("MARTIN", "ALEX"), ("Noël-Léger", "Zoé "), ("", ""), (None, "Sam"), ("Éluard", "Lou")]
+    more_people = [
+        ("Martin", "Alex"),
+        ("MARTIN", "ALEX"),
+        ("Noël-Léger", "Zoé "),
+        ("", ""),
+        (None, "Sam"),
+        ("Éluard", "Lou"),
+    ]
     lists["persons"] += [{"id_role": n, "nom_role": a, "prenom_role": b} for n, (a, b) in enumerate(more_people, 4)]
     for person in lists["persons"]:
         person.update(contributor=draw.one(True, True, None), active=draw.one(True, True, False))
@@ -320,7 +330,9 @@ def _awkward_sightings(draw: _Dice) -> list[dict]:
         }
         for _ in range(draw.randint(1, 4)):
             fid = 3 * len(rows) + (BEYOND_32_BITS if len(rows) > 400 else 1)
-            terms = {name: draw.mostly(term, None, term + 50, 9000, 101, odds=0.004) for name, term in DEFAULT_TERMS.items()}
+            terms = {
+                name: draw.mostly(term, None, term + 50, 9000, 101, odds=0.004) for name, term in DEFAULT_TERMS.items()
+            }
             varied = draw.choice(list(TERM_COLUMNS))
             terms[varied] = draw.one(terms[varied], DEFAULT_TERMS[varied] + draw.randrange(6))
             row = sighting(fid, **outing, **terms) | {
@@ -385,7 +397,9 @@ def _awkward_store(draw: _Dice, staging: list[dict]) -> dict[str, list[dict]]:
             )
             counting = {name: row[name] for name in (*COUNTING_TERMS, "count_min", "count_max")} | {
                 "id_counting": 10 * len(occurrences),
-                "additional_fields": draw.one(None, '{"presence": "présence"}', '{"presence": true}', '{"presence": "x"'),
+                "additional_fields": draw.one(
+                    None, '{"presence": "présence"}', '{"presence": true}', '{"presence": "x"'
+                ),
             }
             other = counting | {"id_counting": 10 * len(occurrences) + 1, "count_max": None}
             occurrences.append(
@@ -398,20 +412,48 @@ def _awkward_store(draw: _Dice, staging: list[dict]) -> dict[str, list[dict]]:
                     "countings": draw.one([counting], [counting], None, [], [other], [other, None, counting]),
                 }
             )
-        row["id_releve"] = draw.one(surveys[-1]["id_releve"], surveys[-1]["id_releve"], None, draw.mostly(None, 5, odds=0.4))
+        row["id_releve"] = draw.one(
+            surveys[-1]["id_releve"], surveys[-1]["id_releve"], None, draw.mostly(None, 5, odds=0.4)
+        )
         row["id_occurrence"] = draw.one(occurrences[-1]["id_occurrence"], draw.mostly(None, 4, odds=0.2))
     return {"stored_surveys": surveys, "stored_occurrences": occurrences}
 
 
-_SITE_NAMES = ["A1_T01", "a1_t01", " A1_T01 ", "A10_02_b", "B", "_3", "É%0_1", "%", "A\\_1", "Très long préfixe commun_1", " "]
+_SITE_NAMES = [
+    "A1_T01",
+    "a1_t01",
+    " A1_T01 ",
+    "A10_02_b",
+    "B",
+    "_3",
+    "É%0_1",
+    "%",
+    "A\\_1",
+    "Très long préfixe commun_1",
+    " ",
+]
 _LINES = [None, *(line((0, 10 * n), (300, 0)) for n in range(9))]
-_TYPED_NAMES = [None, "", " - ", "Martin Alex", "MARTIN alex", "Alex Martin", "Durand Camille", "zoe  leger noel", "ÉLUARD LOU", "Nobody"]
+_TYPED_NAMES = [
+    None,
+    "",
+    " - ",
+    "Martin Alex",
+    "MARTIN alex",
+    "Alex Martin",
+    "Durand Camille",
+    "zoe  leger noel",
+    "ÉLUARD LOU",
+    "Nobody",
+]
 
 
 def _awkward_transects(draw: _Dice) -> list[dict]:
     def row(fid: int) -> dict:
         site = draw.randrange(len(_SITE_NAMES))
-        labels = {name: draw.choice(AWKWARD_TEXTS) for name in ("tp", "cn", "os_1", "os_2", "hab_1", "visit_comment", "obs_comment")}
+        labels = {
+            name: draw.choice(AWKWARD_TEXTS)
+            for name in ("tp", "cn", "os_1", "os_2", "hab_1", "visit_comment", "obs_comment")
+        }
         return labels | {
             "fid": fid,
             "transect": draw.mostly(_SITE_NAMES[site], None, ""),
@@ -443,10 +485,25 @@ def _awkward_monitoring(draw: _Dice, transects: list[dict]) -> list[dict]:
     def module() -> int | None:
         return draw.mostly(7, 8, 6, None, odds=0.3)
 
-    codes = [None, "", "A1", "a1", "ZN-A10", "b", "xé-20", "É%0", "za\\z", "le très long préfixe commun", "très long préfixe"]
+    codes = [
+        None,
+        "",
+        "A1",
+        "a1",
+        "ZN-A10",
+        "b",
+        "xé-20",
+        "É%0",
+        "za\\z",
+        "le très long préfixe commun",
+        "très long préfixe",
+    ]
     names = [name.partition("_")[0] for name in _SITE_NAMES]
     return [
-        *(entity("group", n, entity_name=draw.choice(names), entity_code=code, id_module=module()) for n, code in enumerate(codes, 1)),
+        *(
+            entity("group", n, entity_name=draw.choice(names), entity_code=code, id_module=module())
+            for n, code in enumerate(codes, 1)
+        ),
         *(
             entity(
                 "site",
@@ -459,7 +516,13 @@ def _awkward_monitoring(draw: _Dice, transects: list[dict]) -> list[dict]:
             for n in range(18)
         ),
         *(
-            entity("visit", n, parent_id=draw.randrange(20), visit_date_min=draw.choice(AWKWARD_TIMES).date(), id_module=module())
+            entity(
+                "visit",
+                n,
+                parent_id=draw.randrange(20),
+                visit_date_min=draw.choice(AWKWARD_TIMES).date(),
+                id_module=module(),
+            )
             for n in range(1, 60)
         ),
         *(entity("observation", n, parent_id=draw.randrange(9), cd_nom=draw.one(None, 10, 11)) for n in range(1, 50)),
@@ -467,16 +530,40 @@ def _awkward_monitoring(draw: _Dice, transects: list[dict]) -> list[dict]:
 
 
 def _awkward_sheets(draw: _Dice) -> list[dict]:
-    bad_days = [None, " ", "31/04/2024", "29/02/2023", "1/5/2024", "2024-5-1", "2024-05-01 10:00", "2024-05-01\n", "01/01/0000"]
+    bad_days = [
+        None,
+        " ",
+        "31/04/2024",
+        "29/02/2023",
+        "1/5/2024",
+        "2024-5-1",
+        "2024-05-01 10:00",
+        "2024-05-01\n",
+        "01/01/0000",
+    ]
     bad_counts = [">100", "1.0", "+3", "٣", "3\n", " 3", "2147483648", "-"]
-    taxon_names = [None, " ", "azure", "AZURÉ", "Ab", "x", "abcd", "Flora ficta", "Flroa ficta", "lora fict", "Flora  ficta 2🦋"]
+    taxon_names = [
+        None,
+        " ",
+        "azure",
+        "AZURÉ",
+        "Ab",
+        "x",
+        "abcd",
+        "Flora ficta",
+        "Flroa ficta",
+        "lora fict",
+        "Flora  ficta 2🦋",
+    ]
     lines = [
         {
             "workbook": draw.one("a.xlsx", "A.xlsx", "b.xlsx"),
             "line_no": number,
             "dataset_label": draw.mostly(draw.one("marais ", "Essai STERF"), None, "", "Sans site", "#N/A", odds=0.15),
             "digitiser_label": draw.mostly(draw.one(" martin alex", "Noël-Léger Zoé"), *_TYPED_NAMES, odds=0.1),
-            "observer_labels": draw.one(None, "", " ; ", "Martin Alex", "Durand Camille; MARTIN ALEX;;martin alex", "Qui; Qui"),
+            "observer_labels": draw.one(
+                None, "", " ; ", "Martin Alex", "Durand Camille; MARTIN ALEX;;martin alex", "Qui; Qui"
+            ),
             "date_min": draw.mostly(draw.one("01/05/2024", " 2024-05-01 ", "29/02/2024"), *bad_days, odds=0.15),
             "date_max": draw.mostly(draw.one(None, ""), "01/05/2024", "2024-04-01", *bad_days, odds=0.2),
             "place_name": draw.one(None, " ", "Pré", " Pré "),

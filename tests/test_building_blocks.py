@@ -9,7 +9,10 @@ from fieldledger.operators import joins, updates
 from fieldledger.operators.graphs import connected_components, follow_chains
 from fieldledger.operators.numbering import assign_ids
 from fieldledger.operators.spatial.outlines import redraw
+from fieldledger.operators.vocabulary import resolve_term_codes
 from fieldledger.sources import scratch
+from fieldledger.sources.folders import Folder, together
+from fieldledger.sources.tables import Tables
 from tests import plane
 from tests.made_up import polygon
 
@@ -74,11 +77,16 @@ def test_components_of_chains_stars_and_loops(spark):
 
 def test_chains_are_followed_to_their_end_and_loops_are_noticed(spark):
     steps = [*((n, n + 1) for n in range(130)), (200, 200), (201, 202), (202, 203), (203, 202)]
-    ends = {start: (end, hops) for start, end, hops in follow_chains(spark.createDataFrame(steps, "start long, end long")).collect()}
+    ends = {
+        start: (end, hops)
+        for start, end, hops in follow_chains(spark.createDataFrame(steps, "start long, end long")).collect()
+    }
     assert ends == {n: (130, 130 - n) for n in range(130)} | dict.fromkeys(range(200, 204), (None, None))
 
 
-RINGS = st.lists(st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6)), min_size=1, max_size=8), min_size=1, max_size=3)
+RINGS = st.lists(
+    st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6)), min_size=1, max_size=8), min_size=1, max_size=3
+)
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -87,7 +95,10 @@ def test_any_scribble_is_redrawn_with_its_area_and_vertices(rings):
     scribble = polygon(*rings)
     edges = [edge for edge in plane.ring_edges(plane.pieces(scribble)[0][1]) if edge[0] != edge[1]]
     contacts = [
-        {"piece_no": 0, **{f"{name}_{axis}": value for name, end in zip("abcd", one + other) for axis, value in zip("xy", end)}}
+        {
+            "piece_no": 0,
+            **{f"{name}_{axis}": value for name, end in zip("abcd", one + other) for axis, value in zip("xy", end)},
+        }
         for one in edges
         for other in edges
         if plane.cross(*one, *other) or plane.shared_ends(*one, *other)
@@ -101,3 +112,26 @@ def test_any_scribble_is_redrawn_with_its_area_and_vertices(rings):
 def test_work_goes_to_the_shared_folder(spark):
     (saved,) = scratch.materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in saved
+
+
+def test_a_workspace_removes_its_own_steps_only(spark):
+    before = scratch.materialize(spark.range(3))
+    with scratch.workspace(spark):
+        (inside,) = together(spark, lambda: scratch.materialize(before))
+        saved = Folder(spark, inside.inputFiles()[0])
+        assert saved.exists()
+    assert not saved.exists()
+    assert before.count() == 3
+
+
+def test_a_taken_path_is_never_overwritten(spark, out):
+    Folder(spark, str(out)).write(spark.range(3))
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        Folder(spark, str(out)).write(spark.range(5))
+
+
+def test_codes_resolve_within_the_type_of_their_column(spark, tables):
+    rows = spark.createDataFrame([(1, "PASS", "PASS"), (2, "pass", None)], "fid long, grouping string, sex string")
+    columns = {"id_nomenclature_grp_typ": "grouping", "id_nomenclature_sex": "sex"}
+    resolved = resolve_term_codes(rows, Tables(spark, tables()).terms, columns)
+    assert tuples(resolved.select("fid", *columns)) == [(1, 203, 1403), (2, None, None)]

@@ -12,7 +12,11 @@ from tests.support import rows_of
 def data(tables):
     line = {"workbook": "a.xlsx", "dataset_label": "Marais", "digitiser_label": "Martin Alex", "cd_nom": "10"}
     return tables(
-        occurrence_staging=[sighting(1, observers=[1, 2, 88]), sighting(2, observers=[2, 1]), sighting(3, count_min=-1)],
+        occurrence_staging=[
+            sighting(1, observers=[1, 2, 88]),
+            sighting(2, observers=[2, 1]),
+            sighting(3, count_min=-1),
+        ],
         transect_staging=[transect_row(1), transect_row(2, determiner=None)],
         inventory_sheets=[line | {"line_no": 1, "date_min": "01/05/2024"}, line | {"line_no": 2, "date_min": "mai"}],
         dataset_sites=[{"id_cor_dataset_site": 1, "id_area": 1, "id_dataset": 1, "geom": polygon(square(0, 0, 9))}],
@@ -33,7 +37,10 @@ def test_a_failed_command_publishes_nothing_bad_and_its_restart_finishes(spark,
     assert summary["import_site_inventory", "rejects"] == (1, 1)
     assert summary["import_transects", "visits"] == (2, 0)
     assert summary["import_transects", "rejects"] == (0, 0)
-    assert {row["date_import"] for row in rows_of(out / "import_occurrences" / "staging")} == {datetime.date(2030, 2, 3), None}
+    assert {row["date_import"] for row in rows_of(out / "import_occurrences" / "staging")} == {
+        datetime.date(2030, 2, 3),
+        None,
+    }
 
     again = rows_of(run_imports_command(spark, data, str(out)))
     assert {(row["job"], row["output_name"]): (row["n_rows"], row["rerun_rows"]) for row in again} == {
@@ -51,7 +58,9 @@ def test_unknown_jobs_and_missing_tables_are_refused_before_writing(spark, data,
 
 def test_any_job_can_be_run_by_name(spark, data, out, capsys):
     assert main(["run", "validate_occurrence_staging", "--input", data, "--output", str(out)]) == 0
-    assert rows_of(out / "validate_occurrence_staging_result") == [{"fid": 3, "rule": "range", "column_name": "count_min", "run": 1}]
+    assert rows_of(out / "validate_occurrence_staging_result") == [
+        {"fid": 3, "rule": "range", "column_name": "count_min", "run": 1}
+    ]
     assert len(rows_of(out / "clean.parquet")) == 2
     capsys.readouterr()
     assert main(["list"]) == 0
@@ -60,5 +69,7 @@ def test_any_job_can_be_run_by_name(spark, data, out, capsys):
 
 def test_a_stream_can_be_run_by_name(spark, data, out):
     inbox = f"{data}/inventory_sheets*"
-    assert main(["stream", "sheets", "--inbox", inbox, "--files-per-batch", "1", "--input", data, "--output", str(out)]) == 0
+    assert main(
+        ["stream", "sheets", "--inbox", inbox, "--files-per-batch", "1", "--input", data, "--output", str(out)]
+    ) == 0
     assert len(rows_of(out / "lines")) == 2

@@ -44,14 +44,18 @@ def test_estimates_on_whole_tables(spark, data_dir):
 
 
 def test_estimates_on_a_group_that_outgrows_the_exact_range_of_its_sketch(spark, tables):
-    data = tables(occurrence_staging=[sighting(n, geom_local=point(n % 20_000, 0), count_max=n * 7 % 9973) for n in range(30_000)])
+    data = tables(
+        occurrence_staging=[sighting(n, geom_local=point(n % 20_000, 0), count_max=n * 7 % 9973) for n in range(30_000)]
+    )
     assert_close_to_true_sizes(spark, data)
     assert_close_to_true_quantiles(spark, data)
 
 
 def test_the_sample_is_complete_fair_and_repeatable(spark, data_dir):
     sample = rows_of(jobs.sample_rows_for_review(spark, data_dir))
-    drafts = [row for row in input_rows(data_dir, "occurrence_staging") if not row["import_valid"] and not row["date_import"]]
+    drafts = [
+        row for row in input_rows(data_dir, "occurrence_staging") if not row["import_valid"] and not row["date_import"]
+    ]
     draws, positions = grouped(sample, "id_dataset"), []
     for dataset, rows in grouped(drafts, "id_dataset").items():
         fids, drawn = sorted(row["fid"] for row in rows), keyed(draws.pop(dataset), "fid")

@@ -1,7 +1,6 @@
 """Delivered files, exported lists and the lists' own keys. All file contents here are made up."""
 
 import csv
-import datetime
 import json
 
 import pytest
@@ -20,7 +19,9 @@ def write_csv(path, rows, columns):
         writer = csv.writer(file, delimiter=";", lineterminator="\n")
         writer.writerow(columns)
         for row in rows:
-            writer.writerow(json.dumps(row[name]) if isinstance(row[name], (list, dict)) else row[name] for name in columns)
+            writer.writerow(
+                json.dumps(row[name]) if isinstance(row[name], (list, dict)) else row[name] for name in columns
+            )
 
 
 def blanks_as_null(rows):
@@ -40,7 +41,9 @@ def test_sightings_come_back_as_delivered(spark, data_dir, deliveries, out):
     (deliveries / "c.jsonl").write_text("".join(json.dumps(row, default=str) + "\n" for row in rows[2::3]))
     result = jobs.load_occurrence_files(spark, data_dir, str(out), str(deliveries))
 
-    wanted = keyed([row | {name: bool(row[name]) for name in ("import_valid", "presence")} for row in blanks_as_null(rows)], "fid")
+    wanted = keyed(
+        [row | {name: bool(row[name]) for name in ("import_valid", "presence")} for row in blanks_as_null(rows)], "fid"
+    )
     for cell in defined_rows(data_dir, "apply_term_defaults"):
         wanted[cell["fid"]][cell["column_name"]] = cell["id_nomenclature"]
     assert_same_rows(input_rows(out, "occurrence_staging"), list(wanted.values()))
@@ -52,7 +55,11 @@ def test_sightings_come_back_as_delivered(spark, data_dir, deliveries, out):
 def test_transect_columns_are_bound_by_name(spark, data_dir, deliveries, out):
     rows = input_rows(data_dir, "transect_staging")
     write_csv(deliveries / "present.csv", rows[0::2], list(TRANSECT_STAGING))
-    write_csv(deliveries / "older.csv", rows[1::2], [name for name in reversed(TRANSECT_STAGING) if not name.startswith("os_")])
+    write_csv(
+        deliveries / "older.csv",
+        rows[1::2],
+        [name for name in reversed(TRANSECT_STAGING) if not name.startswith("os_")],
+    )
     assert jobs.load_transect_files(spark, data_dir, str(out), str(deliveries)).count() == len(rows)
     wanted = rows[0::2] + [row | {"os_1": None, "os_2": None} for row in rows[1::2]]
     assert_same_rows(input_rows(out, "transect_staging"), blanks_as_null(wanted))
@@ -60,11 +67,14 @@ def test_transect_columns_are_bound_by_name(spark, data_dir, deliveries, out):
 
 def test_unreadable_rows_are_set_aside_and_missing_fids_are_given(spark, tables, deliveries, out):
     (deliveries / "a.csv").write_text('fid;count_min;observers\n1;n/a;[1]\n2;3;"[1,""x""]"\n3;4\n4;5;[]\n;6;\n;7;\n')
-    (deliveries / "b.json").write_text('{"fid": 9, "date_min": "hier", "geom_local": {"srid": "L93"}}\n{"fid": 8, "count_min": 1.5}\n')
+    (deliveries / "b.json").write_text(
+        '{"fid": 9, "date_min": "hier", "geom_local": {"srid": "L93"}}\n{"fid": 8, "count_min": 1.5}\n'
+    )
     result = rows_of(jobs.load_occurrence_files(spark, tables(), str(out), str(deliveries)))
 
     assert {row["fid"]: row["count_min"] for row in result if row["status"] == "loaded"} == {4: 5, 10: 6, 11: 7}
-    assert {row["fid"]: (row["source_file"].rpartition("/")[2], row["bad_columns"]) for row in input_rows(out, "quarantine")} == {
+    quarantine = input_rows(out, "quarantine")
+    assert {row["fid"]: (row["source_file"].rpartition("/")[2], row["bad_columns"]) for row in quarantine} == {
         1: ("a.csv", ["count_min"]),
         2: ("a.csv", ["observers"]),
         3: ("a.csv", ["whole_line"]),
@@ -93,15 +103,28 @@ def test_an_export_takes_the_place_of_the_earlier_one(spark, tables, out):
     for first_name in ("Alex", 'Zoé "Z"; '):
         people = [{"id_role": 1, "nom_role": "Martin", "prenom_role": first_name, "contributor": True, "active": True}]
         export_entry_picklists(spark, tables(persons=people), str(out))
-    assert {path.name for path in (out / "current").iterdir()} == {"dataset", "person", "checklist", "TYP_GRP", "STADE_VIE"}
+    assert {path.name for path in (out / "current").iterdir()} == {
+        "dataset",
+        "person",
+        "checklist",
+        "TYP_GRP",
+        "STADE_VIE",
+    }
     (path,) = (out / "current" / "person").glob("*.csv")
-    assert list(csv.reader(path.read_text("utf-8").splitlines(), delimiter=";")) == [["entry_id", "label"], ["1", 'Martin Zoé "Z"; ']]
+    assert list(csv.reader(path.read_text("utf-8").splitlines(), delimiter=";")) == [
+        ["entry_id", "label"],
+        ["1", 'Martin Zoé "Z"; '],
+    ]
 
 
 def test_the_view_of_terms_is_replaced_and_ordered(spark, tables):
     publish_active_terms(spark, tables())
     terms = [(1, None, "a"), (2, "B", None), (3, "B", "z"), (4, "A", "z")]
-    data = tables(terms=[{"id_nomenclature": n, "mnemo_type": kind, "mnemonique": name, "active": True} for n, kind, name in terms])
+    data = tables(
+        terms=[
+            {"id_nomenclature": n, "mnemo_type": kind, "mnemonique": name, "active": True} for n, kind, name in terms
+        ]
+    )
     publish_active_terms(spark, data)
     assert [row["id_nomenclature"] for row in rows_of(spark.table("active_terms"))] == [4, 3, 2, 1]
 
@@ -113,3 +136,9 @@ def test_lists_must_be_present_and_have_sound_keys(spark, tables, tmp_path):
         jobs.load_reference_tables(spark, tables(persons=[{"id_role": None}], taxa=[{"cd_nom": 1}, {"cd_nom": 1}]))
     jobs.load_reference_tables(spark, tables())
     assert spark.table("persons").count() == 3
+
+
+def test_a_repeated_fid_is_refused(spark, tables, deliveries):
+    (deliveries / "a.csv").write_text("fid;annee\n7;2023\n7;2024\n")
+    with pytest.raises(BrokenKeyError, match="7"):
+        jobs.load_transect_files(spark, tables(), deliveries_dir=str(deliveries))

@@ -41,7 +41,9 @@ def test_repairs_are_valid_and_cover_the_same_ground(spark, data_dir, out):
             repaired = json.loads(text)
             assert (status, repaired["srid"], plane.fault(repaired)) == ("repaired", place["srid"], None)
             assert dimension == max((dim for dim, _ in plane.pieces(repaired)), default=None)
-            assert [area, plane.even_odd_area(repaired)] == pytest.approx([plane.even_odd_area(place)] * 2, rel=1e-7, abs=1e-5)
+            assert [area, plane.even_odd_area(repaired)] == pytest.approx(
+                [plane.even_odd_area(place)] * 2, rel=1e-7, abs=1e-5
+            )
             assert all(plane.Ground(repaired).distance(vertex) < 1e-6 for vertex in plane.vertices(place))
             staging += [row | {"geom_local": repaired} for row in rows]
     assert not report
@@ -76,7 +78,9 @@ def test_audit_finds_one_twist_in_a_very_long_ring(spark, tables):
 
 
 def test_reprojected_vertices_project_back(spark, data_dir, out):
-    result = keyed(rows_of(jobs.reproject_geometries(spark, data_dir, str(out))), "fid", "piece_no", "ring_no", "vertex_no")
+    result = keyed(
+        rows_of(jobs.reproject_geometries(spark, data_dir, str(out))), "fid", "piece_no", "ring_no", "vertex_no"
+    )
     written = input_rows(out, "occurrence_staging")
     assert_same_rows(without(written, "geom_4326"), input_rows(data_dir, "occurrence_staging"))
     for row in written:
@@ -109,7 +113,9 @@ def test_sites_start_where_their_lines_do(spark, data_dir):
 
 def test_filled_altitudes_agree_with_testing_each_cell(spark, data_dir, out):
     terrain = expected.terrain(data_dir)
-    staging = [terrain.filled(row) if expected.is_pending(row) else row for row in input_rows(data_dir, "occurrence_staging")]
+    staging = [
+        terrain.filled(row) if expected.is_pending(row) else row for row in input_rows(data_dir, "occurrence_staging")
+    ]
     pending = [row | {"conflict": expected.has_conflict(row)} for row in staging if expected.is_pending(row)]
     result = rows_of(jobs.fill_altitudes(spark, data_dir, str(out)))
     assert_same_rows(result, only(pending, "fid", "altitude_min", "altitude_max", "conflict"))
@@ -136,7 +142,11 @@ def test_site_altitudes_agree_with_testing_each_cell(spark, data_dir):
     ranges = []
     for link in input_rows(data_dir, "dataset_sites"):
         under = expected.terrain(data_dir).under(link["geom"])
-        bounds = {"n_cells": len(under), "altitude_min": min(under, default=None), "altitude_max": max(under, default=None)}
+        bounds = {
+            "n_cells": len(under),
+            "altitude_min": min(under, default=None),
+            "altitude_max": max(under, default=None),
+        }
         ranges.append(only([link], "id_cor_dataset_site", "id_area")[0] | bounds)
     assert_same_rows(rows_of(jobs.site_altitude_ranges(spark, data_dir)), ranges)
 
@@ -160,7 +170,9 @@ def test_located_sightings_agree_with_testing_each_pair(spark, data_dir):
     pairs = []
     for ground, rows in ((plane.Ground(place), rows) for place, rows in by_shape(data_dir) if plane.is_usable(place)):
         for area in {area for area, site in areas if ground.touches(site)}:
-            pairs += [{"fid": row["fid"], "id_area": area, "own_site": (row["id_dataset"], area) in own} for row in rows]
+            pairs += [
+                {"fid": row["fid"], "id_area": area, "own_site": (row["id_dataset"], area) in own} for row in rows
+            ]
     assert_same_rows(rows_of(jobs.locate_sightings_in_sites(spark, data_dir)), pairs)
 
 
@@ -172,7 +184,9 @@ def test_distances_to_own_sites_agree_with_measuring_each_edge(spark, data_dir):
         for dataset, own_rows in grouped(rows, "id_dataset").items():
             if not (plane.is_usable(place) and place["type"] == "Point" and dataset in sites):
                 continue
-            distance, area = min((link["ground"].distance(plane.vertices(place)[0]), link["id_area"]) for link in sites[dataset])
+            distance, area = min(
+                (link["ground"].distance(plane.vertices(place)[0]), link["id_area"]) for link in sites[dataset]
+            )
             for row in own_rows if distance > 100 else []:
                 found = result.pop(row["fid"])
                 assert (found["id_area"], found["distance_m"]) == (area, pytest.approx(distance, rel=1e-12))

@@ -19,7 +19,9 @@ class Task:
         scores = keyed(rows_of(result), "fid")
         labelled = [row for row in rows if row[label] is not None and is_labelled(row[label])]
         held_out = [row for row in labelled if is_held_out(row)]
-        splits = {row["fid"]: "holdout" for row in held_out} | {row["fid"]: "unlabelled" for row in rows if row[label] is None}
+        splits = {row["fid"]: "holdout" for row in held_out} | {
+            row["fid"]: "unlabelled" for row in rows if row[label] is None
+        }
         assert {fid: row["split"] for fid, row in scores.items()} == splits
         self.all_predictions = {fid: row[result.columns[-1]] for fid, row in scores.items()}
         self.training = [row[label] for row in labelled if not is_held_out(row)]
@@ -28,7 +30,11 @@ class Task:
 
 
 def dated(data):
-    return [row for row in input_rows(data, "occurrence_staging", "fid", "date_min", "import_valid", "cd_hab") if row["date_min"]]
+    return [
+        row
+        for row in input_rows(data, "occurrence_staging", "fid", "date_min", "import_valid", "cd_hab")
+        if row["date_min"]
+    ]
 
 
 def on_a_fifth_day(row):
@@ -45,8 +51,12 @@ def habitats(spark, data):
 
 
 def counts(spark, data):
-    rows = [row for row in input_rows(data, "transect_staging", "fid", "cd_nom", "effectif") if row["cd_nom"] is not None]
-    return Task(jobs.impute_transect_counts(spark, data), rows, "effectif", lambda n: n >= 1, lambda row: row["fid"] % 5 == 0)
+    rows = [
+        row for row in input_rows(data, "transect_staging", "fid", "cd_nom", "effectif") if row["cd_nom"] is not None
+    ]
+    return Task(
+        jobs.impute_transect_counts(spark, data), rows, "effectif", lambda n: n >= 1, lambda row: row["fid"] % 5 == 0
+    )
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
@@ -87,7 +97,10 @@ def test_held_out_labels_have_no_influence(spark, tables):
     original = awkward_tables()
     altered = original | {
         "occurrence_staging": [
-            row | {"import_valid": row["import_valid"] and False, "cd_hab": {1: 2, 2: 3, 3: 1}.get(row["cd_hab"], row["cd_hab"])}
+            row | {
+                "import_valid": row["import_valid"] and False,
+                "cd_hab": {1: 2, 2: 3, 3: 1}.get(row["cd_hab"], row["cd_hab"]),
+            }
             if row["date_min"] and on_a_fifth_day(row)
             else row
             for row in original["occurrence_staging"]
@@ -105,7 +118,9 @@ def test_held_out_labels_have_no_influence(spark, tables):
 def likeliest_slope(transects):
     """Bisect on the sign of the profile likelihood's derivative."""
     low, high = -1.0, 1.0
-    series = [np.array([(r["visit_year"], r["n_walks"], r["total"]) for r in rows], dtype=float).T for rows in transects]
+    series = [
+        np.array([(r["visit_year"], r["n_walks"], r["total"]) for r in rows], dtype=float).T for rows in transects
+    ]
     for _ in range(45):
         slope, rising = (low + high) / 2, 0.0
         for years, walks, totals in series:
@@ -135,6 +150,12 @@ def test_trends_by_hand(spark, tables):
         for fid, (taxon, year, day, count) in enumerate(walks)
     ]
     # A mistyped year must not overflow the exponentials.
-    rows += [transect_row(10 + year, transect="B", cd_nom=13, visit_date_min=MAY_DAY.replace(year=year)) for year in (2024, 3024)]
-    fits = {row["cd_nom"]: row["yearly_factor"] for row in rows_of(jobs.fit_abundance_trends(spark, tables(transect_staging=rows)))}
+    rows += [
+        transect_row(10 + year, transect="B", cd_nom=13, visit_date_min=MAY_DAY.replace(year=year))
+        for year in (2024, 3024)
+    ]
+    fits = {
+        row["cd_nom"]: row["yearly_factor"]
+        for row in rows_of(jobs.fit_abundance_trends(spark, tables(transect_staging=rows)))
+    }
     assert fits == pytest.approx({10: 2, 11: 1 / math.e, 12: math.e, 13: 1})

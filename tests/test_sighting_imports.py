@@ -7,6 +7,7 @@ import pytest
 from fieldledger.imports.ledger import DEFAULT_RUN_DATE
 from fieldledger.operators import lineage
 from fieldledger.plans.importing import jobs
+from fieldledger.plans.upkeep.jobs import reconcile_staging_with_store, rollback_import_run
 from fieldledger.schemas import COUNTING_FIELDS, OCCURRENCE_FIELDS
 from fieldledger.sources.folders import Folder
 from tests import expected, plane
@@ -52,7 +53,9 @@ def test_import_agrees_with_working_row_by_row(spark, data_dir, out):
         for row in filter(expected.is_waiting, staging)
     ]
     assert_same_rows(without(result, *IDS), only(statuses, "fid", "status", *shown))
-    assert {row["fid"] for row in added(out, "rejects") if row["reasons"]} == {row["fid"] for row in result} - set(accepted)
+    assert {row["fid"] for row in added(out, "rejects") if row["reasons"]} == {
+        row["fid"] for row in result
+    } - set(accepted)
 
     rows = [accepted[row["fid"]] | row for row in result if row["status"] == "imported"]
     assert_identifies(rows, "id_releve", "survey_fid")
@@ -77,7 +80,9 @@ def assert_store_has(out, rows):
     """The first batch added exactly the entities that these numbered sightings call for."""
     for row in rows:
         row["meta_v_taxref"] = 17 if row["meta_v_taxref"] is None else row["meta_v_taxref"]
-    occurrences = [row | {"fid": json.loads(row["additional_fields"])["fid_import"]} for row in added(out, "occurrences")]
+    occurrences = [
+        row | {"fid": json.loads(row["additional_fields"])["fid_import"]} for row in added(out, "occurrences")
+    ]
     columns = ("fid", "id_occurrence", "id_releve", *OCCURRENCE_FIELDS)
     assert_same_rows(only(occurrences, *columns), only(rows, *columns))
 
@@ -187,7 +192,9 @@ def test_resuming_adds_only_what_is_missing(spark, data_dir, out):
     assert all(row["stored_occurrence"] in (None, row["id_occurrence"]) for row in result)
 
     new = [row for row in result if row["stored_occurrence"] is None]
-    assert_same_rows(only(added(out, "occurrences"), "id_occurrence", "id_releve"), only(new, "id_occurrence", "id_releve"))
+    assert_same_rows(
+        only(added(out, "occurrences"), "id_occurrence", "id_releve"), only(new, "id_occurrence", "id_releve")
+    )
     counted = [row for row in result if row["counting_added"]]
     assert_same_rows(only(added(out, "countings"), "id_occurrence"), only(counted, "id_occurrence"))
     for table, id_column in (("occurrences", "id_occurrence"), ("countings", "id_counting")):
@@ -213,7 +220,16 @@ def test_inventory_import_agrees_with_working_line_by_line(spark, data_dir, out)
             line.update(survey=number, survey_lines=len(survey))
 
     key = ("workbook", "line_no", "status")
-    shown = ("id_dataset", "id_area", "cd_nom", "count_min", "count_max", "altitude_min", "altitude_max", "survey_lines")
+    shown = (
+        "id_dataset",
+        "id_area",
+        "cd_nom",
+        "count_min",
+        "count_max",
+        "altitude_min",
+        "altitude_max",
+        "survey_lines",
+    )
     refused = [line | dict.fromkeys(shown) for line in lines if line["status"] != "imported"]
     assert_same_rows(without(result, *IDS), only(accepted + refused, *key, *shown))
     assert_same_rows(only(rows_of(out / "rejects"), *key), only(refused, *key))
@@ -249,3 +265,31 @@ def test_a_resent_workbook_adds_only_its_new_lines(spark, tables, out):
     assert sizes(out, *ENTITIES, "rejects") == [2, 2, 3, 3, 3, 1]
     staged = keyed(rows_of(out / "staging"), "fid")
     assert only([staged[3]], *DEFAULT_TERMS, "date_import") == [DEFAULT_TERMS | {"date_import": DEFAULT_RUN_DATE}]
+
+
+def test_a_shapeless_sighting_is_imported_on_its_site(spark, tables, out):
+    site = polygon(square(10, 10, 300))
+    data = tables(
+        occurrence_staging=[sighting(1, geom_local=None), sighting(2), sighting(3, geom_local=None, id_dataset=2)],
+        dataset_sites=[{"id_cor_dataset_site": 1, "id_area": 1, "id_dataset": 1, "geom": site}],
+    )
+    result = rows_of(jobs.import_occurrences_on_sites(spark, data, str(out)))
+    assert {row["fid"]: row["altitude_max"] for row in result} == {1: 20, 2: 10, 3: None}
+    assert keyed(rows_of(out / "surveys"), "id_releve")[1]["geom_local"] == site
+    assert keyed(rows_of(out / "staging"), "fid")[1]["geom_local"] == site
+
+
+def test_an_exported_import_reconciles_and_rolls_back(spark, data_dir, out):
+    surveys = rows_of(jobs.import_and_export_store(spark, data_dir, str(out)))
+    totals = [sum(row[name] for row in surveys) for name in ("n_observers", "n_occurrences", "n_countings")]
+    stored = {row["id_releve"] for row in surveys}
+    children = {row["id_occurrence"] for row in rows_of(out / "occurrences") if row["id_releve"] in stored}
+    n_countings = sum(row["id_occurrence"] in children for row in rows_of(out / "countings"))
+    assert totals == [*sizes(out, "survey_observers"), len(children), n_countings]
+
+    export, imported = str(out / "export" / "batch=1"), keyed(rows_of(out / "imported_rows"), "fid")
+    claimed_before = {claim["fid"] for claim in defined_rows(data_dir, "occurrence_claims")}
+    findings = [row for row in rows_of(reconcile_staging_with_store(spark, export)) if row["fid"] in imported]
+    assert_same_rows(findings, [{"fid": fid, "finding": "imported_twice"} for fid in claimed_before & set(imported)])
+    undone = keyed(rows_of(rollback_import_run(spark, export)), "kind", "entity_id")
+    assert all(("survey", row["id_releve"]) in undone for row in imported.values())

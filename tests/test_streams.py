@@ -44,7 +44,9 @@ def streamed(spark, data_dir, out, tmp_path):
 def test_sightings_are_imported_once_and_grouped_within_their_batch(streamed, data_dir, out):
     result = streamed(sightings, "occurrence_staging")
     staging = input_rows(data_dir, "occurrence_staging")
-    wanted = [row | {"batch_no": n + 1} for n in range(3) for row in expected.imported_sightings(data_dir, staging[n::3])]
+    wanted = [
+        row | {"batch_no": n + 1} for n in range(3) for row in expected.imported_sightings(data_dir, staging[n::3])
+    ]
     values = ("fid", "id_dataset", "cd_nom", "nom_cite", "count_min", "count_max", "altitude_min", "altitude_max")
     assert_same_rows(without(result, "id_releve", "id_occurrence"), only(wanted, *values, "batch_no"))
 
@@ -59,14 +61,18 @@ def test_sightings_are_imported_once_and_grouped_within_their_batch(streamed, da
 
 def test_late_transect_rows_join_their_visit(streamed, data_dir, out):
     result = streamed(transects, "transect_staging")
-    assert_same_rows(without(result, "id_base_site", "id_base_visit"), defined_rows(data_dir, "visits_with_latest_weather"))
+    assert_same_rows(
+        without(result, "id_base_site", "id_base_visit"), defined_rows(data_dir, "visits_with_latest_weather")
+    )
     assert_identifies(result, "id_base_site", "site_fid")
     assert_identifies(result, "id_base_visit", "visit_fid")
     assert len(keyed(rows_of(out / "observations"), "id_observation")) == sum(row["n_observations"] for row in result)
 
     staging = keyed(input_rows(data_dir, "transect_staging"), "fid")
     noted = {(row["id_base_site"], staging[row["fid"]]["hab_1"]) for row in rows_of(out / "imported_rows")}
-    latest = {row["id_base_site"]: row for row in sorted(rows_of(out / "site_complements"), key=lambda row: row["batch"])}
+    latest = {
+        row["id_base_site"]: row for row in sorted(rows_of(out / "site_complements"), key=lambda row: row["batch"])
+    }
     for site, complement in latest.items():
         labels = sorted(label for other, label in noted if other == site and label is not None)
         assert json.loads(complement["data"])["hab_1"] == (", ".join(labels) if labels else None)
@@ -85,4 +91,6 @@ def test_resent_lines_are_kept_once(streamed, data_dir):
 def test_monthly_totals_follow_late_occurrences(streamed, data_dir, out):
     totals = streamed(synthesis, "stored_occurrences")
     assert_same_rows(totals, defined_rows(data_dir, "monthly_totals"))
-    assert len(keyed(rows_of(out / "synthesis"), "id_occurrence", "counting_no")) == sum(row["n_records"] for row in totals)
+    assert len(keyed(rows_of(out / "synthesis"), "id_occurrence", "counting_no")) == sum(
+        row["n_records"] for row in totals
+    )

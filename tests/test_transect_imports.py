@@ -1,5 +1,6 @@
 import json
 from itertools import pairwise
+from operator import itemgetter
 
 import pytest
 
@@ -43,14 +44,18 @@ def test_import_agrees_with_its_definition(spark, data_dir, out):
     result = rows_of(jobs.import_transects(spark, data_dir, str(out)))
     assert_same_rows(without(result, *IDS), defined_rows(data_dir, "placed_transect_rows"))
     staging = keyed(input_rows(data_dir, "transect_staging"), "fid")
-    assert_same_rows(without(rows_of(out / "staging"), "batch"), [staging[row["fid"]] | row for row in only(result, "fid", *IDS)])
+    assert_same_rows(
+        without(rows_of(out / "staging"), "batch"), [staging[row["fid"]] | row for row in only(result, "fid", *IDS)]
+    )
 
     imported = [row for row in result if row["status"] == "imported"]
     assert len(rows_of(out / "rejects")) == len(result) - len(imported)
     for depth, (table, id_column, entity) in enumerate(LEVELS.values()):
         assert_identifies(imported, id_column, entity)
         family = IDS[max(depth - 1, 0) : depth + 1]
-        assert_same_rows(only(rows_of(out / table), *family), only([*{row[id_column]: row for row in imported}.values()], *family))
+        assert_same_rows(
+            only(rows_of(out / table), *family), only([*{row[id_column]: row for row in imported}.values()], *family)
+        )
     names = [staging[row["fid"]]["nom_complet"] for row in sorted(imported, key=lambda row: row["id_observation"])]
     assert all(b is None or (a is not None and a <= b) for a, b in pairwise(names))
 
@@ -82,7 +87,9 @@ def test_five_rows_by_hand_across_a_stop(spark, tables, out, monkeypatch):
         [2, 2, 3, 4],
         [3, 3, 4, 5],
     ]
-    assert {site["base_site_code"]: site["id_type_site"] for site in rows_of(out / "sites")} == dict.fromkeys(["TT01", "T02", "T"], 9000)
+    assert {site["base_site_code"]: site["id_type_site"] for site in rows_of(out / "sites")} == dict.fromkeys(
+        ["TT01", "T02", "T"], 9000
+    )
     assert {site: data["lisiere"] for site, data in complements(out, "site").items()} == {1: "Oui", 2: "Non", 3: "Non"}
     visits = complements(out, "visit")
     assert (visits[1]["hab_2"], visits[2]["hab_2"], visits[3]["heure_min"]) == ("H2", None, "00:00:00")
@@ -128,7 +135,8 @@ def test_newer_layout_links_a_site_of_another_protocol(spark, tables, out):
     ]
     data = tables(transect_staging=[WALKS[0], WALKS[4], transect_row(6, transect=None)], stored_monitoring=stored)
     rows = rows_of(jobs.import_transects_newer_layout(spark, data, str(out)))
-    assert {row["fid"]: (row["status"], row["id_base_site"], row["site_modules"], row["site_types"]) for row in rows} == {
+    shown = itemgetter("status", "id_base_site", "site_modules", "site_types")
+    assert {row["fid"]: shown(row) for row in rows} == {
         1: ("imported", 40, [3, 7], [8000, 9000]),
         5: ("imported", 41, [7], [9000]),
         6: ("rejected", None, None, None),
@@ -155,8 +163,12 @@ def test_a_protocol_from_settings(spark, tables, out):
         "detail_fields": {"remark": "obs_comment"},
     }
     data = tables(transect_staging=[*WALKS, transect_row(6, determiner="Durand Camille", cd_nom=12)])
-    rows = keyed(rows_of(jobs.import_custom_protocol(spark, data, str(out), protocol=Protocol.from_json(json.dumps(settings)))), "fid")
-    assert [(row["sites_group_name"], row["id_base_visit"], row["id_digitiser"]) for _, row in sorted(rows.items())] == [
+    rows = keyed(
+        rows_of(jobs.import_custom_protocol(spark, data, str(out), protocol=Protocol.from_json(json.dumps(settings)))),
+        "fid",
+    )
+    shown = itemgetter("sites_group_name", "id_base_visit", "id_digitiser")
+    assert [shown(row) for _, row in sorted(rows.items())] == [
         ("A", 1, 1),
         ("A", 1, 1),
         ("A", 2, 1),
@@ -178,7 +190,9 @@ def test_a_protocol_from_settings(spark, tables, out):
 
 def test_the_example_protocol_takes_every_valid_row(spark, data_dir):
     result = rows_of(jobs.import_custom_protocol(spark, data_dir))
-    assert_same_rows(only(result, "fid", "status"), only(defined_rows(data_dir, "placed_transect_rows"), "fid", "status"))
+    assert_same_rows(
+        only(result, "fid", "status"), only(defined_rows(data_dir, "placed_transect_rows"), "fid", "status")
+    )
     staging = keyed(input_rows(data_dir, "transect_staging"), "fid")
     imported = [staging[row["fid"]] | row for row in result if row["status"] == "imported"]
     assert_identifies(imported, "id_base_visit", "transect", "geom_local", "visit_date_min")

@@ -22,13 +22,18 @@ def json_object(text):
 
 def test_stripping_keeps_everything_but_the_import_keys(spark, data_dir, out):
     result = keyed(rows_of(strip_lineage(spark, data_dir, str(out))), "kind", "entity_id")
-    for table, kind, key in (("stored_surveys", "survey", "id_releve"), ("stored_occurrences", "occurrence", "id_occurrence")):
+    for table, kind, key in (
+        ("stored_surveys", "survey", "id_releve"),
+        ("stored_occurrences", "occurrence", "id_occurrence"),
+    ):
         written = keyed(input_rows(out, table), key)
         for row in input_rows(data_dir, table):
             found, fields = result.pop((kind, row[key])), json_object(row["additional_fields"])
             kept = {name: value for name, value in fields.items() if name not in LINEAGE_KEYS}
             assert (found["stripped"], found["kept_keys"]) == (kept != fields, ",".join(sorted(kept)))
-            assert json.loads(found["additional_fields"]) == kept if found["stripped"] else found["additional_fields"] == row["additional_fields"]
+            assert json.loads(
+                found["additional_fields"]
+            ) == kept if found["stripped"] else found["additional_fields"] == row["additional_fields"]
             assert_same_rows([written.pop(row[key])], [row | {"additional_fields": found["additional_fields"]}])
         assert not written
     assert not result
@@ -49,7 +54,9 @@ def test_lookalikes_merge_into_the_first(spark, data_dir, out):
         observers = sorted({person for survey in group for person in survey["observers"] or []} - {None})
         fids = sorted({claim["fid"] for survey in ids for claim in claims[survey,]})
         assert merged["observers"] == observers or not observers
-        assert json_object(merged["additional_fields"]) == json_object(first["additional_fields"]) | ({"fids_import": fids} if fids else {})
+        assert json_object(merged["additional_fields"]) == json_object(first["additional_fields"]) | (
+            {"fids_import": fids} if fids else {}
+        )
         shared = {"kept_releve": ids[0], "group_size": len(ids), "observers": observers}
         report += [{"id_releve": n, "occurrences_moved": len(children[n,]) * (n != ids[0]), **shared} for n in ids]
     assert not written
@@ -65,8 +72,12 @@ def test_a_rollback_is_written_whole_and_happens_once(spark, data_dir, tables, o
     reopened = dict.fromkeys(["date_import", "id_releve", "id_occurrence"])
     after = {
         "stored_surveys": [r for r in input_rows(data_dir, "stored_surveys") if ("survey", r["id_releve"]) not in gone],
-        "stored_occurrences": [r for r in input_rows(data_dir, "stored_occurrences") if ("occurrence", r["id_occurrence"]) not in gone],
-        "occurrence_staging": [r | reopened if ("staging_row", r["fid"]) in gone else r for r in input_rows(data_dir, "occurrence_staging")],
+        "stored_occurrences": [
+            r for r in input_rows(data_dir, "stored_occurrences") if ("occurrence", r["id_occurrence"]) not in gone
+        ],
+        "occurrence_staging": [
+            r | reopened if ("staging_row", r["fid"]) in gone else r for r in input_rows(data_dir, "occurrence_staging")
+        ],
     }
     assert_same_rows(rows_of(jobs.rollback_import_run(spark, tables(**after), str(out))), undone)
     for table, rows in after.items():
@@ -76,11 +87,15 @@ def test_a_rollback_is_written_whole_and_happens_once(spark, data_dir, tables, o
 def test_a_refresh_follows_additions_edits_and_deletions(spark, tables, out):
     store = {name: awkward_tables()[name] for name in ("stored_surveys", "stored_occurrences")}
     edited = [row | {"nom_cite": "Avant"} for row in store["stored_occurrences"][:60]]
-    jobs.refresh_synthesis(spark, tables(**store | {"stored_occurrences": edited + store["stored_occurrences"][60:150]}), str(out))
+    jobs.refresh_synthesis(
+        spark, tables(**store | {"stored_occurrences": edited + store["stored_occurrences"][60:150]}), str(out)
+    )
     store["stored_occurrences"] = store["stored_occurrences"][30:]
     data = tables(**store)
     assert_same_rows(rows_of(jobs.refresh_synthesis(spark, data, str(out))), defined_rows(data, "refresh_synthesis"))
-    assert_same_rows(rows_of(jobs.refresh_synthesis(spark, tables(**store), str(out))), defined_rows(data, "refresh_synthesis"))
+    assert_same_rows(
+        rows_of(jobs.refresh_synthesis(spark, tables(**store), str(out))), defined_rows(data, "refresh_synthesis")
+    )
     assert {row["batch"] for row in rows_of(out / "synthesis")} == {1, 2}
 
 
@@ -92,19 +107,39 @@ def test_deliveries_may_overlap_and_come_in_any_order(spark, tables, out):
 
 
 def test_clusters_by_hand(spark, tables):
-    spots = {1: (0, 0, 1), 2: (30, 40, 2), 3: (60, 80, 1), 4: (500, 0, 1), 5: (501, 0, 1), 6: (900, 0, 1), 7: (950.01, 0, 2)}
+    spots = {
+        1: (0, 0, 1),
+        2: (30, 40, 2),
+        3: (60, 80, 1),
+        4: (500, 0, 1),
+        5: (501, 0, 1),
+        6: (900, 0, 1),
+        7: (950.01, 0, 2),
+    }
     staging = [sighting(fid, geom_local=point(x, y), id_digitiser=person) for fid, (x, y, person) in spots.items()]
-    staging += [sighting(8), sighting(9, id_digitiser=2, cd_nom=11), sighting(10, id_digitiser=2, date_min=MAY_DAY - datetime.timedelta(seconds=1))]
+    staging += [
+        sighting(8),
+        sighting(9, id_digitiser=2, cd_nom=11),
+        sighting(10, id_digitiser=2, date_min=MAY_DAY - datetime.timedelta(seconds=1)),
+    ]
     result = rows_of(jobs.cluster_duplicate_sightings(spark, tables(occurrence_staging=staging)))
-    assert_same_rows(result, [{"fid": fid, "cluster_fid": 1, "cluster_size": 4, "n_digitisers": 2} for fid in (1, 2, 3, 8)])
+    assert_same_rows(
+        result, [{"fid": fid, "cluster_fid": 1, "cluster_size": 4, "n_digitisers": 2} for fid in (1, 2, 3, 8)]
+    )
 
 
 @pytest.mark.parametrize("sparse_pairs", [duplicates.SPARSE_PAIRS, 16])
 def test_crowded_clusters_agree_with_comparing_all_pairs(spark, tables, monkeypatch, sparse_pairs):
     monkeypatch.setattr(duplicates, "SPARSE_PAIRS", sparse_pairs)
     draw = random.Random(1)
-    crowds = [(draw.uniform(0, 500), draw.uniform(0, 500), draw.choice([[1], [2], [1], [2], [1, 2, 3]])) for _ in range(25)]
+    crowds = [
+        (draw.uniform(0, 500), draw.uniform(0, 500), draw.choice([[1], [2], [1], [2], [1, 2, 3]])) for _ in range(25)
+    ]
     spots = [(draw.gauss(x, 6), draw.gauss(y, 6), draw.choice(people)) for x, y, people in crowds for _ in range(50)]
     spots += [(1000 + 45 * step, 0, 1 + step % 2) for step in range(40)]
-    data = tables(occurrence_staging=[sighting(n, geom_local=point(x, y), id_digitiser=p) for n, (x, y, p) in enumerate(spots)])
-    assert_same_rows(rows_of(jobs.cluster_duplicate_sightings(spark, data)), defined_rows(data, "cluster_duplicate_sightings"))
+    data = tables(
+        occurrence_staging=[sighting(n, geom_local=point(x, y), id_digitiser=p) for n, (x, y, p) in enumerate(spots)]
+    )
+    assert_same_rows(
+        rows_of(jobs.cluster_duplicate_sightings(spark, data)), defined_rows(data, "cluster_duplicate_sightings")
+    )
