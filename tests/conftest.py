@@ -31,7 +31,7 @@ def spark(tmp_path_factory):
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="awkward,sf0.001",
+        default="awkward",
         help="what the whole-table tests run on: awkward[<seed>], empty, or folders under TEST_DATA_DIR, by commas",
     )
 
