@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from fieldledger.functions.keys import digest
 from fieldledger.functions.text import cleaned
-from fieldledger.imports.ledger import LEDGER, REJECTS, new_rejects
-from fieldledger.imports.sightings import STAGING, entity_tables, last_ids, new_synthesis, number_sightings
+from fieldledger.imports.ledger import LEDGER, REJECTS, STAGING, new_rejects
+from fieldledger.imports.sightings import entity_tables, last_ids, number_sightings
 from fieldledger.operators.joins import look_up, shuffle_partitions
 from fieldledger.operators.numbering import assign_ids, largest_id
 from fieldledger.operators.people import team_names, with_team
 from fieldledger.operators.sheets import LINE_KEY, distinct_lines, line_status, read_cells, resolve_labels
 from fieldledger.operators.spatial.repair import apply_repairs, find_repairs
 from fieldledger.operators.spatial.sites import main_sites
-from fieldledger.operators.spatial.terrain import altitude_ranges
+from fieldledger.operators.spatial.terrain import Terrain
+from fieldledger.operators.synthesis import new_records, with_valid_name
 from fieldledger.operators.taxonomy import crosswalk_taxa
 from fieldledger.operators.updates import absent_from, conform
 from fieldledger.operators.validation import refuse_bad_rows
@@ -66,7 +67,7 @@ def import_inventory(
     (rejects, lines), altitudes, repairs = together(
         batch.spark,
         judged_lines,
-        lambda: materialize(altitude_ranges(sites, "geom", "id_dataset", lists.terrain_cells)),
+        lambda: materialize(Terrain(lists.terrain_cells).ranges(sites, "geom", "id_dataset")),
         lambda: find_repairs(sites, "geom"),
     )
     staged = _as_staging(look_up(lines, altitudes, "id_dataset"), defaults, run_date)
@@ -74,9 +75,9 @@ def import_inventory(
     surveys, rows = number_sightings(keyed, lists.taxa, after, keep=tuple(_WITHOUT_SHAPE))
 
     mended = apply_repairs(sites, repairs, "geom", spread_by="id_dataset")
-    shapeless = surveys.withColumn("geom_local", F.lit(None))
+    records = with_valid_name(new_records(surveys.withColumn("geom_local", F.lit(None)), rows), lists.taxa)
     tables = entity_tables(_on_site(surveys, mended, "id_releve"), rows, lists.taxa)
-    tables["synthesis"] = lambda: _on_site(new_synthesis(shapeless, rows, lists.taxa), mended, "id_occurrence")
+    tables["synthesis"] = lambda: _on_site(records, mended, "id_occurrence")
     tables[STAGING] = lambda: _on_site(rows, sites, "fid").selectExpr(*OCCURRENCE_STAGING, "id_counting")
     tables[REJECTS] = lambda: new_rejects(store, rejects, [*LINE_KEY, "status"])
     tables[LEDGER] = lambda: look_up(rows, sites, "id_dataset").selectExpr(

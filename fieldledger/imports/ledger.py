@@ -15,6 +15,8 @@ from fieldledger.sources.store import BATCH, Store, current_versions
 LEDGER = "imported_rows"
 # The rows that were set aside, with why. A row comes again only if the reason changes.
 REJECTS = "rejects"
+# The staging rows with their ids written back.
+STAGING = "staging"
 
 # The import date of a job that is given none. It is fixed so that results are repeatable.
 DEFAULT_RUN_DATE = datetime.date(2026, 1, 15)

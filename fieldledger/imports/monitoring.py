@@ -7,18 +7,27 @@ complement gets a new version, which includes the late rows; ``current_versions`
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldledger.functions.projection import shape_in_degrees
-from fieldledger.imports.ledger import LEDGER, REJECTS, new_rejects, unseen
+from fieldledger.imports.ledger import LEDGER, REJECTS, STAGING, new_rejects, unseen
+from fieldledger.imports.monitoring_layout import (
+    GROUP,
+    LEVELS,
+    LINK_TABLES,
+    OBSERVATION,
+    SITE,
+    VISIT,
+    Level,
+    link_table,
+    split_by_kind,
+    without_links,
+)
 from fieldledger.operators import monitoring
 from fieldledger.operators.joins import attach
 from fieldledger.operators.monitoring import Ids, Tally, fixed_ids
-from fieldledger.operators.monitoring_links import entities, tagged_fids
-from fieldledger.operators.numbering import assign_ids, largest_ids
+from fieldledger.operators.monitoring_links import tagged_fids
+from fieldledger.operators.numbering import assign_ids, largest_id, largest_ids
 from fieldledger.operators.protocol import Protocol
 from fieldledger.operators.updates import absent_from, append_rows, update_from, update_subset
 from fieldledger.operators.validation import check_transects, clean_rows, quarantined_rows, refuse_bad_rows
@@ -29,41 +38,6 @@ from fieldledger.sources.scratch import materialize
 from fieldledger.sources.store import BATCH, INHERITED, Batch, Build, current_versions
 from fieldledger.sources.tables import Tables
 
-STAGING = "staging"
-
-
-class Level(NamedTuple):
-    """One level of the hierarchy: its table, the key that rows find it by, and the order of its new ids."""
-
-    kind: str
-    table: str
-    key: str
-    order: tuple[str, ...]
-
-    @property
-    def id(self) -> str:
-        return MONITORING_IDS[self.kind]
-
-    @property
-    def stored_id(self) -> str:
-        """The column with the entity's id if the store had it already."""
-        return f"stored_{self.kind}"
-
-
-GROUP = Level("group", "site_groups", "sites_group_name", ("group_fid",))
-SITE = Level("site", "sites", "site_key", ("site_fid",))
-VISIT = Level("visit", "visits", "visit_key", ("visit_fid",))
-OBSERVATION = Level("observation", "observations", "fid", ("nom_complet", "fid"))
-LEVELS = (GROUP, SITE, VISIT, OBSERVATION)
-
-# Where sites are shared between protocols, these pairs of columns leave their table for one of their own.
-LINK_TABLES = {
-    "site_group_modules": (GROUP, "id_sites_group", "id_module"),
-    "site_modules": (SITE, "id_base_site", "id_module"),
-    "site_types": (SITE, "id_base_site", "id_type_site"),
-    "module_site_types": (SITE, "id_module", "id_type_site"),
-}
-
 
 class TransectImport:
     """The import of one batch.
@@ -87,18 +61,17 @@ class TransectImport:
         self.lists, self.protocol = lists, protocol
         self.merging, self.shared_sites = existing is not None, shared_sites
         self.ids: Ids = protocol.ids(lists.registers, lists.terms)
-        self.inherited = _split_by_kind(existing, protocol) if self.merging and not self.store.last_batch else {}
+        self.inherited = split_by_kind(existing, protocol) if self.merging and not self.store.last_batch else {}
         self.held = {level: self._held(level.table) for level in LEVELS}
 
     def run(self, transects: DataFrame, on_error: str = "quarantine", staging: DataFrame | None = None) -> None:
         """Import the rows that the store hasn't taken yet, and write ``staging`` back with their ids."""
         ledger = self.store.read(LEDGER)
         checked = check_transects(unseen(transects, ledger))
+        keyed = monitoring.with_visit_key(checked, self.lists.persons, self.protocol)
         judged, after, _ = together(
             self.batch.spark,
-            lambda: self.batch.step(
-                "judged", lambda: monitoring.with_visit_key(checked, self.lists.persons, self.protocol)
-            ),
+            lambda: self.batch.step("judged", lambda: keyed),
             lambda: largest_ids((level.id, self.held[level]) for level in LEVELS),
             self._copy_inherited,
         )
@@ -126,7 +99,7 @@ class TransectImport:
     def _held(self, table: str) -> DataFrame | None:
         """A table as the store has it before this batch."""
         if table in LINK_TABLES and self.inherited:
-            return _links(table, self.inherited)
+            return link_table(table, self.inherited)
         if table in self.inherited:
             return self.inherited[table].withColumn(BATCH, F.lit(INHERITED))
         return self.store.read(table)
@@ -138,8 +111,7 @@ class TransectImport:
         self.batch.inherit({name: (lambda table=table: table) for name, table in tables.items()})
 
     def _in_layout(self, name: str, table: DataFrame) -> DataFrame:
-        is_shared = self.shared_sites and name in (GROUP.table, SITE.table)
-        return table.drop("id_module", "id_type_site") if is_shared else table
+        return without_links(name, table) if self.shared_sites else table
 
     def _numbered(self, accepted: DataFrame, after: dict[str, int]) -> tuple[DataFrame, ...]:
         """The groups, sites, visits and rows, each with its own id and those of its parents."""
@@ -151,29 +123,23 @@ class TransectImport:
             lambda: self._identified(VISIT, monitoring.build_visits(accepted, self.protocol), after),
             lambda: self._identified(OBSERVATION, observed, after),
         )
-
-        def with_parent(
-            children: DataFrame, child: Level, parents: DataFrame, key: str, columns: list[str]
-        ) -> DataFrame:
-            return attach(children, parents.select(key, *columns), key, spread_by=child.order[-1])
-
-        from_group = [GROUP.id, GROUP.stored_id]
-        from_site = [*from_group, GROUP.key, SITE.id, SITE.stored_id, "site_fid"]
+        from_group = [GROUP.key, GROUP.id, GROUP.stored_id]
+        from_site = [*from_group, SITE.id, SITE.stored_id, "site_fid"]
         from_visit = [*from_site, VISIT.id, VISIT.stored_id, "visit_fid", "id_digitiser"]
-        sites = with_parent(sites, SITE, groups, GROUP.key, from_group)
-        visits = materialize(with_parent(visits, VISIT, sites, SITE.key, from_site))
-        return groups, sites, visits, materialize(with_parent(rows, OBSERVATION, visits, VISIT.key, from_visit))
+        sites = attach(sites, groups.select(*from_group), GROUP.key, spread_by="site_fid")
+        visits = materialize(attach(visits, sites.select(SITE.key, *from_site), SITE.key, spread_by="visit_fid"))
+        return groups, sites, visits, materialize(attach(rows, visits.select(VISIT.key, *from_visit), VISIT.key))
 
     def _identified(self, level: Level, found: DataFrame, after: dict[str, int]) -> DataFrame:
         """The entities with their id: the stored one, or else a new one."""
+
+        def numbered(new: DataFrame) -> DataFrame:
+            return assign_ids(new, level.id, level.order, after[level.id])
+
         if self.held[level] is None or (level is OBSERVATION and not self.merging):
-            return assign_ids(found, level.id, level.order, after[level.id]).withColumn(
-                level.stored_id, id_literal(None)
-            )
+            return numbered(found).withColumn(level.stored_id, id_literal(None))
         matched = materialize(self._with_stored_id(level, found)).withColumn(level.id, F.col(level.stored_id))
-        return update_subset(
-            matched, F.isnull(level.id), lambda new: assign_ids(new, level.id, level.order, after[level.id])
-        )
+        return update_subset(matched, F.isnull(level.id), numbered)
 
     def _with_stored_id(self, level: Level, found: DataFrame) -> DataFrame:
         key = [level.key]
@@ -212,7 +178,7 @@ class TransectImport:
             return lambda: self._in_layout(level.table, _new(records[level.table], level))
 
         def new_links(table: str) -> Build:
-            return lambda: absent_from(_links(table, records), self._held(table), LINK_TABLES[table][1:])
+            return lambda: absent_from(link_table(table, records), self._held(table), LINK_TABLES[table][1:])
 
         tables = {level.table: new_entities(level) for level in LEVELS}
         return tables | {table: new_links(table) for table in LINK_TABLES if self.shared_sites}
@@ -226,7 +192,7 @@ class TransectImport:
             "observation_complements": lambda: monitoring.observation_complements(observed, self.protocol, self.ids),
         }
         if self.protocol.detail_fields:
-            (after,) = largest_ids([("id_observation_detail", self.store.read("observation_details"))]).values()
+            after = largest_id(self.store.read("observation_details"), "id_observation_detail")
             tables["observation_details"] = lambda: monitoring.observation_details(observed, self.protocol, after)
         return tables
 
@@ -248,55 +214,3 @@ class TransectImport:
 
 def _new(found: DataFrame, level: Level) -> DataFrame:
     return found.where(F.isnull(level.stored_id)).drop(level.stored_id)
-
-
-def _links(table: str, records: dict[str, DataFrame]) -> DataFrame:
-    level, *pair = LINK_TABLES[table]
-    return records[level.table].select(*pair).dropna().distinct()
-
-
-def _split_by_kind(existing: DataFrame, protocol: Protocol) -> dict[str, DataFrame]:
-    """One table of entities of all kinds as the store's four tables."""
-    sites = entities(existing, SITE.kind).withColumns(
-        {"geom_4326": shape_in_degrees("geom_local"), SITE.key: monitoring.site_key("entity_name")}
-    )
-    return {
-        GROUP.table: entities(existing, GROUP.kind).selectExpr(
-            "entity_id AS id_sites_group",
-            "entity_name AS sites_group_name",
-            "entity_code AS sites_group_code",
-            "id_module",
-            "comments",
-        ),
-        SITE.table: sites.selectExpr(
-            "entity_id AS id_base_site",
-            "entity_name AS base_site_name",
-            "entity_code AS base_site_code",
-            "id_type_site",
-            "id_module",
-            "geom_local",
-            "geom_4326",
-            "comments",
-            "parent_id AS id_sites_group",
-            SITE.key,
-        ),
-        VISIT.table: entities(existing, VISIT.kind).selectExpr(
-            "entity_id AS id_base_visit",
-            "visit_date_min",
-            "CAST(NULL AS timestamp_ntz) AS visit_start",
-            "id_digitiser",
-            "id_module",
-            "id_dataset",
-            *(f"bigint(NULL) AS {name}" for name in protocol.visit_terms),
-            "comments",
-            "parent_id AS id_base_site",
-            "binary(NULL) AS visit_key",
-        ),
-        OBSERVATION.table: entities(existing, OBSERVATION.kind).selectExpr(
-            "entity_id AS id_observation",
-            "cd_nom",
-            "comments",
-            "string(NULL) AS obs_comment",
-            "parent_id AS id_base_visit",
-        ),
-    }

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fieldledger.functions.projection import shape_in_degrees
 from fieldledger.functions.workflow import is_imported, is_pending, is_waiting, observers_or_digitiser, team
-from fieldledger.imports.ledger import LEDGER, REJECTS, new_rejects, unseen
+from fieldledger.imports.ledger import LEDGER, REJECTS, STAGING, new_rejects, unseen
 from fieldledger.operators import sightings
 from fieldledger.operators.joins import attach
 from fieldledger.operators.lineage import first_claims, link_survey_ids, listed_fids, occurrence_claims
@@ -22,18 +22,24 @@ from fieldledger.operators.numbering import largest_ids
 from fieldledger.operators.people import team_names, with_team
 from fieldledger.operators.spatial.repair import apply_repairs, find_repairs
 from fieldledger.operators.spatial.terrain import fill_altitudes
-from fieldledger.operators.synthesis import build_synthesis
-from fieldledger.operators.updates import absent_from, append_rows, update_from, update_subset, update_where
+from fieldledger.operators.synthesis import new_records, with_valid_name
+from fieldledger.operators.updates import absent_from, append_rows, conform, update_from, update_subset, update_where
 from fieldledger.operators.validation import check_new_sightings, clean_rows, quarantined_rows, refuse_bad_rows
 from fieldledger.schemas import COUNTING_FIELDS, INPUT_TABLES, OCCURRENCE_FIELDS, OCCURRENCE_STAGING, STORED_COUNTING
 from fieldledger.sources.folders import together
 from fieldledger.sources.store import Batch, Build, Store
 from fieldledger.sources.tables import Tables
 
-STAGING = "staging"
-
 # What an import writes back to a staging row.
 _WRITTEN_BACK = ["id_releve", "id_occurrence", "id_counting", "altitude_min", "altitude_max", "date_import"]
+# What the ledger says of a row. The last three columns are those of a resumed import.
+_LEDGER_ENTRY = {
+    **dict.fromkeys(["fid", "id_releve", "id_occurrence", "id_counting", "survey_fid", "survey_rows"], "bigint"),
+    **{name: OCCURRENCE_STAGING[name] for name in ("altitude_min", "altitude_max", "date_import", "nom_cite")},
+    "stored_occurrence": "bigint",
+    "counting_added": "boolean",
+    "observers_missing": "bigint",
+}
 # What a sighting needs once its survey is known.
 _ROW_FIELDS = ["fid", "id_digitiser", "observers", "presence", "altitude_min", "altitude_max", "date_import"]
 
@@ -84,10 +90,14 @@ def import_sightings(
     waiting = unseen(staging.where(is_waiting()), ledger)
 
     def numbered() -> tuple[DataFrame, DataFrame, DataFrame]:
-        judged = batch.step("judged", lambda: _judged(waiting, lists))
+        judged, after = together(
+            batch.spark,
+            lambda: batch.step("judged", lambda: _judged(waiting, lists)),
+            lambda: last_ids(store, existing),
+        )
         refuse_bad_rows(quarantined_rows(judged).select("fid", "reasons"), on_error)
         accepted = clean_rows(judged).withColumn("date_import", F.lit(run_date))
-        return quarantined_rows(judged), *number_sightings(accepted, lists.taxa, last_ids(store, existing))
+        return quarantined_rows(judged), *number_sightings(accepted, lists.taxa, after)
 
     (rejects, surveys, rows), repairs, _ = together(
         batch.spark, numbered, lambda: find_repairs(waiting), lambda: batch.inherit(
@@ -96,7 +106,7 @@ def import_sightings(
     )
     tables = entity_tables(apply_repairs(surveys, repairs, spread_by="id_releve"), rows, lists.taxa)
     tables[REJECTS] = lambda: new_rejects(store, rejects.selectExpr(*OCCURRENCE_STAGING, "reasons"))
-    tables[LEDGER] = lambda: rows.select("fid", *_WRITTEN_BACK, "survey_fid", "survey_rows", "nom_cite")
+    tables[LEDGER] = lambda: conform(rows, _LEDGER_ENTRY)
     if write_staging:
         tables[STAGING] = lambda: _written_back(staging, append_rows(ledger, rows))
     batch.append_all(tables)
@@ -149,17 +159,10 @@ def entity_tables(surveys: DataFrame, rows: DataFrame, taxa: DataFrame) -> dict[
         "survey_observers": lambda: sightings.survey_observers(rows),
         "occurrences": lambda: sightings.occurrence_records(rows),
         "countings": lambda: sightings.counting_records(rows),
-        "synthesis": lambda: new_synthesis(surveys, rows, taxa),
+        "synthesis": lambda: with_valid_name(new_records(surveys, rows), taxa),
     }
 
 
-def new_synthesis(surveys: DataFrame, rows: DataFrame, taxa: DataFrame) -> DataFrame:
-    occurrences = sightings.occurrence_records(rows, F.array(sightings.counting()).alias("countings"))
-    # The only JSON that new entities have is lineage, which the synthesis leaves out.
-    bare = (table.withColumn("additional_fields", F.lit("{}")) for table in (surveys, occurrences))
-    return build_synthesis(*bare, taxa)
-
-
 def _with_degrees(surveys: DataFrame) -> DataFrame:
     return surveys.withColumn("geom_4326", shape_in_degrees("geom_local"))
 
@@ -200,9 +203,7 @@ def resume_sightings(
             "survey_observers": lambda: absent_from(pairs, stored["survey_observers"], pairs.columns),
             "occurrences": lambda: sightings.occurrence_records(unstored),
             "countings": lambda: sightings.counting_records(rows.where("counting_added")),
-            LEDGER: lambda: rows.select(
-                "fid", *_WRITTEN_BACK, "stored_occurrence", "counting_added", "observers_missing"
-            ),
+            LEDGER: lambda: conform(rows, _LEDGER_ENTRY),
             STAGING: lambda: _written_back(staging, append_rows(ledger, rows)),
         }
     )

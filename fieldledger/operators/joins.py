@@ -28,6 +28,11 @@ def source_bytes(table: DataFrame) -> int:
     return sum(int(leaves.apply(position).stats().sizeInBytes()) for position in range(leaves.size()))
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether the files behind a DataFrame are within the session's broadcast threshold."""
+    return source_bytes(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def look_up(
     rows: DataFrame, entries: DataFrame, on: str | Sequence[str], how: str = "left", spread_by: str = "fid"
 ) -> DataFrame:
@@ -45,7 +50,7 @@ def attach(
     ``other`` is broadcast if its files are within the session's broadcast threshold; materialize it first
     if it is much larger or smaller than what it is computed from. Otherwise this is a ``salted_join``.
     """
-    if source_bytes(other) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+    if is_small(other):
         return rows.join(F.broadcast(other), _names(on), how)
     return salted_join(rows, other, on, how, spread_by)
 
@@ -59,7 +64,7 @@ def salted_join(
     ``other`` are copied to each. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     keys = _names(on)
-    is_hot = _hot_key_test(rows, keys)
+    is_hot = None if spread_by in keys or is_small(rows) else _hot_key_test(rows, keys)
     if is_hot is None:
         return rows.join(other, keys, how)
     salts = F.when(is_hot, max(shuffle_partitions(rows.sparkSession), MIN_SALTS)).otherwise(1)

@@ -13,7 +13,9 @@ from fieldledger.functions.json_fields import (
     top_level_keys,
     without_keys,
 )
+from fieldledger.operators.joins import attach
 from fieldledger.schemas import LINEAGE_KEYS, OCCURRENCE_LINEAGE_KEY, SURVEY_LINEAGE_KEY
+from fieldledger.sources.scratch import materialize
 
 # A survey's JSON lists at most this many rows. A longer list would not fit in one task, so it is null
 # there, and the table of (id_releve, fid) that is written beside the surveys holds it instead.
@@ -64,7 +66,8 @@ def _linked(staging: DataFrame, claims: DataFrame, id_column: str, eligible: Col
         "n_claims": F.expr("coalesce(n_claims, 0)"),
         "newly_linked": fills,
     }
-    return staging.join(first_claims(claims, id_column), "fid", "left").withColumns(changes).drop("claimant")
+    claimed = attach(staging, materialize(first_claims(claims, id_column)), "fid")
+    return claimed.withColumns(changes).drop("claimant")
 
 
 def key_list(keys: Column) -> Column:

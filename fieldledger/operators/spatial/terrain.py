@@ -6,7 +6,7 @@ A large polygon then costs one joined row per strip it covers, not one per cell.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldledger.functions.shapes import first_vertex, has_vertices, is_usable, is_usable_point
@@ -25,6 +25,7 @@ from fieldledger.operators.spatial.segments import (
     x_at,
 )
 from fieldledger.operators.updates import update_subset, update_where
+from fieldledger.sources.folders import together
 from fieldledger.sources.scratch import materialize
 
 CELL_METRES = 250.0
@@ -33,25 +34,65 @@ _STRIP_BITS = 5
 _STRIP_CELLS = 1 << _STRIP_BITS
 
 
-def altitude_ranges(rows: DataFrame, shape: str, key: str, terrain: DataFrame) -> DataFrame:
-    """Per key, the ``lowest`` and ``highest`` known altitude under its shape; no row if there is none.
-
-    A shape covers its vertices, its segments, and what its polygons enclose by the even-odd rule.
-    """
-    return _covered_strips(rows, shape, key, terrain).groupBy(key).agg(*_extremes())
-
-
-def altitude_profiles(rows: DataFrame, shape: str, key: str, terrain: DataFrame) -> DataFrame:
-    """As ``altitude_ranges``, with ``n_cells``: how many cells of known altitude the shape covers."""
-    covered = F.expr("known & shiftleft(shiftleft(1L, n_covered) - 1, n_skipped)")
-    strips = _covered_strips(rows, shape, key, terrain).groupBy(key, "iy", "strip")
-    once = strips.agg(F.bit_count(F.bit_or(covered)).alias("n_cells"), *_extremes())
-    return once.groupBy(key).agg(F.sum("n_cells").alias("n_cells"), *_extremes())
-
-
-def site_altitude_ranges(dataset_sites: DataFrame, terrain: DataFrame) -> DataFrame:
+class Terrain:
+    """The terrain as strips ``(iy, strip)``, with their cells' ``altitudes`` and a bit in ``known`` for each."""
+
+    def __init__(self, cells: DataFrame):
+        placed = cells.where("altitude IS NOT NULL").selectExpr("iy", *_strip_and_place("ix"), "altitude")
+        altitudes = ", ".join(f"max(IF(place = {place}, altitude, NULL))" for place in range(_STRIP_CELLS))
+        strips = placed.groupBy("iy", "strip").agg(
+            F.expr(f"array({altitudes}) AS altitudes"), F.expr("bit_or(shiftleft(1L, place)) AS known")
+        )
+        self._strips, self._extent = together(cells.sparkSession, lambda: materialize(strips), lambda: Extent.of(cells))
+
+    def ranges(self, rows: DataFrame, shape: str, key: str) -> DataFrame:
+        """Per key, the ``lowest`` and ``highest`` known altitude under its shape; no row if it is off the terrain.
+
+        A shape covers its vertices, its segments, and what its polygons enclose by the even-odd rule.
+        """
+        return self._covered_strips(rows, shape, key).groupBy(key).agg(*_extremes())
+
+    def profiles(self, rows: DataFrame, shape: str, key: str) -> DataFrame:
+        """As ``ranges``, with ``n_cells``: how many cells of known altitude the shape covers."""
+        covered = F.expr("known & shiftleft(shiftleft(1L, n_covered) - 1, n_skipped)")
+        strips = self._covered_strips(rows, shape, key).groupBy(key, "iy", "strip")
+        once = strips.agg(F.bit_count(F.bit_or(covered)).alias("n_cells"), *_extremes())
+        return once.groupBy(key).agg(F.sum("n_cells").alias("n_cells"), *_extremes())
+
+    def at_first_vertex(self, sightings: DataFrame) -> DataFrame:
+        """Add ``terrain_altitude``, that of the cell in which a usable shape starts."""
+        placed = sightings.withColumn("vertex", F.when(is_usable("geom_local"), first_vertex("geom_local")))
+        row, column = (f"floor(vertex.{axis} / {_CELL})" for axis in "yx")
+        found = look_up(
+            placed.selectExpr("*", f"{row} AS iy", *_strip_and_place(column)), self._strips, ["iy", "strip"]
+        )
+        return found.selectExpr(*sightings.columns, "altitudes[place] AS terrain_altitude")
+
+    def _covered_strips(self, rows: DataFrame, shape: str, key: str) -> DataFrame:
+        """One row per run of covered cells and strip, with the run's place in the strip and its extremes."""
+        edges = segments(rings(pieces(rows.where(is_usable(shape)), shape, [key])))
+        columns = [key, "iy", "first_ix", "last_ix"]
+        outline, inside = cell_spans(edges, _CELL, self._extent), _inner_spans(edges, key, self._extent)
+        spans = outline.select(*columns).union(inside.select(*columns))
+
+        strip = each(f"shiftright(first_ix, {_STRIP_BITS})", f"shiftright(last_ix, {_STRIP_BITS})")
+        start, end = f"strip * {_STRIP_CELLS}", f"(strip + 1) * {_STRIP_CELLS}"
+        runs = spans.selectExpr("*", f"{strip} AS strip").selectExpr(
+            key,
+            "iy",
+            "strip",
+            f"int(greatest(first_ix - {start}, 0)) AS n_skipped",
+            f"int(greatest(least(last_ix + 1, {end}) - greatest(first_ix, {start}), 0)) AS n_covered",
+        )
+        covered = "slice(altitudes, n_skipped + 1, n_covered)"
+        return look_up(runs, self._strips, ["iy", "strip"], "inner", spread_by=key).selectExpr(
+            "*", f"array_min({covered}) AS lowest", f"array_max({covered}) AS highest"
+        )
+
+
+def site_altitude_ranges(dataset_sites: DataFrame, cells: DataFrame) -> DataFrame:
     """Every link between a dataset and an area, with the number and range of the altitudes in that area."""
-    profiles = altitude_profiles(dataset_sites, "geom", "id_cor_dataset_site", terrain)
+    profiles = Terrain(cells).profiles(dataset_sites, "geom", "id_cor_dataset_site")
     return dataset_sites.join(profiles, "id_cor_dataset_site", "left").selectExpr(
         "id_cor_dataset_site",
         "id_area",
@@ -67,7 +108,7 @@ def fill_point_altitude(sightings: DataFrame) -> DataFrame:
     return update_where(sightings, lone_minimum, {"altitude_max": F.col("altitude_min")})
 
 
-def fill_altitudes(sightings: DataFrame, terrain: DataFrame) -> DataFrame:
+def fill_altitudes(sightings: DataFrame, cells: DataFrame) -> DataFrame:
     """Fill each missing altitude bound from the terrain under the row's shape. Typed bounds stay.
 
     Most rows are single points, which look their cell up where they lie. Only rows with a longer shape
@@ -76,75 +117,37 @@ def fill_altitudes(sightings: DataFrame, terrain: DataFrame) -> DataFrame:
     sightings = fill_point_altitude(sightings)
     needs_range = F.expr("altitude_min IS NULL OR altitude_max IS NULL") & has_vertices("geom_local", 2)
     shapes = distinct_shapes(sightings.where(needs_range), "geom_local")
-    ranges = materialize(altitude_ranges(shapes, "shape", "shape_key", terrain))
+    terrain, shapes = together(sightings.sparkSession, lambda: Terrain(cells), lambda: materialize(shapes))
+    ranges = materialize(terrain.ranges(shapes, "shape", "shape_key"))
 
     def with_range(rows: DataFrame) -> DataFrame:
         return attach(with_shape_key(rows, "geom_local"), ranges, "shape_key")
 
-    measured = _with_first_vertex_altitude(update_subset(sightings, needs_range, with_range), terrain)
+    measured = terrain.at_first_vertex(update_subset(sightings, needs_range, with_range))
     filled = {
         "altitude_min": F.coalesce("altitude_min", "lowest", "terrain_altitude"),
         "altitude_max": F.coalesce("altitude_max", "highest", "terrain_altitude"),
     }
-    return measured.withColumns(filled).select(*sightings.columns)
+    return measured.withColumns(filled).selectExpr(*sightings.columns)
 
 
-def contradicted_altitudes(sightings: DataFrame, terrain: DataFrame, tolerance: int = 100) -> DataFrame:
+def contradicted_altitudes(sightings: DataFrame, cells: DataFrame, tolerance: int = 100) -> DataFrame:
     """Point sightings with a typed altitude more than ``tolerance`` metres off the terrain."""
-    points = sightings.where("altitude_min IS NOT NULL OR altitude_max IS NOT NULL").where(
-        is_usable_point("geom_local")
-    )
+    typed = sightings.where("altitude_min IS NOT NULL OR altitude_max IS NOT NULL")
+    points = Terrain(cells).at_first_vertex(typed.where(is_usable_point("geom_local")))
     gap = "greatest(abs(bigint(altitude_min) - terrain_altitude), abs(bigint(altitude_max) - terrain_altitude))"
-    return (
-        _with_first_vertex_altitude(points, terrain)
-        .selectExpr("fid", "altitude_min", "altitude_max", "terrain_altitude", f"{gap} AS gap")
-        .where(F.col("gap") > tolerance)
-    )
+    measured = points.selectExpr("fid", "altitude_min", "altitude_max", "terrain_altitude", f"{gap} AS gap")
+    return measured.where(F.col("gap") > tolerance)
 
 
-def _with_first_vertex_altitude(sightings: DataFrame, terrain: DataFrame) -> DataFrame:
-    placed = sightings.withColumn("vertex", F.when(is_usable("geom_local"), first_vertex("geom_local")))
-    in_cells = placed.selectExpr("*", f"floor(vertex.x / {_CELL}) AS ix", f"floor(vertex.y / {_CELL}) AS iy")
-    return look_up(in_cells, terrain.selectExpr("ix", "iy", "altitude AS terrain_altitude"), ["ix", "iy"])
+def _strip_and_place(ix: str) -> list[str]:
+    return [f"shiftright({ix}, {_STRIP_BITS}) AS strip", f"int({ix} & {_STRIP_CELLS - 1}) AS place"]
 
 
-def _extremes() -> list:
+def _extremes() -> list[Column]:
     return [F.min("lowest").alias("lowest"), F.max("highest").alias("highest")]
 
 
-def _strips(terrain: DataFrame) -> DataFrame:
-    """``(iy, strip)`` with the ``altitudes`` of its cells, and one bit in ``known`` for each that has one."""
-    cells = terrain.where("altitude IS NOT NULL").selectExpr(
-        "iy", f"shiftright(ix, {_STRIP_BITS}) AS strip", f"int(ix & {_STRIP_CELLS - 1}) AS place", "altitude"
-    )
-    altitudes = ", ".join(f"max(IF(place = {place}, altitude, NULL))" for place in range(_STRIP_CELLS))
-    return cells.groupBy("iy", "strip").agg(
-        F.expr(f"array({altitudes}) AS altitudes"), F.expr("bit_or(shiftleft(1L, place)) AS known")
-    )
-
-
-def _covered_strips(rows: DataFrame, shape: str, key: str, terrain: DataFrame) -> DataFrame:
-    """One row per run of covered cells and strip, with the run's place in the strip and its extremes."""
-    extent = Extent.of(terrain)
-    edges = segments(rings(pieces(rows.where(is_usable(shape)), shape, [key])))
-    columns = [key, "iy", "first_ix", "last_ix"]
-    spans = cell_spans(edges, _CELL, extent).select(*columns).union(_inner_spans(edges, key, extent).select(*columns))
-
-    strip = each(f"shiftright(first_ix, {_STRIP_BITS})", f"shiftright(last_ix, {_STRIP_BITS})")
-    start = f"strip * {_STRIP_CELLS}"
-    runs = spans.selectExpr("*", f"{strip} AS strip").selectExpr(
-        key,
-        "iy",
-        "strip",
-        f"int(greatest(first_ix - {start}, 0)) AS n_skipped",
-        f"int(greatest(least(last_ix + 1, {start} + {_STRIP_CELLS}) - greatest(first_ix, {start}), 0)) AS n_covered",
-    )
-    covered = "slice(altitudes, n_skipped + 1, n_covered)"
-    return look_up(runs, _strips(terrain), ["iy", "strip"], "inner", spread_by=key).selectExpr(
-        "*", f"array_min({covered}) AS lowest", f"array_max({covered}) AS highest"
-    )
-
-
 def _inner_spans(edges: DataFrame, key: str, extent: Extent) -> DataFrame:
     """The runs of cells whose centre is inside a polygon. Any other cell it covers is on its outline."""
     middle = f"(iy + 0.5D) * {_CELL}"

@@ -9,44 +9,54 @@ from fieldledger.functions.json_fields import string_at
 from fieldledger.functions.keys import fingerprint
 from fieldledger.operators.joins import look_up, salted_join
 from fieldledger.operators.lineage import key_list, strip_lineage
-from fieldledger.operators.sightings import stored_countings
+from fieldledger.operators.sightings import presence_label, stored_countings
 from fieldledger.operators.updates import absent_from, append_rows
 
 RECORD_KEY = ["id_occurrence", "counting_no"]
 FROM_SURVEY = ["id_releve", "id_dataset", "date_min", "date_max", "observers_txt", "altitude_min", "altitude_max"]
 
 
-def synthesis_records(surveys: DataFrame, occurrences: DataFrame) -> DataFrame:
+def stored_records(surveys: DataFrame, occurrences: DataFrame) -> DataFrame:
     """One record per counting whose survey is stored, with the survey's shape and the users' JSON fields."""
-    places = strip_lineage(surveys).selectExpr(
-        *FROM_SURVEY, "geom_local", "additional_fields AS survey_fields", "kept_keys AS survey_keys"
-    )
     published = strip_lineage(occurrences).withColumnRenamed("additional_fields", "occurrence_fields")
     countings = stored_countings(published, "id_releve", "cd_nom", "nom_cite", "occurrence_fields", "kept_keys")
+    return _records(
+        strip_lineage(surveys).withColumnsRenamed({"additional_fields": "survey_fields", "kept_keys": "survey_keys"}),
+        countings.withColumn("presence", string_at("additional_fields", "presence")),
+    )
+
+
+def new_records(surveys: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The same for the numbered surveys and sightings of an import, which have no users' fields yet."""
+    no_keys = F.expr("CAST(array() AS array<string>)")
+    described = {"counting_no": F.lit(1), "presence": presence_label(), "occurrence_fields": F.lit("{}")}
+    return _records(
+        surveys.withColumns({"survey_fields": F.lit("{}"), "survey_keys": no_keys}),
+        sightings.withColumns({**described, "kept_keys": no_keys}),
+    )
+
+
+def _records(surveys: DataFrame, countings: DataFrame) -> DataFrame:
+    own = [*RECORD_KEY, "id_counting", "cd_nom", "nom_cite", "count_min", "count_max", "presence", "occurrence_fields"]
+    shared = [*FROM_SURVEY, "survey_fields", "geom_local"]
     # Surveys that share a large shape take little room in a file and much in memory, so they are never broadcast.
-    return salted_join(countings, places.hint("merge"), "id_releve", "inner", spread_by="id_occurrence").select(
-        *RECORD_KEY,
-        "id_counting",
-        *FROM_SURVEY,
-        "cd_nom",
-        "nom_cite",
-        "count_min",
-        "count_max",
-        string_at("additional_fields", "presence").alias("presence"),
-        key_list(F.array_union("survey_keys", "kept_keys")).alias("extra_keys"),
-        "survey_fields",
-        "occurrence_fields",
-        "geom_local",
+    places = surveys.select(*shared, "survey_keys").hint("merge")
+    joined = salted_join(
+        countings.select(*own, "id_releve", "kept_keys"), places, "id_releve", "inner", "id_occurrence"
     )
+    return joined.select(*own, *shared, key_list(F.array_union("survey_keys", "kept_keys")).alias("extra_keys"))
 
 
-def build_synthesis(surveys: DataFrame, occurrences: DataFrame, taxa: DataFrame) -> DataFrame:
-    """The ``synthesis_records``, each with its taxon's valid name."""
-    records = synthesis_records(surveys, occurrences)
+def with_valid_name(records: DataFrame, taxa: DataFrame) -> DataFrame:
     named = look_up(records, taxa.select("cd_nom", "nom_valide"), "cd_nom", spread_by="id_occurrence")
     return named.selectExpr(*records.columns, "nom_valide")
 
 
+def build_synthesis(surveys: DataFrame, occurrences: DataFrame, taxa: DataFrame) -> DataFrame:
+    """The whole synthesis of a store."""
+    return with_valid_name(stored_records(surveys, occurrences), taxa)
+
+
 def synthesis_changes(wanted: DataFrame, written: DataFrame | None) -> DataFrame:
     """The new and changed records, and one flagged ``removed`` for each that has left the store."""
     content = fingerprint("geom_local", *wanted.drop("geom_local").columns)

@@ -48,13 +48,18 @@ def update_subset(rows: DataFrame, condition: Column, change: Callable[[DataFram
     return append_rows(rows.where(~chosen), change(rows.where(chosen)))
 
 
-def update_from(rows: DataFrame, source: DataFrame, key: Sequence[str], spread_by: str = "fid") -> DataFrame:
+def update_from(
+    rows: DataFrame, source: DataFrame, key: Sequence[str], row_id: str = "fid", only: Column | None = None
+) -> DataFrame:
     """Overwrite columns with the non-null values of the source row that has the same key.
 
-    The source has one row per key, so the row count never changes. Its other columns are added.
+    The source has one row per key, so the row count never changes. Its other columns are added. ``only``
+    is a condition that all rows with a match fulfil; it spares the others a shuffle.
     """
+    if only is not None and not is_small(source):
+        return update_subset(rows, only, lambda chosen: update_from(chosen, source, key, row_id))
     shared = [name for name in source.columns if name in rows.columns and name not in key]
     added = [name for name in source.columns if name not in rows.columns]
-    joined = attach(rows, source.withColumnsRenamed({name: f"_new_{name}" for name in shared}), key, "left", spread_by)
+    joined = attach(rows, source.withColumnsRenamed({name: f"_new_{name}" for name in shared}), key, "left", row_id)
     updated = (f"coalesce(_new_{name}, {name}) AS {name}" if name in shared else name for name in rows.columns)
     return joined.selectExpr(*updated, *added)

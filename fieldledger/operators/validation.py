@@ -14,7 +14,7 @@ from fieldledger.functions.text import all_that_apply, first_that_applies
 from fieldledger.functions.workflow import is_imported, is_pending
 from fieldledger.operators.joins import attach
 from fieldledger.operators.lists import LISTED_COLUMNS, Entries
-from fieldledger.operators.updates import append_rows
+from fieldledger.operators.updates import append_rows, update_from
 from fieldledger.schemas import LOCAL_SRID, TERM_COLUMNS
 from fieldledger.sources.scratch import materialize
 from fieldledger.sources.tables import Tables
@@ -79,7 +79,8 @@ def with_dead_links(sightings: DataFrame, surveys: DataFrame, occurrences: DataF
     flags = ["survey_is_gone", "occurrence_is_gone"]
     found = append_rows(dead("id_releve", surveys, flags[0]), dead("id_occurrence", occurrences, flags[1]))
     per_row = materialize(found.groupBy("fid").agg(*(F.max(flag).alias(flag) for flag in flags)))
-    return sightings.join(per_row, "fid", "left").fillna(False, flags)
+    has_link = F.expr("id_releve IS NOT NULL OR id_occurrence IS NOT NULL")
+    return update_from(sightings, per_row, ["fid"], only=has_link).fillna(False, flags)
 
 
 def check_transects(transects: DataFrame) -> DataFrame:

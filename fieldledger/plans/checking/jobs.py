@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldledger.functions.workflow import is_draft, is_imported
 from fieldledger.operators import validation
-from fieldledger.operators.updates import update_from, update_subset
+from fieldledger.operators.updates import update_from
 from fieldledger.operators.vocabulary import unsuitable_terms
 from fieldledger.sources.scratch import materialize, output_folder
 from fieldledger.sources.tables import Tables
@@ -50,6 +50,6 @@ def mark_rows_ready(spark: SparkSession, data_dir: str, out_dir: str | None = No
     tables = Tables(spark, data_dir)
     staging = tables.occurrence_staging
     verdicts = materialize(validation.draft_blockers(staging.where(is_draft()), tables))
-    ticked = update_subset(staging, is_draft(), lambda drafts: update_from(drafts, verdicts.drop("blocker"), ["fid"]))
+    ticked = update_from(staging, verdicts.drop("blocker"), ["fid"], only=is_draft())
     output_folder(spark, out_dir).table("occurrence_staging").write(ticked)
     return verdicts

@@ -13,7 +13,8 @@ from fieldledger.functions.workflow import is_pending
 from fieldledger.operators.spatial import audit, repair, sites, terrain
 from fieldledger.operators.spatial.segments import pieces, rings
 from fieldledger.operators.updates import update_subset
-from fieldledger.sources.scratch import output_folder
+from fieldledger.sources.folders import together
+from fieldledger.sources.scratch import materialize, output_folder
 from fieldledger.sources.tables import Tables
 
 
@@ -25,13 +26,14 @@ def audit_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_geometries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write staging with its invalid shapes redrawn, quarantine the hopeless ones, and report on both."""
     rows = repair.repair_geometries(Tables(spark, data_dir).occurrence_staging)
-    output_folder(spark, out_dir).write_tables(
-        {
-            "occurrence_staging": rows.where("NOT beyond_repair").drop("fault", "beyond_repair"),
-            "quarantine": rows.where("beyond_repair").drop("beyond_repair"),
-        }
+    out = output_folder(spark, out_dir)
+    _, invalid = together(
+        spark,
+        lambda: out.table("occurrence_staging").write(rows.where("NOT beyond_repair").drop("fault", "beyond_repair")),
+        lambda: materialize(rows.where("fault IS NOT NULL")),
     )
-    invalid = rows.where("fault IS NOT NULL").withColumn("shape", F.expr("IF(beyond_repair, NULL, geom_local)"))
+    out.table("quarantine").write(invalid.where("beyond_repair").drop("beyond_repair"))
+    invalid = invalid.withColumn("shape", F.expr("IF(beyond_repair, NULL, geom_local)"))
     return invalid.select(
         "fid",
         F.expr("IF(beyond_repair, 'quarantined', 'repaired') AS status"),

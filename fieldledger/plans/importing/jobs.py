@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from fieldledger.functions.workflow import is_draft, is_waiting
 from fieldledger.imports.inventory import import_inventory
-from fieldledger.imports.ledger import DEFAULT_RUN_DATE, LEDGER, outcomes
-from fieldledger.imports.monitoring import LEVELS, TransectImport
-from fieldledger.imports.sightings import STAGING, Existing, as_input_tables, import_sightings, resume_sightings
+from fieldledger.imports.ledger import DEFAULT_RUN_DATE, LEDGER, STAGING, outcomes
+from fieldledger.imports.monitoring import TransectImport
+from fieldledger.imports.monitoring_layout import LEVELS
+from fieldledger.imports.sightings import Existing, as_input_tables, import_sightings, resume_sightings
 from fieldledger.operators.joins import attach
 from fieldledger.operators.protocol import BUTTERFLY_TRANSECTS, Protocol
 from fieldledger.operators.sheets import LINE_KEY
@@ -137,7 +138,7 @@ def approve_and_reimport(
     ticks, _ = together(
         spark, ready_drafts, lambda: _import_sightings(store, tables, label, tables.occurrence_staging, run_date)
     )
-    approved = update_subset(store.snapshot(STAGING), is_draft(), lambda drafts: update_from(drafts, ticks, ["fid"]))
+    approved = update_from(store.snapshot(STAGING), ticks, ["fid"], only=is_draft())
     _import_sightings(store, tables, f"{label}.approved", approved, run_date + pause)
     return store.read(LEDGER).selectExpr(
         "fid", f"{BATCH} AS run_no", "date_import", "survey_fid", "survey_rows", "id_releve", "id_occurrence"

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -37,9 +39,18 @@ class Inbox:
         return writer.option("checkpointLocation", (out / "progress").path).trigger(**trigger).start()
 
     def feed(self, layout: Layout, out: Folder, work: Callable[[Batch, DataFrame], None]) -> StreamingQuery:
-        """Make each micro-batch one batch of the store in ``out``. One that Spark replays is completed or skipped."""
+        """Make each micro-batch one batch of the store in ``out``. One that Spark replays is completed or skipped.
 
-        def take(rows: DataFrame, number: int) -> None:
+        Spark can't prune the columns of a micro-batch, and the work reads its rows several times, mostly
+        a few columns of them. So the stream decides which files are new, and the work reads those files.
+        """
+
+        def take(arrived: DataFrame, number: int) -> None:
+            files = [unquote(path) for (path,) in arrived.distinct().collect()]
+            literal_paths = (re.sub(r"[*?{}\[\]\\]", r"\\\g<0>", path) for path in files)
+            rows = out.spark.read.schema(ddl(layout)).parquet(*literal_paths)
             Store(out).run(f"arrival{number}", lambda batch: work(batch, rows))
 
-        return self.start(self.read(out.spark, layout).writeStream.foreachBatch(take), out)
+        return self.start(
+            self.read(out.spark, layout).select("_metadata.file_path").writeStream.foreachBatch(take), out
+        )

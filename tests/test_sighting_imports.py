@@ -293,3 +293,12 @@ def test_an_exported_import_reconciles_and_rolls_back(spark, data_dir, out):
     assert_same_rows(findings, [{"fid": fid, "finding": "imported_twice"} for fid in claimed_before & set(imported)])
     undone = keyed(rows_of(rollback_import_run(spark, export)), "kind", "entity_id")
     assert all(("survey", row["id_releve"]) in undone for row in imported.values())
+
+
+def test_an_import_and_a_resumption_share_a_store(spark, tables, out):
+    survey = {"id_releve": 50, "id_dataset": 1, "date_min": MAY_DAY.date(), "date_max": MAY_DAY.date()}
+    data = tables(occurrence_staging=[sighting(1, id_releve=50), sighting(2)], stored_surveys=[survey])
+    jobs.import_occurrences(spark, data, str(out))
+    assert [row["fid"] for row in rows_of(jobs.resume_occurrence_import(spark, data, str(out)))] == [1]
+    staged = {row["fid"]: [row[name] for name in IDS] for row in added(out, "staging", batch=2)}
+    assert staged == {1: [50, 2, 2], 2: [51, 1, 1]}

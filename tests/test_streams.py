@@ -21,7 +21,7 @@ def streamed(spark, data_dir, out, tmp_path):
 
         def deliver(number: int, *parts: int) -> None:
             chosen = [position % 3 in parts for position in range(len(rows))]
-            pq.write_table(rows.filter(chosen) if chosen else rows, inbox / f"{number}.parquet")
+            pq.write_table(rows.filter(chosen) if chosen else rows, inbox / f"envoi été [{number}] 100%.parquet")
 
         def drain() -> None:
             stream.start(Inbox(str(inbox)), Tables(spark, data_dir), Folder(spark, str(out))).awaitTermination()
