@@ -40,8 +40,10 @@ _SURVEY_CELLS = (
     "observers",
 )
 
-# A site's outline can have thousands of vertices, so rows travel without it until they are written.
-_WITHOUT_SHAPE = {name: kind for name, kind in OCCURRENCE_STAGING.items() if name != "geom_local"}
+# A new staging row gets its ids later, and its site's outline, which can be long, only when it is written.
+_UNPLACED = {
+    name: kind for name, kind in OCCURRENCE_STAGING.items() if name not in ("id_releve", "id_occurrence", "geom_local")
+}
 
 
 def import_inventory(
@@ -72,7 +74,7 @@ def import_inventory(
     )
     staged = _as_staging(look_up(lines, altitudes, "id_dataset"), defaults, run_date)
     keyed = with_team(staged, team_names(staged, lists.persons)).withColumn("survey_key", digest(*_SURVEY_CELLS))
-    surveys, rows = number_sightings(keyed, lists.taxa, after, keep=tuple(_WITHOUT_SHAPE))
+    surveys, rows = number_sightings(keyed, lists.taxa, after, keep=tuple(_UNPLACED))
 
     mended = apply_repairs(sites, repairs, "geom", spread_by="id_dataset")
     records = with_valid_name(new_records(surveys.withColumn("geom_local", F.lit(None)), rows), lists.taxa)
@@ -124,5 +126,5 @@ def _as_staging(lines: DataFrame, defaults: TermDefaults, run_date: datetime.dat
         "observers": F.expr("IF(size(observers) > 0, observers, array(id_digitiser))"),
     }
     return conform(
-        lines.withColumns(values), _WITHOUT_SHAPE, {**defaults, "import_valid": True, "date_import": run_date}
+        lines.withColumns(values), _UNPLACED, {**defaults, "import_valid": True, "date_import": run_date}
     )

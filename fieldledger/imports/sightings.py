@@ -7,6 +7,8 @@ A restarted batch therefore arrives at the same ids for the tables it has yet to
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -41,7 +43,11 @@ _LEDGER_ENTRY = {
     "observers_missing": "bigint",
 }
 # What a sighting needs once its survey is known.
-_ROW_FIELDS = ["fid", "id_digitiser", "observers", "presence", "altitude_min", "altitude_max", "date_import"]
+_ROW_FIELDS = (
+    *("fid", "id_digitiser", "observers", "presence", "altitude_min", "altitude_max", "date_import"),
+    *OCCURRENCE_FIELDS,
+    *COUNTING_FIELDS,
+)
 
 
 class Existing(NamedTuple):
@@ -89,20 +95,20 @@ def import_sightings(
     ledger = store.read(LEDGER)
     waiting = unseen(staging.where(is_waiting()), ledger)
 
-    def numbered() -> tuple[DataFrame, DataFrame, DataFrame]:
-        judged, after = together(
-            batch.spark,
-            lambda: batch.step("judged", lambda: _judged(waiting, lists)),
-            lambda: last_ids(store, existing),
-        )
+    def judge() -> DataFrame:
+        return batch.step("judged", lambda: _judged(waiting, lists).withColumn("run_date", F.lit(run_date)))
+
+    def judge_and_number() -> tuple[DataFrame, DataFrame, DataFrame]:
+        judged, after = together(batch.spark, judge, lambda: last_ids(store, existing))
         refuse_bad_rows(quarantined_rows(judged).select("fid", "reasons"), on_error)
-        accepted = clean_rows(judged).withColumn("date_import", F.lit(run_date))
+        accepted = clean_rows(judged).withColumn("date_import", F.col("run_date"))
         return quarantined_rows(judged), *number_sightings(accepted, lists.taxa, after)
 
     (rejects, surveys, rows), repairs, _ = together(
-        batch.spark, numbered, lambda: find_repairs(waiting), lambda: batch.inherit(
-            existing.tables() if existing else {}
-        )
+        batch.spark,
+        judge_and_number,
+        lambda: find_repairs(waiting),
+        lambda: batch.inherit(existing.tables() if existing else {}),
     )
     tables = entity_tables(apply_repairs(surveys, repairs, spread_by="id_releve"), rows, lists.taxa)
     tables[REJECTS] = lambda: new_rejects(store, rejects.selectExpr(*OCCURRENCE_STAGING, "reasons"))
@@ -129,22 +135,18 @@ def last_ids(store: Store, existing: Existing | None = None) -> dict[str, int]:
     homes = {"id_releve": "surveys", "id_occurrence": "occurrences", "id_counting": "countings"}
     columns = [(name, store.read(table)) for name, table in homes.items()]
     if existing:
-        columns += [(name, existing.tables()[table]()) for name, table in homes.items()]
+        columns += zip(homes, (*existing, sightings.stored_countings(existing.occurrences)))
     return largest_ids(columns)
 
 
 def number_sightings(
-    accepted: DataFrame, taxa: DataFrame, after: dict[str, int], keep: tuple[str, ...] = ()
+    accepted: DataFrame, taxa: DataFrame, after: dict[str, int], keep: Sequence[str] = _ROW_FIELDS
 ) -> tuple[DataFrame, DataFrame]:
-    """The numbered surveys of rows with a ``survey_key``, and the rows with their three ids."""
+    """The numbered surveys of rows with a ``survey_key``, and the rows' columns to keep with their three ids."""
     surveys = sightings.number_surveys(sightings.group_surveys(accepted), after["id_releve"])
-    fields = accepted.selectExpr(
-        *dict.fromkeys(["survey_key", *_ROW_FIELDS, *OCCURRENCE_FIELDS, *COUNTING_FIELDS, *keep])
-    )
-    placed = attach(
-        fields.drop("id_releve"), surveys.select("survey_key", "id_releve", "survey_fid", "survey_rows"), "survey_key"
-    )
-    rows = sightings.number_occurrences(placed.drop("survey_key"), after["id_occurrence"])
+    survey_ids = surveys.select("survey_key", "id_releve", "survey_fid", "survey_rows")
+    placed = attach(accepted.selectExpr("survey_key", *keep), survey_ids, "survey_key").drop("survey_key")
+    rows = sightings.number_occurrences(placed, after["id_occurrence"])
     # With one counting per occurrence, both are numbered in the same order.
     rows = rows.withColumn("id_counting", F.col("id_occurrence") - after["id_occurrence"] + after["id_counting"])
     return surveys, sightings.complete_occurrences(rows, taxa)
@@ -152,10 +154,9 @@ def number_sightings(
 
 def entity_tables(surveys: DataFrame, rows: DataFrame, taxa: DataFrame) -> dict[str, Build]:
     """What numbered surveys and rows add to each table of the store."""
+    with_lineage = surveys.join(listed_fids(rows), "id_releve", "left")
     return {
-        "surveys": lambda: _with_degrees(
-            sightings.survey_records(surveys.join(listed_fids(rows), "id_releve", "left"))
-        ),
+        "surveys": lambda: _with_degrees(sightings.survey_records(with_lineage)),
         "survey_observers": lambda: sightings.survey_observers(rows),
         "occurrences": lambda: sightings.occurrence_records(rows),
         "countings": lambda: sightings.counting_records(rows),
@@ -183,19 +184,16 @@ def resume_sightings(
     ledger = store.read(LEDGER)
     stored = {name: append_rows(build(), store.read(name)) for name, build in existing.tables().items()}
 
-    def numbered() -> DataFrame:
-        pending = unseen(staging.where(is_pending()), ledger)
-        traced = batch.step("traced", lambda: _traced(pending, existing, stored["countings"]))
+    def trace_and_number() -> DataFrame:
+        pending = unseen(staging.where(is_pending()), ledger).withColumn("date_import", F.lit(run_date))
+        rows = batch.step("traced", lambda: _traced(pending, existing, stored["countings"]))
         after = last_ids(store, existing)
-        rows = traced.withColumns({"date_import": F.lit(run_date), "id_occurrence": F.col("stored_occurrence")})
-        rows = update_subset(
-            rows, F.isnull("stored_occurrence"), lambda new: sightings.number_occurrences(new, after["id_occurrence"])
-        )
-        return update_subset(
-            rows, F.col("counting_added"), lambda new: sightings.number_countings(new, after["id_counting"])
-        )
-
-    rows, _ = together(batch.spark, numbered, lambda: batch.inherit(existing.tables()))
+        new_occurrences = partial(sightings.number_occurrences, after=after["id_occurrence"])
+        new_countings = partial(sightings.number_countings, after=after["id_counting"])
+        rows = update_subset(rows, F.isnull("id_occurrence"), new_occurrences)
+        return update_subset(rows, F.col("counting_added"), new_countings)
+
+    rows, _ = together(batch.spark, trace_and_number, lambda: batch.inherit(existing.tables()))
     unstored = sightings.complete_occurrences(rows.where("stored_occurrence IS NULL"), taxa)
     pairs = sightings.survey_observers(rows)
     batch.append_all(
@@ -211,7 +209,7 @@ def resume_sightings(
 
 def _traced(pending: DataFrame, existing: Existing, countings: DataFrame) -> DataFrame:
     """The rows with a stored survey, with how far the stopped import got with each."""
-    fields = pending.selectExpr("id_releve", "id_occurrence", *_ROW_FIELDS, *OCCURRENCE_FIELDS, *COUNTING_FIELDS)
+    fields = pending.selectExpr("id_releve", "id_occurrence", *_ROW_FIELDS)
     teams = existing.surveys.selectExpr("id_releve", "coalesce(observers, array()) AS stored_team")
     rows = link_survey_ids(fields, existing.surveys).select(*fields.columns)
     rows = rows.join(first_claims(occurrence_claims(existing.occurrences), "id_occurrence"), "fid", "left")
@@ -220,7 +218,9 @@ def _traced(pending: DataFrame, existing: Existing, countings: DataFrame) -> Dat
     counted = countings.selectExpr("id_occurrence AS stored_occurrence", "true AS is_counted").distinct()
     rows = attach(rows.withColumn("stored_occurrence", F.coalesce("own", "claimant")), counted, "stored_occurrence")
     return rows.select(
-        *fields.columns,
+        *_ROW_FIELDS,
+        "id_releve",
+        F.col("stored_occurrence").alias("id_occurrence"),
         "stored_occurrence",
         F.isnull("is_counted").alias("counting_added"),
         F.array_size(F.array_except(team(), "stored_team")).cast("bigint").alias("observers_missing"),

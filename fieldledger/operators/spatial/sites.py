@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldledger.functions import planar
 from fieldledger.functions.shapes import first_vertex, is_usable, is_usable_point
 from fieldledger.operators.joins import attach, look_up, shuffle_partitions
 from fieldledger.operators.spatial.segments import Extent, each, grid_rows, nearby_cells, pieces, rings, segments
-from fieldledger.operators.updates import append_rows
+from fieldledger.operators.updates import append_rows, update_subset
 from fieldledger.sources.folders import together
 from fieldledger.sources.scratch import materialize
 
@@ -30,11 +30,18 @@ def main_sites(dataset_sites: DataFrame) -> DataFrame:
     )
 
 
-def fill_geometry_from_site(sightings: DataFrame, dataset_sites: DataFrame) -> DataFrame:
-    """Give rows without a shape that of their dataset's main site; adds its ``id_area`` and ``n_areas``."""
-    located = look_up(sightings, main_sites(dataset_sites), "id_dataset")
-    filled = located.withColumn("geom_local", F.coalesce("geom_local", "geom"))
-    return filled.selectExpr(*sightings.columns, "id_area", "coalesce(n_areas, 0) AS n_areas")
+def with_main_site(sightings: DataFrame, dataset_sites: DataFrame) -> DataFrame:
+    """Add the ``main_sites`` columns of each sighting's dataset."""
+    return look_up(sightings, main_sites(dataset_sites), "id_dataset").fillna(0, ["n_areas"])
+
+
+def fill_geometry_from_site(staging: DataFrame, dataset_sites: DataFrame, eligible: Column) -> DataFrame:
+    """Give the eligible rows that have no shape that of their dataset's main site."""
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return with_main_site(rows, dataset_sites).withColumn("geom_local", F.col("geom")).selectExpr(*rows.columns)
+
+    return update_subset(staging, eligible & F.isnull("geom_local"), placed)
 
 
 def locate_in_sites(sightings: DataFrame, dataset_sites: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldledger.operators.joins import attach
+from fieldledger.operators.joins import attach, is_small
 from fieldledger.schemas import Layout
 
 

@@ -84,17 +84,12 @@ def fill_altitudes(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def fill_geometry_from_site(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write staging with the dataset's site as the shape of pending rows that have none, and return those rows."""
     tables = Tables(spark, data_dir)
-    staging, shapeless = tables.occurrence_staging, is_pending() & F.isnull("geom_local")
-    placed = sites.fill_geometry_from_site(staging.where(shapeless), tables.dataset_sites)
-    filled = update_subset(staging, shapeless, lambda _: placed.drop("id_area", "n_areas"))
+    staging = tables.occurrence_staging
+    filled = sites.fill_geometry_from_site(staging, tables.dataset_sites, is_pending())
     output_folder(spark, out_dir).table("occurrence_staging").write(filled)
-    return placed.select(
-        "fid",
-        "id_area",
-        F.col("geom_local.type").alias("shape_type"),
-        vertex_count("geom_local").alias("n_vertices"),
-        "n_areas",
-    )
+    placed = sites.with_main_site(staging.where(is_pending() & F.isnull("geom_local")), tables.dataset_sites)
+    shape = F.col("geom.type").alias("shape_type"), vertex_count("geom").alias("n_vertices")
+    return placed.select("fid", "id_area", *shape, "n_areas")
 
 
 def site_altitude_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from fieldledger.operators.joins import attach
 from fieldledger.operators.protocol import BUTTERFLY_TRANSECTS, Protocol
 from fieldledger.operators.sheets import LINE_KEY
 from fieldledger.operators.spatial.sites import fill_geometry_from_site
-from fieldledger.operators.updates import conform, update_from, update_subset
+from fieldledger.operators.updates import conform, update_from
 from fieldledger.operators.validation import draft_blockers
 from fieldledger.schemas import MONITORING_IDS, TRANSECT_STAGING
 from fieldledger.sources.folders import together
@@ -32,6 +32,8 @@ OCCURRENCE_INPUTS = (*SIGHTING_STORE, "persons", "terms", "registers", "terrain_
 INVENTORY_INPUTS = ("inventory_sheets", "persons", "taxa", "terms", "registers", "dataset_sites", "terrain_cells")
 TRANSECT_INPUTS = ("transect_staging", "persons", "terms", "registers")
 
+EXAMPLE_PROTOCOL = resources.files(__package__) / "team_walks.json"
+
 _SIGHTING_OUTCOME = [
     "fid",
     "status",
@@ -74,12 +76,8 @@ def import_occurrences_on_sites(
 ) -> DataFrame:
     """As ``import_occurrences``, after giving waiting sightings without a shape that of their dataset's site."""
     tables, store = Tables(spark, data_dir), Store(output_folder(spark, out_dir))
-
-    def placed(shapeless: DataFrame) -> DataFrame:
-        return fill_geometry_from_site(shapeless, tables.dataset_sites).drop("id_area", "n_areas")
-
     label = tables.version([*OCCURRENCE_INPUTS, "dataset_sites"])
-    staging = update_subset(tables.occurrence_staging, is_waiting() & F.isnull("geom_local"), placed)
+    staging = fill_geometry_from_site(tables.occurrence_staging, tables.dataset_sites, is_waiting())
     _import_sightings(store, tables, label, staging, run_date, on_error)
     return outcomes(store).select(*_SIGHTING_OUTCOME)
 
@@ -250,9 +248,7 @@ def import_custom_protocol(
 
     Returns each row's status and ids, and the JSON stored for its site, visit, observation and detail.
     """
-    protocol = protocol or Protocol.from_json(
-        resources.files(__package__).joinpath("team_walks.json").read_text("utf-8")
-    )
+    protocol = protocol or Protocol.from_json(EXAMPLE_PROTOCOL.read_text("utf-8"))
     store = _import_transects(spark, data_dir, out_dir, on_error, protocol)
     rows = outcomes(store).select(
         "fid", "status", "sites_group_name", "id_module", "id_dataset", "id_digitiser", *_NEW_IDS

@@ -47,6 +47,8 @@ class Store:
         entry = f"{number:08d}-{label}"
         with workspace(self.spark):
             work(Batch(self, number, self.root / "work" / entry))
+        if (self.root / "log").names() != self._log:
+            raise RuntimeError(f"Another job has written to {self.root.path} meanwhile; run this one again")
         (self.root / "log" / entry).touch()
         self._log.append(entry)
         self._move_into_place(entry)

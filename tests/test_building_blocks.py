@@ -12,6 +12,7 @@ from fieldledger.operators.spatial.outlines import redraw
 from fieldledger.operators.vocabulary import resolve_term_codes
 from fieldledger.sources import scratch
 from fieldledger.sources.folders import Folder, together
+from fieldledger.sources.store import Store
 from fieldledger.sources.tables import Tables
 from tests import plane
 from tests.made_up import polygon
@@ -135,3 +136,16 @@ def test_codes_resolve_within_the_type_of_their_column(spark, tables):
     columns = {"id_nomenclature_grp_typ": "grouping", "id_nomenclature_sex": "sex"}
     resolved = resolve_term_codes(rows, Tables(spark, tables()).terms, columns)
     assert tuples(resolved.select("fid", *columns)) == [(1, 203, 1403), (2, None, None)]
+
+
+def test_a_batch_that_was_overtaken_publishes_nothing(spark, out):
+    def appending(n_rows):
+        return lambda batch: batch.append("numbers", lambda: spark.range(n_rows))
+
+    slow, fast = Store(Folder(spark, str(out))), Store(Folder(spark, str(out)))
+    fast.run("fast", appending(1))
+    with pytest.raises(RuntimeError, match="Another job"):
+        slow.run("slow", appending(2))
+    again = Store(Folder(spark, str(out)))
+    again.run("slow", appending(2))
+    assert tuples(again.read("numbers")) == [(0, 1), (0, 2), (1, 2)]
