@@ -48,10 +48,10 @@ def score(sightings: DataFrame, model_dir: str, *keep: str) -> DataFrame:
         rows = look_up(
             rows, model.where(F.col("cue") == cue).selectExpr(f"value AS {cue}", f"evidence AS by_{cue}"), cue
         )
-    habitats = model.where(F.col("cue") == PRIOR).select(F.map_entries("evidence")).scalar()
-    total = " + ".join(["habitat.value", *(f"coalesce(by_{cue}[habitat.key], 0)" for cue in CUES)])
-    best = f"array_max(transform(habitats, habitat -> struct({total}, habitat.key AS cd_hab))).cd_hab"
-    return rows.withColumn("habitats", habitats).selectExpr("fid", *keep, f"{best} AS predicted_hab")
+    habitats = model.where(F.col("cue") == PRIOR).select(F.sort_array(F.map_entries("evidence"))).scalar()
+    candidates = rows.withColumn("habitats", habitats).selectExpr("*", "inline(habitats) AS (habitat, log_share)")
+    total = " + ".join(["log_share", *(f"coalesce(by_{cue}[habitat], 0)" for cue in CUES)])
+    return candidates.groupBy("fid", *keep).agg(F.expr(f"max_by(habitat, {total}) AS predicted_hab"))
 
 
 def _cues(sightings: DataFrame, *keep: str) -> DataFrame:

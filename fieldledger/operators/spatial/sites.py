@@ -6,9 +6,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldledger.functions import planar
-from fieldledger.functions.shapes import first_vertex, is_usable, is_usable_point
+from fieldledger.functions.shapes import first_vertex, has_vertices, is_usable, is_usable_point
 from fieldledger.operators.joins import attach, look_up, shuffle_partitions
-from fieldledger.operators.spatial.segments import Extent, each, grid_rows, nearby_cells, pieces, rings, segments
+from fieldledger.operators.spatial.segments import (
+    Extent,
+    distinct_shapes,
+    each,
+    grid_rows,
+    nearby_cells,
+    pieces,
+    rings,
+    segments,
+    with_shape_key,
+)
 from fieldledger.operators.updates import append_rows, update_subset
 from fieldledger.sources.folders import together
 from fieldledger.sources.scratch import materialize
@@ -47,30 +57,57 @@ def fill_geometry_from_site(staging: DataFrame, dataset_sites: DataFrame, eligib
 def locate_in_sites(sightings: DataFrame, dataset_sites: DataFrame) -> DataFrame:
     """``(fid, id_area, own_site)`` for every sighting and area whose shapes share a point.
 
-    Two shapes share a point if their outlines meet or, failing that, if a whole ring of one lies inside
-    a polygon of the other, which one vertex of the ring decides. All three tests are equi-joins of the
-    sightings to a grid index of the areas.
+    Single points are located where they lie. A longer shape is located once, however many rows have it.
     """
-    seen = pieces(sightings.where(is_usable("geom_local")), "geom_local", ["fid", "id_dataset"])
-    areas = pieces(dataset_sites.where(is_usable("geom")), "geom", [_LINK, "id_area"])
-
-    borders = nearby_cells(segments(rings(areas)), _CELL).selectExpr(
-        "ix", "iy", "id_area", "a_x AS c_x", "a_y AS c_y", "b_x AS d_x", "b_y AS d_y"
-    )
-    borders, area_edges = together(
-        sightings.sparkSession, lambda: materialize(borders), lambda: materialize(_ray_edges(areas, Extent()))
+    placed, is_long = sightings.where(is_usable("geom_local")), has_vertices("geom_local", 2)
+    index, shapes = together(
+        sightings.sparkSession,
+        lambda: _AreaIndex(dataset_sites),
+        lambda: materialize(distinct_shapes(placed.where(is_long), "geom_local")),
     )
-    extent = Extent.of(borders)
+    of_shapes = materialize(index.touched_by(shapes, "shape", ["shape_key"]))
+    of_points = index.touched_by(placed.where(~is_long), "geom_local", ["fid", "id_dataset"], can_enclose=False)
+    of_others = attach(with_shape_key(placed.where(is_long), "geom_local"), of_shapes, "shape_key", "inner")
 
-    outlines = nearby_cells(segments(rings(seen)), _CELL, extent)
-    matches = (
-        look_up(outlines, borders, ["ix", "iy"], "inner").where(planar.segments_meet(*"abcd")),
-        _enclosed(look_up(_anchors(seen), area_edges, ["band", "iy"], "inner")),
-        _enclosed(look_up(_ray_edges(seen, extent), _anchors(areas), ["band", "iy"], "inner")),
-    )
-    pairs = append_rows(*(match.select("fid", "id_dataset", "id_area") for match in matches)).distinct()
     own = dataset_sites.selectExpr("id_dataset", "id_area", "true AS own_site").distinct()
-    return look_up(pairs, own, ["id_dataset", "id_area"]).selectExpr("fid", "id_area", "own_site IS TRUE AS own_site")
+    pairs = look_up(of_points.union(of_others.select(*of_points.columns)), own, ["id_dataset", "id_area"])
+    return pairs.selectExpr("fid", "id_area", "own_site IS TRUE AS own_site")
+
+
+class _AreaIndex:
+    """The mapped areas on a grid, so that finding those a shape touches takes equi-joins only."""
+
+    def __init__(self, dataset_sites: DataFrame):
+        self._areas = pieces(dataset_sites.where(is_usable("geom")), "geom", [_LINK, "id_area"])
+        borders = nearby_cells(segments(rings(self._areas)), _CELL).selectExpr(
+            "ix", "iy", "id_area", "a_x AS c_x", "a_y AS c_y", "b_x AS d_x", "b_y AS d_y"
+        )
+        self._borders, self._ray_edges = together(
+            dataset_sites.sparkSession,
+            lambda: materialize(borders),
+            lambda: materialize(_ray_edges(self._areas, Extent())),
+        )
+        self._extent = Extent.of(self._borders)
+
+    def touched_by(self, rows: DataFrame, shape: str, key: list[str], can_enclose: bool = True) -> DataFrame:
+        """The distinct pairs of a row's key and an ``id_area`` that shares a point with its shape.
+
+        Two shapes share a point if their outlines meet or, failing that, if a whole ring of one lies
+        inside a polygon of the other, which one vertex of the ring decides.
+        """
+        seen = pieces(rows, shape, key)
+
+        def matched(parts: DataFrame, index: DataFrame, column: str) -> DataFrame:
+            return look_up(parts, index, [column, "iy"], "inner", spread_by=key[0])
+
+        outlines = nearby_cells(segments(rings(seen)), _CELL, self._extent)
+        matches = [
+            matched(outlines, self._borders, "ix").where(planar.segments_meet(*"abcd")),
+            _enclosed(matched(_anchors(seen), self._ray_edges, "band"), key),
+        ]
+        if can_enclose:
+            matches.append(_enclosed(matched(_ray_edges(seen, self._extent), _anchors(self._areas), "band"), key))
+        return append_rows(*(match.select(*key, "id_area") for match in matches)).distinct()
 
 
 def outside_own_site(sightings: DataFrame, dataset_sites: DataFrame, tolerance: float = 100.0) -> DataFrame:
@@ -122,9 +159,9 @@ def _ray_edges(piece_rows: DataFrame, extent: Extent) -> DataFrame:
     )
 
 
-def _enclosed(anchors_and_edges: DataFrame) -> DataFrame:
+def _enclosed(anchors_and_edges: DataFrame, key: list[str]) -> DataFrame:
     crossings = anchors_and_edges.where(f"p_x >= west AND {planar.crosses_ray(*'abp')}")
-    tests = crossings.groupBy("fid", "id_dataset", "id_area", _LINK, "piece_no", "anchor")
+    tests = crossings.groupBy(*key, "id_area", _LINK, "piece_no", "anchor")
     return tests.count().where("count % 2 = 1")
 
 
