@@ -169,11 +169,9 @@ def _with_degrees(surveys: DataFrame) -> DataFrame:
 
 
 def _written_back(staging: DataFrame, ledger: DataFrame) -> DataFrame:
-    def stamped(pending: DataFrame) -> DataFrame:
-        linked = update_from(pending, ledger.select("fid", *_WRITTEN_BACK), ["fid"])
-        return update_where(linked, is_imported(), {"observers": observers_or_digitiser()})
-
-    return update_subset(staging, is_pending(), stamped)
+    entries = ledger.selectExpr("fid", *_WRITTEN_BACK, "true AS _is_taken")
+    linked = update_from(staging, entries, ["fid"], only=~is_imported())
+    return update_where(linked, F.col("_is_taken"), {"observers": observers_or_digitiser()}).drop("_is_taken")
 
 
 def resume_sightings(

@@ -12,17 +12,16 @@ from pyspark.sql import functions as F
 from fieldledger.functions import planar
 from fieldledger.functions.shapes import is_finite, only_ring, vertex_count
 from fieldledger.functions.text import first_that_applies
-from fieldledger.operators.joins import attach
 from fieldledger.operators.spatial.segments import (
+    attach_by_shape,
     distinct_shapes,
     grid_rows,
     nearby_cells,
     pieces,
     rings,
     segments,
-    with_shape_key,
 )
-from fieldledger.operators.updates import append_rows, update_subset
+from fieldledger.operators.updates import append_rows
 from fieldledger.sources.scratch import materialize
 
 # A shape with several faults is reported for the first in this order.
@@ -45,11 +44,7 @@ def suspect_shapes(rows: DataFrame, shape: str) -> DataFrame:
 
 def with_findings(rows: DataFrame, shape: str, findings: DataFrame, spread_by: str = "fid") -> DataFrame:
     """Add to each row what was found about its shape, if that is one of the ``suspect_shapes``."""
-
-    def joined(suspects: DataFrame) -> DataFrame:
-        return attach(with_shape_key(suspects, shape), findings, "shape_key", spread_by=spread_by).drop("shape_key")
-
-    return update_subset(rows, _is_suspect(shape), joined)
+    return attach_by_shape(rows, shape, findings, _is_suspect(shape), spread_by)
 
 
 def find_faults(shapes: DataFrame) -> DataFrame:

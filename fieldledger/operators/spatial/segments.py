@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldledger.functions.keys import fingerprint
 from fieldledger.functions.planar import as_point
+from fieldledger.operators.joins import attach, is_small
+from fieldledger.operators.updates import update_subset
 
 _FAR = 2**62
 
@@ -37,6 +39,18 @@ def distinct_shapes(rows: DataFrame, shape: str) -> DataFrame:
     return with_shape_key(rows, shape).groupBy("shape_key").agg(F.any_value(shape).alias("shape"))
 
 
+def attach_by_shape(
+    rows: DataFrame, shape: str, results: DataFrame, only: Column, spread_by: str = "fid"
+) -> DataFrame:
+    """Add what was worked out per ``shape_key`` to the rows that fulfil ``only``. The others skip any shuffle."""
+
+    def joined(chosen: DataFrame) -> DataFrame:
+        keyed = chosen.withColumn("shape_key", F.when(only, fingerprint(shape)))
+        return attach(keyed, results, "shape_key", spread_by=spread_by).drop("shape_key")
+
+    return joined(rows) if is_small(results) else update_subset(rows, only, joined)
+
+
 def pieces(rows: DataFrame, shape: str, keep: Sequence[str]) -> DataFrame:
     """One row per ``piece`` of a shape, numbered from 0 by ``piece_no``, with the columns to keep."""
     return rows.selectExpr(*keep, f"posexplode({shape}.pieces) AS (piece_no, piece)")

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldledger.functions.shapes import first_vertex, has_vertices, is_usable, is_usable_point
-from fieldledger.operators.joins import attach, look_up
+from fieldledger.operators.joins import look_up
 from fieldledger.operators.spatial.segments import (
     Extent,
+    attach_by_shape,
     cell_spans,
     clipped_spans,
     distinct_shapes,
@@ -21,10 +22,9 @@ from fieldledger.operators.spatial.segments import (
     pieces,
     rings,
     segments,
-    with_shape_key,
     x_at,
 )
-from fieldledger.operators.updates import update_subset, update_where
+from fieldledger.operators.updates import update_where
 from fieldledger.sources.folders import together
 from fieldledger.sources.scratch import materialize
 
@@ -102,33 +102,30 @@ def site_altitude_ranges(dataset_sites: DataFrame, cells: DataFrame) -> DataFram
     )
 
 
-def fill_point_altitude(sightings: DataFrame) -> DataFrame:
+def fill_point_altitude(sightings: DataFrame, eligible: Column | bool = True) -> DataFrame:
     """A point has one altitude, so a typed minimum is also its missing maximum."""
-    lone_minimum = F.expr("geom_local.type = 'Point' AND altitude_max IS NULL")
+    lone_minimum = F.expr("geom_local.type = 'Point' AND altitude_max IS NULL") & eligible
     return update_where(sightings, lone_minimum, {"altitude_max": F.col("altitude_min")})
 
 
-def fill_altitudes(sightings: DataFrame, cells: DataFrame) -> DataFrame:
-    """Fill each missing altitude bound from the terrain under the row's shape. Typed bounds stay.
+def fill_altitudes(sightings: DataFrame, cells: DataFrame, eligible: Column | bool = True) -> DataFrame:
+    """Fill the eligible rows' missing altitude bounds from the terrain under their shapes. Typed bounds stay.
 
     Most rows are single points, which look their cell up where they lie. Only rows with a longer shape
     are joined to a table of ranges, which is computed once per distinct shape.
     """
-    sightings = fill_point_altitude(sightings)
-    needs_range = F.expr("altitude_min IS NULL OR altitude_max IS NULL") & has_vertices("geom_local", 2)
+    sightings = fill_point_altitude(sightings, eligible)
+    needs_range = F.expr("altitude_min IS NULL OR altitude_max IS NULL") & eligible & has_vertices("geom_local", 2)
     shapes = distinct_shapes(sightings.where(needs_range), "geom_local")
     terrain, shapes = together(sightings.sparkSession, lambda: Terrain(cells), lambda: materialize(shapes))
     ranges = materialize(terrain.ranges(shapes, "shape", "shape_key"))
 
-    def with_range(rows: DataFrame) -> DataFrame:
-        return attach(with_shape_key(rows, "geom_local"), ranges, "shape_key")
-
-    measured = terrain.at_first_vertex(update_subset(sightings, needs_range, with_range))
+    measured = terrain.at_first_vertex(attach_by_shape(sightings, "geom_local", ranges, needs_range))
     filled = {
         "altitude_min": F.coalesce("altitude_min", "lowest", "terrain_altitude"),
         "altitude_max": F.coalesce("altitude_max", "highest", "terrain_altitude"),
     }
-    return measured.withColumns(filled).selectExpr(*sightings.columns)
+    return update_where(measured, F.lit(eligible), filled).selectExpr(*sightings.columns)
 
 
 def contradicted_altitudes(sightings: DataFrame, cells: DataFrame, tolerance: int = 100) -> DataFrame:

@@ -54,7 +54,7 @@ def update_from(
     """Overwrite columns with the non-null values of the source row that has the same key.
 
     The source has one row per key, so the row count never changes. Its other columns are added. ``only``
-    is a condition that all rows with a match fulfil; it spares the others a shuffle.
+    is a condition that all rows which need their match fulfil; it spares the others a shuffle.
     """
     if only is not None and not is_small(source):
         return update_subset(rows, only, lambda chosen: update_from(chosen, source, key, row_id))

@@ -12,7 +12,6 @@ from fieldledger.functions.shapes import area, vertex_count
 from fieldledger.functions.workflow import is_pending
 from fieldledger.operators.spatial import audit, repair, sites, terrain
 from fieldledger.operators.spatial.segments import pieces, rings
-from fieldledger.operators.updates import update_subset
 from fieldledger.sources.folders import together
 from fieldledger.sources.scratch import materialize, output_folder
 from fieldledger.sources.tables import Tables
@@ -72,9 +71,7 @@ def fill_altitudes(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     ``conflict`` marks a row whose maximum ends up below its minimum.
     """
     tables = Tables(spark, data_dir)
-    filled = update_subset(
-        tables.occurrence_staging, is_pending(), lambda rows: terrain.fill_altitudes(rows, tables.terrain_cells)
-    )
+    filled = terrain.fill_altitudes(tables.occurrence_staging, tables.terrain_cells, is_pending())
     written = output_folder(spark, out_dir).table("occurrence_staging").write(filled)
     return written.where(is_pending()).selectExpr(
         "fid", "altitude_min", "altitude_max", "(altitude_max < altitude_min) IS TRUE AS conflict"

@@ -11,7 +11,7 @@ LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coale
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(request, tmp_path_factory):
     session = create_session(
         "local[*]",
         {
@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Europe/Paris",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            **(LARGE if request.config.getoption("as_if_large") else {}),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -34,6 +35,7 @@ def pytest_addoption(parser):
         default="awkward",
         help="what the whole-table tests run on: awkward[<seed>], empty, or folders under TEST_DATA_DIR, by commas",
     )
+    parser.addoption("--as-if-large", action="store_true", help="run all tests without broadcasts of growing tables")
 
 
 def pytest_generate_tests(metafunc):
