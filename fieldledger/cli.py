@@ -117,9 +117,8 @@ def _run(arguments: argparse.Namespace) -> None:
 def _stream(arguments: argparse.Namespace) -> None:
     spark = create_session(arguments.master)
     inbox = Inbox(arguments.inbox, arguments.interval, arguments.files_per_batch)
-    STREAMS[arguments.stream].start(
-        inbox, Tables(spark, arguments.input), Folder(spark, arguments.output)
-    ).awaitTermination()
+    query = STREAMS[arguments.stream].start(inbox, Tables(spark, arguments.input), Folder(spark, arguments.output))
+    query.awaitTermination()
 
 
 def _list(_: argparse.Namespace) -> None:

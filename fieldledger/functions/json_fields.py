@@ -50,9 +50,8 @@ def lone_key(key: str, value: str) -> str:
 def integer_at(text: str, key: str) -> Column:
     """The key's value if it is a JSON integer; ``"7"`` and ``7.0`` are not."""
     lone = lone_key(key, SMALL_INTEGER)
-    return F.when(F.col(text).rlike(lone), F.regexp_extract(text, lone, 1).cast("bigint")).otherwise(
-        _value(text, key, "bigint")
-    )
+    parsed = _value(text, key, "bigint")
+    return F.when(F.col(text).rlike(lone), F.regexp_extract(text, lone, 1).cast("bigint")).otherwise(parsed)
 
 
 def string_at(text: str, key: str) -> Column:

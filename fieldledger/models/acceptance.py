@@ -30,9 +30,8 @@ MAX_ITERATIONS = 30
 def train(sightings: DataFrame, model_dir: str) -> None:
     """Fit the model to the sightings' ``import_valid`` and save it."""
     # Equal examples are counted first, so the iterations read far fewer rows than there are sightings.
-    examples = _traits(sightings, "double(import_valid) AS label").groupBy("label", *TRAITS).agg(
-        F.count("*").alias("weight")
-    )
+    labelled = _traits(sightings, "double(import_valid) AS label")
+    examples = labelled.groupBy("label", *TRAITS).agg(F.count("*").alias("weight"))
     # One blank example of each outcome keeps the fit defined when the rows show only one, or none.
     blanks = sightings.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "1L AS weight")
     examples = materialize(examples.unionByName(blanks, allowMissingColumns=True))

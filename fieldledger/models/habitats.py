@@ -30,14 +30,12 @@ def train(sightings: DataFrame, model_dir: str) -> None:
     cues = _cues(sightings, "cd_hab").unpivot("cd_hab", [PRIOR, *CUES], "cue", "value").where("value IS NOT NULL")
     counts = materialize(cues.groupBy("cue", "value", "cd_hab").count())
     # There is one such row per listed habitat.
-    shares = counts.where(F.col("cue") == PRIOR).selectExpr(
-        "cd_hab", "count / sum(count) OVER (PARTITION BY cue) AS share"
-    )
-    evidence = f"IF(cue = '{PRIOR}', ln(share), log1p(count / ({SMOOTHING!r}D * share)))"
-    weighed = attach(counts, shares, "cd_hab", "inner", spread_by="value").groupBy("cue", "value")
-    weighed.agg(
-        F.expr(f"map_from_entries(collect_list(struct(cd_hab, {evidence}))) AS evidence")
-    ).write.parquet(model_dir)
+    overall = counts.where(F.col("cue") == PRIOR)
+    shares = overall.selectExpr("cd_hab", "count / sum(count) OVER (PARTITION BY cue) AS share")
+    weight = f"IF(cue = '{PRIOR}', ln(share), log1p(count / ({SMOOTHING!r}D * share)))"
+    evidence = F.expr(f"map_from_entries(collect_list(struct(cd_hab, {weight}))) AS evidence")
+    model = attach(counts, shares, "cd_hab", "inner", spread_by="value").groupBy("cue", "value").agg(evidence)
+    model.write.parquet(model_dir)
 
 
 def score(sightings: DataFrame, model_dir: str, *keep: str) -> DataFrame:

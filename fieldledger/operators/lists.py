@@ -161,11 +161,10 @@ def _link_problems(lists: Tables) -> DataFrame:
 
 def entry_picklists(lists: Tables) -> dict[str, DataFrame]:
     """The choices ``(entry_id, label)`` that the entry workbook offers, by list name."""
-    mapped = lists.dataset_sites.selectExpr("id_dataset AS entry_id")
+    linked = lists.dataset_sites.selectExpr("id_dataset AS entry_id")
+    mapped = register(lists.registers, "dataset").join(linked, "entry_id", "left_semi")
     choices = {
-        "dataset": register(lists.registers, "dataset").join(
-            mapped, "entry_id", "left_semi"
-        ).select("entry_id", "label"),
+        "dataset": mapped.select("entry_id", "label"),
         "person": lists.persons.where("contributor AND active").select("id_role", person_name()),
         "checklist": lists.taxa.select("cd_nom", F.explode(F.array_distinct("local_names"))),
     }

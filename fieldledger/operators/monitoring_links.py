@@ -6,7 +6,7 @@ Each ``link_*_ids`` returns all staging rows with the id overwritten where there
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldledger.functions.text import cleaned, first_that_applies
@@ -29,7 +29,7 @@ def entities(stored: DataFrame, kind: str) -> DataFrame:
     return stored.where(F.col("kind") == kind)
 
 
-def _smallest(id_column: str) -> list:
+def _smallest(id_column: str) -> list[Column]:
     return [F.min("entity_id").alias(id_column), F.count("*").alias("n_matches")]
 
 
@@ -42,12 +42,11 @@ def link_site_group_ids(transects: DataFrame, stored: DataFrame, protocol: Proto
 
     A ``%`` in the prefix stands for any run of characters.
     """
-    codes = entities(stored, "group").where("entity_code IS NOT NULL").selectExpr(
-        "entity_id", "lower(entity_code) AS code"
-    )
+    coded = entities(stored, "group").where("entity_code IS NOT NULL")
+    codes = materialize(coded.groupBy(F.lower("entity_code").alias("code")).agg(*_smallest("entity_id")))
     names = transects.select("transect").distinct().withColumn("prefix", F.lower(group_name(protocol)))
     names = materialize(names.withColumn("pattern", F.expr("btrim(regexp_replace(prefix, '%+', '%'), '%')")))
-    exact = codes.groupBy(F.col("code").alias("prefix")).agg(F.min("entity_id").alias("exact"))
+    exact = codes.selectExpr("code AS prefix", "entity_id AS exact")
     containing = _containing_codes(names.select("pattern").distinct(), codes)
 
     judged = attach(attach(names, containing, "pattern", "inner", "transect"), exact, "prefix", spread_by="transect")
@@ -63,16 +62,17 @@ def link_site_group_ids(transects: DataFrame, stored: DataFrame, protocol: Proto
 def _containing_codes(patterns: DataFrame, codes: DataFrame) -> DataFrame:
     """Per pattern, the smallest group ``containing`` it and ``n_matches``, without comparing all pairs.
 
-    A short plain pattern is answered from the counts of an index of substrings. Any other is compared
-    with just the codes that hold its rarest piece.
+    ``codes`` has each code once, with its smallest group and their number. A short plain pattern is
+    answered from an index of substrings. Any other is compared with the codes that hold its rarest piece.
     """
+    totals = F.min("entity_id").alias("containing"), F.sum("n_matches").alias("n_matches")
     starts = codes.selectExpr("*", "explode(sequence(1, length(code) + 1)) AS start")
     index = materialize(
         starts.selectExpr("*", f"explode(sequence(0, least({INDEXED_LETTERS}, length(code) - start + 1))) AS n")
-        .selectExpr("entity_id", "substr(code, start, n) AS piece")
+        .selectExpr("entity_id", "n_matches", "substr(code, start, n) AS piece")
         .distinct()
     )
-    frequencies = index.groupBy("piece").agg(*_smallest("containing"))
+    frequencies = index.groupBy("piece").agg(*totals)
 
     is_plain = F.expr(f"length(pattern) <= {INDEXED_LETTERS} AND NOT contains(pattern, '%')")
     plain = patterns.where(is_plain).join(frequencies.withColumnRenamed("piece", "pattern"), "pattern")
@@ -86,8 +86,8 @@ def _containing_codes(patterns: DataFrame, codes: DataFrame) -> DataFrame:
     )
     candidates = attach(index, materialize(rarest), "piece", "inner", spread_by="entity_id")
     like = r"concat('%', regexp_replace(pattern, r'[_\\]', r'\\$0'), '%')"
-    found = attach(candidates, codes, "entity_id", "inner", spread_by="pattern").where(f"code LIKE {like}")
-    return append_rows(plain, found.groupBy("pattern").agg(*_smallest("containing")))
+    compared = attach(candidates, codes.select("entity_id", "code"), "entity_id", "inner", spread_by="pattern")
+    return append_rows(plain, compared.where(f"code LIKE {like}").groupBy("pattern").agg(*totals))
 
 
 def link_site_ids(transects: DataFrame, stored: DataFrame, terms: DataFrame, protocol: Protocol) -> DataFrame:

@@ -85,7 +85,6 @@ def _is_suspect(shape: str) -> Column:
 
 def _polygon_rings(shapes: DataFrame) -> DataFrame:
     """The rings of all finite polygons, closed and without repeats, with the ``cell`` size of their grid."""
-    shell = "flatten(array_compact(piece.rings))"
     steps = "transform(slice(path, 2, size(path)), (v, i) -> greatest(abs(v.x - path[i].x), abs(v.y - path[i].y)))"
     mean_step = f"aggregate({steps}, 0D, (total, step) -> total + step) / size(path)"
     # A power of two puts the borders of cells on exact coordinates; the lower bound keeps their numbers small.
@@ -93,7 +92,7 @@ def _polygon_rings(shapes: DataFrame) -> DataFrame:
     polygons = (
         pieces(shapes.where(is_finite("shape")), "shape", ["shape_key"])
         .where("piece.dim = 2")
-        .selectExpr("*", f"explode(array({shell})) AS path")
+        .selectExpr("*", "flatten(array_compact(piece.rings)) AS path")
         .where("size(path) > 0")
         .selectExpr(
             *_POLYGON,

@@ -78,10 +78,11 @@ def segments(ring_rows: DataFrame) -> DataFrame:
     )
 
 
-def x_at(y: str) -> str:
-    """SQL for where a row of ``grid_rows`` is at height ``y``, or its nearer end if it doesn't reach it."""
-    between = f"low_x + ({y} - low_y) * (high_x - low_x) / (high_y - low_y)"
-    return f"CASE WHEN {y} <= low_y THEN low_x WHEN {y} >= high_y THEN high_x ELSE {between} END"
+def x_at(y: str, origin: str = "0") -> str:
+    """SQL for how far east of ``origin`` a row of ``grid_rows`` is at height ``y``, or else at its nearer end."""
+    low, high = f"(low_x - {origin})", f"(high_x - {origin})"
+    between = f"{low} + ({y} - low_y) * (high_x - low_x) / (high_y - low_y)"
+    return f"CASE WHEN {y} <= low_y THEN {low} WHEN {y} >= high_y THEN {high} ELSE {between} END"
 
 
 def grid_rows(segment_rows: DataFrame, cell: str, extent: Extent = Extent()) -> DataFrame:
@@ -107,14 +108,15 @@ def cell_spans(segment_rows: DataFrame, cell: str, extent: Extent = Extent(), ma
     A cell has its west and south border but not the others. ``margin``, a fraction of a cell, widens
     the spans for joins that only look for candidates and must not lose one to rounding.
     """
-    top = f"(iy + 1) * {cell}"
-    passages = grid_rows(segment_rows, cell, extent).selectExpr(
-        "*", f"{x_at(f'iy * {cell}')} / {cell} AS enters", f"{x_at(top)} / {cell} AS leaves"
-    )
-    first = f"floor(least(enters, leaves) - {margin!r}D)"
+    bottom, top = f"iy * {cell}", f"(iy + 1) * {cell}"
+    # Counting cells from a nearby border leaves the digits to tell on which side a corner is passed.
+    border = f"rint(low_x / {cell})"
+    enters, leaves = (f"{x_at(y, f'{border} * {cell}')} / {cell}" for y in (bottom, top))
+    passages = grid_rows(segment_rows, cell, extent).selectExpr("*", f"{enters} AS enters", f"{leaves} AS leaves")
+    first = f"floor({border} + floor(least(enters, leaves) - {margin!r}D))"
     # A segment that leaves through the top only comes arbitrarily close to its exit point.
-    last = f"""IF({top} <= high_y AND leaves > enters,
-        greatest(ceil(leaves + {margin!r}D), {extent.first_ix}L) - 1, floor(greatest(enters, leaves) + {margin!r}D))"""
+    last = f"""floor(IF({top} <= high_y AND leaves > enters,
+        {border} + ceil(leaves + {margin!r}D) - 1, {border} + floor(greatest(enters, leaves) + {margin!r}D)))"""
     return clipped_spans(passages, first, last, extent).select(*segment_rows.columns, "iy", "first_ix", "last_ix")
 
 

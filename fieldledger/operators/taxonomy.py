@@ -61,7 +61,8 @@ def suggest_taxa(lines: DataFrame, taxa: DataFrame, max_distance: int = 2) -> Da
     length = f"int(known_length * (part + 1) DIV {n_parts}) - {start}"
     parts = known.selectExpr(
         "*", "length(suggested_name) AS known_length", f"explode(sequence(0, {max_distance})) AS part"
-    ).withColumn("letters", F.expr(f"substr(suggested_name, {start} + 1, {length})"))
+    )
+    parts = parts.withColumn("letters", F.expr(f"substr(suggested_name, {start} + 1, {length})"))
     # Some whole part has at most one edit for each part before it, and likewise after it.
     edits = range(-max_distance, max_distance + 1)
     placements = ", ".join(

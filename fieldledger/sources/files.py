@@ -51,10 +51,8 @@ def read_deliveries(
         raise ValueError("There are no files to read")
     rows = materialize(_typed(append_rows(*(conform(part, cells) for part in parts)), layout))
 
-    fids = rows.groupBy("fid").count()
-    last_fid, repeated, is_missing = fids.selectExpr(
-        "max(fid)", "min(IF(count > 1, fid, NULL))", "any(fid IS NULL)"
-    ).first()
+    facts = "max(fid)", "min(IF(count > 1, fid, NULL))", "any(fid IS NULL)"
+    last_fid, repeated, is_missing = rows.groupBy("fid").count().selectExpr(*facts).first()
     if repeated is not None:
         raise BrokenKeyError(f"The deliveries have a fid more than once, such as {repeated}")
     if is_missing:

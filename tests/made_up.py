@@ -164,6 +164,12 @@ AWKWARD_SHAPES = [
     polygon([(0, 0), (400, 0), (400, 400), (200, 0), (0, 400), (0, 0)]),
     polygon([(0.1, 0.1), (300.3, 300.3), (300.3, 150.2), (0.1, 150.2), (0.1, 300.3), (300.3, 0.1), (0.1, 0.1)]),
     polygon([(0, 0), (1000, 0), (NORTH - EAST, EAST - NORTH), (0, 1000), (0, 0)]),
+    line((33.33, 99.99), (466.67, 400.01)),
+    line((100.1, 100.1), (400.4, 400.4)),
+    polygon(
+        [(0, 400.4), (100.1, 500.5), (0, 0), (100.1, 0), (400.4, 500.5), (0, 100.1), (500.5, 300.3), (300.3, 400.4)],
+        [(400.4, 500.5), (300.3, 500.5), (300.3, 300.3), (100.1, 200.2), (0, 200.2), (500.5, 400.4)],
+    ),
     polygon(square(0, 0, 400) * 2),
     polygon(square(0, 0, 400), square(0, 0, 400)),
     polygon(square(0, 0, 400), [], None),

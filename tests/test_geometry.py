@@ -41,9 +41,8 @@ def test_repairs_are_valid_and_cover_the_same_ground(spark, data_dir, out):
             repaired = json.loads(text)
             assert (status, repaired["srid"], plane.fault(repaired)) == ("repaired", place["srid"], None)
             assert dimension == max((dim for dim, _ in plane.pieces(repaired)), default=None)
-            assert [area, plane.even_odd_area(repaired)] == pytest.approx(
-                [plane.even_odd_area(place)] * 2, rel=1e-7, abs=1e-5
-            )
+            enclosed = pytest.approx(plane.even_odd_area(place), rel=1e-7, abs=1e-5)
+            assert area == enclosed and plane.even_odd_area(repaired) == enclosed
             assert all(plane.Ground(repaired).distance(vertex) < 1e-6 for vertex in plane.vertices(place))
             staging += [row | {"geom_local": repaired} for row in rows]
     assert not report

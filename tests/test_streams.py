@@ -91,6 +91,5 @@ def test_resent_lines_are_kept_once(streamed, data_dir):
 def test_monthly_totals_follow_late_occurrences(streamed, data_dir, out):
     totals = streamed(synthesis, "stored_occurrences")
     assert_same_rows(totals, defined_rows(data_dir, "monthly_totals"))
-    assert len(keyed(rows_of(out / "synthesis"), "id_occurrence", "counting_no")) == sum(
-        row["n_records"] for row in totals
-    )
+    records = keyed(rows_of(out / "synthesis"), "id_occurrence", "counting_no")
+    assert len(records) == sum(row["n_records"] for row in totals)

@@ -87,9 +87,8 @@ def test_five_rows_by_hand_across_a_stop(spark, tables, out, monkeypatch):
         [2, 2, 3, 4],
         [3, 3, 4, 5],
     ]
-    assert {site["base_site_code"]: site["id_type_site"] for site in rows_of(out / "sites")} == dict.fromkeys(
-        ["TT01", "T02", "T"], 9000
-    )
+    site_types = {site["base_site_code"]: site["id_type_site"] for site in rows_of(out / "sites")}
+    assert site_types == {"TT01": 9000, "T02": 9000, "T": 9000}
     assert {site: data["lisiere"] for site, data in complements(out, "site").items()} == {1: "Oui", 2: "Non", 3: "Non"}
     visits = complements(out, "visit")
     assert (visits[1]["hab_2"], visits[2]["hab_2"], visits[3]["heure_min"]) == ("H2", None, "00:00:00")

@@ -31,9 +31,10 @@ def test_stripping_keeps_everything_but_the_import_keys(spark, data_dir, out):
             found, fields = result.pop((kind, row[key])), json_object(row["additional_fields"])
             kept = {name: value for name, value in fields.items() if name not in LINEAGE_KEYS}
             assert (found["stripped"], found["kept_keys"]) == (kept != fields, ",".join(sorted(kept)))
-            assert json.loads(
-                found["additional_fields"]
-            ) == kept if found["stripped"] else found["additional_fields"] == row["additional_fields"]
+            if found["stripped"]:
+                assert json.loads(found["additional_fields"]) == kept
+            else:
+                assert found["additional_fields"] == row["additional_fields"]
             assert_same_rows([written.pop(row[key])], [row | {"additional_fields": found["additional_fields"]}])
         assert not written
     assert not result
@@ -54,9 +55,8 @@ def test_lookalikes_merge_into_the_first(spark, data_dir, out):
         observers = sorted({person for survey in group for person in survey["observers"] or []} - {None})
         fids = sorted({claim["fid"] for survey in ids for claim in claims[survey,]})
         assert merged["observers"] == observers or not observers
-        assert json_object(merged["additional_fields"]) == json_object(first["additional_fields"]) | (
-            {"fids_import": fids} if fids else {}
-        )
+        lineage = {"fids_import": fids} if fids else {}
+        assert json_object(merged["additional_fields"]) == json_object(first["additional_fields"]) | lineage
         shared = {"kept_releve": ids[0], "group_size": len(ids), "observers": observers}
         report += [{"id_releve": n, "occurrences_moved": len(children[n,]) * (n != ids[0]), **shared} for n in ids]
     assert not written
