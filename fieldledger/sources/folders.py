@@ -36,7 +36,7 @@ class Folder:
 
     @property
     def parent(self) -> Folder:
-        return Folder(self.spark, self._hadoop_path.getParent().toString())
+        return Folder(self.spark, self._file_system.makeQualified(self._hadoop_path).getParent().toString())
 
     @cached_property
     def _hadoop_path(self):

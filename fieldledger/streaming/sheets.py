@@ -18,7 +18,7 @@ def start(inbox: Inbox, lists: Tables, out: Folder) -> StreamingQuery:
     """Append each line once to ``lines``.
 
     A workbook may be sent again years later, so there is no watermark: the state keeps the key of
-    every line. Use Spark's RocksDB state store where those outgrow the executors' memory.
+    every line. At scale that calls for Spark's RocksDB state store, which ``create_session`` chooses.
     """
     lines = distinct_lines(inbox.read(lists.spark, INVENTORY_SHEETS))
     return inbox.start(lines.writeStream.format("parquet").option("path", (out / LINES).path), out)
