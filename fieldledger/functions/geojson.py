@@ -19,7 +19,7 @@ def _let(name: str, value: str, body: str) -> str:
 
 
 def is_geojson(text: str) -> Column:
-    return F.col(text).rlike('"(coordinates|geometries)"')
+    return F.col(text).contains('"coordinates"') | F.col(text).contains('"geometries"')
 
 
 def from_geojson(text: str) -> Column:

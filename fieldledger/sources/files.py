@@ -95,30 +95,26 @@ def _cells(spark: SparkSession, names: Iterable[str], path: str, file_format: st
 
 
 def _typed(cells: DataFrame, layout: Layout) -> DataFrame:
-    parsed = cells.select("*", *(_parse(name, kind).alias(f"_{name}") for name, kind in layout.items()))
-    misfits = {name: f"_{name}.misfit IS NOT NULL" for name, kind in layout.items() if kind != "string"}
-    judged = parsed.withColumn("bad_columns", all_that_apply({WHOLE_LINE: f"{WHOLE_LINE} IS NOT NULL", **misfits}))
-    return judged.selectExpr(
-        *(f"_{name}.value AS {name}" for name in layout),
+    parsed = cells.select("*", *(_parsed(name, kind).alias(f"_{name}") for name, kind in layout.items()))
+    misfits = {name: f"_{name} IS NULL AND {name} != ''" for name, kind in layout.items() if kind != "string"}
+    misfits = {WHOLE_LINE: f"{WHOLE_LINE} IS NOT NULL", **misfits}
+    is_bad = " OR ".join(misfits.values())
+    return parsed.withColumn("bad_columns", all_that_apply(misfits)).selectExpr(
+        *(f"_{name} AS {name}" for name in layout),
         "bad_columns",
-        "IF(size(bad_columns) > 0, source_file, NULL) AS source_file",
-        f"IF(size(bad_columns) > 0, coalesce({WHOLE_LINE}, to_json(struct({', '.join(layout)}))), NULL) AS cells",
-        "IF(_fid.value IS NULL, monotonically_increasing_id(), NULL) AS arrival",
+        f"IF({is_bad}, source_file, NULL) AS source_file",
+        f"IF({is_bad}, coalesce({WHOLE_LINE}, to_json(struct({', '.join(layout)}))), NULL) AS cells",
+        "IF(_fid IS NULL, monotonically_increasing_id(), NULL) AS arrival",
     )
 
 
-def _parse(name: str, kind: str) -> Column:
-    """The cell as ``struct<value, misfit>``, where ``misfit`` is its text if that isn't of the type."""
+def _parsed(name: str, kind: str) -> Column:
+    """The cell's value, or null if it is empty or not of the type."""
     text = f"IF({name} = '', NULL, {name})"
     if not kind.startswith(("array", "struct")):
-        value = f"try_cast({text} AS {kind})"
-        return F.expr(f"struct({value} AS value, IF({value} IS NULL, {text}, NULL) AS misfit)")
+        return F.expr(f"try_cast({text} AS {kind})")
+    # Spark keeps what it could read of a nested value, and tells of the rest only through a record's extra field.
     record = F.expr(f"""concat('{{"value":', {text}, '}}')""")
     parsed = F.from_json(record, f"value {kind}, misfit string", {"columnNameOfCorruptRecord": "misfit"})
-    if kind != SHAPE:
-        return parsed
-
-    def judged(shape: Column) -> Column:
-        return F.struct(shape.alias("value"), F.when(shape.isNull(), F.col(name)).alias("misfit"))
-
-    return F.when(is_geojson(name), F.transform(F.array(from_geojson(name)), judged)[0]).otherwise(parsed)
+    value = F.get(F.filter(F.array(parsed), lambda read: read["misfit"].isNull()), 0)["value"]
+    return F.when(is_geojson(name), from_geojson(name)).otherwise(value) if kind == SHAPE else value
