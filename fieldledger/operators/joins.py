@@ -12,10 +12,11 @@ LIST_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # A key is hot from about this many rows on. Hot keys are spotted in a sample, and only the largest are
 # salted: any other key has under 1/MAX_HOT_KEYS of the rows. This affects speed, never the result.
-HOT_KEY_ROWS = 5_000
+HOT_KEY_ROWS = 1_000
 HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 1_000
-MIN_SALTS = 64
+# Salts land in partitions at random, so it takes several for each to even them out.
+SALTS_PER_PARTITION = 8
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -60,24 +61,29 @@ def salted_join(
 ) -> DataFrame:
     """A shuffled join in which no task gets all rows of a hot key.
 
-    Those rows are dealt out over all partitions by their ``spread_by`` column, and the key's rows of
-    ``other`` are copied to each. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    Those rows are dealt out by their ``spread_by`` column over as many salts as their number calls for,
+    and the key's rows of ``other`` are copied to each. ``how`` is inner, left, left_semi or left_anti.
     """
     keys = _names(on)
-    is_hot = None if spread_by in keys or is_small(rows) else _hot_key_test(rows, keys)
-    if is_hot is None:
+    salts = None if spread_by in keys or is_small(rows) else _salts_per_key(rows, keys)
+    if salts is None:
         return rows.join(other, keys, how)
-    salts = F.when(is_hot, max(shuffle_partitions(rows.sparkSession), MIN_SALTS)).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_key_test(rows: DataFrame, keys: list[str]) -> Column | None:
+def _salts_per_key(rows: DataFrame, keys: list[str]) -> Column | None:
+    """One salt per sampled row for a hot key, and one in all for any other; None if no key is hot."""
     code = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    counts = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(F.expr(code).alias("code")).count()
+    counts = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(F.expr(code)).count()
     hot = counts.where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return F.expr(f"{code} IN ({', '.join(f'{row.code}L' for row in hot)})") if hot else None
+    if not hot:
+        return None
+    most = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    codes = ", ".join(f"{key}L" for key, _ in hot)
+    salts = ", ".join(str(min(count, most)) for _, count in hot)
+    return F.expr(f"IF({code} IN ({codes}), map_from_arrays(array({codes}), array({salts}))[{code}], 1)")
 
 
 def _names(on: str | Sequence[str]) -> list[str]:
