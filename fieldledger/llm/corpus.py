@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldledger.llm.words import BATCH_BYTES
 from fieldledger.sources.folders import Folder
 from fieldledger.sources.scratch import materialize
 
@@ -34,6 +35,16 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def for_python(rows: DataFrame) -> DataFrame:
+    """``spread`` rows that Python tasks will read, and have the session send them in batches of ``BATCH_BYTES``.
+
+    Spark's default lets a batch of texts grow to 64 MB, which both sides then hold several times over. The limit
+    stays set, because it is read when a plan runs.
+    """
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return spread(rows)
+
+
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is in ``ids``. That table is read twice, so it should be a saved one."""
     return _join_ids(docs, ids, "left_semi")
@@ -64,4 +75,4 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 
 def identified_texts(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, with one row per id as ``one_row_per_id`` chooses it."""
-    return spread(one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))))
+    return for_python(one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldledger.llm.chain_crf import ChainCRF, fit_crf
-from fieldledger.llm.corpus import spread
+from fieldledger.llm.corpus import for_python
 from fieldledger.llm.html_blocks import Block, leaf_blocks
 
 MAX_TRAINING_PAGES = 2_000
@@ -52,7 +52,7 @@ def extract_main_text(pages: DataFrame, model: ChainCRF) -> DataFrame:
     def extract(htmls: pa.Array) -> pa.Array:
         return pa.array([main_text(html, model) for html in _decoded(htmls)], pa.string())
 
-    return spread(pages).withColumn("text", extract(F.col("html").cast("string")))
+    return for_python(pages).withColumn("text", extract(F.col("html").cast("string")))
 
 
 def _decoded(htmls: pa.Array) -> Iterator[str]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldledger.llm.arrays import as_lists, bounds_of, owners_of, ranges
-from fieldledger.llm.corpus import spread
+from fieldledger.llm.corpus import for_python
 from fieldledger.llm.tokens import Tokenizer
 from fieldledger.llm.words import small_batches, utf8
 from fieldledger.sources.scratch import output_folder
@@ -51,7 +51,7 @@ def pack_documents(docs: DataFrame, tokenizer: Tokenizer, length: int = 2048, po
                 n_done += len(numbers)
 
     texts = docs.where(F.col("text") != "").select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    return spread(texts).mapInArrow(pack, _SEQUENCES)
+    return for_python(texts).mapInArrow(pack, _SEQUENCES)
 
 
 def write_sequences(sequences: DataFrame, out_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldledger.llm.corpus import identified_texts, spread
+from fieldledger.llm.corpus import for_python, identified_texts
 from fieldledger.llm.rule_ensemble import RuleEnsemble, fit_rules
 from fieldledger.llm.text_statistics import STATISTICS, text_statistics
 
@@ -33,7 +33,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
 
 def score_documents(docs: DataFrame, model: RuleEnsemble, accepted: float = ACCEPTED_SCORE) -> DataFrame:
     """Add or replace ``score``, and ``predicted``, which is 1 from a score of ``accepted`` on and else 0."""
-    measured = spread(docs).withColumn("score", text_statistics("text"))
+    measured = for_python(docs).withColumn("score", text_statistics("text"))
     scored = measured.withColumn("score", model.probability(F.col("score")))
     return scored.withColumn("predicted", (F.col("score") >= accepted).cast("int"))
 
