@@ -68,7 +68,7 @@ def _hot_keys(texts: DataFrame, extract: Extractor) -> tuple[int, np.ndarray, di
 
     def note_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for postings in map(extract, small_batches(batches)):
-            postings, starts, facts = _by_key(postings)
+            postings, starts, facts = _by_key(postings, np.empty(0, np.int64))
             noted = pa.record_batch({"key": postings.key[starts], **facts})
             yield noted.filter(facts["n_postings"] >= _NOTED_REPEATS)
             yield pa.RecordBatch.from_pylist([{"n_postings": len(postings.key)}], noted.schema)
@@ -82,9 +82,15 @@ def _hot_keys(texts: DataFrame, extract: Extractor) -> tuple[int, np.ndarray, di
     return total, table["key"].to_numpy(), {name: table[name].to_numpy() for name in table.column_names[1:]}
 
 
-def _by_key(postings: Postings) -> tuple[Postings, np.ndarray, dict[str, np.ndarray]]:
-    """The postings in the order of their keys, where each key starts, and its count and first posting."""
-    postings = postings.take(np.argsort(postings.key))
+def _by_key(postings: Postings, hot_keys: np.ndarray) -> tuple[Postings, np.ndarray, dict[str, np.ndarray]]:
+    """The postings of repeated and hot keys in key order, where each key starts, and its count and first posting."""
+    order = np.argsort(postings.key)
+    keys, wanted = postings.key[order], np.zeros(len(order), bool)
+    wanted[1:] = keys[1:] == keys[:-1]
+    wanted[:-1] |= wanted[1:]
+    slots = find(keys, hot_keys)
+    wanted[slots[slots >= 0]] = True
+    postings = postings.take(order[wanted])
     starts, counts = equal_runs(postings.key)
     first_doc = np.minimum.reduceat(postings.doc_id, starts)
     in_first = postings.doc_id == np.repeat(first_doc, counts)
@@ -105,7 +111,7 @@ def _packed(postings: Postings, buckets: np.ndarray) -> pa.RecordBatch:
 
 
 def _shared(postings: Postings, hot_keys: np.ndarray, hot_facts: dict[str, np.ndarray]) -> pa.Table:
-    postings, starts, facts = _by_key(postings)
+    postings, starts, facts = _by_key(postings, hot_keys)
     counts, slots = facts["n_postings"].copy(), find(hot_keys, postings.key[starts])
     hot = slots >= 0
     shared = hot | (np.maximum.reduceat(postings.doc_id, starts) != facts["first_doc"])
