@@ -1,16 +1,17 @@
 """Finding credentials in text, by known shapes and by the entropy of candidate strings.
 
-Everything is a column expression on the document's own row: no Python runs and nothing is shuffled.
+Everything is a SQL expression on the document's own row: no Python runs and nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase, digits, hexdigits
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldledger.llm.corpus import spread
@@ -34,8 +35,9 @@ class Alphabet(NamedTuple):
     bits: float
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 SHAPES = (
-    Shape("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Shape("assign", _ASSIGNMENT, 2, 6),
     Shape("access", "AKIA[A-Z0-9]{16,}", 0, 20),
     Shape("hex", "[0-9a-f]{24,}", 0, 24),
 )
@@ -71,106 +73,88 @@ def find_secrets(
     is found is suppressed, but a shape never is. A null text has no secrets, every row is scanned whatever its id,
     the other columns stay, and an empty table gives an empty result.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    by_kind = [_shaped(text, shape) for shape in shapes] + [_random(text, each, allowed) for each in alphabets]
-    kinds = F.lit([detector.kind for detector in (*shapes, *alphabets)])
+    by_kind = [*map(_shaped, shapes), *(_random(alphabet, allowed) for alphabet in alphabets)]
+    kinds = ", ".join(_quoted(detector.kind) for detector in (*shapes, *alphabets))
+    ranked = (f"transform({spans}, s -> struct(s.start, {rank} AS rank, s.end))" for rank, spans in enumerate(by_kind))
+    ordered = f"sort_array(concat({', '.join(ranked)}))"
+    named = f"transform({ordered}, s -> struct(array({kinds})[s.rank] AS kind, s.start, s.end))"
+    return spread(docs).withColumn("secrets", F.expr(named))
 
-    def ranked(spans: Column, rank: int) -> Column:
-        return F.transform(spans, lambda span: _struct(start=span.start, rank=F.lit(rank), end=span.end))
 
-    ordered = F.sort_array(F.concat(*(ranked(spans, rank) for rank, spans in enumerate(by_kind))))
-    named = F.transform(ordered, lambda span: _struct(kind=kinds[span.rank], start=span.start, end=span.end))
-    return spread(docs).withColumn("secrets", named)
-
-
-def peak_entropy(candidate: Column, alphabet: Alphabet) -> Column:
-    """The highest Shannon entropy, in bits, of any window of a string of that alphabet that fills at least one.
+def peak_entropy(candidate: str, alphabet: Alphabet) -> str:
+    """SQL for the highest Shannon entropy, in bits, of any window of a string of that alphabet that fills one.
 
     A window's entropy is log2(w) - Σ c·log2(c) / w over its character counts. Sliding it changes two counts, so the
     sum is updated from those two alone.
     """
     size, window = len(alphabet.characters), alphabet.window
-    weight = [count * math.log2(count) if count else 0.0 for count in range(window + 1)]
-    rise = F.lit([0.0, *(after - before for before, after in zip(weight, weight[1:]))])
-
-    def slide(codes: Column) -> Column:
-        def step(state: Column, at: Column) -> Column:
-            # Until the window is full, what leaves is a spare code whose count isn't used.
-            enters, leaves = codes[at], F.coalesce(F.get(codes, at - window), F.lit(size))
-            gained, lost = rise[state.counts[enters] + 1], rise[F.greatest(state.counts[leaves], F.lit(0))]
-            total = F.when(enters == leaves, state.total).otherwise(state.total + gained - lost)
-            counts = _add(_add(state.counts, enters, 1), leaves, -1)
-            return _struct(counts=counts, total=total, least=F.when(at < window, total).otherwise(F.least(state.least, total)))
-
-        empty = _struct(counts=F.array_repeat(F.lit(0), size + 1), total=F.lit(0.0), least=F.lit(0.0))
-        return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), empty, step).least
-
-    codes = F.transform(F.split(candidate, ""), lambda character: F.instr(F.lit(alphabet.characters), character) - 1)
-    return math.log2(window) - _let(codes, slide) / window
+    weights = [count * math.log2(count or 1) for count in (0, *range(window + 1))]
+    rise = f"array({', '.join(f'{after - before!r}D' for before, after in pairwise(weights))})"
+    codes = f"transform(split({candidate}, ''), letter -> instr({_quoted(alphabet.characters)}, letter))"
+    # Until the window is full, what leaves is the spare code 0, whose count doesn't enter the sum.
+    moves = f"transform(codes, (code, n) -> struct(code AS enters, coalesce(get(codes, n - {window}), 0) AS leaves))"
+    change = f"{rise}[state.counts[move.enters] + 1] - {rise}[greatest(state.counts[move.leaves], 0)]"
+    total = f"state.total + IF(move.enters = move.leaves, 0, {change})"
+    counts = _added(_added("state.counts", "move.enters", 1), "move.leaves", -1)
+    lowest = "IF(move.leaves = 0, total, least(state.lowest, total))"
+    step = _let("total", total, f"struct({counts} AS counts, total AS total, {lowest} AS lowest)")
+    empty = f"struct(array_repeat(0, {size + 1}) AS counts, 0D AS total, 0D AS lowest)"
+    return f"log2({window}) - aggregate({_let('codes', codes, moves)}, {empty}, (state, move) -> {step}).lowest / {window}"
 
 
-def _shaped(text: Column, shape: Shape) -> Column:
-    def secret(match: Column) -> Column:
-        return _struct(start=match.end - F.length(F.regexp_extract(match.value, shape.pattern, shape.group)), end=match.end)
+def _shaped(shape: Shape) -> str:
+    secret = f"regexp_extract(found.value, {_quoted(shape.pattern)}, {shape.group})"
+    return f"filter({_spans(_matches(shape.pattern), secret)}, s -> s.end - s.start >= {shape.shortest})"
 
-    return F.filter(F.transform(_matches(text, shape.pattern), secret), lambda span: span.end - span.start >= shape.shortest)
 
+def _random(alphabet: Alphabet, allowed: Sequence[str]) -> str:
+    one = _character_class(alphabet.characters)
+    tests = [f"found.value NOT RLIKE {_quoted(pattern)}" for pattern in allowed]
+    tests.append(f"{peak_entropy('found.value', alphabet)} >= {alphabet.bits - 1e-9!r}D")
+    runs = _matches(f"(?<!{one}){one}{{{alphabet.window},}}")
+    return _spans(f"filter({runs}, found -> {' AND '.join(tests)})", "found.value")
 
-def _random(text: Column, alphabet: Alphabet, allowed: Sequence[str]) -> Column:
-    def suspect(run: Column) -> Column:
-        harmless = run.value.rlike("|".join(f"(?:{pattern})" for pattern in allowed)) if allowed else F.lit(False)
-        return ~harmless & (peak_entropy(run.value, alphabet) >= alphabet.bits - 1e-9)
 
-    one = "[" + "".join(f"\\x{{{ord(character):x}}}" for character in alphabet.characters) + "]"
-    runs = F.filter(_matches(text, f"(?<!{one}){one}{{{alphabet.window},}}"), suspect)
-    return F.transform(runs, lambda run: _struct(start=run.end - F.length(run.value), end=run.end))
+def _spans(matches: str, secret: str) -> str:
+    return f"transform({matches}, found -> struct(found.end - length({secret}) AS start, found.end))"
 
 
-def _matches(text: Column, pattern: str) -> Column:
+def _matches(pattern: str) -> str:
     """``(value, end)`` of every match. Ends are sums of the lengths of the matches and of the gaps between them."""
+    gaps = f"slice(split(text, {_quoted(pattern)}), 1, size(matched))"
+    ends = _running_totals(f"zip_with({gaps}, matched, (gap, value) -> length(gap) + length(value))")
+    located = f"zip_with(matched, {ends}, (value, total) -> named_struct('value', value, 'end', total))"
+    matched = f"regexp_extract_all(text, {_quoted(pattern)}, 0)"
+    return _let("matched", matched, f"IF(size(matched) > 0, {located}, array())")
 
-    def located(values: Column) -> Column:
-        gaps = F.slice(F.split(text, pattern), 1, F.size(values))
-        ends = _running_totals(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)))
-        spans = F.zip_with(values, ends, lambda value, end: _struct(value=value, end=end))
-        return F.when(F.size(values) > 0, spans).otherwise(F.array())
 
-    return _let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
-
-
-def _running_totals(numbers: Column) -> Column:
+def _running_totals(numbers: str) -> str:
     """Appending copies an array, so totals are built in blocks to stay fast for texts with very many matches."""
 
-    def totals(values: Column, start: Column) -> Column:
-        return F.aggregate(values, F.array(start), lambda sums, value: F.array_append(sums, F.element_at(sums, -1) + value))
-
-    def in_blocks(values: Column) -> Column:
-        firsts = F.sequence(F.lit(1), F.size(values), F.lit(_SUM_BLOCK))
-        return F.transform(firsts, lambda first: totals(F.slice(values, first, _SUM_BLOCK), F.lit(0)))
-
-    def shifted(block: Column, offset: Column) -> Column:
-        return F.transform(F.slice(block, 2, _SUM_BLOCK), lambda total: total + offset)
-
-    def joined(blocks: Column) -> Column:
-        offsets = totals(F.transform(blocks, lambda block: F.element_at(block, -1)), F.lit(0))
-        return F.flatten(F.zip_with(blocks, F.slice(offsets, 1, F.size(blocks)), shifted))
+    def from_zero(values: str) -> str:
+        return f"aggregate({values}, array(0), (sums, number) -> array_append(sums, element_at(sums, -1) + number))"
 
-    return _let(_let(numbers, in_blocks), joined)
+    starts = f"sequence(1, size(numbers), {_SUM_BLOCK})"
+    blocks = _let("numbers", numbers, f"transform({starts}, n -> {from_zero(f'slice(numbers, n, {_SUM_BLOCK})')})")
+    bases = f"slice({from_zero('transform(blocks, block -> element_at(block, -1))')}, 1, size(blocks))"
+    shifted = f"(block, base) -> transform(slice(block, 2, {_SUM_BLOCK}), total -> base + total)"
+    return _let("blocks", blocks, f"flatten(zip_with(blocks, {bases}, {shifted}))")
 
 
-def _add(counts: Column, index: Column, amount: int) -> Column:
+def _added(counts: str, index: str, amount: int) -> str:
     """The array with one element changed."""
+    parts = f"slice(old, 1, {index}), array(old[{index}] + {amount}), slice(old, {index} + 2, size(old))"
+    return _let("old", counts, f"concat({parts})")
 
-    def changed(old: Column) -> Column:
-        return F.concat(F.slice(old, 1, index), F.array(old[index] + amount), F.slice(old, index + 2, F.size(old)))
 
-    return _let(counts, changed)
+def _let(name: str, value: str, body: str) -> str:
+    """Evaluate ``value`` once, however often ``body`` names it. Spark shares no subexpressions within lambdas."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it. Spark shares no subexpressions within lambdas."""
-    return F.transform(F.array(value), body)[0]
+def _character_class(characters: str) -> str:
+    return "[" + "".join(letter if letter.isalnum() else f"\\{letter}" for letter in characters) + "]"
 
 
-def _struct(**fields: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
