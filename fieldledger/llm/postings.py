@@ -59,8 +59,9 @@ def shared_postings(texts: DataFrame, extract: Extractor, bucket_postings: int =
         columns = (utf8(bucket[name].combine_chunks())[0].view(kind) for name, kind in _TYPES.items())
         return _shared(Postings(*columns), *hot.value)
 
-    packed = texts.mapInArrow(deal, "bucket long, key binary, doc_id binary, position binary")
-    return packed.groupBy("bucket").applyInArrow(meet, f"doc_id long, position int, {_FACTS}, hot boolean")
+    packed = texts.mapInArrow(deal, "bucket int, key binary, doc_id binary, position binary")
+    buckets = packed.repartitionById(n_buckets, "bucket").groupBy("bucket")
+    return buckets.applyInArrow(meet, f"doc_id long, position int, {_FACTS}, hot boolean")
 
 
 def _hot_keys(texts: DataFrame, extract: Extractor) -> tuple[int, np.ndarray, dict[str, np.ndarray]]:
@@ -102,7 +103,7 @@ def _packed(postings: Postings, buckets: np.ndarray) -> pa.RecordBatch:
     # A stable order keeps each document's postings together, so that the repeated ids compress.
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     starts, _ = equal_runs(buckets[order])
-    columns = {"bucket": buckets[order[starts]]}
+    columns = {"bucket": buckets[order[starts]].astype(np.int32)}
     for name, values in postings.take(order)._asdict().items():
         bounds = (np.append(starts, len(order)) * values.itemsize).astype(np.int32)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(values)]
