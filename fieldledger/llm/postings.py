@@ -69,8 +69,8 @@ def _hot_keys(texts: DataFrame, extract: Extractor) -> tuple[int, np.ndarray, di
 
     def note_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for postings in map(extract, small_batches(batches)):
-            postings, starts, facts = _by_key(postings, np.empty(0, np.int64))
-            noted = pa.record_batch({"key": postings.key[starts], **facts})
+            repeated, starts, facts = _by_key(postings, np.empty(0, np.int64))
+            noted = pa.record_batch({"key": repeated.key[starts], **facts})
             yield noted.filter(facts["n_postings"] >= _NOTED_REPEATS)
             yield pa.RecordBatch.from_pylist([{"n_postings": len(postings.key)}], noted.schema)
 
