@@ -15,9 +15,11 @@ _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mapping of unsigned 64-bit integers under which every bit affects every other."""
-    values = (values ^ (values >> np.uint64(30))) * _MULTIPLIERS[0]
-    values = (values ^ (values >> np.uint64(27))) * _MULTIPLIERS[1]
-    return values ^ (values >> np.uint64(31))
+    values = values ^ (values >> np.uint64(30))
+    for multiplier, shift in zip(_MULTIPLIERS, (27, 31)):
+        values *= multiplier
+        values ^= values >> np.uint64(shift)
+    return values
 
 
 def tagged(hashes: np.ndarray, tags: np.ndarray) -> np.ndarray:

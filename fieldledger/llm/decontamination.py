@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from fieldledger.llm.arrays import agreement, as_lists, owners_of, portions, ranges
 from fieldledger.llm.corpus import identified_texts, one_row_per_id, without_ids
 from fieldledger.llm.suffix_array import SuffixArray
-from fieldledger.llm.words import LETTER_OR_DIGIT, Words, small_batches
+from fieldledger.llm.words import BATCH_BYTES, LETTER_OR_DIGIT, Words, small_batches
 from fieldledger.sources.scratch import materialize
 
 BENCHMARK_PART_BYTES = 8 << 20
@@ -93,7 +93,7 @@ def _search(
             item_ids, item_texts = (column.combine_chunks() for column in shipped.value.columns)
             words = Words(item_texts, LETTER_OR_DIGIT, fold=True)
             hashes = words.hashes()
-            for batch in small_batches(batches):
+            for batch in small_batches(batches, limit=BATCH_BYTES):
                 yield report(_Shard(batch, item_ids, words, hashes))
 
         return texts.mapInArrow(scan, schema)

@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 from fieldledger.llm.arrays import find
 from fieldledger.llm.corpus import identified_texts
 from fieldledger.llm.lattice import Lattice, Pieces
-from fieldledger.llm.words import Words, small_batches
+from fieldledger.llm.words import BATCH_BYTES, Words, small_batches
 from fieldledger.sources.scratch import materialize
 
 # At most this many of the commonest words, of 24 bytes each, are broadcast. All others are looked up by a join.
 MAX_BROADCAST_WORDS = 500_000
 # The vocabulary's own weights count for as much as this many pieces seen in training.
 PRIOR_PIECES = 1_000
-_LATTICE_BYTES = 128 << 10
+_LATTICE_BYTES = 32 << 10
 
 
 def score_documents(
@@ -72,7 +72,7 @@ def score_documents(
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
+    for batch in small_batches(batches, limit=BATCH_BYTES):
         words = Words(batch["text"], fold=True)
         coded = words.strings().dictionary_encode()
         numbers, trains = coded.indices.to_numpy(), ~batch["held_out"].to_numpy(zero_copy_only=False)

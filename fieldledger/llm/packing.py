@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fieldledger.llm.arrays import as_lists, bounds_of, owners_of, ranges
 from fieldledger.llm.corpus import for_python
 from fieldledger.llm.tokens import Tokenizer
-from fieldledger.llm.words import small_batches, utf8
+from fieldledger.llm.words import BATCH_BYTES, small_batches, utf8
 from fieldledger.sources.scratch import output_folder
 
 POOL_TOKENS = 8_000_000
@@ -115,7 +115,8 @@ def best_fit_decreasing(sizes: np.ndarray, length: int) -> np.ndarray:
 
 def _pools(batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, pool_tokens: int) -> Iterator[tuple]:
     """Document ids, their tokens laid end to end and the count of each, for about ``pool_tokens`` at a time."""
-    encoded = ((batch["doc_id"], *tokenizer.encode(batch["text"])) for batch in small_batches(batches))
+    batches = small_batches(batches, limit=BATCH_BYTES)
+    encoded = ((batch["doc_id"], *tokenizer.encode(batch["text"])) for batch in batches)
     for first in encoded:
         pool, size = [first], len(first[1])
         while size < pool_tokens and (more := next(encoded, None)):

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldledger.llm.arrays import equal_runs, find, scramble
-from fieldledger.llm.words import small_batches, utf8
+from fieldledger.llm.words import BATCH_BYTES, small_batches, utf8
 from fieldledger.sources.scratch import materialize
 
 BUCKET_POSTINGS = 1_000_000
@@ -51,7 +51,7 @@ def shared_postings(texts: DataFrame, extract: Extractor, bucket_postings: int =
     hot = texts.sparkSession.sparkContext.broadcast((hot_keys, hot_facts))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for postings in map(extract, small_batches(batches)):
+        for postings in _per_batch(batches, extract):
             salt = np.where(find(hot.value[0], postings.key) >= 0, postings.doc_id, 0)
             yield _packed(postings, scramble((postings.key + salt).view(np.uint64)).view(np.int64) % n_buckets)
 
@@ -64,11 +64,16 @@ def shared_postings(texts: DataFrame, extract: Extractor, bucket_postings: int =
     return buckets.applyInArrow(meet, f"doc_id long, position int, {_FACTS}, hot boolean")
 
 
+def _per_batch(batches: Iterator[pa.RecordBatch], extract: Extractor) -> Iterator[Postings]:
+    for batch in small_batches(batches, limit=BATCH_BYTES):
+        yield Postings(*map(np.concatenate, zip(*map(extract, small_batches([batch])))))
+
+
 def _hot_keys(texts: DataFrame, extract: Extractor) -> tuple[int, np.ndarray, dict[str, np.ndarray]]:
     """The number of all postings, the hot keys in ascending order, and what is known of them."""
 
     def note_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for postings in map(extract, small_batches(batches)):
+        for postings in _per_batch(batches, extract):
             repeated, starts, facts = _by_key(postings, np.empty(0, np.int64))
             noted = pa.record_batch({"key": repeated.key[starts], **facts})
             yield noted.filter(facts["n_postings"] >= _NOTED_REPEATS)

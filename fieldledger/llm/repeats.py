@@ -17,7 +17,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,25 +102,27 @@ class _Matcher:
         """How far a window reaches beyond its anchor. Further on, the next seed carries the match."""
         return self.min_words - self.anchor_words
 
-    def _winnow(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _winnow(self, words: Words, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first word of every window, and that of its anchor."""
         windows = np.flatnonzero(words.remaining() >= self.min_words)
-        if not len(windows):
-            return windows, windows
-        choices = sliding_window_view(words.gram_hashes(hashes, self.anchor_words), self.flank + 1)
-        return windows, windows + choices.argmin(axis=1)[windows]
+        # The lowest bits of a rank hold its place in the window, so the minimum says where it was found.
+        place_bits = (1 << self.flank.bit_length()) - 1
+        ranks = grams.astype(np.int32) & ~place_bits
+        least = ranks.copy()
+        for place in range(1, self.flank + 1):
+            np.minimum(least[:-place], ranks[place:] | place, out=least[:-place])
+        return windows, windows + (least[windows] & place_bits)
 
     def _excerpt_starts(self, stretches: np.ndarray) -> np.ndarray:
         return np.maximum(stretches * EXCERPT_WORDS - self.flank, 0)
 
     def anchors(self, batch: pa.RecordBatch) -> Postings:
         words = Words(batch["text"])
-        hashes = words.hashes()
-        _, picks = self._winnow(words, hashes)
+        grams = words.gram_hashes(words.hashes(), self.anchor_words)
+        _, picks = self._winnow(words, grams)
         anchors = picks[np.diff(picks, prepend=-1) != 0]
-        keys = words.gram_hashes(hashes, self.anchor_words)[anchors].view(np.int64)
         doc_ids = batch["doc_id"].to_numpy()[words.owners[anchors]]
-        return Postings(keys, doc_ids, words.positions(anchors).astype(np.int32))
+        return Postings(grams[anchors].view(np.int64), doc_ids, words.positions(anchors).astype(np.int32))
 
     def excerpts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -137,7 +138,7 @@ class _Matcher:
             words = Words(batch["text"])
             hashes = words.hashes()
             seeds, starts, ends = self._grow(words, hashes, batch["sources"])
-            windows, picks = self._winnow(words, hashes)
+            windows, picks = self._winnow(words, words.gram_hashes(hashes, self.anchor_words))
             settled = covered(len(words), starts, ends - self.min_words + 1)
             rest = windows[covered(len(words), seeds, seeds + 1)[picks] & ~settled[windows]]
             keys = words.gram_hashes(hashes, self.min_words)[rest].view(np.int64)

@@ -11,8 +11,10 @@ import pyarrow.compute as pc
 
 from fieldledger.llm.arrays import GOLDEN, bounds_of, owners_of, portions, ranges, scramble, tagged
 
-# Tasks work on about this much text at a time, which bounds their memory.
+# Tasks receive about this much text at a time, which bounds their memory.
 BATCH_BYTES = 2 << 20
+# They work through it in steps whose arrays fit a processor's cache.
+STEP_BYTES = 256 << 10
 
 
 def byte_class(pattern: bytes) -> bytes:
@@ -26,7 +28,7 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def small_batches(
-    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = BATCH_BYTES
+    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = STEP_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``limit`` bytes of text. A longer text stays whole."""
     for batch in batches:
@@ -107,8 +109,12 @@ class Words:
 
     def gram_hashes(self, hashes: np.ndarray, width: int) -> np.ndarray:
         """For each word, a hash of the ``width`` words that start with it, or of as many as its text has left."""
-        remaining, grams = self.remaining(), hashes.copy()
+        # Zeros after each text keep its grams from reaching into the next.
+        slots = np.arange(len(self)) + self.owners * (width - 1)
+        padded = np.zeros(len(self) + (len(self.counts) + 1) * (width - 1), np.uint64)
+        padded[slots] = hashes
+        grams = padded[: len(padded) - width + 1].copy()
         for ahead in range(1, width):
             grams *= GOLDEN
-            grams[:-ahead] += hashes[ahead:] * (remaining[:-ahead] > ahead)
-        return scramble(grams)
+            grams += padded[ahead : ahead + len(grams)]
+        return scramble(grams[slots])
