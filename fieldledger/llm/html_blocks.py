@@ -9,14 +9,17 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 LABEL_ATTRIBUTE = "data-main"
+# A block is described by about this many kinds of ancestor at most, however deep it lies.
+_MAX_ANCESTRY = 64
 
-# HTML elements that flow within a line, that have no end tag, and that show no text of the page.
+# HTML elements that flow within a line, that have no end tag, that show no text, and that a page may leave out.
 _INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp "
     "small span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set("button datalist iframe noscript script select style svg template textarea title".split())
+_OPTIONAL = {"html", "body"}
 # Start tags that end an open element without an end tag.
 _ENDED_BY = {
     "li": {"li"},
@@ -34,13 +37,16 @@ _ROLE_WORDS = {
     "notice": "alert alertdialog consent cookie cookies dialog disclaimer gdpr modal notice notification overlay popup",
     "form": "form login newsletter search signin signup subscribe subscription",
     "menu": "breadcrumb breadcrumbs crumbs menu menubar nav navbar navigation pager pagination skip toolbar topnav",
-    "side": "aside complementary popular rail recommended related share sharing side sidebar social tags trending widget",
+    "side": "aside complementary popular rail recommended related share sharing side sidebar social tags "
+    "trending widget",
     "footer": "bottom colophon contentinfo copyright foot footer legal",
     "header": "banner header masthead topbar",
     "content": "article content entry main post story",
 }
 _ROLE_OF_WORD = {word: role for role, words in _ROLE_WORDS.items() for word in words.split()}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names such as "has-sidebar" and "comments-open" say what is around an element or what it is about, not what it is.
+_CIRCUMSTANCE = re.compile(r"(?<!\S)(?:(?:has|no|with|without|tag|category)[-_]\S*|[a-z]+-(?:open|closed|free)(?!\S))")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # The standard parser refuses numeric references of thousands of digits, which stand for no character.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -77,10 +83,10 @@ class _Open(NamedTuple):
 
 
 def _role(tag: str, attributes: dict[str, str | None]) -> str | None:
-    if not attributes or tag in ("html", "body"):
+    if not attributes or tag in _OPTIONAL:
         return _ROLE_OF_WORD.get(tag)
     names = " ".join([tag, *(attributes.get(name) or "" for name in ("class", "id", "role"))])
-    roles = {_ROLE_OF_WORD.get(word.lower()) for word in _NAME_WORD.findall(names)}
+    roles = {_ROLE_OF_WORD.get(word.lower()) for word in _NAME_WORD.findall(_CIRCUMSTANCE.sub("", names))}
     return next((role for role in _ROLE_WORDS if role in roles), None)
 
 
@@ -162,21 +168,17 @@ def leaf_blocks(html: str | None) -> list[Block]:
     for element, text, link_chars in reader.runs:
         side = "inside" if element.in_densest else "before" if side == "before" else "after"
         region = "clutter" if element.in_clutter else element.nearest_role or ("outside" if has_content else "unmarked")
-        links = -(-3 * link_chars // len(text))
-        features = [
-            *element.ancestry,
+        traits = (
             f"tag={element.tag}",
-            f"nearest={element.nearest_role}",
-            f"region={region}",
-            f"region={region}&tag={element.tag}",
-            f"region={region}&densest={side}",
-            f"region={region}&links={links}",
+            f"densest={side}",
             f"densest={side}&tag={element.tag}",
-            f"links={links}",
+            f"links={-(-3 * link_chars // len(text))}",
             f"words={min((text.count(' ') + 1).bit_length(), 7)}",
             f"sentence={text[-1] in '.!?'}",
             f"copyright={'©' in text[:20]}",
-        ]
+        )
+        # A long sentence means one thing in an article and another in a comment, so traits are weighed per region.
+        features = [*element.ancestry, f"nearest={element.nearest_role}", *(f"{region}&{trait}" for trait in traits)]
         blocks.append(Block(text, features, previous in (element, element.parent), element.is_main))
         previous = element.parent
     return blocks
@@ -191,10 +193,11 @@ def _inherit_roles(page: _Reader) -> None:
     for element in page.elements[1:]:
         parent, role, marks = element.parent, element.role, set()
         # What holds the headline and most of the text is a wrapper, even if it is a form or is named after a sidebar.
-        if role not in (None, "content") and element.has_headline and 3 * element.n_chars > 2 * page.elements[0].n_chars:
+        is_wrapper = element.has_headline and 3 * element.n_chars > 2 * page.elements[0].n_chars
+        if is_wrapper and role not in (None, "content"):
             role = role if element.tag == "header" else None
-        elif len(parent.ancestry) < 64:
-            marks = {f"in={element.tag}", f"role={role}"}
+        elif element.tag not in _OPTIONAL and len(parent.ancestry) < _MAX_ANCESTRY:
+            marks = {f"in={element.tag}", f"role={role}"} - {"role=None"}
         element.ancestry = parent.ancestry if marks <= parent.ancestry else parent.ancestry | marks
         element.nearest_role = role or parent.nearest_role
         heads_article = role == "header" and element.has_headline and parent.nearest_role == "content"
@@ -202,13 +205,13 @@ def _inherit_roles(page: _Reader) -> None:
 
 
 def _mark_densest(page: _Reader) -> None:
-    """Find the element with the most unlinked text in its children and, at half weight, its grandchildren."""
-    weights = Counter()
+    """Find the container whose paragraphs hold the most unlinked text. Those one level deeper count half."""
+    weights, containers = Counter(), {element.parent for element in page.elements}
     for element, text, link_chars in page.runs:
         weight = (len(text) - link_chars) * (1e-6 if element.in_clutter else 1)
-        parent = element.parent or element
-        weights[parent] += weight
-        weights[parent.parent or parent] += weight / 2
+        holder = element if element in containers or element.tag == "td" else element.parent or element
+        weights[holder] += weight
+        weights[holder.parent or holder] += weight / 2
     densest = max(weights, key=weights.get, default=None)
     for element in page.elements:
         element.in_densest = element is densest or element.parent is not None and element.parent.in_densest
