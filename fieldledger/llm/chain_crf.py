@@ -69,7 +69,8 @@ class Chains:
 
         later, total = self._later, np.logaddexp(*(forward + backward).T)
         surplus = self._labels - np.exp(forward[:, 1] + backward[:, 1] - total)
-        pairs = -np.exp(forward[later - 1, :, None] + steps[later] + backward[later, None, :] - total[later, None, None])
+        through_pairs = forward[later - 1, :, None] + steps[later] + backward[later, None, :]
+        pairs = -np.exp(through_pairs - total[later, None, None])
         pairs[np.arange(len(later)), self._labels[later - 1], self._labels[later]] += 1
         by_kind = np.stack([pairs[self._kinds[later] == kind].sum(axis=0) for kind in (0, 1)])
         return np.bincount(self._features, surplus[self._blocks], len(weights)), by_kind

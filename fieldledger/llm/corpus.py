@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldledger.llm.words import BATCH_BYTES
+from fieldledger.operators.joins import source_bytes
 from fieldledger.sources.folders import Folder
 from fieldledger.sources.scratch import materialize
 
 # Up to this many 8-byte ids are broadcast, so that the texts they select aren't shuffled. More are joined.
 MAX_BROADCAST_IDS = 1_000_000
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,9 +32,9 @@ def in_fold(remainder: int, folds: int) -> Column:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal the rows out over all cores if they lie in fewer partitions. A large table is left where it is."""
+    """Deal the rows out over all cores if their files are too small to be split that far. A large table stays put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if source_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
 
 
 def for_python(rows: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldledger.llm.arrays import agreement, as_lists, owners_of, portions, ranges
+from fieldledger.llm.arrays import agreement, as_lists, portions, ranges
 from fieldledger.llm.corpus import identified_texts, one_row_per_id, without_ids
 from fieldledger.llm.suffix_array import SuffixArray
 from fieldledger.llm.words import BATCH_BYTES, LETTER_OR_DIGIT, Words, small_batches
@@ -148,5 +148,6 @@ class _Shard:
         for some in portions(high - low, len(self.index.order)):
             counts = high[some] - low[some]
             probes, suffixes = np.repeat(occurring[some], counts), self.index.order[ranges(low[some], counts)]
-            is_start = (self.items.positions(probes) == 0) | (self.query[probes - 1] != self.index.symbols[suffixes - 1])
+            differs_before = self.query[probes - 1] != self.index.symbols[suffixes - 1]
+            is_start = (self.items.positions(probes) == 0) | differs_before
             yield np.stack((probes[is_start], suffixes[is_start]))

@@ -107,7 +107,8 @@ class _Join:
 
     def _in_blocks(self, members: DataFrame) -> DataFrame:
         hub = F.min_by("doc_id", F.struct(F.col("n_shingles") - F.col("reach"), "doc_id"))
-        cells = members.groupBy("cell").agg(hub.alias("hub"), self._n_blocks().alias("n_blocks"), F.count("*").alias("n"))
+        facts = hub.alias("hub"), self._n_blocks().alias("n_blocks"), F.count("*").alias("n")
+        cells = members.groupBy("cell").agg(*facts)
         members = attach(members, materialize(cells.where("n > 1").drop("n")), "cell", "inner", "doc_id")
         return materialize(members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks")).drop("reach"))
 

@@ -67,7 +67,7 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut out passages of 13 words or more that an earlier document has, and report a digest of what is left."""
     cut = remove_repeats(read_table(spark, data_dir, "documents"))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "repeats")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def search_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def find_benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     n_items, digest = F.size("item_ids").cast("long"), F.sha2(F.array_join("item_ids", ","), 256)
     return found.select(
-        "doc_id", "n_words", "n_hit", n_items.alias("n_items"), digest.alias("items_sha256"), "contaminated", "matches"
+        "doc_id", "n_words", "n_hit", n_items.alias("n_items"), digest.alias("items_sha256"), "contaminated"
     )
 
 

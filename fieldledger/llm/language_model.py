@@ -60,13 +60,14 @@ def score_documents(
     pieces, log_weights = _fit(words.where("n_train > 0"), vocabulary, n_words, n_ends, adaptation_steps)
     sums = _sum_per_document(texts, _score_words(words, pieces, log_weights), broadcast_words)
     length = F.col("n_words") + 1
+    base_score = F.col("log_counts") + math.log10(n_ends + 1) - length * math.log10(n_tokens + n_types + 1)
     return sums.select(
         "doc_id",
         "held_out",
         length.alias("n_tokens"),
         (F.col("n_known") + int(n_ends > 0)).alias("n_known"),
         F.lit(n_tokens).cast("long").alias("train_tokens"),
-        (F.col("log_counts") + math.log10(n_ends + 1) - length * math.log10(n_tokens + n_types + 1)).alias("base_score"),
+        base_score.alias("base_score"),
         ((F.col("log_marginal") + float(log_weights[-1])) / math.log(10)).alias("score"),
     )
 
@@ -77,7 +78,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coded = words.strings().dictionary_encode()
         numbers, trains = coded.indices.to_numpy(), ~batch["held_out"].to_numpy(zero_copy_only=False)
         n_train = np.bincount(numbers[trains[words.owners]], minlength=len(coded.dictionary))
-        yield pa.record_batch({"word": coded.dictionary.cast(pa.string()), "n_train": n_train, "n_all": np.bincount(numbers)})
+        distinct = coded.dictionary.cast(pa.string())
+        yield pa.record_batch({"word": distinct, "n_train": n_train, "n_all": np.bincount(numbers)})
 
 
 def _fit(
@@ -114,9 +116,9 @@ def _score_words(words: DataFrame, pieces: Pieces, log_weights: np.ndarray) -> D
         for batch in small_batches(batches, "word", _LATTICE_BYTES):
             keys = Words(batch["word"]).hashes().view(np.int64)
             marginals = Lattice(pieces, batch["word"]).log_marginals(log_weights)
-            yield pa.record_batch({"key": keys, "n_train": batch["n_train"], "log_marginal": marginals, "n_all": batch["n_all"]})
+            yield batch.set_column(0, "key", pa.array(keys)).append_column("log_marginal", pa.array(marginals))
 
-    return materialize(words.mapInArrow(score, "key long, n_train long, log_marginal double, n_all long"))
+    return materialize(words.mapInArrow(score, "key long, n_train long, n_all long, log_marginal double"))
 
 
 def _commonest(scored: DataFrame, most: int) -> list[np.ndarray]:
@@ -155,7 +157,9 @@ def _sum_per_document(texts: DataFrame, scored: DataFrame, broadcast_words: int)
     sums = "n_words long, n_known long, log_counts double, log_marginal double"
     partial = materialize(texts.mapInArrow(look_up, f"doc_id long, held_out boolean, {sums}, rare array<long>"))
     rare = partial.select("doc_id", F.explode("rare").alias("key")).join(scored, "key")
-    rare = rare.selectExpr("doc_id", "bigint(n_train > 0) AS n_known", "log10(n_train + 1) AS log_counts", "log_marginal")
+    rare = rare.selectExpr(
+        "doc_id", "bigint(n_train > 0) AS n_known", "log10(n_train + 1) AS log_counts", "log_marginal"
+    )
     totals = (F.sum(name).alias(name) for name in ("n_words", "n_known", "log_counts", "log_marginal"))
     parts = partial.drop("rare").unionByName(rare, allowMissingColumns=True)
     return parts.groupBy("doc_id").agg(F.max("held_out").alias("held_out"), *totals)

@@ -45,7 +45,8 @@ class Recipe:
         named = [source for sources in self.sources.values() for source in sources]
         if len(named) != len(set(named)):
             raise ValueError("A source can be in one domain only")
-        weights = [weight for level in (self.domains, self.languages, *self.sources.values()) for weight in level.values()]
+        levels = self.domains, self.languages, *self.sources.values()
+        weights = [weight for level in levels for weight in level.values()]
         if min([*weights, self.tokens or 0]) < 0 or self.max_epochs < 1:
             raise ValueError("Weights and tokens can't be negative, and there must be an epoch")
 

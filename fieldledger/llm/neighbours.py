@@ -25,10 +25,14 @@ BLOCK_VALUES = 1 << 21
 _TILE_QUERIES, _TILE_CANDIDATES = 256, 4096
 _RESULT_ROWS = 10_000
 _NEIGHBOURS = pa.schema({"query_id": pa.int64(), "rank": pa.int32(), "vec_id": pa.int64(), "score": pa.float64()})
-_SHORT_LISTS = pa.schema({"query_id": pa.int64(), "found": pa.list_(pa.struct({"score": pa.float64(), "vec_id": pa.int64()}))})
+_SHORT_LISTS = pa.schema(
+    {"query_id": pa.int64(), "found": pa.list_(pa.struct({"score": pa.float64(), "vec_id": pa.int64()}))}
+)
 
 
-def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 20, block_values: int = BLOCK_VALUES) -> DataFrame:
+def nearest_neighbours(
+    queries: DataFrame, vectors: DataFrame, k: int = 20, block_values: int = BLOCK_VALUES
+) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` largest inner products, ties going to the smaller id.
 
     Both tables have ``vec_id`` and ``embedding``, and other columns are ignored. A query's candidates are the vectors
@@ -42,7 +46,8 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 20, bloc
     queries, vectors = _usable(queries), _usable(vectors)
     n_rows = _n_blocks(queries, block_values)
     n_columns = max(_n_blocks(vectors, block_values), vectors.sparkSession.sparkContext.defaultParallelism // n_rows)
-    blocks = _dealt(queries, "row", n_rows, "column", n_columns).cogroup(_dealt(vectors, "column", n_columns, "row", n_rows))
+    query_blocks = _dealt(queries, "row", n_rows, "column", n_columns)
+    blocks = query_blocks.cogroup(_dealt(vectors, "column", n_columns, "row", n_rows))
     short_lists = blocks.applyInArrow(
         lambda asking, offered: _search_block(asking, offered, k),
         "query_id long, found array<struct<score: double, vec_id: long>>",
@@ -95,7 +100,8 @@ class _Coded:
 
 def _matrix(rows: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
     rows = rows.filter(pc.equal(pc.list_value_length(rows["embedding"]), length)).sort_by("vec_id")
-    return rows["vec_id"].to_numpy(), pc.list_flatten(rows["embedding"]).to_numpy().astype(np.float64).reshape(-1, length)
+    values = pc.list_flatten(rows["embedding"]).to_numpy().astype(np.float64)
+    return rows["vec_id"].to_numpy(), values.reshape(-1, length)
 
 
 def _contenders(ids: np.ndarray, values: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -112,7 +118,8 @@ def _search_block(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
         offered = _Coded.tiles(*_contenders(*_matrix(vectors, length), k), _TILE_CANDIDATES)
         for asking in _Coded.tiles(*_matrix(queries, length), _TILE_QUERIES):
             rows, scores, ids = _search_tiles(asking, offered, k)
-            lists.append(pa.record_batch([asking.ids, as_lists(rows, len(asking.ids), score=scores, vec_id=ids)], _SHORT_LISTS))
+            found = as_lists(rows, len(asking.ids), score=scores, vec_id=ids)
+            lists.append(pa.record_batch([asking.ids, found], _SHORT_LISTS))
     return pa.Table.from_batches(lists, _SHORT_LISTS)
 
 

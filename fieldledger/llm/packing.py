@@ -28,7 +28,9 @@ _SEQUENCES = (
 )
 
 
-def pack_documents(docs: DataFrame, tokenizer: Tokenizer, length: int = 2048, pool_tokens: int = POOL_TOKENS) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer: Tokenizer, length: int = 2048, pool_tokens: int = POOL_TOKENS
+) -> DataFrame:
     """One row per sequence of ``length`` ids, identified by ``shard`` and ``sequence``.
 
     ``input_ids`` holds little-endian integers of the tokenizer's ``id_type``. Every document ends with its
@@ -50,7 +52,7 @@ def pack_documents(docs: DataFrame, tokenizer: Tokenizer, length: int = 2048, po
                 yield pa.record_batch({"shard": np.full(len(numbers), shard, np.int32), "sequence": numbers, **rows})
                 n_done += len(numbers)
 
-    texts = docs.where(F.col("text") != "").select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    texts = docs.where("text != ''").select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     return for_python(texts).mapInArrow(pack, _SEQUENCES)
 
 
@@ -153,4 +155,5 @@ def _padded(values: np.ndarray, counts: np.ndarray, length: int, padding: int) -
     """The bytes of each row of a matrix that has ``counts`` of the values in its rows, and padding after them."""
     matrix = np.full((len(counts), length), padding, values.dtype)
     matrix[np.arange(length) < counts[:, None]] = values
-    return pa.Array.from_buffers(pa.binary(matrix[0].nbytes), len(counts), [None, pa.py_buffer(matrix)]).cast(pa.binary())
+    rows = pa.Array.from_buffers(pa.binary(matrix[0].nbytes), len(counts), [None, pa.py_buffer(matrix)])
+    return rows.cast(pa.binary())

@@ -25,7 +25,8 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
     """
     texts = identified_texts(docs)
     known = labels.select("doc_id", "quality").where("quality IN (0, 1)").join(texts, "doc_id", "left_semi")
-    sample = known.groupBy("doc_id").agg(F.min("quality").alias("quality")).orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    verdicts = known.groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    sample = verdicts.orderBy(F.xxhash64("doc_id")).limit(max_rows)
     measured = texts.join(F.broadcast(sample), "doc_id").withColumn("statistics", text_statistics("text"))
     table = measured.select("doc_id", "quality", "statistics.*").toArrow().sort_by("doc_id")
     return fit_rules({name: table[name].to_numpy() for name in STATISTICS}, table["quality"].to_numpy())

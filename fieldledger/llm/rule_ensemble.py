@@ -83,7 +83,9 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def _tree_paths(statistics: dict[str, np.ndarray], labels: np.ndarray, prior: float, trees: int, depth: int) -> list[Rule]:
+def _tree_paths(
+    statistics: dict[str, np.ndarray], labels: np.ndarray, prior: float, trees: int, depth: int
+) -> list[Rule]:
     """The paths of Newton-boosted trees, each grown on a random half of the statistics."""
     cuts = {name: _cuts(values) for name, values in statistics.items()}
     bins = {name: np.searchsorted(cuts[name], values) for name, values in statistics.items()}

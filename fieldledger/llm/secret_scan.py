@@ -99,7 +99,8 @@ def peak_entropy(candidate: str, alphabet: Alphabet) -> str:
     lowest = "IF(move.leaves = 0, total, least(state.lowest, total))"
     step = _let("total", total, f"struct({counts} AS counts, total AS total, {lowest} AS lowest)")
     empty = f"struct(array_repeat(0, {size + 1}) AS counts, 0D AS total, 0D AS lowest)"
-    return f"log2({window}) - aggregate({_let('codes', codes, moves)}, {empty}, (state, move) -> {step}).lowest / {window}"
+    slid = f"aggregate({_let('codes', codes, moves)}, {empty}, (state, move) -> {step})"
+    return f"log2({window}) - {slid}.lowest / {window}"
 
 
 def _shaped(shape: Shape) -> str:

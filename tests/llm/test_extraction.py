@@ -20,7 +20,11 @@ def made_up_page(seed: int) -> tuple[str, str]:
     advert = f'<div class="ad" data-main="0">{texts[0]}</div>' * random.randint(0, 1)
     tag = random.choice(["article", "main", 'div class="post"'])
     article = f"<{tag} data-main><h1>{head}</h1>{first}{advert}{''.join(paragraphs)}</{tag.split()[0]}>"
-    clutter = ['<nav><a href="/">Home</a></nav>', f"<aside><p>{texts[1]}</aside>", f'<div id="comments"><p>{texts[2]}</div>']
+    clutter = [
+        '<nav><a href="/">Home</a></nav>',
+        f"<aside><p>{texts[1]}</aside>",
+        f'<div id="comments"><p>{texts[2]}</div>',
+    ]
     return "".join(random.sample([article, *clutter], 4)) + f"<footer>{texts[3]}", " ".join([head, *texts[4:]])
 
 
@@ -49,7 +53,10 @@ def test_empty_tables(spark, model):
 @pytest.mark.parametrize(
     ("html", "texts"),
     [
-        ("<p>un<b>bro</b>ken &amp;amp; &#233;&lt;i&gt;\n\t x<br>y<p><b>two<p>three", ["unbroken &amp; é<i> x y", "two", "three"]),
+        (
+            "<p>un<b>bro</b>ken &amp;amp; &#233;&lt;i&gt;\n\t x<br>y<p><b>two<p>three",
+            ["unbroken &amp; é<i> x y", "two", "three"],
+        ),
         ('<head><title>t</title><script>"</p>"</script><style>p{}</style><body>a<!-- b -->c', ["ac"]),
         ("<div>a<div>b</div>c</div></span><ul><li>d<li>e</ul>", ["a", "b", "c", "d", "e"]),
         ('<p>a<script>x</script>b<span hidden>c</span><div style="display: none">d</div>', ["ab"]),

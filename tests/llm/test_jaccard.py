@@ -49,7 +49,9 @@ def test_pairs_are_all_links_between_different_sets(spark):
     pairs, membership = similar_pairs(documents(spark, ROWS), Similarity(groups=8, block_shingles=2_000))
     set_ids = {a: min(b for b in SETS if SETS[b] == SETS[a]) if SETS[a] else a for a in SETS}
     assert {row.doc_id: row.set_id for row in membership.collect()} == set_ids
-    wanted = [(a, b, n, n / len(SETS[a] | SETS[b])) for (a, b), n in LINKS.items() if (set_ids[a], set_ids[b]) == (a, b)]
+    wanted = [
+        (a, b, n, n / len(SETS[a] | SETS[b])) for (a, b), n in LINKS.items() if (set_ids[a], set_ids[b]) == (a, b)
+    ]
     assert sorted(pairs.collect()) == sorted(wanted)
 
 

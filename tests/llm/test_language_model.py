@@ -39,7 +39,9 @@ def test_the_lattice_sums_over_every_segmentation():
 
 def test_a_very_long_word_does_not_underflow():
     lattice = Lattice(Pieces.of(list(CHANCES)), pa.array(["b" * 70_000]))
-    assert lattice.log_marginals(np.log(list(CHANCES.values()))) == pytest.approx([math.log(0.2) + 70_000 * math.log(0.1)])
+    assert lattice.log_marginals(np.log(list(CHANCES.values()))) == pytest.approx(
+        [math.log(0.2) + 70_000 * math.log(0.1)]
+    )
 
 
 def test_scores_follow_their_formulas_for_broadcast_and_joined_words_alike(spark):

@@ -53,10 +53,14 @@ def test_the_written_matrices_hold_every_token_of_every_row(spark, tokenizer, ou
         spans, padding = list(pairwise(row["cu_seqlens"])), 64 - row["n_tokens"]
         assert positions == [at for start, end in spans for at in range(end - start)] + [0] * padding
         assert ids[row["n_tokens"] :] == [tokenizer.end_id] * padding
-        pieces.update((*part.values(), *ids[start:end]) for part, (start, end) in zip(row["segments"], spans, strict=True))
+        pieces.update(
+            (*part.values(), *ids[start:end]) for part, (start, end) in zip(row["segments"], spans, strict=True)
+        )
 
     encoded = [(doc_id, [*tokenizer.encoding.encode_ordinary(text), tokenizer.end_id]) for doc_id, text in rows if text]
-    assert pieces == Counter((doc_id, at, *ids[at : at + 64]) for doc_id, ids in encoded for at in range(0, len(ids), 64))
+    assert pieces == Counter(
+        (doc_id, at, *ids[at : at + 64]) for doc_id, ids in encoded for at in range(0, len(ids), 64)
+    )
     assert len(table.group_by(["shard", "sequence"]).aggregate([])) == len(table)
     assert sum(64 - n_tokens for n_tokens in table["n_tokens"].to_pylist()) < 2_000
 

@@ -21,7 +21,9 @@ def made_up_text(random: Random, is_good: bool) -> str:
 
 def chances(model, statistics: dict) -> np.ndarray:
     applying = (np.all([part.holds(statistics) for part in rule], axis=0) for rule in model.weights)
-    return 1 / (1 + np.exp(-model.intercept - sum(rows * weight for rows, weight in zip(applying, model.weights.values()))))
+    return 1 / (1 + np.exp(
+        -model.intercept - sum(rows * weight for rows, weight in zip(applying, model.weights.values()))
+    ))
 
 
 @pytest.fixture(scope="module")

@@ -10,7 +10,9 @@ from tests.llm.corpora import awkward_rows, by_id, documents, edited, prose, run
 def corpus() -> list[tuple]:
     random = Random(2)
     passage, long = prose(random, 150), prose(random, 20_000)
-    texts = [prose(random, 9) + edited(random, passage, 6)[random.randrange(99) :] + prose(random, 9) for _ in range(40)]
+    texts = [
+        prose(random, 9) + edited(random, passage, 6)[random.randrange(99) :] + prose(random, 9) for _ in range(40)
+    ]
     texts += [prose(random, random.randint(10, 300), vocabulary=2) for _ in range(25)]
     texts += [long, long[700:712], long[900:913], long[5_000:15_000], [word.upper() for word in long[:40]]]
     return awkward_rows([" ".join(text) for text in texts] + ["\n".join(prose(random, 20) * 3)])
