@@ -1,19 +1,24 @@
 -- How many words of each document lie in 13 consecutive words of a benchmark item, or in a whole shorter item.
-WITH docs AS (
-    SELECT doc_id, regexp_extract_all(folded_text, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM @document_words
+WITH texts AS (
+    SELECT doc_id, NULL AS item_id, text FROM documents UNION ALL SELECT NULL, item_id, text FROM benchmark
 ),
-items AS (
-    SELECT item_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folded_text,
-        regexp_extract_all(folded_text, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words, least(len(words), 13) AS width
-    FROM benchmark
+split AS MATERIALIZED (
+    SELECT doc_id, item_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words FROM texts
 ),
+docs AS (SELECT doc_id, words FROM split WHERE doc_id IS NOT NULL),
+items AS (SELECT item_id, words, least(len(words), 13) AS width FROM split WHERE doc_id IS NULL AND width > 0),
 windows AS (
     SELECT item_id, width, array_to_string(words[n:n + width - 1], ' ') AS passage
-    FROM items, unnest(generate_series(1, len(words) - width + 1)) AS starts(n) WHERE width > 0
+    FROM items, unnest(generate_series(1, len(words) - width + 1)) AS starts(n)
 ),
 runs AS (
-    SELECT doc_id, n, array_to_string(words[n:n + width - 1], ' ') AS passage
-    FROM docs, (SELECT DISTINCT width FROM windows), unnest(generate_series(1, len(words) - width + 1)) AS starts(n)
+    SELECT doc_id, n, string_agg(word, ' ')
+        OVER (PARTITION BY doc_id, width ORDER BY n ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING) AS passage
+    FROM (SELECT doc_id, generate_subscripts(words, 1) AS n, unnest(words) AS word FROM docs),
+        (SELECT DISTINCT width FROM items)
 ),
 hits AS (
     SELECT doc_id, item_id::text AS item, unnest(range(n, n + width)) AS place FROM runs JOIN windows USING (passage)

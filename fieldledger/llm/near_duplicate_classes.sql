@@ -1,7 +1,8 @@
 -- Each document with the smallest id that a chain of 75% similar sets of five-word shingles leads to.
 WITH RECURSIVE shingles AS (
-    SELECT DISTINCT doc_id, array_to_string(folded[n:n + 4], ' ') AS shingle
-    FROM @document_words, unnest(generate_series(1, greatest(len(folded) - 4, least(len(folded), 1)))) AS starts(n)
+    SELECT DISTINCT doc_id, string_agg(translate(word, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ' ')
+        OVER (PARTITION BY doc_id ORDER BY n ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    FROM @document_words QUALIFY n = 1 OR n + 4 <= n_words
 ),
 sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
 links AS MATERIALIZED (

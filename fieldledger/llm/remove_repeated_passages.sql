@@ -1,12 +1,14 @@
 -- What is left of each document without the windows of 13 words that an earlier document has.
-WITH windows AS (
-    SELECT doc_id, n, min(doc_id) OVER (PARTITION BY array_to_string(words[n:n + 12], ' ')) AS first_doc
-    FROM @document_words, unnest(generate_series(1, len(words) - 12)) AS starts(n)
+WITH placed AS MATERIALIZED @document_words,
+passages AS (
+    SELECT doc_id, n,
+        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY n ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS passage
+    FROM placed QUALIFY n + 12 <= n_words
 ),
+windows AS (SELECT doc_id, n, min(doc_id) OVER (PARTITION BY passage) AS first_doc FROM passages),
 removed AS (
     SELECT DISTINCT doc_id, unnest(generate_series(n, n + 12)) AS n, true AS goes FROM windows WHERE first_doc < doc_id
-),
-placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS n FROM @document_words)
+)
 SELECT doc_id, count(word) AS n_words, count(goes) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY n) FILTER (goes IS NULL), '')) AS kept_sha256
 FROM documents LEFT JOIN placed USING (doc_id) LEFT JOIN removed USING (doc_id, n)

@@ -1,11 +1,11 @@
 -- The 20 largest inner products of every twentieth vector.
 WITH usable AS (
     SELECT vec_id, embedding::double[] AS vector FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding) AND len(list_filter(embedding, x -> x != 0)) > 0
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x != 0]) > 0
 ),
 products AS (
     SELECT q.vec_id AS query_id, c.vec_id,
-        list_reduce(list_transform(list_zip(q.vector, c.vector), pair -> pair[1] * pair[2]), (a, b) -> a + b) AS score
+        list_reduce([pair[1] * pair[2] FOR pair IN list_zip(q.vector, c.vector)], lambda a, b: a + b) AS score
     FROM usable q JOIN usable c ON q.vec_id != c.vec_id AND len(q.vector) = len(c.vector)
     WHERE q.vec_id % 20 = 0
 )
