@@ -35,17 +35,21 @@ def train(transects: DataFrame, model_dir: str) -> None:
         cells.agg(F.expr("min(fid) AS fid"), F.expr("sum(effectif) AS counted"), F.expr("double(count(*)) AS expected"))
     )
     mean = (model / "overall").write(cells.selectExpr(_RATIO)).first().ratio
-    cells = cells.withColumn("expected", F.col("expected") * mean)
-    for factor in FACTORS:
-        cells = _scaled(cells, (model / factor).write(cells.groupBy(factor).agg(F.expr(_RATIO))), factor)
+    scaled = cells.withColumn("expected", F.col("expected") * mean)
+    *earlier, last = FACTORS
+    for factor in earlier:
+        scaled = _scaled(scaled, (model / factor).write(scaled.groupBy(factor).agg(F.expr(_RATIO))), factor, scaled)
+        scaled = materialize(scaled.drop(factor))
+    (model / last).write(scaled.groupBy(last).agg(F.expr(_RATIO)))
 
 
 def score(transects: DataFrame, model_dir: str, *keep: str) -> DataFrame:
     """``fid``, the columns to keep and ``expected_count``, by the saved model."""
     read = transects.sparkSession.read.parquet
-    rows = _levels(transects, *keep).withColumn("expected", F.lit(read(f"{model_dir}/overall").first().ratio))
+    levels = _levels(transects, *keep)
+    rows = levels.withColumn("expected", F.lit(read(f"{model_dir}/overall").first().ratio))
     for factor in FACTORS:
-        rows = _scaled(rows, read(f"{model_dir}/{factor}"), factor)
+        rows = _scaled(rows, read(f"{model_dir}/{factor}"), factor, levels)
     return rows.select("fid", *keep, F.col("expected").alias("expected_count"))
 
 
@@ -53,5 +57,6 @@ def _levels(transects: DataFrame, *keep: str) -> DataFrame:
     return transects.selectExpr("fid", *keep, *(f"{value} AS {name}" for name, value in FACTORS.items()))
 
 
-def _scaled(rows: DataFrame, ratios: DataFrame, factor: str) -> DataFrame:
-    return attach(rows, ratios, factor).withColumn("expected", F.expr("expected * coalesce(ratio, 1)")).drop("ratio")
+def _scaled(rows: DataFrame, ratios: DataFrame, factor: str, like: DataFrame) -> DataFrame:
+    rated = attach(rows, ratios, factor, like=like)
+    return rated.withColumn("expected", F.expr("expected * coalesce(ratio, 1)")).drop("ratio")

@@ -26,7 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         rank_a, rank_b = f"xxhash64(a, {number // 2})", f"xxhash64(b, {number // 2})"
         first = f"min_by(IF({rank_a} < {rank_b}, a, b), least({rank_a}, {rank_b})) AS component"
         merges.append(materialize(ends.groupBy("node").agg(F.expr(first))))
-        links = materialize(_undirected(relabel(relabel(links, "a", merges[-1], "b"), "b", merges[-1], "a")))
+        half_merged = relabel(links, "a", merges[-1], "b")
+        links = materialize(_undirected(relabel(half_merged, "b", merges[-1], "a", like=links)))
         if links.isEmpty():
             break
 
@@ -36,9 +37,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     return materialize(components)
 
 
-def relabel(rows: DataFrame, column: str, components: DataFrame, spread_by: str) -> DataFrame:
+def relabel(
+    rows: DataFrame, column: str, components: DataFrame, spread_by: str, like: DataFrame | None = None
+) -> DataFrame:
     """Replace each node in ``column`` by its component. A node without one stands for itself."""
-    joined = attach(rows, components.toDF(column, "_component"), column, spread_by=spread_by)
+    joined = attach(rows, components.toDF(column, "_component"), column, spread_by=spread_by, like=like)
     return joined.withColumn(column, F.coalesce("_component", column)).select(*rows.columns)
 
 

@@ -7,8 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Lists of people, taxa, terms and sites are broadcast while their files are no larger than this.
-LIST_BROADCAST_BYTES = 32 * 1024 * 1024
+from fieldledger.functions.shapes import vertex_count
+from fieldledger.sources.scratch import materialize
+
+# Up to this size of its files, a list of people, taxa, terms or sites is joined without looking for hot keys.
+SHORT_LIST_BYTES = 32 * 1024 * 1024
+# What one vertex takes in memory. In a file, shapes that repeat take almost nothing.
+_VERTEX_BYTES = 32
 
 # A key is hot from about this many rows on. Hot keys are spotted in a sample, and only the largest are
 # salted: any other key has under 1/MAX_HOT_KEYS of the rows. This affects speed, never the result.
@@ -29,43 +34,77 @@ def source_bytes(table: DataFrame) -> int:
     return sum(int(leaves.apply(position).stats().sizeInBytes()) for position in range(leaves.size()))
 
 
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether the files behind a DataFrame are within the session's broadcast threshold."""
-    return source_bytes(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return source_bytes(table) <= _broadcast_limit(table)
+
+
+def _has_bulky_shapes(table: DataFrame) -> bool:
+    """Whether a table's shapes, once decoded, exceed the session's broadcast threshold."""
+    shapes = [name for name, kind in table.dtypes if kind.startswith("struct<type:string,srid:int,pieces:")]
+    vertices = table.agg(*(F.sum(vertex_count(name)) for name in shapes)).first() if shapes else ()
+    return sum(filter(None, vertices)) * _VERTEX_BYTES > max(_broadcast_limit(table), 0)
 
 
 def look_up(
     rows: DataFrame, entries: DataFrame, on: str | Sequence[str], how: str = "left", spread_by: str = "fid"
 ) -> DataFrame:
-    """Join rows to a list that doesn't grow with them. A list too large to broadcast goes through ``attach``."""
-    if source_bytes(entries) <= LIST_BROADCAST_BYTES:
-        return rows.join(F.broadcast(entries), _names(on), how)
-    return attach(rows, entries, on, how, spread_by)
+    """Join rows to a list that doesn't grow with them. A long list goes through ``attach``.
+
+    No broadcast is forced. Spark broadcasts the list within the session's threshold, and else splits skewed partitions.
+    """
+    if source_bytes(entries) > SHORT_LIST_BYTES or _has_bulky_shapes(entries):
+        return attach(rows, entries, on, how, spread_by)
+    return rows.join(entries, _names(on), how)
 
 
 def attach(
-    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "left", spread_by: str = "fid"
+    rows: DataFrame,
+    other: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    spread_by: str = "fid",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows, whose key may be hot or mostly null, to a table of any size that has few rows per key.
 
-    ``other`` is broadcast if its files are within the session's broadcast threshold; materialize it first
-    if it is much larger or smaller than what it is computed from. Otherwise this is a ``salted_join``.
+    Spark is left to broadcast ``other`` if both its files and its decoded shapes are within the session's threshold;
+    materialize it first if it is much larger or smaller than what it is computed from. Otherwise this is a
+    ``salted_join``.
     """
     if is_small(other):
-        return rows.join(F.broadcast(other), _names(on), how)
-    return salted_join(rows, other, on, how, spread_by)
+        if not _has_bulky_shapes(other):
+            return rows.join(other, _names(on), how)
+        other = other.hint("merge")
+    return salted_join(rows, other, on, how, spread_by, like)
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "left", spread_by: str = "fid"
+    rows: DataFrame,
+    other: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    spread_by: str = "fid",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffled join in which no task gets all rows of a hot key.
 
     Those rows are dealt out by their ``spread_by`` column over as many salts as their number calls for,
     and the key's rows of ``other`` are copied to each. ``how`` is inner, left, left_semi or left_anti.
+
+    Hot keys are looked for in ``like``, such as the table that a chain of joins starts from, or else in the rows.
+    Rows that come from a join are then saved first, so that looking never computes a join twice.
     """
     keys = _names(on)
-    salts = None if spread_by in keys or is_small(rows) else _salts_per_key(rows, keys)
+    if spread_by in keys or is_small(rows):
+        return rows.join(other, keys, how)
+    if like is None and _comes_from_join(rows):
+        rows = materialize(rows)
+    salts = _salts_per_key(rows if like is None else like, keys)
     if salts is None:
         return rows.join(other, keys, how)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
@@ -73,6 +112,10 @@ def salted_join(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _comes_from_join(table: DataFrame) -> bool:
+    return "Join " in table._jdf.queryExecution().analyzed().toString()
+
+
 def _salts_per_key(rows: DataFrame, keys: list[str]) -> Column | None:
     """One salt per sampled row for a hot key, and one in all for any other; None if no key is hot."""
     code = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"

@@ -48,7 +48,7 @@ def plan_of(table) -> str:
     ],
 )
 def test_salted_joins_give_the_same_result(spark, awkward, as_if_large, plans, monkeypatch, name):
-    for setting, value in {"LIST_BROADCAST_BYTES": 0, "HOT_KEY_SAMPLE": 1.0, "HOT_KEY_ROWS": 3}.items():
+    for setting, value in {"SHORT_LIST_BYTES": 0, "HOT_KEY_SAMPLE": 1.0, "HOT_KEY_ROWS": 3}.items():
         monkeypatch.setattr(joins, setting, value)
     result = JOBS[name](spark, awkward)
     assert_same_rows(rows_of(result), defined_rows(awkward, name))
