@@ -16,6 +16,10 @@ LOSSLESS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:
 
 SMALL_INTEGER = "(0|[1-9][0-9]{0,17})"
 _UNESCAPED_STRING = r'"([^"\\\x00-\x1f]*)"'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# A string, a list of plain values, a run of other text, or one bracket or comma.
+_TOKEN = _STRING + r'|\[[^\[\]{}"]*+\]|[^"\[\]{},]++|.'
+_SEAL = "_seal"
 
 
 def json_object(*fields: Column | str) -> Column:
@@ -29,13 +33,18 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _parsed(text: Column | str, data_type: str) -> Column:
-    # Spark's parser stops after the first value. Inside a list, whatever trails that value shows up.
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{data_type}>", STRICT)
-    return _with(listed, lambda values: F.when(F.array_size(values) == 1, values[0]))
+    """Spark's parser ignores what trails a value, so it is made to read on to a seal that the text can't contain."""
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
+
+    def unsealed(values: Column) -> Column:
+        return F.when(F.get(values, 1)[_SEAL] == seal, values[0])
+
+    return _with(F.from_json(sealed, f"array<{data_type}>", STRICT), unsealed)
 
 
 def _value(text: Column | str, key: str, data_type: str) -> Column:
-    return _parsed(text, f"struct<`{key}`: {data_type}>")[key]
+    return _parsed(text, f"struct<`{key}`: {data_type}, {_SEAL}: string>")[key]
 
 
 def _only_if(value: Column, data_type: str) -> Column:
@@ -61,10 +70,15 @@ def string_at(text: str, key: str) -> Column:
     return F.when(F.col(text).rlike(lone), F.regexp_extract(text, lone, 1)).otherwise(parsed)
 
 
-def integers_at(text: Column | str, key: str) -> Column:
+def integers_at(text: str, key: str) -> Column:
     """The distinct JSON integers in the key's array; null if it holds no array."""
+    lone = lone_key(key, rf"\[({SMALL_INTEGER}(?:, ?{SMALL_INTEGER})*+)\]")
+    plain = F.split(F.regexp_extract(text, lone, 1), ",").cast("array<bigint>")
     elements = F.try_variant_get(_value(text, key, "variant"), "$", "array<variant>")
-    return F.array_distinct(F.array_compact(F.transform(elements, lambda value: _only_if(value, "BIGINT"))))
+    mixed = F.array_compact(F.transform(elements, lambda value: _only_if(value, "BIGINT")))
+    # A variant has a size limit, which a list of nothing but integers doesn't.
+    parsed = F.coalesce(mixed, F.array_compact(_value(text, key, "array<bigint>")))
+    return F.array_distinct(F.when(F.col(text).rlike(lone), plain).otherwise(parsed))
 
 
 def top_level_keys(text: Column | str) -> Column:
@@ -72,14 +86,38 @@ def top_level_keys(text: Column | str) -> Column:
     return F.coalesce(F.array_distinct(F.map_keys(_parsed(text, "map<string, string>"))), F.array())
 
 
-def without_keys(text: Column | str, keys: Sequence[str]) -> Column:
-    """The object without these top-level keys. Text that has none of them is returned as it is."""
+def _members(text: Column | str) -> Column:
+    """The ``"key": value`` members of a valid object, each exactly as it is written."""
+
+    def state(depth: Column, position: Column, cuts: Column) -> Column:
+        return F.struct(depth.alias("depth"), position.alias("position"), cuts.alias("cuts"))
+
+    def step(before: Column, token: Column) -> Column:
+        depth = before.depth + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        position = before.position + F.length(token)
+        separates = (depth + before.depth == 1) | (depth == 1) & (token == ",")
+        return state(depth, position, F.when(separates, F.array_append(before.cuts, position)).otherwise(before.cuts))
+
+    def cut_at(cuts: Column) -> Column:
+        ends = F.slice(cuts, 2, F.size(cuts))
+        return F.transform(ends, lambda end, number: F.substr(text, cuts[number] + 1, end - cuts[number] - 1))
+
+    start = state(F.lit(0), F.lit(0), F.array().cast("array<int>"))
+    return _with(F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN), 0), start, step).cuts, cut_at)
+
+
+def without_keys(text: Column | str, keys: Sequence[str], present: Column | str | None = None) -> Column:
+    """The object without these top-level keys. Text that has none of them is returned as it is.
+
+    The other members are cut from the text, so no value changes. ``present`` may give the ``top_level_keys``.
+    """
 
-    def stripped(fields: Column) -> Column:
-        has_key = F.arrays_overlap(F.map_keys(fields), F.lit(list(keys)))
-        return F.when(has_key, F.to_json(F.map_filter(fields, lambda key, _: ~key.isin(*keys))))
+    def stays(member: Column) -> Column:
+        return ~F.get_json_object(F.regexp_extract(member, _STRING, 0), "$").isin(*keys)
 
-    return F.coalesce(_with(_parsed(text, "map<string, variant>"), stripped), text)
+    members = F.filter(_members(text), stays)
+    has_key = F.arrays_overlap(top_level_keys(text) if present is None else present, F.lit(list(keys)))
+    return F.coalesce(F.when(has_key, F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))), text)
 
 
 def with_key(text: Column | str, key: str, value: Column) -> Column:

@@ -17,15 +17,14 @@ from fieldledger.operators.joins import attach
 from fieldledger.schemas import LINEAGE_KEYS, OCCURRENCE_LINEAGE_KEY, SURVEY_LINEAGE_KEY
 from fieldledger.sources.scratch import materialize
 
-# A survey's JSON lists at most this many rows. A longer list would not fit in one task, so it is null
-# there, and the table of (id_releve, fid) that is written beside the surveys holds it instead.
-MAX_LISTED_FIDS = 1_000_000
+# The fids of a group are sorted in ranges of two to this power, which spread over the tasks.
+_RANGE_BITS = 16
 
 
-def listed_fids(sightings: DataFrame) -> DataFrame:
-    """Per ``id_releve`` the ascending ``fids``, for the surveys whose ``survey_rows`` fit in a list."""
-    listable = sightings.where(F.col("survey_rows") <= MAX_LISTED_FIDS)
-    return listable.groupBy("id_releve").agg(F.expr("sort_array(collect_list(fid)) AS fids"))
+def listed_fids(rows: DataFrame, key: str = "id_releve") -> DataFrame:
+    """Per key, all its ``fids`` in ascending order. The task that holds a list only lines up its sorted ranges."""
+    ranges = rows.groupBy(key, F.shiftright("fid", _RANGE_BITS)).agg(F.expr("sort_array(collect_list(fid)) AS part"))
+    return ranges.groupBy(key).agg(F.expr("flatten(sort_array(collect_list(part))) AS fids"))
 
 
 def survey_claims(surveys: DataFrame, *keep: str) -> DataFrame:
@@ -81,6 +80,6 @@ def strip_lineage(entities: DataFrame) -> DataFrame:
     cleaned = {
         "stripped": F.arrays_overlap("_keys", F.lit(list(LINEAGE_KEYS))),
         "kept_keys": F.array_except("_keys", F.lit(list(LINEAGE_KEYS))),
-        "additional_fields": F.when(is_bare, "{}").otherwise(without_keys("additional_fields", LINEAGE_KEYS)),
+        "additional_fields": F.when(is_bare, "{}").otherwise(without_keys("additional_fields", LINEAGE_KEYS, "_keys")),
     }
     return entities.withColumn("_keys", keys).withColumns(cleaned).drop("_keys")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from fieldledger.functions.keys import digest, fingerprint
 from fieldledger.functions.text import listed
 from fieldledger.functions.workflow import observers_or_digitiser
 from fieldledger.operators.joins import attach, look_up
+from fieldledger.operators.lineage import listed_fids
 from fieldledger.operators.numbering import assign_ids
 from fieldledger.operators.people import team_names, with_team
 from fieldledger.operators.updates import update_where
@@ -25,6 +27,7 @@ from fieldledger.schemas import (
     SURVEY_FIELDS,
     SURVEY_LINEAGE_KEY,
 )
+from fieldledger.sources.folders import together
 from fieldledger.sources.scratch import materialize
 
 # The taxonomy version assumed for a sighting that names none.
@@ -42,7 +45,7 @@ def survey_key(team: str) -> Column:
     return fingerprint("geom_local", *(name for name in SURVEY_FIELDS if name != "geom_local"), team)
 
 
-def group_surveys(sightings: DataFrame, *measures: Column) -> DataFrame:
+def group_surveys(sightings: DataFrame) -> DataFrame:
     """One survey per ``survey_key``, with its first ``survey_fid`` and its number of ``survey_rows``.
 
     Timestamps become days and hours, and the team's ``names`` stand in for missing ``observers_txt``.
@@ -52,7 +55,6 @@ def group_surveys(sightings: DataFrame, *measures: Column) -> DataFrame:
         F.expr("min(fid) AS survey_fid"),
         F.expr("count(*) AS survey_rows"),
         F.expr(f"any_value(struct({', '.join(present)})) AS fields"),
-        *measures,
     )
     surveys = grouped.selectExpr("* EXCEPT (fields)", "fields.*")
     return split_date_hours(surveys).withColumn("observers_txt", observers_text())
@@ -81,8 +83,14 @@ def number_surveys(surveys: DataFrame, after: int) -> DataFrame:
 
 
 def build_surveys(sightings: DataFrame, persons: DataFrame, after: int = 0) -> DataFrame:
-    """Numbered surveys, each with the ascending ``fids`` of its sightings."""
-    return number_surveys(group_surveys(_with_survey_key(sightings, persons), _fids()), after)
+    """Numbered surveys, each with the ascending ``fids`` of its sightings. The lists take no part in the sort."""
+    keyed = _with_survey_key(sightings, persons)
+    surveys, lists = together(
+        sightings.sparkSession,
+        lambda: number_surveys(group_surveys(keyed), after),
+        lambda: materialize(listed_fids(keyed, "survey_key")),
+    )
+    return surveys.join(lists, "survey_key", "left")
 
 
 def _with_survey_key(sightings: DataFrame, persons: DataFrame) -> DataFrame:
@@ -90,10 +98,6 @@ def _with_survey_key(sightings: DataFrame, persons: DataFrame) -> DataFrame:
     return named.withColumn("survey_key", survey_key("array_join(names, ', ')"))
 
 
-def _fids() -> Column:
-    return F.expr("sort_array(collect_list(fid)) AS fids")
-
-
 def survey_records(surveys: DataFrame) -> DataFrame:
     """Numbered surveys in the store's layout, with their ``fids`` as JSON."""
     lineage = json_object(F.col("fids").alias(SURVEY_LINEAGE_KEY))
@@ -185,9 +189,32 @@ def build_grouped_occurrences(keyed: DataFrame, after: int = 0) -> DataFrame:
         F.expr("count(*) AS n_countings"),
         F.expr("sum(count_min) AS total_min"),
         F.expr("sum(count_max) AS total_max"),
-        _fids(),
     )
     surveys = keyed.groupBy("survey_key").agg(F.expr("min(fid) AS survey_fid"))
     placed = attach(materialize(occurrences), surveys, "survey_key", spread_by="occurrence_fid")
     flat = placed.selectExpr("* EXCEPT (survey_key, fields)", "fields.*")
-    return assign_ids(flat, "id_occurrence", ["survey_fid", "occurrence_fid"], after)
+    numbered = assign_ids(flat, "id_occurrence", ["survey_fid", "occurrence_fid"], after)
+    return numbered.join(materialize(listed_fids(keyed, "occurrence_key")), "occurrence_key", "left")
+
+
+def number_shared_occurrences(sightings: DataFrame, after: Mapping[str, int]) -> DataFrame:
+    """Give completed sightings a counting each, and one occurrence to those of a survey that differ only in counts.
+
+    Adds both ids, the occurrence's first ``occurrence_fid`` and its ``n_countings``, and the row's ``counting_no``.
+    """
+    keyed = materialize(sightings.withColumn("occurrence_key", digest("id_releve", *OCCURRENCE_FIELDS)))
+    sizes = F.expr("min(fid) AS occurrence_fid"), F.expr("count(*) AS n_countings")
+    groups = keyed.groupBy("occurrence_key").agg(*sizes)
+    grouped = attach(keyed, materialize(groups), "occurrence_key").drop("occurrence_key")
+    rows = assign_ids(grouped, "id_counting", ["id_releve", "occurrence_fid", "fid"], after["id_counting"])
+    firsts = rows.where("fid = occurrence_fid").selectExpr("occurrence_fid", "id_counting AS first_counting")
+    occurrences = assign_ids(firsts, "id_occurrence", ["first_counting"], after["id_occurrence"])
+    rows = attach(rows, occurrences, "occurrence_fid")
+    return rows.withColumn("counting_no", F.expr("int(id_counting - first_counting + 1)")).drop("first_counting")
+
+
+def shared_occurrence_records(sightings: DataFrame) -> DataFrame:
+    """Shared occurrences in the store's layout. Their JSON names the first fid, and lists all."""
+    firsts = sightings.where("fid = occurrence_fid").join(listed_fids(sightings, "id_occurrence"), "id_occurrence")
+    lineage = json_object(F.col("fid").alias(OCCURRENCE_LINEAGE_KEY), F.col("fids").alias(SURVEY_LINEAGE_KEY))
+    return firsts.withColumn("additional_fields", lineage).select(*OCCURRENCE_COLUMNS)

@@ -133,11 +133,10 @@ def pooled_lineage(surveys: DataFrame, lookalikes: DataFrame) -> DataFrame:
 def merge_surveys(surveys: DataFrame, lookalikes: DataFrame, observers: DataFrame, lineage: DataFrame) -> DataFrame:
     """The surveys with one per group of look-alikes, which holds the group's observers and lineage."""
     kept = absent_from(surveys, lookalikes.where("id_releve != kept_releve"), ["id_releve"])
-    sizes = lineage.groupBy("id_releve").agg(F.count("*").alias("survey_rows"))
-    lists = sizes.join(listed_fids(attach(lineage, sizes, "id_releve")), "id_releve", "left")
-    merged = update_from(kept, materialize(lists.join(observers, "id_releve", "full")), ["id_releve"], "id_releve")
+    pooled = materialize(listed_fids(lineage).join(observers, "id_releve", "full"))
+    merged = update_from(kept, pooled, ["id_releve"], "id_releve")
     relisted = {"additional_fields": with_key("additional_fields", SURVEY_LINEAGE_KEY, F.col("fids"))}
-    return update_where(merged, F.isnotnull("survey_rows"), relisted).select(*surveys.columns)
+    return update_where(merged, F.isnotnull("fids"), relisted).select(*surveys.columns)
 
 
 def move_occurrences(occurrences: DataFrame, lookalikes: DataFrame) -> DataFrame:
