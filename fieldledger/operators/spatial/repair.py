@@ -5,17 +5,19 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldledger.operators.spatial import outlines
+from fieldledger.operators.spatial import outlines, snapping
 from fieldledger.operators.spatial.audit import find_faults, suspect_shapes, with_findings
 from fieldledger.operators.updates import append_rows
 from fieldledger.schemas import SHAPE
 from fieldledger.sources.scratch import materialize
 
-# Rounding a new vertex to doubles can, very rarely, cause a new crossing, which a further pass removes.
-MAX_PASSES = 4
+# Rounding a new vertex to doubles can cause a new crossing, which another exact pass nearly always removes.
+# What is still invalid after these is snapped to a grid, a 30-millionth of its size apart, on which that can't happen.
+EXACT_PASSES = 3
 
-# The helper travels with the tasks, so executors don't need this package installed.
+# The helpers travel with the tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(outlines)
+cloudpickle.register_pickle_by_value(snapping)
 
 
 def find_repairs(rows: DataFrame, shape: str = "geom_local") -> DataFrame:
@@ -23,13 +25,16 @@ def find_repairs(rows: DataFrame, shape: str = "geom_local") -> DataFrame:
 
     Open rings are closed, a polygon becomes the region its rings enclose by the even-odd rule, and what
     encloses nothing becomes a line or a point. Every result has passed the audit again. ``repaired`` is
-    null for a shape beyond repair, such as one with a missing coordinate.
+    null exactly for a shape with a missing or non-finite coordinate, which is beyond repair.
     """
     invalid = _invalid(suspect_shapes(rows, shape))
     sound, unsound = [], invalid.where("reason != 'bad_coordinate'")
-    for _ in range(MAX_PASSES):
-        if unsound.isEmpty():
-            break
+    while not unsound.isEmpty():
+        if len(sound) > EXACT_PASSES:
+            raise RuntimeError(f"Snapping left a shape invalid: {unsound.first().shape}")
+        if len(sound) == EXACT_PASSES:
+            originals = invalid.join(unsound.select("shape_key"), "shape_key")
+            unsound = originals.withColumn("contacts", F.lit(None).cast(invalid.schema["contacts"].dataType))
         redrawn = materialize(_redrawn(unsound))
         unsound = _invalid(redrawn)
         sound.append(redrawn.join(unsound, "shape_key", "left_anti"))

@@ -32,11 +32,6 @@ def absent_from(rows: DataFrame, target: DataFrame | None, key: Sequence[str]) -
     return rows.join(target.select(*key), list(key), "left_anti").select(*rows.columns)
 
 
-def insert_if_absent(target: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The target plus one of the rows for each key that it doesn't have."""
-    return append_rows(target, absent_from(rows.dropDuplicates(list(key)), target, key))
-
-
 def update_where(rows: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
     """Set columns where the condition is true. All values are computed from the row as it was."""
     return rows.withColumns({name: F.when(condition, new).otherwise(F.col(name)) for name, new in assignments.items()})
@@ -53,13 +48,15 @@ def update_from(
 ) -> DataFrame:
     """Overwrite columns with the non-null values of the source row that has the same key.
 
-    The source has one row per key, so the row count never changes. Its other columns are added. ``only``
-    is a condition that all rows which need their match fulfil; it spares the others a shuffle.
+    The source has one row per key, so the row count never changes. Its other columns are added. Rows for which
+    ``only`` isn't true stay as they are and get nulls in those columns; they are also spared any shuffle.
     """
     if only is not None and not is_small(source):
         return update_subset(rows, only, lambda chosen: update_from(chosen, source, key, row_id))
-    shared = [name for name in source.columns if name in rows.columns and name not in key]
-    added = [name for name in source.columns if name not in rows.columns]
-    joined = attach(rows, source.withColumnsRenamed({name: f"_new_{name}" for name in shared}), key, "left", row_id)
-    updated = (f"coalesce(_new_{name}, {name}) AS {name}" if name in shared else name for name in rows.columns)
-    return joined.selectExpr(*updated, *added)
+    given = [name for name in source.columns if name not in key]
+    marked = rows.withColumn("_chosen", F.lit(True) if only is None else only)
+    joined = attach(marked, source.withColumnsRenamed({name: f"_new_{name}" for name in given}), key, "left", row_id)
+    values = {name: name for name in rows.columns}
+    for name in given:
+        values[name] = f"coalesce(IF(_chosen, _new_{name}, NULL), {values.get(name, 'NULL')}) AS {name}"
+    return joined.selectExpr(*values.values())

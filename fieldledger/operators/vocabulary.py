@@ -30,15 +30,6 @@ def smallest_term(term_type: str, code: str) -> Column:
     )
 
 
-def resolve_term_codes(rows: DataFrame, terms: DataFrame, code_columns: Mapping[str, str]) -> DataFrame:
-    """Set term columns from columns that hold codes of their type. An unknown code gives null."""
-    for name, code in code_columns.items():
-        of_type = terms.where(F.col("mnemo_type") == TERM_COLUMNS[name])
-        ids = of_type.groupBy(F.col("cd_nomenclature").alias(code)).agg(F.min("id_nomenclature").alias(name))
-        rows = look_up(rows.drop(name), ids, code)
-    return rows
-
-
 def id_literal(value: int | None) -> Column:
     return F.expr(f"bigint({'NULL' if value is None else int(value)})")
 

@@ -9,13 +9,12 @@ from fieldledger.operators import joins, updates
 from fieldledger.operators.graphs import connected_components, follow_chains
 from fieldledger.operators.numbering import assign_ids
 from fieldledger.operators.spatial.outlines import redraw
-from fieldledger.operators.vocabulary import resolve_term_codes
 from fieldledger.sources import scratch
 from fieldledger.sources.folders import Folder, together
 from fieldledger.sources.store import Store
 from fieldledger.sources.tables import Tables
 from tests import plane
-from tests.made_up import polygon
+from tests.made_up import polygon, sighting
 
 
 def tuples(table):
@@ -40,15 +39,42 @@ def test_a_hot_key_is_spread_without_changing_the_result(spark, as_if_large, how
     assert max(sizes) < 0.3 * sum(sizes)
 
 
-def test_a_list_is_broadcast_only_while_it_is_small(spark, as_if_large, monkeypatch):
+def plan_of(table) -> str:
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_list_is_broadcast_only_within_the_threshold_of_the_session(spark, as_if_large):
     rows, entries = spark.range(10).toDF("fid"), spark.range(1_000).toDF("fid")
+    assert "Broadcast" not in plan_of(joins.look_up(rows, entries, "fid"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
+    assert "Broadcast" in plan_of(joins.look_up(rows, entries, "fid"))
+
+
+@pytest.mark.parametrize("join", [joins.attach, joins.look_up])
+def test_shapes_that_are_small_in_a_file_only_are_not_broadcast(spark, tables, as_if_large, join):
+    outline = polygon([(n % 2, n % 3) for n in range(500)])
+    shapes = Tables(spark, tables(occurrence_staging=[sighting(fid, geom_local=outline) for fid in range(100)]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
+    assert joins.is_small(shapes.occurrence_staging)
+    assert "Broadcast" not in plan_of(join(spark.range(10).toDF("fid"), shapes.occurrence_staging, "fid"))
+
+
+def test_looking_for_hot_keys_never_computes_a_join(spark, as_if_large, monkeypatch):
+    sampled = []
+    monkeypatch.setattr(joins, "_salts_per_key", lambda rows, keys: sampled.append(plan_of(rows)))
+    rows, other = spark.range(9).selectExpr("id AS fid", "id % 2 AS a", "id % 3 AS b"), spark.range(2)
+    chained = joins.attach(joins.attach(rows, other.toDF("a"), "a"), other.toDF("b"), "b", "inner")
+    assert chained.count() == 6 and len(sampled) == 2 and not any("Join" in plan for plan in sampled)
 
-    def plan():
-        return joins.look_up(rows, entries, "fid")._jdf.queryExecution().executedPlan().toString()
 
-    assert "Broadcast" in plan()
-    monkeypatch.setattr(joins, "LIST_BROADCAST_BYTES", 100)
-    assert "Broadcast" not in plan()
+@pytest.mark.parametrize("threshold", ["-1", "1m"])
+def test_an_update_spares_the_other_rows_at_every_size(spark, as_if_large, threshold):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    rows, source = spark.range(3).selectExpr("id AS fid", "1 AS a"), spark.range(3).selectExpr(
+        "id AS fid", "9 AS a", "8 AS b"
+    )
+    updated = updates.update_from(rows, source, ["fid"], only=F.expr("nullif(fid, 0) = 1"))
+    assert tuples(updated) == [(0, 1, None), (1, 9, 8), (2, 1, None)]
 
 
 def test_updates_keep_the_row_count_and_see_old_values(spark):
@@ -63,7 +89,8 @@ def test_inserts_bind_by_name_and_skip_known_keys(spark):
     target = spark.createDataFrame([(1, "kept", True)], "fid long, note string, verif boolean")
     rows = spark.createDataFrame([("lost", 1), ("new", 2), ("new", 2)], "note string, fid long")
     conformed = updates.conform(rows, dict(target.dtypes), {"verif": False, "note": "unused"})
-    assert tuples(updates.insert_if_absent(target, conformed, ["fid"])) == [(1, "kept", True), (2, "new", False)]
+    new = updates.absent_from(conformed.distinct(), target, ["fid"])
+    assert tuples(updates.append_rows(target, new)) == [(1, "kept", True), (2, "new", False)]
 
 
 def test_components_of_chains_stars_and_loops(spark):
@@ -110,6 +137,16 @@ def test_any_scribble_is_redrawn_with_its_area_and_vertices(rings):
     assert all(plane.Ground(redrawn).distance(vertex) < 1e-6 for vertex in plane.vertices(scribble))
 
 
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(RINGS, st.sampled_from([1, 0.1, 1 / 3, 1e-8, 12345.678]))
+def test_snapping_makes_any_scribble_valid_and_keeps_its_vertices(rings, scale):
+    scribble = polygon(*([(x * scale, y * scale) for x, y in ring] for ring in rings))
+    snapped = redraw(scribble, None)
+    assert plane.fault(snapped) is None
+    assert plane.even_odd_area(snapped) == pytest.approx(plane.even_odd_area(scribble), abs=1e-5 * scale**2 + 1e-7)
+    assert set(plane.vertices(scribble)) <= set(plane.vertices(snapped))
+
+
 def test_work_goes_to_the_shared_folder(spark):
     (saved,) = scratch.materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in saved
@@ -131,13 +168,6 @@ def test_a_taken_path_is_never_overwritten(spark, out):
         Folder(spark, str(out)).write(spark.range(5))
 
 
-def test_codes_resolve_within_the_type_of_their_column(spark, tables):
-    rows = spark.createDataFrame([(1, "PASS", "PASS"), (2, "pass", None)], "fid long, grouping string, sex string")
-    columns = {"id_nomenclature_grp_typ": "grouping", "id_nomenclature_sex": "sex"}
-    resolved = resolve_term_codes(rows, Tables(spark, tables()).terms, columns)
-    assert tuples(resolved.select("fid", *columns)) == [(1, 203, 1403), (2, None, None)]
-
-
 def test_a_batch_that_was_overtaken_publishes_nothing(spark, out):
     def appending(n_rows):
         return lambda batch: batch.append("numbers", lambda: spark.range(n_rows))

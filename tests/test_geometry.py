@@ -1,8 +1,10 @@
 import json
 import math
+import random
 
 import pytest
 
+from fieldledger.operators.spatial import repair
 from fieldledger.plans.geometry import jobs
 from fieldledger.plans.monitoring.jobs import build_sites
 from tests import expected, plane
@@ -68,6 +70,17 @@ def test_repairs_keep_the_natural_pieces(spark, tables):
         assert (repaired["type"], sizes, report[fid]["area"]) == (kind, ring_sizes, area)
 
 
+@pytest.mark.parametrize(("n_vertices", "exact_passes"), [(300, repair.EXACT_PASSES), (40, 0)])
+def test_a_tangled_ring_is_repaired_exactly_or_else_by_snapping(spark, tables, monkeypatch, n_vertices, exact_passes):
+    monkeypatch.setattr(repair, "EXACT_PASSES", exact_passes)
+    draw = random.Random(0).uniform
+    tangle = polygon([(draw(0, 100), draw(0, 100)) for _ in range(n_vertices)])
+    (row,) = rows_of(jobs.repair_geometries(spark, tables(occurrence_staging=[sighting(1, geom_local=tangle)])))
+    repaired = json.loads(row["repaired"])
+    assert (row["status"], row["dimension"], plane.fault(repaired)) == ("repaired", 2, None)
+    assert set(plane.vertices(tangle)) <= set(plane.vertices(repaired)) and 2_000 < row["area"] < 5_000
+
+
 def test_audit_finds_one_twist_in_a_very_long_ring(spark, tables):
     corners = [(5000 * math.cos(n * math.tau / 30_000), 5000 * math.sin(n * math.tau / 30_000)) for n in range(30_000)]
     twisted = [*corners[:777], *corners[777:800][::-1], *corners[800:]]
