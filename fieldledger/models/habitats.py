@@ -39,7 +39,7 @@ def train(sightings: DataFrame, model_dir: str) -> None:
 
 
 def score(sightings: DataFrame, model_dir: str, *keep: str) -> DataFrame:
-    """``fid``, the columns to keep and ``predicted_hab``, by the saved model."""
+    """``fid``, the columns to keep and ``predicted_hab``, which is null only if the saved model knows no habitat."""
     model = sightings.sparkSession.read.parquet(model_dir)
     rows = _cues(sightings, "fid", *keep)
     for cue in CUES:
@@ -47,9 +47,9 @@ def score(sightings: DataFrame, model_dir: str, *keep: str) -> DataFrame:
             rows, model.where(F.col("cue") == cue).selectExpr(f"value AS {cue}", f"evidence AS by_{cue}"), cue
         )
     habitats = model.where(F.col("cue") == PRIOR).select(F.sort_array(F.map_entries("evidence"))).scalar()
-    candidates = rows.withColumn("habitats", habitats).selectExpr("*", "inline(habitats) AS (habitat, log_share)")
-    total = " + ".join(["log_share", *(f"coalesce(by_{cue}[habitat], 0)" for cue in CUES)])
-    return candidates.groupBy("fid", *keep).agg(F.expr(f"max_by(habitat, {total}) AS predicted_hab"))
+    total = " + ".join(["habitat.value", *(f"coalesce(by_{cue}[habitat.key], 0)" for cue in CUES)])
+    best = f"array_max(transform(habitats, habitat -> struct({total} AS total, habitat.key AS id)))"
+    return rows.withColumn("habitats", habitats).selectExpr("fid", *keep, f"{best}.id AS predicted_hab")
 
 
 def _cues(sightings: DataFrame, *keep: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from fieldledger.plans.modelling import jobs
-from tests.made_up import MAY_DAY, awkward_tables, transect_row
+from tests.made_up import MAY_DAY, awkward_tables, sighting, transect_row
 from tests.support import defined_rows, grouped, input_rows, keyed, rows_of
 
 
@@ -93,6 +93,13 @@ def test_every_row_gets_a_sound_prediction(spark, data_dir):
     assert set(task.all_predictions.values()) <= (set(task.training) or {None})
 
 
+def test_rows_come_back_without_a_habitat_when_none_is_known(spark, tables):
+    data = tables(occurrence_staging=[sighting(fid, cd_hab=None) for fid in (1, 2, 3)])
+    assert sorted(
+        jobs.predict_missing_habitat(spark, data).collect()
+    ) == [(fid, "unlabelled", None) for fid in (1, 2, 3)]
+
+
 def test_held_out_labels_have_no_influence(spark, tables):
     original = awkward_tables()
     altered = original | {
