@@ -27,6 +27,7 @@ from fieldledger.sources.scratch import materialize
 _CELL = "256D"
 _CELLS_PER_BAND = 8
 _NEIGHBOURHOOD = "1024D"
+_EDGES_PER_BLOCK = 32
 
 _LINK = "id_cor_dataset_site"
 
@@ -168,23 +169,35 @@ def _enclosed(anchors_and_edges: DataFrame, key: list[str]) -> DataFrame:
 def _deciding_edges(neighbourhoods: DataFrame, dataset_sites: DataFrame) -> DataFrame:
     """Per square with sightings of a dataset, the edges of its areas that matter to a point in it.
 
-    Those are the edges that could be the nearest, and those that an eastward ray could hit. The work
-    grows with the ground covered, not with the number of sightings.
+    Those are the edges that could be the nearest, and those that an eastward ray could hit. Blocks of consecutive
+    edges are ruled out by their bounding box, and only the edges of the others are measured.
     """
-    keys = neighbourhoods.columns
+    keys, side = neighbourhoods.columns, _NEIGHBOURHOOD
     areas = pieces(dataset_sites.where(is_usable("geom")), "geom", ["id_dataset", "id_area", _LINK])
-    side = _NEIGHBOURHOOD
+    block = ["id_dataset", _LINK, "piece_no", "dim", "ring_no", "block_no"]
+    edges = segments(rings(areas)).withColumn("block_no", F.expr(f"edge_no DIV {_EDGES_PER_BLOCK}"))
+    sides = {
+        "west": "least(a_x, b_x)",
+        "east": "greatest(a_x, b_x)",
+        "south": "least(a_y, b_y)",
+        "north": "greatest(a_y, b_y)",
+    }
+    edges = edges.withColumns({name: F.expr(value) for name, value in sides.items()})
+    boxes = edges.groupBy(*block).agg(*(outer(name).alias(name) for name, outer in zip(sides, (F.min, F.max) * 2)))
     squares = neighbourhoods.repartition(shuffle_partitions(neighbourhoods.sparkSession), *keys).selectExpr(
         "*", f"(ix + 0.5D) * {side} AS middle_x", f"(iy + 0.5D) * {side} AS middle_y"
     )
-    measured = look_up(squares, segments(rings(areas)), "id_dataset", "inner", spread_by="ix").withColumn(
-        "gap", F.expr(planar.distance_to_segment("a", "b", "middle"))
-    )
-    # A point is at most half a diagonal from the middle, so its nearest edge is within one diagonal of the middle's.
-    could_be_nearest = f"gap <= smallest_gap + 1.5D * {side}"
-    could_be_hit = f"dim = 2 AND iy BETWEEN floor(least(a_y, b_y) / {side}) AND floor(greatest(a_y, b_y) / {side})"
-    return (
-        measured.withColumn("smallest_gap", F.min("gap").over(Window.partitionBy(*keys)))
-        .where(f"{could_be_nearest} OR {could_be_hit} AND greatest(a_x, b_x) >= ix * {side}")
-        .select(*keys, "id_area", _LINK, "piece_no", "dim", "a_x", "a_y", "b_x", "b_y")
-    )
+
+    def deciding(pairs: DataFrame, least_gap: str, greatest_gap: str) -> DataFrame:
+        # A point is at most half a diagonal from the middle, so its nearest edge is within a diagonal of the middle's.
+        could_be_nearest = f"{least_gap} <= reach + 1.5D * {side}"
+        could_be_hit = f"dim = 2 AND iy BETWEEN floor(south / {side}) AND floor(north / {side}) AND east >= ix * {side}"
+        reach = F.min(F.expr(greatest_gap)).over(Window.partitionBy(*keys))
+        return pairs.withColumn("reach", reach).where(f"{could_be_nearest} OR {could_be_hit}").drop("reach", *sides)
+
+    to_box = "hypot(greatest(west - middle_x, middle_x - east, 0), greatest(south - middle_y, middle_y - north, 0))"
+    to_far_corner = "hypot(greatest(east - middle_x, middle_x - west), greatest(north - middle_y, middle_y - south))"
+    blocks = deciding(look_up(squares, boxes, "id_dataset", "inner", spread_by="ix"), to_box, to_far_corner)
+    to_edge = planar.distance_to_segment("a", "b", "middle")
+    chosen = deciding(look_up(blocks, edges, block, "inner", spread_by="ix"), to_edge, to_edge)
+    return chosen.select(*keys, "id_area", _LINK, "piece_no", "dim", "a_x", "a_y", "b_x", "b_y")
