@@ -47,14 +47,29 @@ def from_geojson(text: str) -> Column:
     return F.expr(_let("geometry", f"from_json({text}, '{_GEOMETRY}')", _let("pieces", all_pieces, shape)))
 
 
+def _member(kind: str, coordinates: str) -> str:
+    return f"named_struct('type', '{kind}', 'coordinates', to_json({coordinates}))"
+
+
 def to_geojson(shape: str) -> Column:
-    """A shape with finite coordinates as a GeoJSON geometry. Its type is kept if its pieces fit that type."""
+    """A shape with finite coordinates as a valid GeoJSON geometry. Its type is kept if its pieces fit that type.
+
+    Rings are closed and turned by the right-hand rule. One with under three different vertices is written as a line
+    or a point, as are the holes of such a shell, and so is a line that stays in one place.
+    """
     rings = "transform(filter(piece.rings, ring -> size(ring) > 0), ring -> transform(ring, v -> array(v.x, v.y)))"
-    members_of_piece = """CASE
-        WHEN size(rings) = 0 THEN NULL
-        WHEN piece.dim = 2 THEN array(named_struct('type', 'Polygon', 'coordinates', to_json(rings)))
-        WHEN piece.dim = 1 THEN transform(rings, r -> named_struct('type', 'LineString', 'coordinates', to_json(r)))
-        ELSE transform(flatten(rings), xy -> named_struct('type', 'Point', 'coordinates', to_json(xy))) END"""
+    sweep = "(r[i][0] - r[0][0]) * (xy[1] - r[0][1]) - (r[i][1] - r[0][1]) * (xy[0] - r[0][0])"
+    area = f"aggregate(transform(slice(r, 2, size(r)), (xy, i) -> {sweep}), 0D, (total, part) -> total + part)"
+    # Comparing with two vertices takes linear time, where array_distinct on lists doesn't.
+    spans = _let("others", "array_remove(r, r[0])", "exists(others, xy -> xy != others[0])")
+    closed = f"transform(filter(rings, r -> {spans}), r -> IF(r[0] = element_at(r, -1), r, array_append(r, r[0])))"
+    polygon = _member("Polygon", f"transform({closed}, (r, n) -> IF({area} * IF(n = 0, 1, -1) < 0, reverse(r), r))")
+    path = f"r -> IF(exists(r, xy -> xy != r[0]), {_member('LineString', 'r')}, {_member('Point', 'r[0]')})"
+    members_of_piece = f"""CASE
+        WHEN piece.dim = 2 AND exists(slice(rings, 1, 1), r -> {spans})
+        THEN array_prepend(transform(filter(rings, r -> NOT {spans}), {path}), {polygon})
+        WHEN piece.dim IN (1, 2) THEN transform(rings, {path})
+        ELSE transform(flatten(rings), xy -> {_member('Point', 'xy')}) END"""
     members = f"flatten(array_compact(transform({shape}.pieces, piece -> {_let('rings', rings, members_of_piece)})))"
     written = """transform(members, m -> concat('{"type":"', m.type, '","coordinates":', m.coordinates, '}'))"""
     geometry = f"""CASE

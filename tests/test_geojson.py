@@ -1,5 +1,7 @@
 import json
 import math
+from fractions import Fraction
+from itertools import pairwise
 
 from fieldledger.functions.geojson import to_geojson
 from fieldledger.plans.geometry.jobs import export_worklist_layer
@@ -16,7 +18,7 @@ GEOMETRIES = [
     {"type": "MultiPoint", "coordinates": RING[:1]},
     {"type": "MultiPoint", "coordinates": RING},
     {"type": "MultiLineString", "coordinates": [RING[:2], RING[1:]]},
-    {"type": "MultiPolygon", "coordinates": [[RING], [RING, RING]]},
+    {"type": "MultiPolygon", "coordinates": [[RING], [RING, RING[::-1]]]},
     {"type": "GeometryCollection", "geometries": []},
 ]
 GEOMETRIES.append({"type": "GeometryCollection", "geometries": GEOMETRIES[:3]})
@@ -45,7 +47,19 @@ def positions(nested) -> list:
     return [nested] if isinstance(nested[0], float) else [position for part in nested for position in positions(part)]
 
 
-def test_the_layer_has_every_unlinked_sighting_with_all_its_vertices(spark, data_dir, out):
+def assert_valid(geometry: dict) -> None:
+    """The rules of RFC 7946 for lines and rings hold."""
+    kind, coordinates = geometry["type"], geometry.get("coordinates")
+    parts = [{"type": kind[5:], "coordinates": part} for part in coordinates] if kind.startswith("Multi") else []
+    for part in geometry.get("geometries", parts):
+        assert_valid(part)
+    assert kind != "LineString" or len(coordinates) >= 2
+    for number, ring in enumerate(coordinates if kind == "Polygon" else []):
+        area = sum(Fraction(a[0]) * Fraction(b[1]) - Fraction(a[1]) * Fraction(b[0]) for a, b in pairwise(ring))
+        assert len(ring) >= 4 and ring[0] == ring[-1] and (-area if number else area) > -1e-15
+
+
+def test_the_layer_has_every_unlinked_sighting_as_valid_geojson_with_all_its_vertices(spark, data_dir, out):
     result = rows_of(export_worklist_layer(spark, data_dir, str(out)))
     written = [line for path in out.glob("worklist.geojsonl/part*") for line in path.read_text("utf-8").splitlines()]
     assert sorted(written) == sorted(row["feature"] for row in result)
@@ -56,5 +70,9 @@ def test_the_layer_has_every_unlinked_sighting_with_all_its_vertices(spark, data
             assert feature["properties"]["nom_cite"] == row["nom_cite"]
             found = positions(feature["geometry"]) if feature["geometry"] else []
             wanted = plane.vertices(row["geom_local"]) if plane.is_usable(row["geom_local"]) else []
-            assert all(math.dist(plane.to_lambert_93(*a), b) < 1e-3 for a, b in zip(found, wanted, strict=True))
+            placed = {plane.to_lambert_93(*position) for position in found}
+            assert len(placed) == len(set(wanted))
+            assert all(any(math.dist(a, b) < 1e-3 for a in placed) for b in wanted)
+            if found:
+                assert_valid(feature["geometry"])
     assert not features
