@@ -21,9 +21,10 @@ from fieldledger.plans.importing.command import IMPORTS, run_imports
 from fieldledger.session import create_session
 from fieldledger.sources.folders import Folder
 from fieldledger.sources.scratch import workspace
+from fieldledger.sources.store import StoreMismatchError
 from fieldledger.sources.tables import MissingTablesError, Tables
 from fieldledger.streaming import quarantine, sheets, sightings, synthesis, transects
-from fieldledger.streaming.arrivals import Inbox
+from fieldledger.streaming.arrivals import FILES_PER_BATCH, Inbox
 
 
 def _find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -51,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         arguments.command(arguments)
-    except (BadRowsError, BrokenKeyError, MissingTablesError) as refusal:
+    except (BadRowsError, BrokenKeyError, MissingTablesError, StoreMismatchError) as refusal:
         print(f"fieldledger: {refusal}", file=sys.stderr)
         return 1
     return 0
@@ -79,13 +80,15 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--protocol", type=_protocol, help="JSON file with a monitoring protocol's settings")
     run.add_argument("--deliveries", dest="deliveries_dir", help="folder of delivered CSV and JSON files")
+    run.add_argument("--release", help="name of the release of the lists; each is applied once to an output folder")
+    run.add_argument("--store", dest="store_dir", help="folder with staging and the live store, if not the input")
     run.set_defaults(command=_run)
 
     stream = commands.add_parser("stream", parents=[folders], help="take the files that arrive in a folder")
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
     stream.add_argument("--interval", help='such as "5 minutes"; without it, take what is there and stop')
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     stream.set_defaults(command=_stream)
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)

@@ -90,6 +90,13 @@ class Protocol:
             settings[level] = {name: Field(**spec) for name, spec in settings.get(level, {}).items()}
         return cls(**settings)
 
+    def to_json(self) -> str:
+        """The settings as ``from_json`` reads them."""
+        settings = dict(vars(self))
+        for level in ("site_fields", "visit_fields"):
+            settings[level] = {name: Field(*spec)._asdict() for name, spec in settings[level].items()}
+        return json.dumps(settings, ensure_ascii=False, default=dict)
+
     def ids(self, registers: DataFrame | None = None, terms: DataFrame | None = None) -> dict[str, int | None]:
         """The protocol's ``id_module``, ``id_dataset``, ``id_type_site`` and fixed terms, as far as the lists tell.
 

@@ -6,55 +6,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldledger.functions.shapes import vertex_count
+from fieldledger.imports.deliveries import QUARANTINE, append_deliveries
 from fieldledger.operators import vocabulary
 from fieldledger.operators.lists import LIST_KEYS, check_list_keys, list_problems
 from fieldledger.operators.sheets import LINE_KEY, distinct_lines, read_cells
 from fieldledger.operators.updates import append_rows
-from fieldledger.schemas import (
-    INVENTORY_SHEETS,
-    OCCURRENCE_STAGING,
-    OCCURRENCE_STAGING_DEFAULTS,
-    OCCURRENCE_STAGING_DESCRIPTIONS,
-    TRANSECT_STAGING,
-    Layout,
-)
-from fieldledger.sources.files import read_deliveries
+from fieldledger.schemas import INVENTORY_SHEETS, OCCURRENCE_STAGING_DEFAULTS, OCCURRENCE_STAGING_DESCRIPTIONS
 from fieldledger.sources.folders import Folder
 from fieldledger.sources.scratch import output_folder
+from fieldledger.sources.store import BATCH, INHERITED, Store
 from fieldledger.sources.tables import Tables
 
 
-def _delivered(spark: SparkSession, deliveries_dir: str, layout: Layout) -> tuple[DataFrame, DataFrame]:
-    """The readable and the unreadable rows of every ``*.csv`` and ``*.json`` file or folder of files."""
-    folder = Folder(spark, deliveries_dir)
-    paths = [(folder / name).path for name in folder.names()]
-    csv_paths = [path for path in paths if path.endswith(".csv")]
-    json_paths = [path for path in paths if path.endswith((".json", ".jsonl"))]
-    if others := set(paths) - {*csv_paths, *json_paths}:
-        raise ValueError(f"Deliveries must be named *.csv, *.json or *.jsonl, unlike {min(others)}")
-    rows = read_deliveries(spark, layout, csv_paths, json_paths)
-    unreadable = rows.where("size(bad_columns) > 0").select("fid", "source_file", "bad_columns", "cells")
-    return rows.where("size(bad_columns) = 0").selectExpr(*layout), unreadable
+def _given_staging(tables: Tables, name: str, wanted: bool) -> DataFrame | None:
+    return getattr(tables, name) if wanted and tables.folder.table(name).exists() else None
+
+
+def _described(staging: DataFrame) -> DataFrame:
+    descriptions = OCCURRENCE_STAGING_DESCRIPTIONS.items()
+    return staging.select(*(F.col(name).alias(name, metadata={"comment": text}) for name, text in descriptions))
 
 
 def load_occurrence_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    deliveries_dir: str | None = None,
+    onto_input: bool = True,
 ) -> DataFrame:
-    """Load delivered sighting files, by default those in ``occurrence_deliveries``, into a staging table.
+    """Append delivered sighting files, by default those in ``occurrence_deliveries``, to the staging in ``out_dir``.
 
-    Omitted flags and terms take their defaults. A row with a cell that doesn't fit its type is set aside
-    with its file and the failing columns. Returns each row's status and its main values.
+    That table starts as the input's staging, if there is one and ``onto_input`` is set. A delivery is loaded once,
+    and rows without a fid are numbered above those already there. Omitted flags and terms take their defaults. A row
+    with a cell that doesn't fit its type is set aside. Returns the status and main values of every delivered row.
     """
-    readable, unreadable = _delivered(spark, deliveries_dir or f"{data_dir}/occurrence_deliveries", OCCURRENCE_STAGING)
-    defaults = vocabulary.term_defaults(Tables(spark, data_dir).terms)
-    staging = vocabulary.apply_term_defaults(readable.fillna(OCCURRENCE_STAGING_DEFAULTS), defaults)
-    described = (
-        F.col(name).alias(name, metadata={"comment": text}) for name, text in OCCURRENCE_STAGING_DESCRIPTIONS.items()
-    )
-    written = output_folder(spark, out_dir).write_tables(
-        {"occurrence_staging": staging.select(*described), "quarantine": unreadable}
-    )
-    loaded = written["occurrence_staging"].select(
+    tables, store, name = Tables(spark, data_dir), Store(output_folder(spark, out_dir), "staging"), "occurrence_staging"
+
+    def completed(rows: DataFrame) -> DataFrame:
+        defaults = vocabulary.term_defaults(tables.terms)
+        return _described(vocabulary.apply_term_defaults(rows.fillna(OCCURRENCE_STAGING_DEFAULTS), defaults))
+
+    deliveries = Folder(spark, deliveries_dir or f"{data_dir}/occurrence_deliveries")
+    start = _given_staging(tables, name, onto_input)
+    staging = append_deliveries(store, name, deliveries, start and _described(start), completed)
+    unreadable = store.read(QUARANTINE).where(F.col("table_name") == name)
+    loaded = staging.where(F.col(BATCH) != INHERITED).select(
         "fid",
         F.lit("loaded").alias("status"),
         "import_valid",
@@ -70,20 +66,25 @@ def load_occurrence_files(
         "comment",
         vertex_count("geom_local").alias("n_vertices"),
     )
-    return append_rows(loaded, written["quarantine"].selectExpr("fid", "'unreadable' AS status"))
+    return append_rows(loaded, unreadable.selectExpr("fid", "'unreadable' AS status"))
 
 
 def load_transect_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    deliveries_dir: str | None = None,
+    onto_input: bool = True,
 ) -> DataFrame:
-    """Load delivered transect files, by default those in ``transect_deliveries``, into one staging table.
+    """Append delivered transect files, by default those in ``transect_deliveries``, to the staging in ``out_dir``.
 
-    Columns are bound by name, so deliveries may order them freely and leave some out. Returns the loaded
-    rows' main values.
+    The table grows as that of ``load_occurrence_files`` does. Columns are bound by name, so deliveries may order
+    them freely and leave some out. Returns the main values of every loaded row.
     """
-    staging, unreadable = _delivered(spark, deliveries_dir or f"{data_dir}/transect_deliveries", TRANSECT_STAGING)
-    written = output_folder(spark, out_dir).write_tables({"transect_staging": staging, "quarantine": unreadable})
-    return written["transect_staging"].select(
+    tables, store, name = Tables(spark, data_dir), Store(output_folder(spark, out_dir), "staging"), "transect_staging"
+    deliveries = Folder(spark, deliveries_dir or f"{data_dir}/transect_deliveries")
+    staging = append_deliveries(store, name, deliveries, _given_staging(tables, name, onto_input))
+    return staging.where(F.col(BATCH) != INHERITED).select(
         "fid",
         "transect",
         "annee",

@@ -33,33 +33,50 @@ WHOLE_LINE = "whole_line"
 
 
 def read_deliveries(
-    spark: SparkSession, layout: Layout, csv_paths: Iterable[str] = (), json_paths: Iterable[str] = ()
+    spark: SparkSession, layout: Layout, paths: Iterable[str], staged: DataFrame | None = None
 ) -> DataFrame:
-    """The files' rows in the layout, plus ``bad_columns`` and, if there are any, ``source_file`` and ``cells``.
+    """The files' rows in the layout, with ``delivery``, ``line_no``, ``bad_columns``, ``source_file`` and ``cells``.
 
-    Columns are bound by name; absent ones and empty text are null. Lists and shapes are JSON text, and a
-    shape may also be GeoJSON. The CSV files under one path must share a header, which Spark verifies, but
-    each path may have its own. In a file with Windows line ends, those inside a cell are read as plain
-    line feeds. Rows without a ``fid`` are numbered after the largest one; a repeated ``fid`` is an error.
+    A path names a ``*.csv``, ``*.json`` or ``*.jsonl`` file or folder of files. The last two columns are set only for
+    rows with bad columns. Columns are bound by name; absent ones and empty text are null. Lists and shapes are JSON
+    text, and a shape may also be GeoJSON. The CSV files under one path must share a header, which Spark verifies.
+    In a file with Windows line ends, those inside a cell are read as plain line feeds.
+
+    Rows without a ``fid`` are numbered above all that are delivered or ``staged``: by delivery, then by their
+    ``line_no`` if they have one, else as they are read. A ``fid`` that is repeated or already staged is an error.
     """
+    layout = layout | {"line_no": "bigint"}
     cells = dict.fromkeys([*layout, WHOLE_LINE, "source_file"], "string")
-    parts = [
-        *(_csv_cells(spark, path) for path in csv_paths),
-        *(_json_cells(spark, path, layout) for path in json_paths),
-    ]
-    if not parts:
-        raise ValueError("There are no files to read")
-    rows = materialize(_typed(append_rows(*(conform(part, cells) for part in parts)), layout))
+    parts = (
+        conform(_csv_cells(spark, path) if path.endswith(".csv") else _json_cells(spark, path, layout), cells)
+        .withColumn("delivery", F.lit(path.rpartition("/")[2]))
+        for path in paths
+    )
+    rows = materialize(_typed(append_rows(*parts), layout))
 
     facts = "max(fid)", "min(IF(count > 1, fid, NULL))", "any(fid IS NULL)"
-    last_fid, repeated, is_missing = rows.groupBy("fid").count().selectExpr(*facts).first()
+    last_fid, repeated, is_missing = append_rows(rows, staged).groupBy("fid").count().selectExpr(*facts).first()
     if repeated is not None:
-        raise BrokenKeyError(f"The deliveries have a fid more than once, such as {repeated}")
+        raise BrokenKeyError(f"The deliveries and staging have a fid more than once, such as {repeated}")
     if is_missing:
-        rows = update_subset(rows, F.isnull("fid"), lambda new: assign_ids(new, "fid", ["arrival"], last_fid or 0))
+        order = ["delivery", "line_no", "arrival"]
+        rows = update_subset(rows, F.isnull("fid"), lambda new: assign_ids(new, "fid", order, last_fid or 0))
     return rows.drop("arrival")
 
 
+def delivery_checksums(folder: Folder) -> dict[str, str]:
+    """The name of each delivery in a folder, with a checksum of its lines."""
+    names = folder.names()
+    if not names:
+        raise ValueError(f"There are no files to read in {folder.path}")
+    if others := [name for name in names if not name.endswith((".csv", ".json", ".jsonl"))]:
+        raise ValueError(f"Deliveries must be named *.csv, *.json or *.jsonl, unlike {others[0]}")
+    checksum = F.xxhash64("value").cast("decimal(38, 0)").alias("checksum")
+    lines = (folder.spark.read.text((folder / name).path).select(F.lit(name).alias("name"), checksum) for name in names)
+    sums = dict(append_rows(*lines).groupBy("name").sum("checksum").collect())
+    return {name: str(sums.get(name, 0)) for name in names}
+
+
 def export_csv(tables: Mapping[str, DataFrame], out: Folder) -> Folder:
     """Write each table to a CSV folder of its name under ``current``, and return that folder.
 
@@ -101,6 +118,7 @@ def _typed(cells: DataFrame, layout: Layout) -> DataFrame:
     is_bad = " OR ".join(misfits.values())
     return parsed.withColumn("bad_columns", all_that_apply(misfits)).selectExpr(
         *(f"_{name} AS {name}" for name in layout),
+        "delivery",
         "bad_columns",
         f"IF({is_bad}, source_file, NULL) AS source_file",
         f"IF({is_bad}, coalesce({WHOLE_LINE}, to_json(struct({', '.join(layout)}))), NULL) AS cells",

@@ -34,6 +34,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path in full, as other sessions need it."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     @property
     def parent(self) -> Folder:
         return Folder(self.spark, self._file_system.makeQualified(self._hadoop_path).getParent().toString())
@@ -67,9 +72,13 @@ class Folder:
         changed = self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
         return f"{self.path}:{content.getFileCount()}:{content.getLength()}:{changed}"
 
-    def touch(self) -> None:
-        """Create an empty file at this path; fails if there is one."""
-        self._file_system.create(self._hadoop_path, False).close()
+    def touch(self, text: str = "") -> None:
+        """Create a file at this path, empty unless a text is given; fails if there is one."""
+        stream = self._file_system.create(self._hadoop_path, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
 
     @contextmanager
     def temporary_child(self, purpose: str) -> Iterator[Folder]:

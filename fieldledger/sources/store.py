@@ -3,6 +3,7 @@
     <table>/batch=<n>/    plain partitioned Parquet, for anybody to read
     work/<n>-<label>/     the steps that a batch has completed so far
     log/<n>-<label>       an empty file, made once all steps of the batch are complete
+    purpose/<code>.txt    the kind of job, with its settings, that the labels ending in @<code> stand for
 
 A batch writes everything under ``work``. Its tables move into place only after it is logged, so a
 job that stops early has published nothing, and its next run skips the steps already there. The
@@ -11,6 +12,7 @@ file system must rename folders atomically, and one job writes to a store at a t
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
@@ -23,15 +25,28 @@ from fieldledger.sources.scratch import workspace
 BATCH = "batch"
 # Batch 0 holds what the store was given to start from.
 INHERITED = 0
+EXPORT = "export"
 
 Build = Callable[[], DataFrame]
 
 
+class StoreMismatchError(ValueError):
+    """The output folder was filled by another kind of job, with other settings or from another store."""
+
+
 class Store:
-    def __init__(self, root: Folder):
+    """``purpose`` names the kind of job and its settings. A folder that was filled for another one is refused."""
+
+    def __init__(self, root: Folder, purpose: str = ""):
         self.root = root
         self.spark = root.spark
+        self._purpose, self._code = purpose, hashlib.sha256(purpose.encode()).hexdigest()[:12]
         self._log = (root / "log").names()
+        if purpose and (others := {entry.partition("@")[2] for entry in self._log} - {"", self._code}):
+            raise StoreMismatchError(
+                f"{root.path} was filled by another job or with other settings (see purpose/{min(others)}.txt in it); "
+                "choose a new output folder"
+            )
         if self._log:
             self._move_into_place(self._log[-1])
 
@@ -41,6 +56,7 @@ class Store:
 
     def run(self, label: str, work: Callable[[Batch], None]) -> None:
         """Let ``work`` fill the next batch, unless a batch with this label is complete already."""
+        label = f"{label}@{self._code}" if self._purpose else label
         if any(entry.partition("-")[2] == label for entry in self._log):
             return
         number = self.last_batch + 1
@@ -49,6 +65,8 @@ class Store:
             work(Batch(self, number, self.root / "work" / entry))
         if (self.root / "log").names() != self._log:
             raise RuntimeError(f"Another job has written to {self.root.path} meanwhile; run this one again")
+        if self._purpose and not (note := self.root / "purpose" / f"{self._code}.txt").exists():
+            note.touch(self._purpose)
         (self.root / "log" / entry).touch()
         self._log.append(entry)
         self._move_into_place(entry)
@@ -69,6 +87,11 @@ class Store:
         """A table that every batch writes whole, as the last batch left it."""
         return self.spark.read.parquet((self.root / table / f"{BATCH}={self.last_batch}").path)
 
+    @property
+    def last_export(self) -> Folder:
+        """Where the store, as the last batch left it, lies in the layout of the input tables."""
+        return self.root / EXPORT / f"{BATCH}={self.last_batch}"
+
     def _move_into_place(self, entry: str) -> None:
         written = self.root / "work" / entry / "tables"
         for table in written.names():
@@ -93,15 +116,20 @@ class Batch:
         """Save this batch's rows of a table, or pick up those that a stopped run saved."""
         return self._partition(table, self.number).write_once(build)
 
-    def append_all(self, builds: Mapping[str, Build]) -> None:
+    def append_all(self, builds: Mapping[str, Build]) -> dict[str, DataFrame]:
         """Append to several tables that don't depend on each other."""
-        together(self.spark, *(partial(self.append, table, build) for table, build in builds.items()))
+        appends = (partial(self.append, table, build) for table, build in builds.items())
+        return dict(zip(builds, together(self.spark, *appends)))
 
     def inherit(self, builds: Mapping[str, Build]) -> None:
-        """Give a new store the rows it starts from. Does nothing after the first batch."""
-        if self.store.last_batch == INHERITED:
-            copies = (partial(self._partition(table, INHERITED).write_once, build) for table, build in builds.items())
-            together(self.spark, *copies)
+        """Give new tables the rows they start from. A table that an earlier batch has written is left alone."""
+        new = {table: build for table, build in builds.items() if not (self.store.root / table).exists()}
+        together(self.spark, *(partial(self._partition(table, INHERITED).write_once, new[table]) for table in new))
+
+    def export(self, tables: Mapping[str, DataFrame]) -> None:
+        """Save a folder of tables that is published with this batch, and that jobs can take as their input."""
+        if not (folder := self._partition(EXPORT, self.number)).exists():
+            folder.publish(lambda attempt: attempt.write_tables(tables))
 
     def _partition(self, table: str, number: int) -> Folder:
         return self._folder / "tables" / table / f"{BATCH}={number}"

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldledger.schemas import INPUT_TABLES, ddl
 from fieldledger.sources.folders import Folder
+from fieldledger.sources.store import BATCH
 
 
 class MissingTablesError(FileNotFoundError):
@@ -31,6 +32,8 @@ class Tables:
         if name not in INPUT_TABLES:
             raise AttributeError(f"There is no input table called {name}")
         table = self.spark.read.schema(ddl(INPUT_TABLES[name])).parquet(self.folder.table(name).path)
+        # A table that grows by batches has their number as one more column.
+        table = table.drop(BATCH)
         setattr(self, name, table)
         return table
 
