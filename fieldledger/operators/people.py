@@ -1,14 +1,14 @@
 """From person ids to names, and from typed names back to people."""
 
-import re
-import unicodedata
-
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldledger.functions.text import person_name
+from fieldledger.functions.text import first_that_applies, folded, person_name
 from fieldledger.functions.workflow import team
 from fieldledger.operators.joins import attach, look_up
+from fieldledger.operators.numbering import assign_ids, largest_id
 from fieldledger.sources.scratch import materialize
 
 
@@ -51,13 +51,40 @@ def match_determiners(transects: DataFrame, persons: DataFrame) -> DataFrame:
     )
 
 
+def identify_names(uses: DataFrame, persons: DataFrame) -> DataFrame:
+    """Per distinct ``typed_name`` among its uses: ``n_uses``, an ``outcome``, and the person it stands for.
+
+    A name is ``known`` if a listed person has it but for case, and a ``variant`` if accents, hyphens or word order
+    differ too. Else it is ``incomplete`` without a space, or ``added``. Added names that are variants of each other
+    become one new person, spelled as the most used of them, with the last word as the first name.
+    """
+    typed = uses.groupBy(F.trim("typed_name").alias("typed_name")).agg(F.count("*").alias("n_uses"))
+    names = typed.withColumns({"known": folded("typed_name"), "variant": _loose_form(F.col("typed_name"))})
+    full_name, person = F.concat_ws(" ", "nom_role", "prenom_role"), F.struct("id_role", "nom_role", "prenom_role")
+    for rule, form in (("known", folded(full_name)), ("variant", _loose_form(full_name))):
+        listed = persons.withColumn(rule, form).groupBy(rule).agg(F.min(person).alias(f"{rule}_person"))
+        names = look_up(names, listed, rule, spread_by="typed_name")
+    cases = {rule: f"{rule}_person IS NOT NULL" for rule in ("known", "variant")}
+    outcome = first_that_applies(cases | {"incomplete": "NOT contains(typed_name, ' ')"}, otherwise="added")
+    names = materialize(names.withColumn("outcome", outcome)).where("variant IS NOT NULL")
+
+    spelling = F.expr("min_by(typed_name, struct(-n_uses, typed_name)) AS spelling")
+    new = names.where("outcome = 'added'").groupBy("variant", "outcome").agg(spelling)
+    new = assign_ids(new, "id_role", ["spelling"], largest_id(persons, "id_role"))
+    new = new.withColumn("prenom_role", F.substring_index("spelling", " ", -1))
+    new = new.withColumn("nom_role", F.expr("left(spelling, length(spelling) - length(prenom_role) - 1)"))
+    names = names.join(new.select("variant", "outcome", person.alias("new_person")), ["variant", "outcome"], "left")
+    names = names.withColumn("person", F.coalesce("known_person", "variant_person", "new_person"))
+    return names.select("typed_name", "n_uses", "outcome", "person.*")
+
+
 def _loose_form(name: Column) -> Column:
-    """The name's words without case or accents, sorted. Spark has no Unicode decomposition of its own."""
+    """The name's words without case or accents, sorted; null if it has none."""
 
-    @F.udf("string", useArrow=True)
-    def loose_form(text):
-        decomposed = unicodedata.normalize("NFD", (text or "").lower())
-        plain = "".join(letter for letter in decomposed if not unicodedata.category(letter).startswith("M"))
-        return " ".join(sorted(re.findall("[^ -]+", plain))) or None
+    @F.arrow_udf("string")
+    def decomposed(texts: pa.Array) -> pa.Array:
+        """Spark has no Unicode decomposition of its own."""
+        return pc.utf8_normalize(texts, "NFD")
 
-    return loose_form(name)
+    words = F.regexp_extract_all(F.regexp_replace(decomposed(F.lower(name)), r"\p{M}", ""), F.lit("[^ -]+"), 0)
+    return F.regexp_substr(F.array_join(F.sort_array(words), " "), F.lit("(?s).+"))

@@ -16,23 +16,42 @@ def crosswalk_taxa(lines: DataFrame, taxa: DataFrame) -> DataFrame:
 
     A typed id wins over a name in the regional checklist, and that over a valid name.
     """
-
-    def candidates(name: Column, rule: str) -> DataFrame:
-        names = taxa.select("cd_nom", name.alias("name")).select("cd_nom", folded("name").alias("_name")).distinct()
-        return names.groupBy("_name").agg(F.expr(f"{_match('min(cd_nom)', rule, 'count(*)')} AS _{rule}"))
-
     typed_id = r"IF(trim(cd_nom) RLIKE r'^[0-9]{1,18}\z', try_cast(cd_nom AS bigint), NULL)"
     keyed = lines.withColumns({"_id": F.expr(typed_id), "_name": folded("taxon_name")})
     for key, entries in (
         ("_id", taxa.selectExpr("cd_nom AS _id", f"{_match('cd_nom', 'given', '1L')} AS _given")),
-        ("_name", candidates(F.explode("local_names"), "checklist")),
-        ("_name", candidates(F.col("nom_valide"), "valid_name")),
+        ("_name", _candidates(taxa, F.explode("local_names"), "checklist")),
+        ("_name", _candidates(taxa, F.col("nom_valide"), "valid_name")),
     ):
         keyed = look_up(keyed, entries, key, spread_by="line_no")
     best = f"coalesce(_given, _checklist, _valid_name, {_match('bigint(NULL)', 'none', '0L')})"
     return keyed.withColumn("_best", F.expr(best)).select(*lines.drop("cd_nom").columns, "_best.*")
 
 
+def cited_taxa(sightings: DataFrame, taxa: DataFrame) -> DataFrame:
+    """Add the taxon that ``nom_cite`` names as ``cited_cd_nom``, with ``matched_by`` and ``n_candidates``.
+
+    A name in the regional checklist wins over a valid name, and that over a valid name without its authors.
+    """
+    rules = {
+        "checklist": F.explode("local_names"),
+        "valid_name": F.col("nom_valide"),
+        "bare_name": F.substring_index("nom_valide", "(", 1),
+    }
+    keyed = sightings.withColumn("_name", folded("nom_cite"))
+    for rule, name in rules.items():
+        keyed = look_up(keyed, _candidates(taxa, name, rule), "_name")
+    best = F.coalesce(*(f"_{rule}" for rule in rules), F.expr(_match("bigint(NULL)", "none", "0L")))
+    return keyed.withColumn("_best", best).selectExpr(
+        *sightings.columns, "_best.cd_nom AS cited_cd_nom", "_best.matched_by", "_best.n_candidates"
+    )
+
+
+def _candidates(taxa: DataFrame, name: Column, rule: str) -> DataFrame:
+    names = taxa.select("cd_nom", name.alias("name")).select("cd_nom", folded("name").alias("_name")).distinct()
+    return names.groupBy("_name").agg(F.expr(f"{_match('min(cd_nom)', rule, 'count(*)')} AS _{rule}"))
+
+
 def _match(taxon: str, rule: str, n_candidates: str) -> str:
     return f"named_struct('cd_nom', {taxon}, 'matched_by', '{rule}', 'n_candidates', {n_candidates})"
 

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldledger.functions.workflow import is_imported
 from fieldledger.operators import taxonomy
 from fieldledger.operators.lists import entry_picklists
+from fieldledger.operators.people import identify_names
 from fieldledger.operators.sheets import LINE_KEY, TERM_CELLS, distinct_lines, resolve_labels
-from fieldledger.operators.updates import append_rows
+from fieldledger.operators.updates import append_rows, conform, update_from
 from fieldledger.operators.vocabulary import active_terms, term_defaults
+from fieldledger.schemas import PERSONS
 from fieldledger.sources.files import export_csv
-from fieldledger.sources.scratch import output_folder
+from fieldledger.sources.scratch import materialize, output_folder
 from fieldledger.sources.tables import Tables
 
 
@@ -22,6 +25,39 @@ def crosswalk_taxa(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.select(*LINE_KEY, "cd_nom", "matched_by", "n_candidates")
 
 
+def fill_taxa_from_cited_names(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write staging with missing taxon ids filled from the cited names, for the rows that aren't imported yet.
+
+    A given id always stays. The rows still without one are listed in ``without_taxon``. Returns each row's match.
+    """
+    tables = Tables(spark, data_dir)
+    staging = tables.occurrence_staging
+    cited = taxonomy.cited_taxa(staging.where(~is_imported()).select("fid", "cd_nom", "nom_cite"), tables.taxa)
+    cited = cited.withColumn("filled", F.expr("cd_nom IS NULL AND cited_cd_nom IS NOT NULL"))
+    matches = materialize(cited.withColumn("cd_nom", F.coalesce("cd_nom", "cited_cd_nom")))
+    completed = update_from(staging, matches.where("filled").select("fid", "cd_nom"), ["fid"], only=F.isnull("cd_nom"))
+    output_folder(spark, out_dir).write_tables(
+        {"occurrence_staging": completed, "without_taxon": matches.where("cd_nom IS NULL").select("fid", "nom_cite")}
+    )
+    return matches.select("fid", "cd_nom", "filled", "cited_cd_nom", "matched_by", "n_candidates")
+
+
+def register_unknown_observers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the list of people with those added whom transect rows and species lists name but it lacks.
+
+    New people are active contributors. Returns the table from typed names to people, which is written for review.
+    """
+    tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
+    labels = "explode(array_append(split(coalesce(observer_labels, ''), ';'), digitiser_label)) AS typed_name"
+    lines = distinct_lines(tables.inventory_sheets.select(*LINE_KEY, "observer_labels", "digitiser_label"))
+    uses = append_rows(tables.transect_staging.selectExpr("determiner AS typed_name"), lines.selectExpr(labels))
+    names = out.table("typed_names").write(identify_names(uses, tables.persons))
+    flags = {"contributor": True, "active": True, "withdrawn": False}
+    added = conform(names.where("outcome = 'added'"), PERSONS, flags)
+    out.table("persons").write(append_rows(tables.persons, added.distinct()))
+    return names
+
+
 def resolve_sheet_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the dataset, people and terms that each species-list line names."""
     tables = Tables(spark, data_dir)
@@ -42,7 +78,15 @@ def export_entry_picklists(spark: SparkSession, data_dir: str, out_dir: str | No
     return append_rows(*(table.select(F.lit(name).alias("list_name"), "*") for name, table in picklists.items()))
 
 
-def publish_active_terms(spark: SparkSession, data_dir: str, view: str = "active_terms") -> DataFrame:
-    """Publish the active terms, with their type and the taxa they suit, as a view for data-entry forms."""
-    active_terms(Tables(spark, data_dir).terms).createOrReplaceTempView(view)
+def publish_active_terms(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, view: str = "active_terms"
+) -> DataFrame:
+    """Publish the active terms, with their type and the taxa they suit, as a view for data-entry forms.
+
+    Each run writes a new edition and points the view at it. The view is in the catalog, where other sessions see it.
+    """
+    edition = (output_folder(spark, out_dir) / "active_terms").next_run()
+    edition.write_once(lambda: active_terms(Tables(spark, data_dir).terms))
+    location, order = edition.uri.replace("`", "``"), "mnemo_type NULLS LAST, mnemonique NULLS LAST, id_nomenclature"
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{location}` ORDER BY {order}")
     return spark.table(view)

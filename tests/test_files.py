@@ -6,12 +6,14 @@ import json
 import pytest
 
 from fieldledger.operators.lists import BrokenKeyError
+from fieldledger.plans.importing.jobs import import_transects
 from fieldledger.plans.labels.jobs import export_entry_picklists, publish_active_terms
 from fieldledger.plans.loading import jobs
 from fieldledger.schemas import OCCURRENCE_STAGING, TRANSECT_STAGING
+from fieldledger.sources.folders import Folder
 from fieldledger.sources.tables import MissingTablesError
-from tests.made_up import DEFAULT_TERMS
-from tests.support import assert_same_rows, defined_rows, input_rows, keyed, only, rows_of
+from tests.made_up import DEFAULT_TERMS, transect_row
+from tests.support import assert_same_rows, defined_rows, input_rows, keyed, only, rows_of, without
 
 
 def write_csv(path, rows, columns):
@@ -39,16 +41,16 @@ def test_sightings_come_back_as_delivered(spark, data_dir, deliveries, out):
     write_csv(deliveries / "a.csv", rows[0::3], list(OCCURRENCE_STAGING))
     write_csv(deliveries / "b.csv", rows[1::3], sorted(OCCURRENCE_STAGING))
     (deliveries / "c.jsonl").write_text("".join(json.dumps(row, default=str) + "\n" for row in rows[2::3]))
-    result = jobs.load_occurrence_files(spark, data_dir, str(out), str(deliveries))
+    result = jobs.load_occurrence_files(spark, data_dir, str(out), str(deliveries), onto_input=False)
 
     wanted = keyed(
         [row | {name: bool(row[name]) for name in ("import_valid", "presence")} for row in blanks_as_null(rows)], "fid"
     )
     for cell in defined_rows(data_dir, "apply_term_defaults"):
         wanted[cell["fid"]][cell["column_name"]] = cell["id_nomenclature"]
-    assert_same_rows(input_rows(out, "occurrence_staging"), list(wanted.values()))
+    assert_same_rows(without(input_rows(out, "occurrence_staging"), "batch"), list(wanted.values()))
     assert result.where("status = 'loaded'").count() == len(rows)
-    schema = spark.read.parquet(str(out / "occurrence_staging.parquet")).schema
+    schema = spark.read.parquet(str(out / "occurrence_staging.parquet" / "batch=1")).schema
     assert len(schema) == 48 and all(column.metadata["comment"] for column in schema)
 
 
@@ -60,9 +62,9 @@ def test_transect_columns_are_bound_by_name(spark, data_dir, deliveries, out):
         rows[1::2],
         [name for name in reversed(TRANSECT_STAGING) if not name.startswith("os_")],
     )
-    assert jobs.load_transect_files(spark, data_dir, str(out), str(deliveries)).count() == len(rows)
+    assert jobs.load_transect_files(spark, data_dir, str(out), str(deliveries), onto_input=False).count() == len(rows)
     wanted = rows[0::2] + [row | {"os_1": None, "os_2": None} for row in rows[1::2]]
-    assert_same_rows(input_rows(out, "transect_staging"), blanks_as_null(wanted))
+    assert_same_rows(without(input_rows(out, "transect_staging"), "batch"), blanks_as_null(wanted))
 
 
 def test_unreadable_rows_are_set_aside_and_missing_fids_are_given(spark, tables, deliveries, out):
@@ -117,7 +119,7 @@ def test_an_export_takes_the_place_of_the_earlier_one(spark, tables, out):
     ]
 
 
-def test_the_view_of_terms_is_replaced_and_ordered(spark, tables):
+def test_the_view_of_terms_is_replaced_and_ordered_for_every_session(spark, tables):
     publish_active_terms(spark, tables())
     terms = [(1, None, "a"), (2, "B", None), (3, "B", "z"), (4, "A", "z")]
     data = tables(
@@ -126,7 +128,7 @@ def test_the_view_of_terms_is_replaced_and_ordered(spark, tables):
         ]
     )
     publish_active_terms(spark, data)
-    assert [row["id_nomenclature"] for row in rows_of(spark.table("active_terms"))] == [4, 3, 2, 1]
+    assert [row["id_nomenclature"] for row in rows_of(spark.newSession().table("active_terms"))] == [4, 3, 2, 1]
 
 
 def test_lists_must_be_present_and_have_sound_keys(spark, tables, tmp_path):
@@ -142,3 +144,38 @@ def test_a_repeated_fid_is_refused(spark, tables, deliveries):
     (deliveries / "a.csv").write_text("fid;annee\n7;2023\n7;2024\n")
     with pytest.raises(BrokenKeyError, match="7"):
         jobs.load_transect_files(spark, tables(), deliveries_dir=str(deliveries))
+    (deliveries / "a.csv").write_text("fid;annee\n7;2023\n")
+    with pytest.raises(BrokenKeyError, match="7"):
+        jobs.load_transect_files(spark, tables(transect_staging=[transect_row(7)]), deliveries_dir=str(deliveries))
+
+
+def test_successive_deliveries_without_fids_are_each_loaded_and_imported_once(
+    spark, tables, deliveries, out, monkeypatch
+):
+    data, staging, move_to = tables(transect_staging=[transect_row(40, effectif=1)]), out / "staging", Folder.move_to
+
+    def deliver(name: str, *counts: int) -> None:
+        lines = (f"{-count};Bois_1;2024-05-01T10:00:00;10;{count}\n" for count in counts)
+        (deliveries / name).write_text("line_no;transect;visit_date_min;cd_nom;effectif\n" + "".join(lines))
+        jobs.load_transect_files(spark, data, str(staging), str(deliveries))
+
+    def imported() -> list[int]:
+        import_transects(spark, tables(transect_staging=input_rows(staging, "transect_staging")), str(out / "store"))
+        return sorted(json.loads(row["data"])["effectif"] for row in rows_of(out / "store" / "observation_complements"))
+
+    def stopping(source, target):
+        if "/tables/loaded_rows" in target.path:
+            raise InterruptedError
+        move_to(source, target)
+
+    deliver("a.csv", 2, 3)
+    assert imported() == [1, 2, 3]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move_to", stopping)
+        deliver("b.csv", 4, 4)
+    deliver("b.csv", 4, 4)
+    deliver("a.csv", 2, 3)
+    deliver("a.csv", 5)
+    counts = {row["fid"]: row["effectif"] for row in input_rows(staging, "transect_staging")}
+    assert counts == {40: 1, 41: 3, 42: 2, 43: 4, 44: 4, 45: 5}
+    assert imported() == [1, 2, 3, 4, 4, 5]
