@@ -7,8 +7,9 @@ A restarted batch therefore arrives at the same ids for the tables it has yet to
 from __future__ import annotations
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -24,20 +25,23 @@ from fieldledger.operators.numbering import largest_ids
 from fieldledger.operators.people import team_names, with_team
 from fieldledger.operators.spatial.repair import apply_repairs, find_repairs
 from fieldledger.operators.spatial.terrain import fill_altitudes
-from fieldledger.operators.synthesis import new_records, with_valid_name
+from fieldledger.operators.synthesis import build_synthesis, new_records, surveys_of, with_valid_name
 from fieldledger.operators.updates import absent_from, append_rows, conform, update_from, update_subset, update_where
 from fieldledger.operators.validation import check_new_sightings, clean_rows, quarantined_rows, refuse_bad_rows
 from fieldledger.schemas import COUNTING_FIELDS, INPUT_TABLES, OCCURRENCE_FIELDS, OCCURRENCE_STAGING, STORED_COUNTING
 from fieldledger.sources.folders import together
-from fieldledger.sources.store import Batch, Build, Store
+from fieldledger.sources.scratch import materialize
+from fieldledger.sources.store import BATCH, Batch, Build, Store, StoreMismatchError
 from fieldledger.sources.tables import Tables
 
 # What an import writes back to a staging row.
 _WRITTEN_BACK = ["id_releve", "id_occurrence", "id_counting", "altitude_min", "altitude_max", "date_import"]
-# What the ledger says of a row. The last three columns are those of a resumed import.
+# What the ledger says of a row. Two columns are those of a shared occurrence, the last three of a resumed import.
 _LEDGER_ENTRY = {
     **dict.fromkeys(["fid", "id_releve", "id_occurrence", "id_counting", "survey_fid", "survey_rows"], "bigint"),
     **{name: OCCURRENCE_STAGING[name] for name in ("altitude_min", "altitude_max", "date_import", "nom_cite")},
+    "occurrence_fid": "bigint",
+    "n_countings": "bigint",
     "stored_occurrence": "bigint",
     "counting_added": "boolean",
     "observers_missing": "bigint",
@@ -65,57 +69,73 @@ class Existing(NamedTuple):
         }
 
 
-def as_input_tables(store: Store) -> dict[str, DataFrame]:
+def as_input_tables(read: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
     """A store in the layout that jobs read: observers listed in their survey, and countings in their occurrence."""
 
     def with_list(parents: str, children: str, key: str, element: str, name: str) -> DataFrame:
-        lists = store.read(children).groupBy(key).agg(F.expr(f"sort_array(collect_list({element})) AS {name}"))
-        return store.read(parents).join(lists, key, "left").withColumn(name, F.coalesce(name, F.array()))
+        lists = read(children).groupBy(key).agg(F.expr(f"sort_array(collect_list({element})) AS {name}"))
+        return read(parents).join(lists, key, "left").withColumn(name, F.coalesce(name, F.array()))
 
     counting = f"struct({', '.join(STORED_COUNTING)})"
     tables = {
-        "occurrence_staging": store.snapshot(STAGING),
         "stored_surveys": with_list("surveys", "survey_observers", "id_releve", "id_role", "observers"),
         "stored_occurrences": with_list("occurrences", "countings", "id_occurrence", counting, "countings"),
     }
     return {name: table.selectExpr(*INPUT_TABLES[name]) for name, table in tables.items()}
 
 
+def adopt(batch: Batch, existing: Existing) -> None:
+    """Copy the stored tables into a new store. Later they must equal that store as some batch left it."""
+    store = batch.store
+    if not store.last_batch:
+        return batch.inherit(existing.tables())
+    checksums = []
+    for name, build in existing.tables().items():
+        given = build().drop("geom_4326")
+        checksum = F.xxhash64(*given.columns).cast("decimal(38, 0)").alias("checksum")
+        checksums += [given.select(F.lit(-1).alias(BATCH), checksum), store.read(name).select(BATCH, checksum)]
+    sums = {number: int(total) for number, total in append_rows(*checksums).groupBy(BATCH).sum("checksum").collect()}
+    if sums.get(-1, 0) not in accumulate(sums.get(number, 0) for number in range(store.last_batch + 1)):
+        raise StoreMismatchError(
+            f"The stored surveys or occurrences have changed since they were copied to {store.root.path}; "
+            "use import_into_live_store, or a new output folder"
+        )
+
+
 def import_sightings(
     batch: Batch,
     staging: DataFrame,
     lists: Tables,
     run_date: datetime.date,
+    taken: DataFrame | None,
     on_error: str = "quarantine",
     existing: Existing | None = None,
     write_staging: bool = True,
-) -> None:
-    """Import the waiting rows of staging that the store hasn't taken yet."""
+    share_occurrences: bool = False,
+) -> dict[str, DataFrame]:
+    """Import the waiting rows of staging that the ledger ``taken`` lacks, and return what the batch has written."""
     store = batch.store
-    ledger = store.read(LEDGER)
-    waiting = unseen(staging.where(is_waiting()), ledger)
-
-    def judge() -> DataFrame:
-        return batch.step("judged", lambda: _judged(waiting, lists).withColumn("run_date", F.lit(run_date)))
-
-    def judge_and_number() -> tuple[DataFrame, DataFrame, DataFrame]:
-        judged, after = together(batch.spark, judge, lambda: last_ids(store, existing))
-        refuse_bad_rows(quarantined_rows(judged).select("fid", "reasons"), on_error)
-        accepted = clean_rows(judged).withColumn("date_import", F.col("run_date"))
-        return quarantined_rows(judged), *number_sightings(accepted, lists.taxa, after)
-
-    (rejects, surveys, rows), repairs, _ = together(
+    waiting = unseen(staging.where(is_waiting()), taken)
+    judged, after = together(
         batch.spark,
-        judge_and_number,
-        lambda: find_repairs(waiting),
-        lambda: batch.inherit(existing.tables() if existing else {}),
+        lambda: batch.step("judged", lambda: _judged(waiting, lists).withColumn("run_date", F.lit(run_date))),
+        lambda: last_ids(store, existing),
     )
-    tables = entity_tables(apply_repairs(surveys, repairs, spread_by="id_releve"), rows, lists.taxa)
-    tables[REJECTS] = lambda: new_rejects(store, rejects.selectExpr(*OCCURRENCE_STAGING, "reasons"))
-    tables[LEDGER] = lambda: conform(rows, _LEDGER_ENTRY)
-    if write_staging:
-        tables[STAGING] = lambda: _written_back(staging, append_rows(ledger, rows))
-    batch.append_all(tables)
+    rejects, accepted = quarantined_rows(judged), clean_rows(judged).withColumn("date_import", F.col("run_date"))
+    refuse_bad_rows(rejects.select("fid", "reasons"), on_error)
+
+    def number_and_write() -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
+        surveys, rows = number_sightings(accepted, lists.taxa, after, share_occurrences=share_occurrences)
+        tables = row_tables(rows, share_occurrences)
+        tables[REJECTS] = lambda: new_rejects(store, rejects.selectExpr(*OCCURRENCE_STAGING, "reasons"))
+        tables[LEDGER] = lambda: conform(rows, _LEDGER_ENTRY)
+        if write_staging:
+            tables[STAGING] = lambda: _written_back(staging, rows, taken)
+        return surveys, rows, batch.append_all(tables)
+
+    (surveys, rows, written), repairs = together(batch.spark, number_and_write, lambda: find_repairs(accepted))
+    repaired = apply_repairs(surveys, repairs, spread_by="id_releve")
+    return written | batch.append_all(survey_tables(repaired, rows, lists.taxa))
 
 
 def _judged(waiting: DataFrame, lists: Tables) -> DataFrame:
@@ -140,26 +160,40 @@ def last_ids(store: Store, existing: Existing | None = None) -> dict[str, int]:
 
 
 def number_sightings(
-    accepted: DataFrame, taxa: DataFrame, after: dict[str, int], keep: Sequence[str] = _ROW_FIELDS
+    accepted: DataFrame,
+    taxa: DataFrame,
+    after: dict[str, int],
+    keep: Sequence[str] = _ROW_FIELDS,
+    share_occurrences: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """The numbered surveys of rows with a ``survey_key``, and the rows' columns to keep with their three ids."""
     surveys = sightings.number_surveys(sightings.group_surveys(accepted), after["id_releve"])
     survey_ids = surveys.select("survey_key", "id_releve", "survey_fid", "survey_rows")
     placed = attach(accepted.selectExpr("survey_key", *keep), survey_ids, "survey_key").drop("survey_key")
-    rows = sightings.number_occurrences(placed, after["id_occurrence"])
+    completed = sightings.complete_occurrences(placed, taxa)
+    if share_occurrences:
+        return surveys, sightings.number_shared_occurrences(completed, after)
     # With one counting per occurrence, both are numbered in the same order.
-    rows = rows.withColumn("id_counting", F.col("id_occurrence") - after["id_occurrence"] + after["id_counting"])
-    return surveys, sightings.complete_occurrences(rows, taxa)
+    id_counting = F.col("id_occurrence") - after["id_occurrence"] + after["id_counting"]
+    rows = sightings.number_occurrences(completed, after["id_occurrence"])
+    return surveys, rows.withColumns({"id_counting": id_counting, "counting_no": F.lit(1)})
 
 
-def entity_tables(surveys: DataFrame, rows: DataFrame, taxa: DataFrame) -> dict[str, Build]:
-    """What numbered surveys and rows add to each table of the store."""
-    with_lineage = surveys.join(listed_fids(rows), "id_releve", "left")
+def row_tables(rows: DataFrame, share_occurrences: bool = False) -> dict[str, Build]:
+    """What numbered rows add to the tables of the store that hold no shapes."""
+    occurrences = sightings.shared_occurrence_records if share_occurrences else sightings.occurrence_records
     return {
-        "surveys": lambda: _with_degrees(sightings.survey_records(with_lineage)),
         "survey_observers": lambda: sightings.survey_observers(rows),
-        "occurrences": lambda: sightings.occurrence_records(rows),
+        "occurrences": lambda: occurrences(rows),
         "countings": lambda: sightings.counting_records(rows),
+    }
+
+
+def survey_tables(surveys: DataFrame, rows: DataFrame, taxa: DataFrame) -> dict[str, Build]:
+    """What numbered surveys and their rows add to the tables that do."""
+    with_lineage = surveys.join(listed_fids(rows), "id_releve", "left")
+    return {
+        "surveys": lambda: _with_degrees(sightings.survey_records(with_lineage)),
         "synthesis": lambda: with_valid_name(new_records(surveys, rows), taxa),
     }
 
@@ -168,8 +202,11 @@ def _with_degrees(surveys: DataFrame) -> DataFrame:
     return surveys.withColumn("geom_4326", shape_in_degrees("geom_local"))
 
 
-def _written_back(staging: DataFrame, ledger: DataFrame) -> DataFrame:
-    entries = ledger.selectExpr("fid", *_WRITTEN_BACK, "true AS _is_taken")
+def _written_back(staging: DataFrame, rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Staging with the ids and dates of all taken rows. A row that has its date already only gains a counting id."""
+    entries = append_rows(earlier, rows).selectExpr("fid", *_WRITTEN_BACK, "true AS _is_taken")
+    if earlier is not None:
+        staging = update_from(staging, earlier.select("fid", "id_counting"), ["fid"], only=is_imported())
     linked = update_from(staging, entries, ["fid"], only=~is_imported())
     return update_where(linked, F.col("_is_taken"), {"observers": observers_or_digitiser()}).drop("_is_taken")
 
@@ -191,7 +228,7 @@ def resume_sightings(
         rows = update_subset(rows, F.isnull("id_occurrence"), new_occurrences)
         return update_subset(rows, F.col("counting_added"), new_countings)
 
-    rows, _ = together(batch.spark, trace_and_number, lambda: batch.inherit(existing.tables()))
+    rows, _ = together(batch.spark, trace_and_number, lambda: adopt(batch, existing))
     unstored = sightings.complete_occurrences(rows.where("stored_occurrence IS NULL"), taxa)
     pairs = sightings.survey_observers(rows)
     batch.append_all(
@@ -199,12 +236,22 @@ def resume_sightings(
             "survey_observers": lambda: absent_from(pairs, stored["survey_observers"], pairs.columns),
             "occurrences": lambda: sightings.occurrence_records(unstored),
             "countings": lambda: sightings.counting_records(rows.where("counting_added")),
+            "synthesis": lambda: _resumed_records(rows, unstored, existing, taxa),
             LEDGER: lambda: conform(rows, _LEDGER_ENTRY),
-            STAGING: lambda: _written_back(staging, append_rows(ledger, rows)),
+            STAGING: lambda: _written_back(staging, rows, ledger),
         }
     )
 
 
+def _resumed_records(rows: DataFrame, unstored: DataFrame, existing: Existing, taxa: DataFrame) -> DataFrame:
+    """The synthesis of the added countings. One under a stored occurrence shows that occurrence's taxon and survey."""
+    countings = F.sort_array(F.collect_list(sightings.counting())).alias("countings")
+    added = materialize(rows.where("counting_added").groupBy("id_occurrence").agg(countings))
+    parents = append_rows(existing.occurrences.drop("countings"), sightings.occurrence_records(unstored))
+    occurrences = materialize(parents.join(added, "id_occurrence"))
+    return build_synthesis(surveys_of(occurrences, existing.surveys), occurrences, taxa)
+
+
 def _traced(pending: DataFrame, existing: Existing, countings: DataFrame) -> DataFrame:
     """The rows with a stored survey, with how far the stopped import got with each."""
     fields = pending.selectExpr("id_releve", "id_occurrence", *_ROW_FIELDS)
@@ -212,9 +259,11 @@ def _traced(pending: DataFrame, existing: Existing, countings: DataFrame) -> Dat
     rows = link_survey_ids(fields, existing.surveys).select(*fields.columns)
     rows = rows.join(first_claims(occurrence_claims(existing.occurrences), "id_occurrence"), "fid", "left")
     rows = attach(rows, teams, "id_releve", "inner")
-    rows = attach(rows, existing.occurrences.selectExpr("id_occurrence", "id_occurrence AS own"), "id_occurrence")
+    stored = existing.occurrences.selectExpr("id_occurrence", "id_occurrence AS own")
+    rows = attach(rows, stored, "id_occurrence", like=fields)
     counted = countings.selectExpr("id_occurrence AS stored_occurrence", "true AS is_counted").distinct()
-    rows = attach(rows.withColumn("stored_occurrence", F.coalesce("own", "claimant")), counted, "stored_occurrence")
+    rows = rows.withColumn("stored_occurrence", F.coalesce("own", "claimant"))
+    rows = attach(rows, counted, "stored_occurrence", like=fields.selectExpr("id_occurrence AS stored_occurrence"))
     return rows.select(
         *_ROW_FIELDS,
         "id_releve",

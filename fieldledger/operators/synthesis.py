@@ -2,43 +2,52 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldledger.functions.json_fields import string_at
-from fieldledger.functions.keys import fingerprint
-from fieldledger.operators.joins import look_up, salted_join
+from fieldledger.functions.keys import digest, fingerprint
+from fieldledger.operators.joins import attach, look_up, salted_join
 from fieldledger.operators.lineage import key_list, strip_lineage
 from fieldledger.operators.sightings import presence_label, stored_countings
-from fieldledger.operators.updates import absent_from, append_rows
+from fieldledger.sources.scratch import materialize
 
 RECORD_KEY = ["id_occurrence", "counting_no"]
 FROM_SURVEY = ["id_releve", "id_dataset", "date_min", "date_max", "observers_txt", "altitude_min", "altitude_max"]
 
 
-def stored_records(surveys: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """One record per counting whose survey is stored, with the survey's shape and the users' JSON fields."""
+def stored_records(surveys: DataFrame, occurrences: DataFrame, place: Sequence[str] = ("geom_local",)) -> DataFrame:
+    """One record per counting whose survey is stored, with the survey's ``place`` and the users' JSON fields."""
     published = strip_lineage(occurrences).withColumnRenamed("additional_fields", "occurrence_fields")
     countings = stored_countings(published, "id_releve", "cd_nom", "nom_cite", "occurrence_fields", "kept_keys")
     return _records(
         strip_lineage(surveys).withColumnsRenamed({"additional_fields": "survey_fields", "kept_keys": "survey_keys"}),
         countings.withColumn("presence", string_at("additional_fields", "presence")),
+        place,
     )
 
 
+def surveys_of(occurrences: DataFrame, surveys: DataFrame) -> DataFrame:
+    """Just the surveys that these occurrences are in, so that a few records don't move every stored shape."""
+    ids = materialize(occurrences.select("id_releve").distinct())
+    return attach(surveys, ids, "id_releve", "left_semi", spread_by="id_releve")
+
+
 def new_records(surveys: DataFrame, sightings: DataFrame) -> DataFrame:
     """The same for the numbered surveys and sightings of an import, which have no users' fields yet."""
     no_keys = F.expr("CAST(array() AS array<string>)")
-    described = {"counting_no": F.lit(1), "presence": presence_label(), "occurrence_fields": F.lit("{}")}
+    described = {"presence": presence_label(), "occurrence_fields": F.lit("{}")}
     return _records(
         surveys.withColumns({"survey_fields": F.lit("{}"), "survey_keys": no_keys}),
         sightings.withColumns({**described, "kept_keys": no_keys}),
     )
 
 
-def _records(surveys: DataFrame, countings: DataFrame) -> DataFrame:
+def _records(surveys: DataFrame, countings: DataFrame, place: Sequence[str] = ("geom_local",)) -> DataFrame:
     own = [*RECORD_KEY, "id_counting", "cd_nom", "nom_cite", "count_min", "count_max", "presence", "occurrence_fields"]
-    shared = [*FROM_SURVEY, "survey_fields", "geom_local"]
+    shared = [*FROM_SURVEY, "survey_fields", *place]
     # Surveys that share a large shape take little room in a file and much in memory, so they are never broadcast.
     places = surveys.select(*shared, "survey_keys").hint("merge")
     joined = salted_join(
@@ -57,11 +66,21 @@ def build_synthesis(surveys: DataFrame, occurrences: DataFrame, taxa: DataFrame)
     return with_valid_name(stored_records(surveys, occurrences), taxa)
 
 
-def synthesis_changes(wanted: DataFrame, written: DataFrame | None) -> DataFrame:
-    """The new and changed records, and one flagged ``removed`` for each that has left the store."""
-    content = fingerprint("geom_local", *wanted.drop("geom_local").columns)
-    wanted = wanted.withColumns({"content": content, "removed": F.lit(False)})
-    if written is None:
-        return wanted
-    gone = absent_from(written.select(*RECORD_KEY), wanted, RECORD_KEY).withColumn("removed", F.lit(True))
-    return append_rows(absent_from(wanted, written, [*RECORD_KEY, "content"]), gone)
+def synthesis_changes(
+    surveys: DataFrame, occurrences: DataFrame, taxa: DataFrame, written: DataFrame | None
+) -> DataFrame:
+    """The new and changed records, and one flagged ``removed`` for each that has left the store.
+
+    ``written`` has the key and the latest ``content`` of each record so far. Each stored table is scanned once to
+    compare these, with a key in place of each survey's shape. Shapes are fetched for the changed records only.
+    """
+    place = ["shape_key", "geom_local"] if written is None else ["shape_key"]
+    keyed = surveys.withColumn("shape_key", fingerprint("geom_local"))
+    records = with_valid_name(stored_records(keyed, occurrences, place), taxa)
+    records = records.withColumn("content", digest(*records.drop("geom_local").columns)).drop("shape_key")
+    if written is not None:
+        compared = records.join(written.selectExpr(*RECORD_KEY, "content AS before"), RECORD_KEY, "full")
+        changed = materialize(compared.where("NOT content <=> before").drop("before"))
+        shapes = surveys_of(changed, surveys.select("id_releve", "geom_local")).hint("merge")
+        records = salted_join(changed, shapes, "id_releve", "left", "id_occurrence")
+    return records.select(*sorted(records.columns), F.isnull("content").alias("removed"))

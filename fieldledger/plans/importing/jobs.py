@@ -13,27 +13,32 @@ from fieldledger.imports.inventory import import_inventory
 from fieldledger.imports.ledger import DEFAULT_RUN_DATE, LEDGER, STAGING, outcomes
 from fieldledger.imports.monitoring import TransectImport
 from fieldledger.imports.monitoring_layout import LEVELS
-from fieldledger.imports.sightings import Existing, as_input_tables, import_sightings, resume_sightings
+from fieldledger.imports.sightings import Existing, adopt, as_input_tables, import_sightings, resume_sightings
 from fieldledger.operators.joins import attach
 from fieldledger.operators.protocol import BUTTERFLY_TRANSECTS, Protocol
 from fieldledger.operators.sheets import LINE_KEY
 from fieldledger.operators.spatial.sites import fill_geometry_from_site
-from fieldledger.operators.updates import conform, update_from
+from fieldledger.operators.synthesis import build_synthesis
+from fieldledger.operators.updates import append_rows, conform, update_from
 from fieldledger.operators.validation import draft_blockers
-from fieldledger.schemas import MONITORING_IDS, TRANSECT_STAGING
+from fieldledger.schemas import MONITORING_IDS, OCCURRENCE_STAGING, TRANSECT_STAGING
 from fieldledger.sources.folders import together
 from fieldledger.sources.scratch import materialize, output_folder
-from fieldledger.sources.store import BATCH, Batch, Store
+from fieldledger.sources.store import BATCH, INHERITED, Batch, Store
 from fieldledger.sources.tables import Tables
 
 # The tables that each import reads.
-SIGHTING_STORE = ("occurrence_staging", "stored_surveys", "stored_occurrences", "taxa")
-OCCURRENCE_INPUTS = (*SIGHTING_STORE, "persons", "terms", "registers", "terrain_cells")
+LIVE_TABLES = ("occurrence_staging", "stored_surveys", "stored_occurrences")
+SIGHTING_STORE = (*LIVE_TABLES, "taxa")
+OCCURRENCE_LISTS = ("taxa", "persons", "terms", "registers", "terrain_cells")
+OCCURRENCE_INPUTS = (*LIVE_TABLES, *OCCURRENCE_LISTS)
 INVENTORY_INPUTS = ("inventory_sheets", "persons", "taxa", "terms", "registers", "dataset_sites", "terrain_cells")
 TRANSECT_INPUTS = ("transect_staging", "persons", "terms", "registers")
 
 EXAMPLE_PROTOCOL = resources.files(__package__) / "team_walks.json"
 
+# The purpose of the jobs that may take turns on one copy of the sighting store.
+_SIGHTINGS = "sightings"
 _SIGHTING_OUTCOME = [
     "fid",
     "status",
@@ -62,7 +67,7 @@ def import_occurrences(
     The first run copies the stored surveys and occurrences to ``out_dir``; every run appends to that copy
     and writes staging back with ids and import date. Returns each row's status and, if imported, its ids.
     """
-    tables, store = Tables(spark, data_dir), Store(output_folder(spark, out_dir))
+    tables, store = Tables(spark, data_dir), Store(output_folder(spark, out_dir), _SIGHTINGS)
     _import_sightings(store, tables, tables.version(OCCURRENCE_INPUTS), tables.occurrence_staging, run_date, on_error)
     return outcomes(store).select(*_SIGHTING_OUTCOME)
 
@@ -75,7 +80,7 @@ def import_occurrences_on_sites(
     on_error: str = "quarantine",
 ) -> DataFrame:
     """As ``import_occurrences``, after giving waiting sightings without a shape that of their dataset's site."""
-    tables, store = Tables(spark, data_dir), Store(output_folder(spark, out_dir))
+    tables, store = Tables(spark, data_dir), Store(output_folder(spark, out_dir), _SIGHTINGS)
     label = tables.version([*OCCURRENCE_INPUTS, "dataset_sites"])
     staging = fill_geometry_from_site(tables.occurrence_staging, tables.dataset_sites, is_waiting())
     _import_sightings(store, tables, label, staging, run_date, on_error)
@@ -97,10 +102,10 @@ def import_and_export_store(
     out = output_folder(spark, out_dir)
     import_occurrences(spark, data_dir, out.path, run_date, on_error)
     store = Store(out)
-    export = out / "export" / f"{BATCH}={store.last_batch}"
-    if not export.exists():
-        export.publish(lambda attempt: attempt.write_tables(as_input_tables(store)))
-    exported = Tables(spark, export.path)
+    if not store.last_export.exists():
+        tables = as_input_tables(store.read) | {"occurrence_staging": store.snapshot(STAGING).drop("id_counting")}
+        store.last_export.publish(lambda attempt: attempt.write_tables(tables))
+    exported = Tables(spark, store.last_export.path)
     sizes = exported.stored_occurrences.groupBy("id_releve").agg(
         F.expr("count(*) AS n_occurrences"), F.expr("sum(size(countings)) AS n_countings")
     )
@@ -108,11 +113,115 @@ def import_and_export_store(
     return surveys.join(sizes, "id_releve", "left").fillna(0, ["n_occurrences", "n_countings"])
 
 
+def import_with_shared_occurrences(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_date: datetime.date = DEFAULT_RUN_DATE,
+    on_error: str = "quarantine",
+) -> DataFrame:
+    """As ``import_occurrences``, but the rows of a survey that differ only in their counts share one occurrence.
+
+    Every row still becomes a counting. Returns each row's status and, if imported, its counting as stored.
+    """
+    tables, store = Tables(spark, data_dir), Store(output_folder(spark, out_dir), "sightings with shared occurrences")
+    label = tables.version(OCCURRENCE_INPUTS)
+    _import_sightings(store, tables, label, tables.occurrence_staging, run_date, on_error, share_occurrences=True)
+    taxa = store.read("occurrences").where(F.col(BATCH) != INHERITED).select("id_occurrence", "cd_nom")
+    countings = store.read("countings").where(F.col(BATCH) != INHERITED).drop("id_occurrence", BATCH)
+    imported = attach(store.read(LEDGER), taxa, "id_occurrence").join(countings, "id_counting")
+    rows = append_rows(imported.withColumn("status", F.lit("imported")), outcomes(store).where("status != 'imported'"))
+    return rows.select(
+        *("fid", "status", "survey_fid", "occurrence_fid", "n_countings", "cd_nom", "nom_cite"),
+        *("id_nomenclature_life_stage", "id_nomenclature_sex", "count_min", "count_max", "date_import"),
+        *("id_releve", "id_occurrence", "id_counting"),
+    )
+
+
+def import_into_live_store(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_date: datetime.date = DEFAULT_RUN_DATE,
+    on_error: str = "quarantine",
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Import sightings into a store in which people add, correct and remove records between runs.
+
+    Each run trusts staging and the stored tables as it finds them, in ``store_dir`` or else among the inputs, and
+    writes their next state to ``export/batch=<n>``, which is to take their place. Nothing is carried over from
+    earlier runs, so no removed record comes back. Returns the rows that each run imported, with their ids.
+    """
+    lists, live = Tables(spark, data_dir), Tables(spark, store_dir or data_dir)
+    store = Store(output_folder(spark, out_dir), "sightings added to a live store")
+
+    def work(batch: Batch) -> None:
+        existing = Existing(live.stored_surveys, live.stored_occurrences)
+        added = import_sightings(batch, live.occurrence_staging, lists, run_date, None, on_error, existing)
+        grown = {name: append_rows(getattr(live, name), new) for name, new in as_input_tables(added.get).items()}
+        batch.export(grown | {"occurrence_staging": added[STAGING].select(*OCCURRENCE_STAGING)})
+
+    store.run(f"{live.version(LIVE_TABLES)}.{lists.version(OCCURRENCE_LISTS)}", work)
+    return store.read(LEDGER).selectExpr("fid", f"{BATCH} AS run_no", *_SIGHTING_OUTCOME[2:])
+
+
 def _import_sightings(
-    store: Store, tables: Tables, label: str, staging: DataFrame, run_date: datetime.date, on_error: str = "quarantine"
+    store: Store,
+    tables: Tables,
+    label: str,
+    staging: DataFrame,
+    run_date: datetime.date,
+    on_error: str = "quarantine",
+    share_occurrences: bool = False,
 ) -> None:
     existing = Existing(tables.stored_surveys, tables.stored_occurrences)
-    store.run(label, lambda batch: import_sightings(batch, staging, tables, run_date, on_error, existing))
+
+    def work(batch: Batch) -> None:
+        arguments = batch, staging, tables, run_date, store.read(LEDGER), on_error, existing
+        together(
+            batch.spark,
+            lambda: adopt(batch, existing),
+            lambda: import_sightings(*arguments, share_occurrences=share_occurrences),
+        )
+
+    store.run(label, work)
+
+
+def catch_up_store_and_synthesis(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_date: datetime.date = DEFAULT_RUN_DATE,
+    on_error: str = "quarantine",
+) -> DataFrame:
+    """Clear the whole backlog: finish a stopped import, then import the waiting sightings, into one copy of the store.
+
+    The synthesis starts with the stored countings, and each step adds its own. Returns its records, each with its
+    ``origin``: a stored counting by its occurrence and position, a resumed or imported one by its fid.
+    """
+    tables, store = Tables(spark, data_dir), Store(output_folder(spark, out_dir), "sightings with a whole synthesis")
+    label, existing = tables.version(OCCURRENCE_INPUTS), Existing(tables.stored_surveys, tables.stored_occurrences)
+
+    def resume(batch: Batch) -> None:
+        together(
+            spark,
+            lambda: batch.inherit({"synthesis": lambda: build_synthesis(*existing, tables.taxa)}),
+            lambda: resume_sightings(batch, tables.occurrence_staging, existing, tables.taxa, run_date),
+        )
+
+    store.run(f"{label}.resumed", resume)
+    _import_sightings(store, tables, label, store.snapshot(STAGING), run_date, on_error)
+
+    records, is_stored = store.read("synthesis"), F.col(BATCH) == INHERITED
+    origin = "IF(counting_added, 'resumed', 'imported') AS origin"
+    sources = store.read(LEDGER).selectExpr("id_counting", origin, "fid AS source_id", "1 AS source_no")
+    stored = ("'stored' AS origin", "id_occurrence AS source_id", "counting_no AS source_no")
+    return append_rows(
+        records.where(is_stored).selectExpr("*", *stored), records.where(~is_stored).join(sources, "id_counting")
+    ).select(
+        *("origin", "source_id", "source_no", "id_dataset", "date_min", "altitude_min", "altitude_max", "cd_nom"),
+        *("nom_cite", "count_min", "count_max", "presence", "id_releve", "id_occurrence", "id_counting"),
+    )
 
 
 def approve_and_reimport(
@@ -126,7 +235,7 @@ def approve_and_reimport(
 
     Returns the rows that either run imported. A row of the second run never joins a survey of the first.
     """
-    tables, store = Tables(spark, data_dir), Store(output_folder(spark, out_dir))
+    tables, store = Tables(spark, data_dir), Store(output_folder(spark, out_dir), _SIGHTINGS)
     label = tables.version(OCCURRENCE_INPUTS)
 
     def ready_drafts() -> DataFrame:
@@ -151,7 +260,7 @@ def resume_occurrence_import(
     Lost links are recovered from the stored JSON, and only missing observers, occurrences and countings
     are added. Rows without a stored survey stay pending. Returns what was found and added for each row.
     """
-    tables, store = Tables(spark, data_dir), Store(output_folder(spark, out_dir))
+    tables, store = Tables(spark, data_dir), Store(output_folder(spark, out_dir), _SIGHTINGS)
     label = tables.version(SIGHTING_STORE)
     existing = Existing(tables.stored_surveys, tables.stored_occurrences)
     store.run(
@@ -184,7 +293,7 @@ def import_site_inventory(
 
     Returns each distinct line's status, which is ``imported`` or says what stopped it, and its ids.
     """
-    tables, store = Tables(spark, data_dir), Store(output_folder(spark, out_dir))
+    tables, store = Tables(spark, data_dir), Store(output_folder(spark, out_dir), "species lists")
     label = tables.version(INVENTORY_INPUTS)
     store.run(label, lambda batch: import_inventory(batch, tables.inventory_sheets, tables, run_date, on_error))
     return outcomes(store, LINE_KEY).select(
@@ -230,7 +339,7 @@ def import_transects(
 def _import_transects(
     spark: SparkSession, data_dir: str, out_dir: str | None, on_error: str, protocol: Protocol
 ) -> Store:
-    tables, store = Tables(spark, data_dir), Store(output_folder(spark, out_dir))
+    tables, store = Tables(spark, data_dir), Store(output_folder(spark, out_dir), f"transects by {protocol.to_json()}")
     label = tables.version(TRANSECT_INPUTS)
     staging = conform(tables.transect_staging.drop(*_NEW_IDS), TRANSECT_STAGING)
     store.run(label, lambda batch: TransectImport(batch, tables, protocol).run(staging, on_error, staging))
@@ -305,7 +414,8 @@ def import_transects_newer_layout(
 def _merge_transects(
     spark: SparkSession, data_dir: str, out_dir: str | None, on_error: str, protocol: Protocol, shared_sites: bool
 ) -> Store:
-    tables, store = Tables(spark, data_dir), Store(output_folder(spark, out_dir))
+    purpose = f"transects merged into {'shared' if shared_sites else 'own'} sites by {protocol.to_json()}"
+    tables, store = Tables(spark, data_dir), Store(output_folder(spark, out_dir), purpose)
 
     def work(batch: Batch) -> None:
         merge = TransectImport(batch, tables, protocol, tables.stored_monitoring, shared_sites)

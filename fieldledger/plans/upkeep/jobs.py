@@ -21,7 +21,8 @@ def refresh_synthesis(spark: SparkSession, data_dir: str, out_dir: str | None =
     tables, store = Tables(spark, data_dir), Store(output_folder(spark, out_dir))
     label = tables.version(["stored_surveys", "stored_occurrences", "taxa"])
     store.run(label, lambda batch: update_synthesis(batch, tables))
-    return _current_synthesis(store).select(
+    records = store.current("synthesis", synthesis.RECORD_KEY).where("NOT removed")
+    return records.select(
         *synthesis.RECORD_KEY,
         "id_counting",
         *synthesis.FROM_SURVEY,
@@ -37,13 +38,9 @@ def refresh_synthesis(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def update_synthesis(batch: Batch, tables: Tables) -> None:
     """One refresh, as a batch of the store that holds the synthesis."""
-    wanted = synthesis.build_synthesis(tables.stored_surveys, tables.stored_occurrences, tables.taxa)
-    written = _current_synthesis(batch.store) if batch.store.last_batch else None
-    batch.append("synthesis", lambda: synthesis.synthesis_changes(wanted, written))
-
-
-def _current_synthesis(store: Store) -> DataFrame:
-    return store.current("synthesis", synthesis.RECORD_KEY).where("NOT removed")
+    stored = tables.stored_surveys, tables.stored_occurrences, tables.taxa
+    written = batch.store.current("synthesis", synthesis.RECORD_KEY)
+    batch.append("synthesis", lambda: synthesis.synthesis_changes(*stored, written))
 
 
 def upsert_redelivered_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -14,10 +14,6 @@ SETTINGS = {
     # An import compiles a few hundred classes, and each batch of a stream needs the same ones again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # A stream's state goes to disk rather than to the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

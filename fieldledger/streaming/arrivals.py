@@ -8,12 +8,17 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fieldledger.schemas import Layout, ddl
 from fieldledger.sources.folders import Folder
+from fieldledger.sources.scratch import materialize
 from fieldledger.sources.store import Batch, Store
 
+# The names of a batch's files are collected, so their number is bounded.
+FILES_PER_BATCH = 10_000
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -25,32 +30,42 @@ class Inbox:
 
     path: str
     interval: str | None = None
-    files_per_batch: int | None = None
+    files_per_batch: int = FILES_PER_BATCH
 
     def read(self, spark: SparkSession, layout: Layout) -> DataFrame:
         reader = spark.readStream.schema(ddl(layout)).option("recursiveFileLookup", "true")
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.path)
+        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path)
 
     def start(self, writer: DataStreamWriter, out: Folder) -> StreamingQuery:
         """Start a stream that keeps its progress with its output."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", (out / "progress").path).trigger(**trigger).start()
 
-    def feed(self, layout: Layout, out: Folder, work: Callable[[Batch, DataFrame], None]) -> StreamingQuery:
+    def feed(
+        self, layout: Layout, out: Folder, work: Callable[[Batch, DataFrame], None], key: str = "fid", purpose: str = ""
+    ) -> StreamingQuery:
         """Make each micro-batch one batch of the store in ``out``. One that Spark replays is completed or skipped.
 
         Spark can't prune the columns of a micro-batch, and the work reads its rows several times, mostly
         a few columns of them. So the stream decides which files are new, and the work reads those files.
+        It gets one row per ``key``.
         """
 
         def take(arrived: DataFrame, number: int) -> None:
             files = [unquote(path) for (path,) in arrived.distinct().collect()]
             literal_paths = (re.sub(r"[*?{}\[\]\\]", r"\\\g<0>", path) for path in files)
             rows = out.spark.read.schema(ddl(layout)).parquet(*literal_paths)
-            Store(out).run(f"arrival{number}", lambda batch: work(batch, rows))
+            Store(out, purpose).run(f"arrival{number}", lambda batch: work(batch, _last_arrivals(rows, key)))
 
         return self.start(
             self.read(out.spark, layout).select("_metadata.file_path").writeStream.foreachBatch(take), out
         )
+
+
+def _last_arrivals(rows: DataFrame, key: str) -> DataFrame:
+    """Of rows that were sent more than once, the one in the newest file. Without repeats only keys are shuffled."""
+    if rows.groupBy(key).count().where("count > 1").isEmpty():
+        return rows
+    arrival = "struct(_metadata.file_modification_time, _metadata.file_path, _metadata.row_index) AS arrival"
+    versions = rows.selectExpr(key, "struct(*) AS version", arrival)
+    return materialize(versions.groupBy(key).agg(F.expr("max_by(version, arrival) AS last")).select("last.*"))

@@ -13,15 +13,23 @@ from fieldledger.streaming.arrivals import Inbox
 
 LINES = "lines"
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start(inbox: Inbox, lists: Tables, out: Folder) -> StreamingQuery:
     """Append each line once to ``lines``.
 
     A workbook may be sent again years later, so there is no watermark: the state keeps the key of
-    every line. At scale that calls for Spark's RocksDB state store, which ``create_session`` chooses.
+    every line. It is therefore kept on disk, in RocksDB, whatever the session's other streams use.
     """
-    lines = distinct_lines(inbox.read(lists.spark, INVENTORY_SHEETS))
-    return inbox.start(lines.writeStream.format("parquet").option("path", (out / LINES).path), out)
+    lines, settings = distinct_lines(inbox.read(lists.spark, INVENTORY_SHEETS)), lists.spark.conf
+    usual = settings.get(_STATE_STORE)
+    settings.set(_STATE_STORE, _ON_DISK)
+    try:
+        return inbox.start(lines.writeStream.format("parquet").option("path", (out / LINES).path), out)
+    finally:
+        settings.set(_STATE_STORE, usual)
 
 
 def result(out: Folder) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldledger.functions.json_fields import integer_at
+from fieldledger.imports.ledger import LEDGER
 from fieldledger.imports.sightings import import_sightings
 from fieldledger.operators.joins import attach
 from fieldledger.schemas import OCCURRENCE_LINEAGE_KEY, OCCURRENCE_STAGING
@@ -24,7 +25,7 @@ def start(inbox: Inbox, lists: Tables, out: Folder) -> StreamingQuery:
     """
 
     def work(batch: Batch, rows: DataFrame) -> None:
-        import_sightings(batch, rows, lists, datetime.date.today(), write_staging=False)
+        import_sightings(batch, rows, lists, datetime.date.today(), batch.store.read(LEDGER), write_staging=False)
 
     return inbox.feed(OCCURRENCE_STAGING, out, work)
 

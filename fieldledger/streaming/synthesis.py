@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldledger.imports.ledger import unseen
-from fieldledger.operators.synthesis import stored_records
+from fieldledger.operators.synthesis import stored_records, surveys_of
 from fieldledger.operators.updates import absent_from, append_rows
 from fieldledger.schemas import STORED_OCCURRENCES
 from fieldledger.sources.folders import Folder
@@ -30,13 +30,13 @@ def start(inbox: Inbox, lists: Tables, out: Folder) -> StreamingQuery:
     def work(batch: Batch, occurrences: DataFrame) -> None:
         store = batch.store
         fresh = unseen(occurrences, store.read(SYNTHESIS), "id_occurrence")
-        records = batch.append(SYNTHESIS, lambda: stored_records(lists.stored_surveys, fresh))
+        records = batch.append(SYNTHESIS, lambda: stored_records(surveys_of(fresh, lists.stored_surveys), fresh))
         records = records.withColumn("month_start", F.trunc("date_min", "month"))
         taxa = records.where("cd_nom IS NOT NULL").select(*_MONTH, "cd_nom").distinct()
         new_taxa = batch.append(TAXA, lambda: absent_from(taxa, store.read(TAXA), taxa.columns))
         batch.append(TOTALS, lambda: _updated_totals(records, new_taxa, store.read(TOTALS)))
 
-    return inbox.feed(STORED_OCCURRENCES, out, work)
+    return inbox.feed(STORED_OCCURRENCES, out, work, key="id_occurrence")
 
 
 def result(out: Folder) -> DataFrame:

@@ -13,7 +13,7 @@ from fieldledger.operators.monitoring import Tally
 from fieldledger.operators.protocol import BUTTERFLY_TRANSECTS, Field, Protocol
 from fieldledger.schemas import TRANSECT_STAGING
 from fieldledger.sources.folders import Folder
-from fieldledger.sources.store import Store
+from fieldledger.sources.store import Batch, Store
 from fieldledger.sources.tables import Tables
 from fieldledger.streaming.arrivals import Inbox
 
@@ -28,7 +28,11 @@ CORRECTED_WEATHER = replace(
 
 def start(inbox: Inbox, lists: Tables, out: Folder, protocol: Protocol = CORRECTED_WEATHER) -> StreamingQuery:
     """Import each row exactly once. A late row joins the site and visit that an earlier batch made."""
-    return inbox.feed(TRANSECT_STAGING, out, lambda batch, rows: TransectImport(batch, lists, protocol).run(rows))
+
+    def work(batch: Batch, rows: DataFrame) -> None:
+        TransectImport(batch, lists, protocol).run(rows)
+
+    return inbox.feed(TRANSECT_STAGING, out, work, purpose=f"transects by {protocol.to_json()}")
 
 
 def result(out: Folder, protocol: Protocol = CORRECTED_WEATHER) -> DataFrame:

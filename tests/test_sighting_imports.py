@@ -5,11 +5,11 @@ from itertools import pairwise
 import pytest
 
 from fieldledger.imports.ledger import DEFAULT_RUN_DATE
-from fieldledger.operators import lineage
 from fieldledger.plans.importing import jobs
 from fieldledger.plans.upkeep.jobs import reconcile_staging_with_store, rollback_import_run
 from fieldledger.schemas import COUNTING_FIELDS, OCCURRENCE_FIELDS
 from fieldledger.sources.folders import Folder
+from fieldledger.sources.store import StoreMismatchError
 from tests import expected, plane
 from tests.made_up import DEFAULT_TERMS, MAY_DAY, polygon, sighting, square
 from tests.support import (
@@ -40,7 +40,7 @@ def assert_rises(rows, id_column, order):
     assert all(order(a) <= order(b) for a, b in pairwise(sorted(rows, key=lambda row: row[id_column])))
 
 
-def test_import_agrees_with_working_row_by_row(spark, data_dir, out):
+def test_import_agrees_with_working_row_by_row(spark, data_dir, out, as_if_large):
     result = rows_of(jobs.import_occurrences(spark, data_dir, str(out)))
     staging = input_rows(data_dir, "occurrence_staging")
     accepted = keyed(expected.imported_sightings(data_dir, staging), "fid")
@@ -158,13 +158,94 @@ def test_stops_and_reruns_add_nothing_twice(spark, tables, out, monkeypatch):
     assert [row["fid"] for row in added(out, "staging", batch=2) if row["date_import"] is None] == [4]
 
 
-def test_a_survey_too_large_to_list_keeps_its_lineage_in_the_ledger(spark, tables, out, monkeypatch):
-    monkeypatch.setattr(lineage, "MAX_LISTED_FIDS", 2)
-    staging = [sighting(1), sighting(2), sighting(3), sighting(4, place_name="Pré")]
-    jobs.import_occurrences(spark, tables(occurrence_staging=staging), str(out))
-    listed = {row["id_releve"]: json.loads(row["additional_fields"])["fids_import"] for row in rows_of(out / "surveys")}
-    assert listed == {1: None, 2: [4]}
-    assert {row["fid"]: row["id_releve"] for row in rows_of(out / "imported_rows")} == {1: 1, 2: 1, 3: 1, 4: 2}
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_a_row_edited_since_its_import_keeps_its_edits_at_every_size(spark, tables, out, request, threshold):
+    jobs.import_occurrences(spark, tables(occurrence_staging=[sighting(1), sighting(2)]), str(out))
+    first, second = sorted(added(out, "staging"), key=lambda row: row["fid"])
+    edited = [first | {"id_releve": None, "altitude_min": 555}, second | {"id_occurrence": 77}, sighting(3)]
+    request.getfixturevalue("as_if_large")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    jobs.import_occurrences(spark, tables(occurrence_staging=edited), str(out))
+    staged = {row["fid"]: [row[name] for name in (*IDS, "altitude_min")] for row in added(out, "staging", batch=2)}
+    assert staged == {1: [None, 1, 1, 555], 2: [1, 77, 2, 10], 3: [2, 3, 3, 10]}
+
+
+def test_rows_that_differ_only_in_their_counts_share_an_occurrence(spark, data_dir, out):
+    result = rows_of(jobs.import_with_shared_occurrences(spark, data_dir, str(out)))
+    staging = input_rows(data_dir, "occurrence_staging")
+    assert set(keyed(result, "fid")) == {row["fid"] for row in staging if expected.is_waiting(row)}
+    accepted = expected.imported_sightings(data_dir, staging)
+    accepted = [row | {"meta_v_taxref": 17} if row["meta_v_taxref"] is None else row for row in accepted]
+    wanted = [
+        row | {"occurrence_fid": min(other["fid"] for other in rows), "n_countings": len(rows)}
+        for rows in grouped(accepted, "survey_fid", *OCCURRENCE_FIELDS).values()
+        for row in rows
+    ]
+    rows = [row for row in result if row["status"] == "imported"]
+    shown = (
+        "fid",
+        "survey_fid",
+        "occurrence_fid",
+        "n_countings",
+        "cd_nom",
+        "nom_cite",
+        "id_nomenclature_sex",
+        "count_max",
+    )
+    assert_same_rows(only(rows, *shown), only(wanted, *shown))
+
+    assert_identifies(rows, "id_occurrence", "occurrence_fid")
+    assert_rises(rows, "id_occurrence", lambda row: (row["id_releve"], row["occurrence_fid"]))
+    assert_rises(list(keyed(rows, "id_counting").values()), "id_counting", lambda row: row["id_occurrence"])
+    listed = {(row["id_occurrence"],): json.loads(row["additional_fields"]) for row in added(out, "occurrences")}
+    fids = {key: sorted(row["fid"] for row in own) for key, own in grouped(rows, "id_occurrence").items()}
+    assert listed == {key: {"fid_import": own[0], "fids_import": own} for key, own in fids.items()}
+    records = keyed(added(out, "synthesis"), "id_occurrence", "counting_no")
+    assert_same_rows(only(records.values(), *IDS), only(rows, *IDS))
+
+
+def test_catching_up_feeds_every_added_counting_to_the_synthesis(spark, data_dir, out):
+    result = rows_of(jobs.catch_up_store_and_synthesis(spark, data_dir, str(out)))
+    by_origin = grouped(list(keyed(result, "origin", "source_id", "source_no").values()), "origin")
+    shown = ("id_dataset", "altitude_min", "cd_nom", "nom_cite", "count_min", "count_max")
+    stored = defined_rows(data_dir, "refresh_synthesis")
+    assert_same_rows(only(by_origin["stored",], *shown, *IDS), only(stored, *shown, *IDS))
+
+    staging = keyed(input_rows(data_dir, "occurrence_staging"), "fid")
+    surveys = keyed(input_rows(data_dir, "stored_surveys"), "id_releve")
+    occurrences = keyed(input_rows(data_dir, "stored_occurrences"), "id_occurrence")
+    resumed = [
+        staging.pop(row["fid"]) | row | occurrences.get(row["stored_occurrence"], {}) | {"source_id": row["fid"]}
+        for row in defined_rows(data_dir, "resumable_sightings")
+    ]
+    counted = [row for row in resumed if row["counting_added"] and row["id_releve"] in surveys]
+    columns = ("source_id", "id_releve", "cd_nom", "count_min", "count_max")
+    assert_same_rows(only(by_origin["resumed",], *columns), only(counted, *columns))
+    imported = [
+        row | {"source_id": row["fid"]} for row in expected.imported_sightings(data_dir, list(staging.values()))
+    ]
+    assert_same_rows(only(by_origin["imported",], "source_id", *shown), only(imported, "source_id", *shown))
+    assert_same_rows(rows_of(jobs.catch_up_store_and_synthesis(spark, data_dir, str(out))), result)
+
+
+def test_a_live_store_keeps_what_people_changed_between_runs(spark, tables, out):
+    jobs.import_into_live_store(spark, tables(occurrence_staging=[sighting(1), sighting(2), sighting(3)]), str(out))
+    export = out / "export" / "batch=1"
+    staging, (survey,), occurrences = (input_rows(export, name) for name in jobs.LIVE_TABLES)
+    corrected = keyed(occurrences, "id_occurrence")[1] | {"cd_nom": 99}
+    changed = tables(
+        occurrence_staging=[*(row for row in staging if row["fid"] != 3), sighting(3)],
+        stored_surveys=[survey, survey | {"id_releve": 8}],
+        stored_occurrences=[corrected, corrected | {"id_occurrence": 20, "id_releve": 8, "countings": None}],
+    )
+    jobs.import_into_live_store(spark, changed, str(out))
+    result = jobs.import_into_live_store(spark, changed, str(out), store_dir=str(out / "export" / "batch=2"))
+
+    assert sorted((row["run_no"], row["fid"]) for row in rows_of(result)) == [(1, 1), (1, 2), (1, 3), (2, 3)]
+    final = input_rows(out / "export" / "batch=3", "stored_occurrences")
+    assert {
+        row["id_occurrence"]: (row["id_releve"], row["cd_nom"]) for row in final
+    } == {1: (1, 99), 20: (8, 99), 21: (9, 10)}
 
 
 def test_approved_drafts_follow_in_a_second_run(spark, data_dir, out):
@@ -210,7 +291,7 @@ def test_resuming_adds_only_what_is_missing(spark, data_dir, out):
     assert not before
 
 
-def test_inventory_import_agrees_with_working_line_by_line(spark, data_dir, out):
+def test_inventory_import_agrees_with_working_line_by_line(spark, data_dir, out, as_if_large):
     result = rows_of(jobs.import_site_inventory(spark, data_dir, str(out)))
     lines = expected.inventory_lines(data_dir)
     accepted = [line for line in lines if line["status"] == "imported"]
@@ -302,3 +383,6 @@ def test_an_import_and_a_resumption_share_a_store(spark, tables, out):
     assert [row["fid"] for row in rows_of(jobs.resume_occurrence_import(spark, data, str(out)))] == [1]
     staged = {row["fid"]: [row[name] for name in IDS] for row in added(out, "staging", batch=2)}
     assert staged == {1: [50, 2, 2], 2: [51, 1, 1]}
+    assert {row["id_counting"]: row["id_releve"] for row in rows_of(out / "synthesis")} == {1: 51, 2: 50}
+    with pytest.raises(StoreMismatchError, match="have changed"):
+        jobs.resume_occurrence_import(spark, tables(stored_surveys=[survey | {"id_dataset": 2}]), str(out))

@@ -1,4 +1,4 @@
-"""Each stream gets a table in three deliveries, with a stop in between, a replayed batch and a resent file."""
+"""Each stream gets a table in three deliveries, with a stop in between, a replayed batch and resent files."""
 
 import json
 
@@ -35,6 +35,7 @@ def streamed(spark, data_dir, out, tmp_path):
             (out / "progress" / "commits" / name).unlink()
         drain()
         deliver(2, 2, 0)
+        deliver(3, 2)
         drain()
         return rows_of(stream.result(Folder(spark, str(out))))
 
@@ -84,11 +85,12 @@ def test_each_checked_row_lands_in_one_folder(streamed, data_dir, out):
     assert_same_rows(landed, input_rows(data_dir, "occurrence_staging"))
 
 
-def test_resent_lines_are_kept_once(streamed, data_dir):
+def test_resent_lines_are_kept_once_with_their_keys_on_disk(streamed, data_dir, out):
     assert_same_rows(streamed(sheets, "inventory_sheets"), defined_rows(data_dir, "workbook_summaries"))
+    assert "RocksDB" in (out / "progress" / "offsets" / "0").read_text()
 
 
-def test_monthly_totals_follow_late_occurrences(streamed, data_dir, out):
+def test_monthly_totals_follow_late_occurrences(streamed, data_dir, out, as_if_large):
     totals = streamed(synthesis, "stored_occurrences")
     assert_same_rows(totals, defined_rows(data_dir, "monthly_totals"))
     records = keyed(rows_of(out / "synthesis"), "id_occurrence", "counting_no")

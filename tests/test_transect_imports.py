@@ -7,6 +7,7 @@ import pytest
 from fieldledger.operators.protocol import Protocol
 from fieldledger.plans.importing import jobs
 from fieldledger.sources.folders import Folder
+from fieldledger.sources.store import StoreMismatchError
 from tests.made_up import MAY_DAY, line, transect_row
 from tests.support import (
     assert_identifies,
@@ -40,7 +41,7 @@ def complements(out, kind):
     return {row[LEVELS[kind][1]]: json.loads(row["data"]) for row in rows_of(out / f"{kind}_complements")}
 
 
-def test_import_agrees_with_its_definition(spark, data_dir, out):
+def test_import_agrees_with_its_definition(spark, data_dir, out, as_if_large):
     result = rows_of(jobs.import_transects(spark, data_dir, str(out)))
     assert_same_rows(without(result, *IDS), defined_rows(data_dir, "placed_transect_rows"))
     staging = keyed(input_rows(data_dir, "transect_staging"), "fid")
@@ -185,6 +186,10 @@ def test_a_protocol_from_settings(spark, tables, out):
     assert len(rows_of(out / "observation_details")) == 1
     assert {row["id_role"] for row in rows_of(out / "visit_observers") if row["id_base_visit"] == 1} == {1, 2}
     assert {site["base_site_code"] for site in rows_of(out / "sites")} == {"P-1_T01", "P-10_02", "P-"}
+    protocol = Protocol.from_json(json.dumps(settings))
+    assert Protocol.from_json(protocol.to_json()) == protocol
+    with pytest.raises(StoreMismatchError, match="other settings"):
+        jobs.import_custom_protocol(spark, tables(), str(out))
 
 
 def test_the_example_protocol_takes_every_valid_row(spark, data_dir):
