@@ -106,11 +106,22 @@ class _Join:
         return F.ceil(F.sum(F.col("n_shingles") + self.similarity.groups) / self.similarity.block_shingles)
 
     def _in_blocks(self, members: DataFrame) -> DataFrame:
-        hub = F.min_by("doc_id", F.struct(F.col("n_shingles") - F.col("reach"), "doc_id"))
-        facts = hub.alias("hub"), self._n_blocks().alias("n_blocks"), F.count("*").alias("n")
-        cells = members.groupBy("cell").agg(*facts)
+        """Add each cell's ``hub`` and ``n_blocks``, and the member's own ``block``.
+
+        Shingles beyond a partner's reach only add to the union, and the hub has the fewest. Members that even so few
+        would leave too dissimilar are dropped, which empties the cell of a template that is filled in differently.
+        """
+        beyond = F.col("n_shingles") - F.col("reach")
+        cells = members.groupBy("cell").agg(
+            F.min_by("doc_id", F.struct(beyond, "doc_id")).alias("hub"),
+            F.min(beyond).alias("fewest"),
+            self._n_blocks().alias("n_blocks"),
+            F.count("*").alias("n"),
+        )
         members = attach(members, materialize(cells.where("n > 1").drop("n")), "cell", "inner", "doc_id")
-        return materialize(members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks")).drop("reach"))
+        members = members.where(f"100 * reach >= {self.similarity.percent} * (n_shingles + fewest)")
+        block = F.pmod(F.xxhash64("doc_id"), "n_blocks")
+        return materialize(members.withColumn("block", block).drop("reach", "fewest"))
 
     def visits(self, members: DataFrame, visitors: DataFrame) -> DataFrame:
         """Tiles in which each block-sized party of visitors searches each block of its cell."""
