@@ -102,23 +102,23 @@ def _search(
 
 
 class _Shard:
-    """The suffix array of some documents, and the longest match in it of every suffix of the items."""
+    """The suffix array of some documents, and the items whose every suffix is searched in it."""
 
     def __init__(self, docs: pa.RecordBatch, item_ids: pa.Array, items: Words, item_hashes: np.ndarray):
         words = Words(docs["text"], LETTER_OR_DIGIT, fold=True)
         self.doc_ids, self.n_words, self.item_ids, self.items = docs["doc_id"], words.counts, item_ids, items
         self.index = SuffixArray(words.hashes(), words.bounds)
         self.query, self.room = self.index.encode(item_hashes), items.remaining()
-        self.longest, self.found_at = self.index.longest_prefixes(self.query, np.arange(len(items)), self.room)
 
     def longest_per_item(self) -> pa.RecordBatch:
-        best = np.lexsort((-self.longest, self.items.owners))[self.items.bounds[:-1][self.items.counts > 0]]
-        best = best[self.longest[best] > 0]
-        rows, starts = self.index.locate(self.found_at[best])
+        longest, found_at = self.index.longest_prefixes(self.query, np.arange(len(self.items)), self.room)
+        best = np.lexsort((-longest, self.items.owners))[self.items.bounds[:-1][self.items.counts > 0]]
+        best = best[longest[best] > 0]
+        rows, starts = self.index.locate(found_at[best])
         return pa.record_batch(
             {
                 "item_id": self.item_ids.take(self.items.owners[best]),
-                "length": self.longest[best],
+                "length": longest[best],
                 "item_start": self.items.positions(best),
                 "doc_id": self.doc_ids.take(rows),
                 "start": starts,
@@ -143,7 +143,9 @@ class _Shard:
     def _match_starts(self, window: int) -> Iterator[np.ndarray]:
         """Pairs of an item's and a document's suffix that share a window, and whose preceding words differ."""
         needed = np.minimum(self.items.counts, window)[self.items.owners]
-        occurring = np.flatnonzero(self.longest >= needed)
+        # A search may stop after one window: each match is followed to its end once, from where it starts.
+        found, _ = self.index.longest_prefixes(self.query, np.arange(len(self.items)), np.minimum(self.room, window))
+        occurring = np.flatnonzero(found >= needed)
         low, high = (self.index.bisect(self.query, occurring, needed[occurring], after) for after in (False, True))
         for some in portions(high - low, len(self.index.order)):
             counts = high[some] - low[some]
