@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import base64
+import re
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +17,8 @@ from fieldledger.llm.words import byte_class, cut, in_class, utf8
 # How such vocabularies split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# That pattern exhausts its engine's stack on a million blanks in a row, so such runs are encoded in parts.
+_BLANKS, _LONGEST_BLANK = re.compile(r"\s\s\s+"), 1 << 17
 _VISIBLE, _LEADS_TWO_BYTE_SIGN = byte_class(rb"[\x21-\x7E]"), byte_class(rb"[\xC3-\xDF]")
 
 
@@ -78,8 +82,11 @@ class Tokenizer:
         starts[order], lengths[order] = limits[:-1], np.diff(limits)
         return ids, starts, lengths
 
-    def _encode_bytes(self, text: bytes) -> np.ndarray:
-        return self.encoding.encode_to_numpy(text.decode(), disallowed_special=())
+    def _encode_bytes(self, data: bytes) -> np.ndarray:
+        text = data.decode()
+        cuts = [at for run in _BLANKS.finditer(text) for at in range(*run.span(), _LONGEST_BLANK)[1:]]
+        parts = (text[start:end] for start, end in pairwise([0, *cuts, len(text)]))
+        return np.concatenate([self.encoding.encode_to_numpy(part, disallowed_special=()) for part in parts])
 
 
 def _after_visible(data: np.ndarray, positions: np.ndarray) -> np.ndarray:

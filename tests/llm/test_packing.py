@@ -31,6 +31,12 @@ def test_encoding_distinct_chunks_gives_the_ids_of_whole_texts(tokenizer, texts)
     assert (ids.tolist(), counts.tolist()) == (sum(wanted, []), [len(each) for each in wanted])
 
 
+def test_millions_of_blanks_in_a_row_come_back(tokenizer):
+    text = "a" + " \n" * 1_000_000 + "b"
+    ids, _ = tokenizer.encode(pa.array([text]))
+    assert tokenizer.encoding.decode(ids[:-1].tolist()) == text
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 16)))
 def test_the_tree_finds_the_same_rooms_as_trying_every_sequence(sizes):
