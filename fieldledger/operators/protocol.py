@@ -88,7 +88,7 @@ class Protocol:
         settings = json.loads(text)
         for level in ("site_fields", "visit_fields"):
             settings[level] = {name: Field(**spec) for name, spec in settings.get(level, {}).items()}
-        return cls(**settings)
+        return cls(**settings | {"recency": tuple(settings.get("recency", cls.recency))})
 
     def to_json(self) -> str:
         """The settings as ``from_json`` reads them."""
