@@ -1,6 +1,6 @@
 """Finding credentials in text, by known shapes and by the entropy of candidate strings.
 
-Everything is a SQL expression on the document's own row: no Python runs and nothing is shuffled.
+Everything is a SQL expression on the document's own row: no Python runs, and no join or grouping is needed.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from fieldledger.llm.corpus import spread
 
 
 class Shape(NamedTuple):
-    """Matches of ``pattern`` end with a secret, its ``group``, which is reported if it has ``shortest`` characters."""
+    """A match of ``pattern`` is reported if the secret in it, its ``group``, has at least ``shortest`` characters."""
 
     kind: str
     pattern: str
@@ -105,19 +105,20 @@ def peak_entropy(candidate: str, alphabet: Alphabet) -> str:
 
 def _shaped(shape: Shape) -> str:
     secret = f"regexp_extract(found.value, {_quoted(shape.pattern)}, {shape.group})"
-    return f"filter({_spans(_matches(shape.pattern), secret)}, s -> s.end - s.start >= {shape.shortest})"
+    return _spans(shape.pattern, f"length({secret}) >= {shape.shortest}")
 
 
 def _random(alphabet: Alphabet, allowed: Sequence[str]) -> str:
     one = _character_class(alphabet.characters)
     tests = [f"found.value NOT RLIKE {_quoted(pattern)}" for pattern in allowed]
     tests.append(f"{peak_entropy('found.value', alphabet)} >= {alphabet.bits - 1e-9!r}D")
-    runs = _matches(f"(?<!{one}){one}{{{alphabet.window},}}")
-    return _spans(f"filter({runs}, found -> {' AND '.join(tests)})", "found.value")
+    return _spans(f"(?<!{one}){one}{{{alphabet.window},}}", " AND ".join(tests))
 
 
-def _spans(matches: str, secret: str) -> str:
-    return f"transform({matches}, found -> struct(found.end - length({secret}) AS start, found.end))"
+def _spans(pattern: str, condition: str) -> str:
+    """``(start, end)`` of every match that meets a condition on ``found.value``."""
+    kept = f"filter({_matches(pattern)}, found -> {condition})"
+    return f"transform({kept}, found -> struct(found.end - length(found.value) AS start, found.end))"
 
 
 def _matches(pattern: str) -> str:
