@@ -23,8 +23,10 @@ from fieldledger.operators.joins import attach
 from fieldledger.operators.lineage import first_claims, link_survey_ids, listed_fids, occurrence_claims
 from fieldledger.operators.numbering import largest_ids
 from fieldledger.operators.people import team_names, with_team
+from fieldledger.operators.spatial.audit import is_suspect
 from fieldledger.operators.spatial.repair import apply_repairs, find_repairs
-from fieldledger.operators.spatial.terrain import fill_altitudes
+from fieldledger.operators.spatial.segments import distinct_shapes
+from fieldledger.operators.spatial.terrain import Terrain, fill_from_terrain, needs_range
 from fieldledger.operators.synthesis import build_synthesis, new_records, surveys_of, with_valid_name
 from fieldledger.operators.updates import absent_from, append_rows, conform, update_from, update_subset, update_where
 from fieldledger.operators.validation import check_new_sightings, clean_rows, quarantined_rows, refuse_bad_rows
@@ -112,42 +114,41 @@ def import_sightings(
     existing: Existing | None = None,
     write_staging: bool = True,
     share_occurrences: bool = False,
+    terrain: Terrain | None = None,
 ) -> dict[str, DataFrame]:
     """Import the waiting rows of staging that the ledger ``taken`` lacks, and return what the batch has written."""
     store = batch.store
     waiting = unseen(staging.where(is_waiting()), taken)
-    judged, after = together(
+    # One table of distinct shapes serves both the terrain and the repairs.
+    shaped = waiting.where(needs_range() | is_suspect("geom_local"))
+    shapes, ground, teams, after = together(
         batch.spark,
-        lambda: batch.step("judged", lambda: _judged(waiting, lists).withColumn("run_date", F.lit(run_date))),
+        lambda: materialize(distinct_shapes(shaped, "geom_local", F.bool_or(needs_range()).alias("needs_range"))),
+        lambda: terrain or Terrain(lists.terrain_cells),
+        lambda: team_names(waiting, lists.persons),
         lambda: last_ids(store, existing),
     )
-    rejects, accepted = quarantined_rows(judged), clean_rows(judged).withColumn("date_import", F.col("run_date"))
-    refuse_bad_rows(rejects.select("fid", "reasons"), on_error)
-
-    def number_and_write() -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
-        surveys, rows = number_sightings(accepted, lists.taxa, after, share_occurrences=share_occurrences)
-        tables = row_tables(rows, share_occurrences)
-        tables[REJECTS] = lambda: new_rejects(store, rejects.selectExpr(*OCCURRENCE_STAGING, "reasons"))
-        tables[LEDGER] = lambda: conform(rows, _LEDGER_ENTRY)
-        if write_staging:
-            tables[STAGING] = lambda: _written_back(staging, rows, taken)
-        return surveys, rows, batch.append_all(tables)
-
-    (surveys, rows, written), repairs = together(batch.spark, number_and_write, lambda: find_repairs(accepted))
-    repaired = apply_repairs(surveys, repairs, spread_by="id_releve")
-    return written | batch.append_all(survey_tables(repaired, rows, lists.taxa))
 
+    def judge() -> DataFrame:
+        """Checking after the fill also catches a typed bound that contradicts the one from the terrain."""
+        checked = check_new_sightings(fill_from_terrain(waiting, ground, shapes.where("needs_range")), lists)
+        keyed = with_team(checked, teams).withColumn("survey_key", sightings.survey_key("names"))
+        return keyed.drop("team", "n_unnamed").withColumn("run_date", F.lit(run_date))
 
-def _judged(waiting: DataFrame, lists: Tables) -> DataFrame:
-    """The rows with filled altitudes, their ``reasons`` and their ``survey_key``.
+    def judge_and_number() -> tuple[DataFrame, DataFrame, DataFrame]:
+        judged = batch.step("judged", judge)
+        refuse_bad_rows(quarantined_rows(judged).select("fid", "reasons"), on_error)
+        accepted = clean_rows(judged).withColumn("date_import", F.col("run_date"))
+        return quarantined_rows(judged), *number_sightings(accepted, lists.taxa, after, _ROW_FIELDS, share_occurrences)
 
-    Checking after the fill also catches a typed bound that contradicts the one from the terrain.
-    """
-    filled, teams = together(
-        lists.spark, lambda: fill_altitudes(waiting, lists.terrain_cells), lambda: team_names(waiting, lists.persons)
-    )
-    keyed = with_team(check_new_sightings(filled, lists), teams).withColumn("survey_key", sightings.survey_key("names"))
-    return keyed.drop("team", "n_unnamed")
+    (rejects, surveys, rows), repairs = together(batch.spark, judge_and_number, lambda: find_repairs(shapes, "shape"))
+    repaired = apply_repairs(surveys, repairs, spread_by="id_releve")
+    tables = row_tables(rows, share_occurrences) | survey_tables(repaired, rows, lists.taxa)
+    tables[REJECTS] = lambda: new_rejects(store, rejects.selectExpr(*OCCURRENCE_STAGING, "reasons"))
+    tables[LEDGER] = lambda: conform(rows, _LEDGER_ENTRY)
+    if write_staging:
+        tables[STAGING] = lambda: _written_back(staging, rows, taken)
+    return batch.append_all(tables)
 
 
 def last_ids(store: Store, existing: Existing | None = None) -> dict[str, int]:

@@ -39,12 +39,12 @@ def audit_geometries(rows: DataFrame, shape: str = "geom_local") -> DataFrame:
 
 def suspect_shapes(rows: DataFrame, shape: str) -> DataFrame:
     """The distinct shapes that may be invalid. Sound points and lines, the great majority, aren't among them."""
-    return materialize(distinct_shapes(rows.where(_is_suspect(shape)), shape))
+    return materialize(distinct_shapes(rows.where(is_suspect(shape)), shape))
 
 
 def with_findings(rows: DataFrame, shape: str, findings: DataFrame, spread_by: str = "fid") -> DataFrame:
     """Add to each row what was found about its shape, if that is one of the ``suspect_shapes``."""
-    return attach_by_shape(rows, shape, findings, _is_suspect(shape), spread_by)
+    return attach_by_shape(rows, shape, findings, is_suspect(shape), spread_by)
 
 
 def find_faults(shapes: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def _ring_fault(shape: str) -> Column:
     )
 
 
-def _is_suspect(shape: str) -> Column:
+def is_suspect(shape: str) -> Column:
     is_sound_line = f"(get({only_ring(shape)}, 0) != get({only_ring(shape)}, 1)) IS TRUE"
     dims = f"{shape}.pieces.dim"
     return F.expr(f"array_contains({dims}, 2) OR array_contains({dims}, 1) AND NOT {is_sound_line}") | ~is_finite(shape)

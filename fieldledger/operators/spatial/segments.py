@@ -34,9 +34,9 @@ def with_shape_key(rows: DataFrame, shape: str) -> DataFrame:
     return rows.withColumn("shape_key", fingerprint(shape))
 
 
-def distinct_shapes(rows: DataFrame, shape: str) -> DataFrame:
+def distinct_shapes(rows: DataFrame, shape: str, *measures: Column) -> DataFrame:
     """``(shape_key, shape)`` once per shape, so that a shape shared by many rows is worked on once."""
-    return with_shape_key(rows, shape).groupBy("shape_key").agg(F.any_value(shape).alias("shape"))
+    return with_shape_key(rows, shape).groupBy("shape_key").agg(F.any_value(shape).alias("shape"), *measures)
 
 
 def attach_by_shape(

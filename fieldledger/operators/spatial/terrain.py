@@ -114,13 +114,23 @@ def fill_altitudes(sightings: DataFrame, cells: DataFrame, eligible: Column | bo
     Most rows are single points, which look their cell up where they lie. Only rows with a longer shape
     are joined to a table of ranges, which is computed once per distinct shape.
     """
-    sightings = fill_point_altitude(sightings, eligible)
-    needs_range = F.expr("altitude_min IS NULL OR altitude_max IS NULL") & eligible & has_vertices("geom_local", 2)
-    shapes = distinct_shapes(sightings.where(needs_range), "geom_local")
+    shapes = distinct_shapes(sightings.where(needs_range() & eligible), "geom_local")
     terrain, shapes = together(sightings.sparkSession, lambda: Terrain(cells), lambda: materialize(shapes))
-    ranges = materialize(terrain.ranges(shapes, "shape", "shape_key"))
+    return fill_from_terrain(sightings, terrain, shapes, eligible)
+
+
+def needs_range() -> Column:
+    """A sighting lacks an altitude bound, and its shape is more than a point."""
+    return F.expr("altitude_min IS NULL OR altitude_max IS NULL") & has_vertices("geom_local", 2)
 
-    measured = terrain.at_first_vertex(attach_by_shape(sightings, "geom_local", ranges, needs_range))
+
+def fill_from_terrain(
+    sightings: DataFrame, terrain: Terrain, shapes: DataFrame, eligible: Column | bool = True
+) -> DataFrame:
+    """As ``fill_altitudes``, given the ``distinct_shapes`` of the eligible rows that each ``needs_range``."""
+    sightings = fill_point_altitude(sightings, eligible)
+    ranges = materialize(terrain.ranges(shapes, "shape", "shape_key"))
+    measured = terrain.at_first_vertex(attach_by_shape(sightings, "geom_local", ranges, needs_range() & eligible))
     filled = {
         "altitude_min": F.coalesce("altitude_min", "lowest", "terrain_altitude"),
         "altitude_max": F.coalesce("altitude_max", "highest", "terrain_altitude"),

@@ -11,6 +11,7 @@ from fieldledger.functions.json_fields import integer_at
 from fieldledger.imports.ledger import LEDGER
 from fieldledger.imports.sightings import import_sightings
 from fieldledger.operators.joins import attach
+from fieldledger.operators.spatial.terrain import Terrain
 from fieldledger.schemas import OCCURRENCE_LINEAGE_KEY, OCCURRENCE_STAGING
 from fieldledger.sources.folders import Folder
 from fieldledger.sources.store import BATCH, Batch, Store
@@ -23,9 +24,11 @@ def start(inbox: Inbox, lists: Tables, out: Folder) -> StreamingQuery:
 
     Surveys are formed within a batch, so a late row starts a new one. Deliver a survey in one file.
     """
+    terrain = Terrain(lists.terrain_cells)
 
     def work(batch: Batch, rows: DataFrame) -> None:
-        import_sightings(batch, rows, lists, datetime.date.today(), batch.store.read(LEDGER), write_staging=False)
+        taken = batch.store.read(LEDGER)
+        import_sightings(batch, rows, lists, datetime.date.today(), taken, write_staging=False, terrain=terrain)
 
     return inbox.feed(OCCURRENCE_STAGING, out, work)
 
