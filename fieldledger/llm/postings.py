@@ -1,7 +1,8 @@
 """Joining documents on hashed keys, such as shingles or anchors, without forming the pairs that share a key.
 
 A posting is one occurrence of a key. There are about as many as words, so they cross the network packed into one
-row per batch and bucket, and only those of keys that several documents hold come back as rows.
+row per batch and bucket, and only those of keys that several documents hold come back as rows. Where there are too
+many buckets for a batch to fill such rows, postings travel in two hops: to a range of buckets, then to their own.
 """
 
 from __future__ import annotations
@@ -19,11 +20,16 @@ from fieldledger.llm.words import BATCH_BYTES, small_batches, utf8
 from fieldledger.sources.scratch import materialize
 
 BUCKET_POSTINGS = 1_000_000
+# A batch of texts is split this many ways at most, which leaves some tens of postings in each row.
+FAN_OUT = 8_192
+# Beyond this many buckets, a task works through several in turn.
+MAX_TASKS = 200_000
 # A key is hot if it has over 1/MAX_HOT_KEYS of all postings, so there can't be more hot keys than this.
 MAX_HOT_KEYS = 500_000
 # Only batches that hold a key this often count towards its being hot. This affects balance, never results.
 _NOTED_REPEATS = 3
 _FACTS = "n_postings long, first_doc long, first_position int"
+_PACKED = "bucket int, key binary, doc_id binary, position binary"
 
 
 class Postings(NamedTuple):
@@ -49,21 +55,38 @@ def shared_postings(texts: DataFrame, extract: Extractor, bucket_postings: int =
     total, hot_keys, hot_facts = _hot_keys(texts, extract)
     n_buckets = max(-(-total // bucket_postings), texts.sparkSession.sparkContext.defaultParallelism)
     hot = texts.sparkSession.sparkContext.broadcast((hot_keys, hot_facts))
+    range_width = -(-n_buckets // FAN_OUT)
+
+    def bucket_of(postings: Postings) -> np.ndarray:
+        salt = np.where(find(hot.value[0], postings.key) >= 0, postings.doc_id, 0)
+        return scramble((postings.key + salt).view(np.uint64)).view(np.int64) % n_buckets
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for postings in _per_batch(batches, extract):
-            salt = np.where(find(hot.value[0], postings.key) >= 0, postings.doc_id, 0)
-            yield _packed(postings, scramble((postings.key + salt).view(np.uint64)).view(np.int64) % n_buckets)
+        return (_packed(postings, bucket_of(postings) // range_width) for postings in _per_batch(batches, extract))
+
+    def deal_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_packed(postings, bucket_of(postings)) for postings in map(_unpacked, map(pa.table, batches)))
 
     def meet(bucket: pa.Table) -> pa.Table:
-        columns = (utf8(bucket[name].combine_chunks())[0].view(kind) for name, kind in _TYPES.items())
-        return _shared(Postings(*columns), *hot.value)
+        return _shared(_unpacked(bucket), *hot.value)
 
-    packed = texts.mapInArrow(deal, "bucket int, key binary, doc_id binary, position binary")
-    buckets = packed.repartitionById(n_buckets, "bucket").groupBy("bucket")
+    packed = texts.mapInArrow(deal, _PACKED)
+    if range_width > 1:
+        packed = _by_range(packed, range_width).mapInArrow(deal_again, _PACKED)
+    buckets = packed.repartitionById(min(n_buckets, MAX_TASKS), "bucket").groupBy("bucket")
     return buckets.applyInArrow(meet, f"doc_id long, position int, {_FACTS}, hot boolean")
 
 
+def _by_range(packed: DataFrame, range_width: int) -> DataFrame:
+    """Give each range of buckets to a few tasks of its own.
+
+    A row picks one by the partition that it comes from, so a task that is run again sends its postings the same way.
+    """
+    per_range = min(range_width, MAX_TASKS // FAN_OUT)
+    routed = packed.withColumn("task", F.col("bucket") * per_range + F.spark_partition_id() % per_range)
+    return routed.repartitionById(FAN_OUT * per_range, "task").drop("task")
+
+
 def _per_batch(batches: Iterator[pa.RecordBatch], extract: Extractor) -> Iterator[Postings]:
     for batch in small_batches(batches, limit=BATCH_BYTES):
         yield Postings(*map(np.concatenate, zip(*map(extract, small_batches([batch])))))
@@ -116,6 +139,10 @@ def _packed(postings: Postings, buckets: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(columns)
 
 
+def _unpacked(rows: pa.Table) -> Postings:
+    return Postings(*(utf8(rows[name].combine_chunks())[0].view(kind) for name, kind in _TYPES.items()))
+
+
 def _shared(postings: Postings, hot_keys: np.ndarray, hot_facts: dict[str, np.ndarray]) -> pa.Table:
     postings, starts, facts = _by_key(postings, hot_keys)
     counts, slots = facts["n_postings"].copy(), find(hot_keys, postings.key[starts])

@@ -1,9 +1,13 @@
 import numpy as np
+import pytest
 
+from fieldledger.llm import postings
 from fieldledger.llm.postings import Postings, shared_postings
 
+WANTED = [row for doc_id in range(4_000) for row in ((doc_id, 1, doc_id & ~1, False), (doc_id, 2, 0, True))]
 
-def test_buckets_follow_the_number_of_postings_and_a_hot_key_is_spread_over_them(spark):
+
+def in_twenty_buckets(spark) -> list:
     def own_pair_and_common_key(batch):
         ids = batch["doc_id"].to_numpy()
         keys = np.column_stack((10**6 + ids, ids // 2, np.full(len(ids), -1))).ravel()
@@ -11,7 +15,19 @@ def test_buckets_follow_the_number_of_postings_and_a_hot_key_is_spread_over_them
 
     texts = spark.range(4_000).selectExpr("id AS doc_id", "'' AS text")
     shared = shared_postings(texts, own_pair_and_common_key, bucket_postings=600)
-    rows = shared.selectExpr("doc_id", "position", "first_doc", "hot", "spark_partition_id() AS task").collect()
-    wanted = [row for doc_id in range(4_000) for row in ((doc_id, 1, doc_id & ~1, False), (doc_id, 2, 0, True))]
-    assert sorted(row[:4] for row in rows) == wanted
+    return shared.selectExpr("doc_id", "position", "first_doc", "hot", "spark_partition_id() AS task").collect()
+
+
+def test_buckets_follow_the_number_of_postings_and_a_hot_key_is_spread_over_them(spark):
+    rows = in_twenty_buckets(spark)
+    assert sorted(row[:4] for row in rows) == WANTED
     assert len({row.task for row in rows if row.hot}) >= 20
+
+
+@pytest.mark.parametrize(("fan_out", "max_tasks"), [(3, 7), (6, 6)])
+def test_two_hops_and_fewer_tasks_than_buckets_change_no_posting(spark, monkeypatch, fan_out, max_tasks):
+    monkeypatch.setattr(postings, "FAN_OUT", fan_out)
+    monkeypatch.setattr(postings, "MAX_TASKS", max_tasks)
+    rows = in_twenty_buckets(spark)
+    assert sorted(row[:4] for row in rows) == WANTED
+    assert len({row.task for row in rows if row.hot}) == max_tasks
