@@ -1,11 +1,13 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables, which also holds
-``labels`` and ``benchmark``. All but the last return rows of ``documents``.
+``labels`` and ``benchmark``. All but the last return rows of ``documents``, with any further columns as they came.
+An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+import hashlib
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,31 +20,51 @@ from fieldledger.llm.mixing import mix_documents
 from fieldledger.llm.packing import pack_documents
 from fieldledger.llm.quality import keep_accepted
 from fieldledger.llm.tokens import Tokenizer
+from fieldledger.sources.folders import Folder
 from fieldledger.sources.scratch import output_folder, workspace
 
+INPUTS = ("documents", "labels", "benchmark")
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject.
+
+    Each row is judged by its whole text, a null one as empty, so repeated rows stay or go together. Without any
+    labelled document all stay.
+    """
     return keep_accepted(docs, learn_quality(docs, read_table(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    Null and blank texts are copies of nothing and stay. Rows without an id go, and of rows that share one, that whose
+    text sorts last stands for all.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text."""
+    """Drop the documents of which a twentieth or more is benchmark text.
+
+    Null and blank texts stay, as all do with an empty benchmark. Ids are settled as in ``deduplicate``.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents so that domains, languages and sources get their weights."""
+    """Leave out and repeat documents so that domains, languages and sources get their weights.
+
+    Null and blank texts go, null languages and sources count as other ones, and repeated rows are drawn together.
+    """
     return mix_documents(docs, RECIPE)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the mix and pack it into sequences."""
+    """Tokenise the mix and pack it into sequences.
+
+    Null and empty texts add nothing, long ones are split without loss, and a repeated row is packed again.
+    """
     return pack_documents(docs, Tokenizer(tokenizer_file(TOKEN_RANKS)))
 
 
@@ -58,10 +80,22 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each stage's result as a Parquet table named after it, and return the last.
 
-    A run into the ``out_dir`` of a stopped one goes on after its last complete stage.
+    A run into the ``out_dir`` of a stopped one goes on after its last complete stage. It raises ``ValueError`` if the
+    input tables, the recipe or the vocabulary's name have changed since.
     """
     out, docs = output_folder(spark, out_dir), read_table(spark, sf_dir, "documents")
+    _claim(out, Folder(spark, sf_dir))
     for name, stage in STAGES:
         with workspace(spark):
             docs = out.table(name).write_once(partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def _claim(out: Folder, inputs: Folder) -> None:
+    """Note in ``origin`` what the folder is filled from, so that stages of different runs are never combined."""
+    origin = "\n".join([*(inputs.table(name).signature() for name in INPUTS), repr(RECIPE), TOKEN_RANKS])
+    notes, name = out / "origin", f"{hashlib.sha256(origin.encode()).hexdigest()[:12]}.txt"
+    if not notes.names():
+        (notes / name).touch(origin)
+    if notes.names() != [name]:
+        raise ValueError(f"{out.path} was filled from other tables or settings (see origin/); choose a new folder")
