@@ -20,7 +20,7 @@ def refresh_synthesis(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Bring the synthesis in ``out_dir`` up to date with the store, writing only the records that differ."""
     tables, store = Tables(spark, data_dir), Store(output_folder(spark, out_dir))
     label = tables.version(["stored_surveys", "stored_occurrences", "taxa"])
-    store.run(label, lambda batch: update_synthesis(batch, tables))
+    store.run(label, lambda batch: update_synthesis(batch, tables), recurring=True)
     records = store.current("synthesis", synthesis.RECORD_KEY).where("NOT removed")
     return records.select(
         *synthesis.RECORD_KEY,

@@ -54,10 +54,13 @@ class Store:
     def last_batch(self) -> int:
         return len(self._log)
 
-    def run(self, label: str, work: Callable[[Batch], None]) -> None:
-        """Let ``work`` fill the next batch, unless a batch with this label is complete already."""
+    def run(self, label: str, work: Callable[[Batch], None], recurring: bool = False) -> None:
+        """Let ``work`` fill the next batch, unless a batch with this label is complete already.
+
+        A ``recurring`` label names a state that later batches undo, so it counts as complete only in the last batch.
+        """
         label = f"{label}@{self._code}" if self._purpose else label
-        if any(entry.partition("-")[2] == label for entry in self._log):
+        if any(entry.partition("-")[2] == label for entry in (self._log[-1:] if recurring else self._log)):
             return
         number = self.last_batch + 1
         entry = f"{number:08d}-{label}"

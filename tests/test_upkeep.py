@@ -99,6 +99,15 @@ def test_a_refresh_follows_additions_edits_and_deletions(spark, tables, out):
     assert {row["batch"] for row in rows_of(out / "synthesis")} == {1, 2}
 
 
+def test_a_refresh_follows_a_store_back_to_an_earlier_state(spark, tables, out):
+    store = {name: awkward_tables()[name] for name in ("stored_surveys", "stored_occurrences")}
+    restored, later = tables(**store | {"stored_occurrences": store["stored_occurrences"][:60]}), tables(**store)
+    for data in (restored, later, restored, restored):
+        result = jobs.refresh_synthesis(spark, data, str(out))
+    assert_same_rows(rows_of(result), defined_rows(restored, "refresh_synthesis"))
+    assert len(list((out / "log").glob("0*"))) == 3
+
+
 def test_deliveries_may_overlap_and_come_in_any_order(spark, tables, out):
     staging = awkward_tables()["occurrence_staging"]
     for delivery in (staging[300:], staging[:200], staging[100:400]):
