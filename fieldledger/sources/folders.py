@@ -6,7 +6,7 @@ Nothing that was there before is deleted or overwritten: a table is written to a
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
@@ -123,3 +123,22 @@ class Folder:
         """Write several named tables side by side and return them as read back."""
         writes = (partial(self.table(name).write, table) for name, table in tables.items())
         return dict(zip(tables, together(self.spark, *writes)))
+
+    def write_apart(self, rows: DataFrame, by: str, names: Sequence[str]) -> dict[str, DataFrame]:
+        """Compute the rows once, write each to the one of the named tables that column ``by`` gives, and return these.
+
+        The tables don't have that column, and one that gets no row is written empty. Fails if a path is taken.
+        """
+        tables, written = {name: self.table(name) for name in names}, rows.drop(by)
+        if taken := [table.path for table in tables.values() if table.exists()]:
+            raise FileExistsError(f"{taken[0]} exists already")
+        with self.temporary_child("_attempt") as attempt:
+            parts = attempt / "parts"
+            rows.write.partitionBy(by).parquet(parts.path)
+            if strays := set(parts.names()) - {f"{by}={name}" for name in names}:
+                raise ValueError(f"Rows with {min(strays)} belong to no table")
+            for name, table in tables.items():
+                if not (part := parts / f"{by}={name}").exists():
+                    part.write(written.limit(0))
+                part.move_to(table)
+        return {name: self.spark.read.schema(written.schema).parquet(table.path) for name, table in tables.items()}

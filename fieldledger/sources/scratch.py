@@ -49,8 +49,28 @@ def materialize(table: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, Parquet lets later steps read single columns and tells them the true size.
     """
+    return _step_folder(table.sparkSession).write(table)
+
+
+def materialize_bucketed(table: DataFrame, key: str) -> DataFrame:
+    """``materialize`` a table in buckets of an evenly spread key, so that no later join on that key shuffles it.
+
+    Spark learns of buckets only through the catalog, so the table has an entry there until it has been read back.
+    """
+    spark, name = table.sparkSession, f"fieldledger_{uuid.uuid4().hex}"
+    limits = "spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets"
+    n_buckets = min(int(spark.conf.get(limit)) for limit in limits)
+    writer = table.repartition(n_buckets, key).write.bucketBy(n_buckets, key)
+    writer.saveAsTable(name, format="parquet", path=_step_folder(spark).uri)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def _step_folder(spark: SparkSession) -> Folder:
     space = _workspace.get()
-    return (space / uuid.uuid4().hex if space else new_folder(table.sparkSession, "step")).write(table)
+    return space / uuid.uuid4().hex if space else new_folder(spark, "step")
 
 
 @contextmanager
