@@ -8,6 +8,8 @@
    that overlap or touch are chained into maximal repeats.
 4. *Seed again*: a window that diverges from its anchor's first occurrence may still equal another earlier one.
    These few windows are joined on their whole content, which makes the result exact.
+
+The texts are shuffled once, into buckets by id. Requests for excerpts, seeds and spans then travel to them.
 """
 
 from __future__ import annotations
@@ -21,11 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldledger.llm.arrays import agreement, as_lists, covered, list_lengths, owners_of, ranges
-from fieldledger.llm.corpus import identified_texts, with_ids
+from fieldledger.llm.corpus import identified_texts
 from fieldledger.llm.postings import Postings, shared_postings
 from fieldledger.llm.words import Words, small_batches
 from fieldledger.operators.joins import attach
-from fieldledger.sources.scratch import materialize
+from fieldledger.sources.scratch import materialize, materialize_bucketed
 
 # A source sends the words around its anchors in excerpts, one for each stretch of this many words that has any.
 EXCERPT_WORDS = 64
@@ -47,14 +49,20 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, anchor_words: int = 7)
         raise ValueError("An anchor needs at least one word and at most as many as the shortest repeat")
     texts, matcher = identified_texts(docs), _Matcher(min_words, anchor_words)
     seeds = _seeds(texts, matcher)
+    texts = materialize_bucketed(texts, "doc_id")
     schema = f"doc_id long, matches {_SPANS}, unsettled array<struct<key: long, start: long>>"
-    seeded = with_ids(texts, seeds).join(_with_excerpts(texts, seeds, matcher), "doc_id")
+    seeded = _beside(texts, _with_excerpts(texts, seeds, matcher))
     extended = materialize(seeded.mapInArrow(matcher.extend, schema))
 
     spans = extended.select("doc_id", F.inline("matches")).union(_repeated_windows(extended, min_words))
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     result = f"doc_id long, n_words long, n_removed long, repeats {_SPANS}, text string"
-    return texts.join(spans, "doc_id", "left").mapInArrow(_cut_out, result)
+    return _beside(texts, spans, "left").mapInArrow(_cut_out, result)
+
+
+def _beside(texts: DataFrame, lists: DataFrame, how: str = "inner") -> DataFrame:
+    """Join each document's list to its text, bucket by bucket. Both grow with the corpus, so neither is broadcast."""
+    return texts.join(lists.hint("merge"), "doc_id", how)
 
 
 def _seeds(texts: DataFrame, matcher: _Matcher) -> DataFrame:
@@ -70,7 +78,7 @@ def _with_excerpts(texts: DataFrame, seeds: DataFrame, matcher: _Matcher) -> Dat
     """Per document, its seeds together with the words around them in earlier documents."""
     asked = seeds.where("first_doc < doc_id").selectExpr("first_doc AS doc_id", "stretch")
     stretches = asked.groupBy("doc_id").agg(F.collect_set("stretch").alias("stretches"))
-    sources = with_ids(texts, asked).join(stretches, "doc_id")
+    sources = _beside(texts, stretches)
     excerpts = materialize(sources.mapInArrow(matcher.excerpts, "first_doc long, stretch long, excerpt string"))
     sourced = attach(seeds, excerpts, ["first_doc", "stretch"], spread_by="doc_id")
     source = F.struct("stretch", F.expr("IF(first_doc < doc_id, excerpt, NULL) AS excerpt"), "seeds")

@@ -41,5 +41,13 @@ def test_the_same_words_go_as_when_every_window_is_compared(spark, monkeypatch,
         assert row.text == " ".join(word for at, word in enumerate(words) if at not in removed)
 
 
+def test_spans_travel_to_the_texts(spark):
+    cut = remove_repeats(documents(spark, [(doc_id, "a b c d e f g h i j k l m") for doc_id in range(3)]))
+    plan = cut._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan
+    assert "Exchange" not in plan.partition("Bucketed: true")[0]
+    assert sorted((row.doc_id, row.n_removed) for row in cut.collect()) == [(0, 0), (1, 13), (2, 13)]
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
