@@ -30,8 +30,10 @@ def validate_transect_staging(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def _written_apart(checked: DataFrame, out_dir: str | None) -> DataFrame:
-    parts = {"clean": validation.clean_rows(checked), "quarantine": validation.quarantined_rows(checked)}
-    return validation.violations(output_folder(checked.sparkSession, out_dir).write_tables(parts)["quarantine"])
+    """Both tables come from one pass and have the same columns; a clean row's ``reasons`` are empty."""
+    judged = checked.selectExpr("*", "IF(size(reasons) = 0, 'clean', 'quarantine') AS verdict")
+    tables = output_folder(checked.sparkSession, out_dir).write_apart(judged, "verdict", ["clean", "quarantine"])
+    return validation.violations(tables["quarantine"])
 
 
 def check_source_keys(spark: SparkSession, data_dir: str) -> DataFrame:
