@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from fieldledger.llm.arrays import as_lists, equal_runs, ranges
 
 BLOCK_VALUES = 1 << 21
-_TILE_QUERIES, _TILE_CANDIDATES = 256, 4096
+_TILE_QUERIES, _TILE_CANDIDATES = 256, 2048
 _RESULT_ROWS = 10_000
 _NEIGHBOURS = pa.schema({"query_id": pa.int64(), "rank": pa.int32(), "vec_id": pa.int64(), "score": pa.float64()})
 _SHORT_LISTS = pa.schema(
@@ -43,11 +43,10 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("Ask for at least one neighbour")
-    queries, vectors = _usable(queries), _usable(vectors)
     n_rows = _n_blocks(queries, block_values)
     n_columns = max(_n_blocks(vectors, block_values), vectors.sparkSession.sparkContext.defaultParallelism // n_rows)
-    query_blocks = _dealt(queries, "row", n_rows, "column", n_columns)
-    blocks = query_blocks.cogroup(_dealt(vectors, "column", n_columns, "row", n_rows))
+    query_blocks = _dealt(_usable(queries), "row", n_rows, "column", n_columns)
+    blocks = query_blocks.cogroup(_dealt(_usable(vectors), "column", n_columns, "row", n_rows))
     short_lists = blocks.applyInArrow(
         lambda asking, offered: _search_block(asking, offered, k),
         "query_id long, found array<struct<score: double, vec_id: long>>",
@@ -63,7 +62,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _n_blocks(vectors: DataFrame, block_values: int) -> int:
-    return vectors.agg(F.ceil(F.sum(F.size("embedding")) / block_values)).first()[0] or 1
+    return vectors.agg(F.ceil(F.sum(F.array_size("embedding")) / block_values)).first()[0] or 1
 
 
 def _dealt(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int):
@@ -76,7 +75,7 @@ class _Coded:
     """Vectors with their int8 codes: ``values = scale × (codes + error)``, and the norms of codes and errors."""
 
     def __init__(self, ids: np.ndarray, values: np.ndarray):
-        self.ids, self.values = ids, values
+        self.ids, self.components = ids, np.ascontiguousarray(values.T)
         self.scales = np.abs(values).max(axis=1) / 127
         scaled = values / self.scales[:, None]
         self.codes = np.rint(scaled).astype(np.int8)
@@ -88,14 +87,18 @@ class _Coded:
     def tiles(cls, ids: np.ndarray, values: np.ndarray, size: int) -> list[_Coded]:
         return [cls(ids[start : start + size], values[start : start + size]) for start in range(0, len(ids), size)]
 
-    def product_bounds(self, other: _Coded) -> tuple[np.ndarray, np.ndarray]:
-        """Matrices between which the true inner products lie, by the Cauchy-Schwarz inequality."""
+    def products(self, other: _Coded) -> np.ndarray:
         # Numpy has no fast integer product. Floats give the same sums exactly while these fit the significand.
         exact = np.float32 if 127**2 * self.codes.shape[1] < 2**24 else np.float64
-        products = self.codes.astype(exact) @ other.codes.astype(exact).T
-        slack = np.outer(self.norms + self.errors, other.errors) + np.outer(self.errors, other.norms)
-        scales = np.outer(self.scales, other.scales)
-        return (products - slack) * scales, (products + slack) * scales
+        return self.codes.astype(exact) @ other.codes.astype(exact).T
+
+    def bounds(self, other: _Coded, products: np.ndarray, side: int) -> np.ndarray:
+        """Upper (``side`` 1) or lower (-1) bounds of the true inner products, by the Cauchy-Schwarz inequality."""
+        bounds = side * np.column_stack((self.norms + self.errors, self.errors)) @ np.stack((other.errors, other.norms))
+        bounds += products
+        bounds *= other.scales
+        bounds *= self.scales[:, None]
+        return bounds
 
 
 def _matrix(rows: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -128,23 +131,36 @@ def _search_tiles(asking: _Coded, offered: list[_Coded], k: int) -> tuple[np.nda
     best = np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64)
     floors = np.full(len(asking.ids), -np.inf)
     for tile in offered:
-        low, high = asking.product_bounds(tile)
-        others = asking.ids[:, None] != tile.ids
-        enough = k + len(tile.ids) - len(np.unique(tile.ids))
-        if enough <= len(tile.ids):
-            floors = np.maximum(floors, np.partition(np.where(others, low, -np.inf), -enough, axis=1)[:, -enough])
-        rows, columns = np.nonzero(others & (high >= floors[:, None]))
+        products = asking.products(tile)
+        # Once every query has k exact scores, the last of them is its floor and lower bounds aren't needed.
+        if np.isneginf(floors).any():
+            floors = np.maximum(floors, _assured_scores(asking, tile, products, k))
+        rows, columns = np.divmod(np.flatnonzero(asking.bounds(tile, products, 1) >= floors[:, None]), len(tile.ids))
+        others = asking.ids[rows] != tile.ids[columns]
+        rows, columns = rows[others], columns[others]
         # Adding in the order of the components makes a score independent of the tile that it is computed in.
-        scores = sum(left[rows] * right[columns] for left, right in zip(asking.values.T, tile.values.T))
+        scores = sum(left[rows] * right[columns] for left, right in zip(asking.components, tile.components))
         *best, places = _top(*map(np.concatenate, zip(best, (rows, scores, tile.ids[columns]))), k)
         floors[best[0][places == k]] = best[1][places == k]
     return best
 
 
+def _assured_scores(asking: _Coded, tile: _Coded, products: np.ndarray, k: int) -> np.ndarray:
+    """For each query, a score that ``k`` other ids of the tile are sure to reach; minus infinity if it has fewer."""
+    enough = k + len(tile.ids) - len(np.unique(tile.ids))
+    if enough > len(tile.ids):
+        return np.full(len(asking.ids), -np.inf)
+    low = asking.bounds(tile, products, -1)
+    low[asking.ids[:, None] == tile.ids] = -np.inf
+    low.partition(-enough, axis=1)
+    return low[:, -enough]
+
+
 def _top(rows: np.ndarray, scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """The ``k`` best different ids of each row, with their places from 1."""
     order = np.lexsort((ids, -scores, rows))
-    order = order[np.sort(np.unique(np.column_stack((rows, ids))[order], axis=0, return_index=True)[1])]
+    pairs = rows * len(ids) + np.unique(ids, return_inverse=True)[1]
+    order = order[np.sort(np.unique(pairs[order], return_index=True)[1])]
     places = ranges(1, equal_runs(rows[order])[1])
     order = order[places <= k]
     return rows[order], scores[order], ids[order], places[places <= k]

@@ -42,6 +42,15 @@ def test_neighbours_and_scores_are_those_of_brute_force(spark, monkeypatch, k, b
     assert sorted(found.collect()) == brute_force(vectors(), k)
 
 
+@pytest.mark.parametrize("length", [1, 64, 1_500])
+def test_true_products_lie_between_the_bounds(length):
+    random = np.random.default_rng(length)
+    values = random.normal(size=(60, length)) * 10.0 ** random.integers(-30, 30, (60, 1))
+    coded = neighbours._Coded(np.arange(60), values)
+    low, high = (coded.bounds(coded, coded.products(coded), side) for side in (-1, 1))
+    assert (low <= values @ values.T).all() and (values @ values.T <= high).all()
+
+
 def test_an_empty_side_gives_no_neighbours(spark):
     nothing, one = spark.createDataFrame([], VECTORS), spark.createDataFrame([(1, [1.0], None, None)], VECTORS)
     assert nearest_neighbours(nothing, one).collect() == nearest_neighbours(one, nothing).collect() == []
