@@ -8,7 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldledger.operators.joins import shuffled_unless_small
 from fieldledger.operators.updates import absent_from, append_rows
+from fieldledger.sources.scratch import materialize
 from fieldledger.sources.store import BATCH, Store, current_versions
 
 # One row per imported staging row, with the ids it was given.
@@ -26,11 +28,14 @@ def unseen(rows: DataFrame, seen: DataFrame | None, key: str = "fid") -> DataFra
     """The rows whose key isn't among those seen.
 
     Keys rise with arrival, so bounding them by those of the new rows lets Parquet skip most of the past.
+    Only keys are compared with the past. The rows themselves are joined to those that came again, if any did.
     """
     if seen is None:
         return rows
     first, last = rows.agg(F.min(key), F.max(key)).first()
-    return absent_from(rows, seen.where(F.col(key).between(first, last)), [key])
+    past = shuffled_unless_small(seen.where(F.col(key).between(first, last)).select(key))
+    again = materialize(rows.select(key).join(past, key, "left_semi"))
+    return rows if again.isEmpty() else absent_from(rows, again, [key])
 
 
 def new_rejects(store: Store, rejects: DataFrame, key: Sequence[str] = ("fid", "reasons")) -> DataFrame:

@@ -43,6 +43,11 @@ def is_small(table: DataFrame) -> bool:
     return source_bytes(table) <= _broadcast_limit(table)
 
 
+def shuffled_unless_small(table: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting the ids of a large table, which it takes for a tiny share of the files."""
+    return table if is_small(table) else table.hint("merge")
+
+
 def _has_bulky_shapes(table: DataFrame) -> bool:
     """Whether a table's shapes, once decoded, exceed the session's broadcast threshold."""
     shapes = [name for name, kind in table.dtypes if kind.startswith("struct<type:string,srid:int,pieces:")]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fieldledger.functions.shapes import has_vertices, is_finite, is_usable
 from fieldledger.functions.text import all_that_apply, first_that_applies
 from fieldledger.functions.workflow import is_imported, is_pending
-from fieldledger.operators.joins import attach
+from fieldledger.operators.joins import attach, shuffled_unless_small
 from fieldledger.operators.lists import LISTED_COLUMNS, Entries
 from fieldledger.operators.updates import append_rows, update_from
 from fieldledger.schemas import LOCAL_SRID, TERM_COLUMNS
@@ -74,7 +74,8 @@ def with_dead_links(sightings: DataFrame, surveys: DataFrame, occurrences: DataF
 
     def dead(column: str, stored: DataFrame, flag: str) -> DataFrame:
         links = sightings.select("fid", column).where(F.isnotnull(column))
-        return attach(links, stored.select(column), column, "left_anti").selectExpr("fid", f"true AS {flag}")
+        ids = shuffled_unless_small(stored.select(column))
+        return attach(links, ids, column, "left_anti").selectExpr("fid", f"true AS {flag}")
 
     flags = ["survey_is_gone", "occurrence_is_gone"]
     found = append_rows(dead("id_releve", surveys, flags[0]), dead("id_occurrence", occurrences, flags[1]))
