@@ -23,6 +23,10 @@ MAX_HOT_KEYS = 1_000
 # Salts land in partitions at random, so it takes several for each to even them out.
 SALTS_PER_PARTITION = 8
 
+# A sieve takes at most this much memory, however many keys it stands for, and this much for each word of 64 bits.
+MAX_SIEVE_BYTES = 16 * 1024 * 1024
+_SIEVE_WORD_BYTES = 24
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -117,6 +121,23 @@ def salted_join(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, on: str | Sequence[str], flag: str) -> DataFrame:
+    """Add ``flag`` without a shuffle: true for every row whose key is in ``wanted``, and by chance for some others.
+
+    The wanted keys set bits in a table that stays within the session's broadcast threshold. The more there are, the
+    more other rows pass as well; without broadcasts all do.
+    """
+    keys, n_words = _names(on), min(_broadcast_limit(rows), MAX_SIEVE_BYTES) // _SIEVE_WORD_BYTES
+    if n_words <= 0:
+        return rows.withColumn(flag, F.lit(True))
+    types = dict(rows.dtypes)
+    code = f"xxhash64({', '.join(f'try_cast(`{key}` AS {types[key]})' for key in keys)})"
+    word, bit = f"pmod(shiftright({code}, 6), {n_words})", f"shiftleft(1L, int({code} & 63))"
+    words = materialize(wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits")))
+    probed = rows.join(F.broadcast(words), F.expr(f"{word} = _word"), "left")
+    return probed.withColumn(flag, F.expr(f"(coalesce(_bits, 0) & {bit}) != 0")).drop("_word", "_bits")
+
+
 def _comes_from_join(table: DataFrame) -> bool:
     return "Join " in table._jdf.queryExecution().analyzed().toString()
 

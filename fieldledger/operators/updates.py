@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldledger.operators.joins import attach, is_small
+from fieldledger.operators.joins import attach, is_small, sieved
 from fieldledger.schemas import Layout
 
 
@@ -49,10 +49,12 @@ def update_from(
     """Overwrite columns with the non-null values of the source row that has the same key.
 
     The source has one row per key, so the row count never changes. Its other columns are added. Rows for which
-    ``only`` isn't true stay as they are and get nulls in those columns; they are also spared any shuffle.
+    ``only`` isn't true stay as they are and get nulls in those columns; they are also spared any shuffle, as are
+    most of the others if the source lacks their key.
     """
     if only is not None and not is_small(source):
-        return update_subset(rows, only, lambda chosen: update_from(chosen, source, key, row_id))
+        update = partial(update_from, source=source, key=key, row_id=row_id)
+        return update_subset(sieved(rows, source, key, "_passes"), only & F.col("_passes"), update).drop("_passes")
     given = [name for name in source.columns if name not in key]
     marked = rows.withColumn("_chosen", F.lit(True) if only is None else only)
     joined = attach(marked, source.withColumnsRenamed({name: f"_new_{name}" for name in given}), key, "left", row_id)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldledger.imports.ledger import unseen
+from fieldledger.operators.updates import update_from
 from fieldledger.sources.scratch import materialize
 
 
@@ -47,3 +48,13 @@ def test_the_keys_seen_so_far_are_not_broadcast(spark, small_broadcasts):
     assert sum(n_rows for _, n_rows in moved(fresh, "BroadcastExchange")) == 1
     assert shuffled_rows(fresh, "note") == 0
     assert sorted(row.fid for row in fresh.collect()) == list(range(1, 10_000, 2))
+
+
+def test_an_update_shuffles_little_more_than_the_rows_it_changes(spark, small_broadcasts):
+    rows = materialize(spark.range(20_000).selectExpr("id AS fid", "string(id) AS note", "0L AS link"))
+    source = materialize(spark.range(0, 20_000, 20).selectExpr("int(id) AS fid", "xxhash64(id) | 1 AS link"))
+    updated = update_from(rows, source, ["fid"], only=F.col("fid") > 0)
+    assert shuffled_rows(updated, "note") < 4_000
+    result = updated.collect()
+    assert sorted(row.fid for row in result) == list(range(20_000))
+    assert sorted(row.fid for row in result if row.link) == list(range(20, 20_000, 20))
