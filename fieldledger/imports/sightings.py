@@ -19,7 +19,7 @@ from fieldledger.functions.projection import shape_in_degrees
 from fieldledger.functions.workflow import is_imported, is_pending, is_waiting, observers_or_digitiser, team
 from fieldledger.imports.ledger import LEDGER, REJECTS, STAGING, new_rejects, unseen
 from fieldledger.operators import sightings
-from fieldledger.operators.joins import attach
+from fieldledger.operators.joins import attach, shuffled_unless_small
 from fieldledger.operators.lineage import first_claims, link_survey_ids, listed_fids, occurrence_claims
 from fieldledger.operators.numbering import largest_ids
 from fieldledger.operators.people import team_names, with_team
@@ -205,13 +205,23 @@ def _with_degrees(surveys: DataFrame) -> DataFrame:
 
 def _written_back(staging: DataFrame, rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """Staging with the ids and dates of all taken rows. A row that has its date already only gains a counting id."""
-    entries = append_rows(earlier, rows).selectExpr("fid", *_WRITTEN_BACK, "true AS _is_taken")
     if earlier is not None:
-        staging = update_from(staging, earlier.select("fid", "id_counting"), ["fid"], only=is_imported())
+        undated = shuffled_unless_small(staging.where(~is_imported()).select("fid"))
+        staging = update_from(staging, _missing_counting_ids(staging, earlier), ["fid"], only=is_imported())
+        earlier = materialize(earlier.select("fid", *_WRITTEN_BACK).join(undated, "fid", "left_semi"))
+    entries = append_rows(earlier, rows).selectExpr("fid", *_WRITTEN_BACK, "true AS _is_taken")
     linked = update_from(staging, entries, ["fid"], only=~is_imported())
     return update_where(linked, F.col("_is_taken"), {"observers": observers_or_digitiser()}).drop("_is_taken")
 
 
+def _missing_counting_ids(staging: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The pairs ``(fid, id_counting)`` of earlier batches that staging doesn't show yet."""
+    pairs = earlier.select("fid", "id_counting")
+    if "id_counting" not in staging.columns:
+        return pairs
+    return materialize(absent_from(pairs, shuffled_unless_small(staging), pairs.columns))
+
+
 def resume_sightings(
     batch: Batch, staging: DataFrame, existing: Existing, taxa: DataFrame, run_date: datetime.date
 ) -> None:

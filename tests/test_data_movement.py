@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldledger.imports.ledger import unseen
+from fieldledger.imports.sightings import _written_back
 from fieldledger.operators.updates import update_from
 from fieldledger.sources.scratch import materialize
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -58,3 +60,14 @@ def test_an_update_shuffles_little_more_than_the_rows_it_changes(spark, small_br
     result = updated.collect()
     assert sorted(row.fid for row in result) == list(range(20_000))
     assert sorted(row.fid for row in result if row.link) == list(range(20, 20_000, 20))
+
+
+def test_rows_that_an_earlier_run_wrote_back_are_not_shuffled_again(spark, small_broadcasts):
+    ids = [f"id AS {name}" for name in ("fid", "id_releve", "id_occurrence", "id_counting")]
+    fields = "1 AS altitude_min", "2 AS altitude_max", "DATE '2026-01-15' AS date_import"
+    ledger = materialize(spark.range(5_000).selectExpr(*ids, *fields))
+    staging = ledger.selectExpr("*", "array(fid) AS observers", "fid AS id_digitiser", "string(fid) AS note")
+    lost = {"id_counting": F.expr("IF(fid > 1, fid, NULL)"), "date_import": F.expr("IF(fid > 0, date_import, NULL)")}
+    written = _written_back(materialize(staging.withColumns(lost)), materialize(ledger.limit(0)), ledger)
+    assert shuffled_rows(written, "note") <= 2
+    assert_same_rows(rows_of(written), rows_of(staging))
