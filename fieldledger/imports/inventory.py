@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldledger.functions.keys import digest
 from fieldledger.functions.text import cleaned
 from fieldledger.imports.ledger import LEDGER, REJECTS, STAGING, new_rejects
-from fieldledger.imports.sightings import last_ids, number_sightings, row_tables, survey_tables
+from fieldledger.imports.sightings import last_ids, number_sightings, row_tables, survey_table, with_fids
 from fieldledger.operators.joins import look_up, shuffle_partitions
 from fieldledger.operators.numbering import assign_ids, largest_id
 from fieldledger.operators.people import team_names, with_team
@@ -78,7 +78,8 @@ def import_inventory(
 
     mended = apply_repairs(sites, repairs, "geom", spread_by="id_dataset")
     records = with_valid_name(new_records(surveys.withColumn("geom_local", F.lit(None)), rows), lists.taxa)
-    tables = row_tables(rows) | survey_tables(_on_site(surveys, mended, "id_releve"), rows, lists.taxa)
+    tables = row_tables(rows)
+    tables["surveys"] = lambda: survey_table(_on_site(with_fids(surveys, rows), mended, "id_releve"))
     tables["synthesis"] = lambda: _on_site(records, mended, "id_occurrence")
     tables[STAGING] = lambda: _on_site(rows, sites, "fid").selectExpr(*OCCURRENCE_STAGING, "id_counting")
     tables[REJECTS] = lambda: new_rejects(store, rejects, [*LINE_KEY, "status"])

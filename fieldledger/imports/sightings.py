@@ -192,13 +192,21 @@ def row_tables(rows: DataFrame, share_occurrences: bool = False) -> dict[str, Bu
 
 def survey_tables(surveys: DataFrame, rows: DataFrame, taxa: DataFrame) -> dict[str, Build]:
     """What numbered surveys and their rows add to the tables that do."""
-    with_lineage = surveys.join(listed_fids(rows), "id_releve", "left")
     return {
-        "surveys": lambda: _with_degrees(sightings.survey_records(with_lineage)),
+        "surveys": lambda: survey_table(with_fids(surveys, rows)),
         "synthesis": lambda: with_valid_name(new_records(surveys, rows), taxa),
     }
 
 
+def with_fids(surveys: DataFrame, rows: DataFrame) -> DataFrame:
+    return surveys.join(listed_fids(rows), "id_releve", "left")
+
+
+def survey_table(surveys: DataFrame) -> DataFrame:
+    """Numbered surveys with their ``fids`` and shapes, as the store keeps them."""
+    return _with_degrees(sightings.survey_records(surveys))
+
+
 def _with_degrees(surveys: DataFrame) -> DataFrame:
     return surveys.withColumn("geom_4326", shape_in_degrees("geom_local"))
 

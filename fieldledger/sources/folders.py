@@ -24,6 +24,11 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
         return [future.result() for future in running]
 
 
+def _write_parquet(table: DataFrame, path: str) -> None:
+    """Rows often share a long shape. Zstandard finds repeats that lie too far apart for the default codec."""
+    table.write.parquet(path, compression="zstd" if "geom_local" in table.columns else None)
+
+
 class Folder:
     """A path together with the session that can reach it."""
 
@@ -98,7 +103,7 @@ class Folder:
 
     def write(self, table: DataFrame) -> DataFrame:
         """Write a Parquet table here and return it as read back. Fails if the path is taken."""
-        table.write.parquet(self.path)
+        _write_parquet(table, self.path)
         return self.spark.read.schema(table.schema).parquet(self.path)
 
     def publish(self, write: Callable[[Folder], Any]) -> None:
@@ -112,7 +117,7 @@ class Folder:
         if self.exists():
             return self.spark.read.parquet(self.path)
         table = build()
-        self.publish(lambda attempt: table.write.parquet(attempt.path))
+        self.publish(lambda attempt: _write_parquet(table, attempt.path))
         return self.spark.read.schema(table.schema).parquet(self.path)
 
     def table(self, name: str) -> Folder:

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from fieldledger.imports.ledger import unseen
 from fieldledger.imports.sightings import _written_back
-from fieldledger.operators.updates import update_from
+from fieldledger.operators.updates import conform, update_from
+from fieldledger.schemas import OCCURRENCE_STAGING
+from fieldledger.sources.folders import Folder
 from fieldledger.sources.scratch import materialize
 from tests.support import assert_same_rows, rows_of
 
@@ -71,3 +73,11 @@ def test_rows_that_an_earlier_run_wrote_back_are_not_shuffled_again(spark, small
     written = _written_back(materialize(staging.withColumns(lost)), materialize(ledger.limit(0)), ledger)
     assert shuffled_rows(written, "note") <= 2
     assert_same_rows(rows_of(written), rows_of(staging))
+
+
+def test_tables_with_shapes_are_written_with_zstandard(spark, tmp_path):
+    table = conform(spark.range(3).toDF("fid"), OCCURRENCE_STAGING)
+    folder = Folder(spark, tmp_path)
+    for written in ((folder / "plain").write(table), (folder / "once").write_once(lambda: table)):
+        assert written.count() == 3
+        assert all(path.endswith(".zstd.parquet") for path in written.inputFiles())
