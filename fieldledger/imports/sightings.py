@@ -19,7 +19,7 @@ from fieldledger.functions.projection import shape_in_degrees
 from fieldledger.functions.workflow import is_imported, is_pending, is_waiting, observers_or_digitiser, team
 from fieldledger.imports.ledger import LEDGER, REJECTS, STAGING, new_rejects, unseen
 from fieldledger.operators import sightings
-from fieldledger.operators.joins import attach, shuffled_unless_small
+from fieldledger.operators.joins import attach, shuffled_unless_small, sized_join
 from fieldledger.operators.lineage import first_claims, link_survey_ids, listed_fids, occurrence_claims
 from fieldledger.operators.numbering import largest_ids
 from fieldledger.operators.people import team_names, with_team
@@ -76,7 +76,7 @@ def as_input_tables(read: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
 
     def with_list(parents: str, children: str, key: str, element: str, name: str) -> DataFrame:
         lists = read(children).groupBy(key).agg(F.expr(f"sort_array(collect_list({element})) AS {name}"))
-        return read(parents).join(lists, key, "left").withColumn(name, F.coalesce(name, F.array()))
+        return sized_join(read(parents), lists, key).withColumn(name, F.coalesce(name, F.array()))
 
     counting = f"struct({', '.join(STORED_COUNTING)})"
     tables = {
@@ -199,7 +199,7 @@ def survey_tables(surveys: DataFrame, rows: DataFrame, taxa: DataFrame) -> dict[
 
 
 def with_fids(surveys: DataFrame, rows: DataFrame) -> DataFrame:
-    return surveys.join(listed_fids(rows), "id_releve", "left")
+    return sized_join(surveys, listed_fids(rows), "id_releve")
 
 
 def survey_table(surveys: DataFrame) -> DataFrame:

@@ -27,6 +27,12 @@ SALTS_PER_PARTITION = 8
 MAX_SIEVE_BYTES = 16 * 1024 * 1024
 _SIEVE_WORD_BYTES = 24
 
+# Rows take many times more room in memory than in Parquet. A task sorts this much of their files without spilling.
+PARTITION_FILE_BYTES = 8 * 1024 * 1024
+MAX_PARTITIONS = 100_000
+# What Spark gives as the size of rows that come from no files.
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -38,6 +44,18 @@ def source_bytes(table: DataFrame) -> int:
     return sum(int(leaves.apply(position).stats().sizeInBytes()) for position in range(leaves.size()))
 
 
+def _estimated_bytes(table: DataFrame) -> int:
+    """The size that Spark plans with. It allows for dropped columns, but is far too large after a join."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def partitions_to_sort(*tables: DataFrame) -> int | None:
+    """How many partitions it takes to sort the tables in memory; None if the session's are enough."""
+    sizes = (min(size, _estimated_bytes(table)) for table in tables if (size := source_bytes(table)) < _UNKNOWN_BYTES)
+    needed = min(sum(sizes) // PARTITION_FILE_BYTES, MAX_PARTITIONS)
+    return needed if needed > shuffle_partitions(tables[0].sparkSession) else None
+
+
 def _broadcast_limit(table: DataFrame) -> int:
     return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
@@ -59,6 +77,14 @@ def _has_bulky_shapes(table: DataFrame) -> bool:
     return sum(filter(None, vertices)) * _VERTEX_BYTES > max(_broadcast_limit(table), 0)
 
 
+def sized_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """A join on an evenly spread key. If it is shuffled, its partitions grow in number with the tables, not in size."""
+    keys = _names(on)
+    if _estimated_bytes(other) > _broadcast_limit(other) and (n_partitions := partitions_to_sort(rows, other)):
+        rows, other = rows.repartition(n_partitions, *keys), other.repartition(n_partitions, *keys)
+    return rows.join(other, keys, how)
+
+
 def look_up(
     rows: DataFrame, entries: DataFrame, on: str | Sequence[str], how: str = "left", spread_by: str = "fid"
 ) -> DataFrame:
@@ -109,16 +135,18 @@ def salted_join(
     Rows that come from a join are then saved first, so that looking never computes a join twice.
     """
     keys = _names(on)
-    if spread_by in keys or is_small(rows):
+    if is_small(rows):
         return rows.join(other, keys, how)
+    if spread_by in keys:
+        return sized_join(rows, other, keys, how)
     if like is None and _comes_from_join(rows):
         rows = materialize(rows)
     salts = _salts_per_key(rows if like is None else like, keys)
     if salts is None:
-        return rows.join(other, keys, how)
+        return sized_join(rows, other, keys, how)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return sized_join(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def sieved(rows: DataFrame, wanted: DataFrame, on: str | Sequence[str], flag: str) -> DataFrame:

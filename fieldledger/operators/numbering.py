@@ -9,6 +9,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldledger.operators.joins import partitions_to_sort
 from fieldledger.sources.scratch import materialize
 
 # monotonically_increasing_id keeps the partition above this many bits, and the position in it below.
@@ -22,7 +23,11 @@ def assign_ids(rows: DataFrame, id_column: str, order_by: Sequence[str], after:
     a frequent leading value spreads over several partitions. The sorted rows are saved before they are
     counted, so a lost executor can't change them; only one count per partition leaves the cluster.
     """
-    ordered = rows.orderBy(*map(F.asc_nulls_last, order_by))
+    order = [F.asc_nulls_last(name) for name in order_by]
+    if n_partitions := partitions_to_sort(rows):
+        ordered = rows.repartitionByRange(n_partitions, *order).sortWithinPartitions(*order)
+    else:
+        ordered = rows.orderBy(*order)
     saved = materialize(ordered.withColumn(id_column, F.monotonically_increasing_id()))
     partition = f"int(shiftright({id_column}, {_POSITION_BITS}))"
     sizes = dict(saved.groupBy(F.expr(partition)).count().collect())

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from fieldledger.imports.ledger import unseen
 from fieldledger.imports.sightings import _written_back
+from fieldledger.operators import joins
+from fieldledger.operators.numbering import assign_ids
 from fieldledger.operators.updates import conform, update_from
 from fieldledger.schemas import OCCURRENCE_STAGING
 from fieldledger.sources.folders import Folder
@@ -81,3 +83,15 @@ def test_tables_with_shapes_are_written_with_zstandard(spark, tmp_path):
     for written in ((folder / "plain").write(table), (folder / "once").write_once(lambda: table)):
         assert written.count() == 3
         assert all(path.endswith(".zstd.parquet") for path in written.inputFiles())
+
+
+def test_joins_and_numbering_take_more_partitions_for_more_rows(spark, as_if_large, monkeypatch):
+    rows = materialize(spark.range(4_000).selectExpr("id AS fid", "id DIV 2 AS id_releve"))
+    surveys = materialize(spark.range(2_000).selectExpr("id AS id_releve", "-id AS rank"))
+    monkeypatch.setattr(joins, "PARTITION_FILE_BYTES", joins.source_bytes(rows) // 12, raising=False)
+    joined = joins.attach(rows, surveys, "id_releve")
+    assert joined.rdd.getNumPartitions() > 12
+    assert sorted(joined.select("fid", "rank").collect()) == [(fid, -(fid // 2)) for fid in range(4_000)]
+    numbered = assign_ids(rows, "number", ["id_releve", "fid"], after=10)
+    assert len(numbered.inputFiles()) == 12
+    assert sorted(numbered.select("fid", "number").collect()) == [(fid, fid + 11) for fid in range(4_000)]
