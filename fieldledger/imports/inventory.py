@@ -15,6 +15,7 @@ from fieldledger.operators.joins import look_up, shuffle_partitions
 from fieldledger.operators.numbering import assign_ids, largest_id
 from fieldledger.operators.people import team_names, with_team
 from fieldledger.operators.sheets import LINE_KEY, distinct_lines, line_status, read_cells, resolve_labels
+from fieldledger.operators.sightings import complete_occurrences
 from fieldledger.operators.spatial.repair import apply_repairs, find_repairs
 from fieldledger.operators.spatial.sites import main_sites
 from fieldledger.operators.spatial.terrain import Terrain
@@ -74,7 +75,7 @@ def import_inventory(
     )
     staged = _as_staging(look_up(lines, altitudes, "id_dataset"), defaults, run_date)
     keyed = with_team(staged, team_names(staged, lists.persons)).withColumn("survey_key", digest(*_SURVEY_CELLS))
-    surveys, rows = number_sightings(keyed, lists.taxa, after, keep=tuple(_UNPLACED))
+    surveys, rows = number_sightings(complete_occurrences(keyed, lists.taxa), after, keep=tuple(_UNPLACED))
 
     mended = apply_repairs(sites, repairs, "geom", spread_by="id_dataset")
     records = with_valid_name(new_records(surveys.withColumn("geom_local", F.lit(None)), rows), lists.taxa)

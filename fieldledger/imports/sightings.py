@@ -15,11 +15,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldledger.functions.keys import digest
 from fieldledger.functions.projection import shape_in_degrees
 from fieldledger.functions.workflow import is_imported, is_pending, is_waiting, observers_or_digitiser, team
 from fieldledger.imports.ledger import LEDGER, REJECTS, STAGING, new_rejects, unseen
 from fieldledger.operators import sightings
-from fieldledger.operators.joins import attach, shuffled_unless_small, sized_join
+from fieldledger.operators.joins import attach, join_in_runs, salted_join, shuffled_unless_small, sized_join
 from fieldledger.operators.lineage import first_claims, link_survey_ids, listed_fids, occurrence_claims
 from fieldledger.operators.numbering import largest_ids
 from fieldledger.operators.people import team_names, with_team
@@ -48,6 +49,10 @@ _LEDGER_ENTRY = {
     "counting_added": "boolean",
     "observers_missing": "bigint",
 }
+# Where a judged row keeps the altitudes that it came with.
+_TYPED = {"altitude_min": "typed_min", "altitude_max": "typed_max"}
+# What it takes to group judged rows into surveys and to number them.
+_NUMBERING_FIELDS = ("row_no", "fid", "survey_key", "date_min", "date_max", "observers_txt", "names")
 # What a sighting needs once its survey is known.
 _ROW_FIELDS = (
     *("fid", "id_digitiser", "observers", "presence", "altitude_min", "altitude_max", "date_import"),
@@ -131,26 +136,54 @@ def import_sightings(
 
     def judge() -> DataFrame:
         """Checking after the fill also catches a typed bound that contradicts the one from the terrain."""
-        checked = check_new_sightings(fill_from_terrain(waiting, ground, shapes.where("needs_range")), lists)
+        typed = waiting.withColumns({copy: F.col(name) for name, copy in _TYPED.items()})
+        checked = check_new_sightings(fill_from_terrain(typed, ground, shapes.where("needs_range")), lists)
         keyed = with_team(checked, teams).withColumn("survey_key", sightings.survey_key("names"))
-        return keyed.drop("team", "n_unnamed").withColumn("run_date", F.lit(run_date))
+        marks = {"run_date": F.lit(run_date), "row_no": F.monotonically_increasing_id()}
+        return keyed.drop("team", "n_unnamed").withColumns(marks)
 
-    def judge_and_number() -> tuple[DataFrame, DataFrame, DataFrame]:
+    def judge_and_number() -> tuple[DataFrame, DataFrame]:
         judged = batch.step("judged", judge)
         refuse_bad_rows(quarantined_rows(judged).select("fid", "reasons"), on_error)
-        accepted = clean_rows(judged).withColumn("date_import", F.col("run_date"))
-        return quarantined_rows(judged), *number_sightings(accepted, lists.taxa, after, _ROW_FIELDS, share_occurrences)
-
-    (rejects, surveys, rows), repairs = together(batch.spark, judge_and_number, lambda: find_repairs(shapes, "shape"))
-    repaired = apply_repairs(surveys, repairs, spread_by="id_releve")
-    tables = row_tables(rows, share_occurrences) | survey_tables(repaired, rows, lists.taxa)
+        accepted = clean_rows(judged).withColumn("date_import", F.col("run_date")).drop("run_date", *_TYPED.values())
+        return quarantined_rows(judged), _with_ids(accepted, lists.taxa, after, share_occurrences)
+
+    (rejects, numbered), repairs = together(batch.spark, judge_and_number, lambda: find_repairs(shapes, "shape"))
+    placed = _with_repaired_shapes(sightings.with_survey_fields(numbered), repairs)
+    rows, records = (sightings.complete_occurrences(table.drop("fids"), lists.taxa) for table in (numbered, placed))
+    tables = row_tables(rows, share_occurrences)
+    tables["surveys"] = lambda: survey_table(placed.where("fids IS NOT NULL"))
+    tables["synthesis"] = lambda: with_valid_name(new_records(None, records), lists.taxa)
     tables[REJECTS] = lambda: new_rejects(store, rejects.selectExpr(*OCCURRENCE_STAGING, "reasons"))
     tables[LEDGER] = lambda: conform(rows, _LEDGER_ENTRY)
     if write_staging:
-        tables[STAGING] = lambda: _written_back(staging, rows, taken)
+        tables[STAGING] = lambda: _with_judged_rows(staging, numbered, rejects, taken)
     return batch.append_all(tables)
 
 
+def _with_ids(accepted: DataFrame, taxa: DataFrame, after: dict[str, int], share_occurrences: bool) -> DataFrame:
+    """The rows with their ids, and one row of each survey with all its ``fids``.
+
+    The numbering works on a few columns, so that whole rows are shuffled just once, for all tables of the store.
+    """
+    keys, shared_by = accepted.select(*_NUMBERING_FIELDS), ["content"] if share_occurrences else []
+    if share_occurrences:
+        content = digest(*OCCURRENCE_FIELDS).alias("content")
+        keys = materialize(sightings.complete_occurrences(accepted, taxa).select(*_NUMBERING_FIELDS, content))
+    _, ids = number_sightings(keys, after, ["row_no", "fid", *shared_by], shared_by)
+    firsts = ids.where("fid = survey_fid").groupBy("id_releve").agg(F.min("row_no").alias("row_no"))
+    lineage, ids = with_fids(firsts, ids).drop("id_releve"), ids.drop("fid", *shared_by)
+    unlinked = accepted.drop("id_releve", "id_occurrence", "id_counting", "survey_key")
+    return materialize(join_in_runs(unlinked, "row_no", ids, lineage).drop("row_no"))
+
+
+def _with_repaired_shapes(rows: DataFrame, repairs: DataFrame) -> DataFrame:
+    """Repairs are looked up once per survey, and only those found are passed on to its rows."""
+    suspects = rows.where(F.isnotnull("fids") & is_suspect("geom_local")).select("id_releve", "geom_local")
+    mended = apply_repairs(suspects, repairs, spread_by="id_releve").where("fault IS NOT NULL")
+    return update_from(rows, materialize(mended.select(*suspects.columns)), ["id_releve"], only=F.lit(True))
+
+
 def last_ids(store: Store, existing: Existing | None = None) -> dict[str, int]:
     """The largest survey, occurrence and counting id in use."""
     homes = {"id_releve": "surveys", "id_occurrence": "occurrences", "id_counting": "countings"}
@@ -161,22 +194,20 @@ def last_ids(store: Store, existing: Existing | None = None) -> dict[str, int]:
 
 
 def number_sightings(
-    accepted: DataFrame,
-    taxa: DataFrame,
-    after: dict[str, int],
-    keep: Sequence[str] = _ROW_FIELDS,
-    share_occurrences: bool = False,
+    accepted: DataFrame, after: dict[str, int], keep: Sequence[str], shared_by: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
-    """The numbered surveys of rows with a ``survey_key``, and the rows' columns to keep with their three ids."""
+    """The numbered surveys of rows with a ``survey_key``, and the rows' columns to keep with their three ids.
+
+    If ``shared_by`` names columns, the rows of a survey that agree in them share an occurrence.
+    """
     surveys = sightings.number_surveys(sightings.group_surveys(accepted), after["id_releve"])
-    survey_ids = surveys.select("survey_key", "id_releve", "survey_fid", "survey_rows")
-    placed = attach(accepted.selectExpr("survey_key", *keep), survey_ids, "survey_key").drop("survey_key")
-    completed = sightings.complete_occurrences(placed, taxa)
-    if share_occurrences:
-        return surveys, sightings.number_shared_occurrences(completed, after)
+    survey_ids = surveys.select("survey_key", "id_releve", "survey_fid", "survey_rows").hint("merge")
+    placed = salted_join(accepted.selectExpr("survey_key", *keep), survey_ids, "survey_key").drop("survey_key")
+    if shared_by:
+        return surveys, materialize(sightings.number_shared_occurrences(placed, after, shared_by))
     # With one counting per occurrence, both are numbered in the same order.
     id_counting = F.col("id_occurrence") - after["id_occurrence"] + after["id_counting"]
-    rows = sightings.number_occurrences(completed, after["id_occurrence"])
+    rows = sightings.number_occurrences(placed, after["id_occurrence"])
     return surveys, rows.withColumns({"id_counting": id_counting, "counting_no": F.lit(1)})
 
 
@@ -190,14 +221,6 @@ def row_tables(rows: DataFrame, share_occurrences: bool = False) -> dict[str, Bu
     }
 
 
-def survey_tables(surveys: DataFrame, rows: DataFrame, taxa: DataFrame) -> dict[str, Build]:
-    """What numbered surveys and their rows add to the tables that do."""
-    return {
-        "surveys": lambda: survey_table(with_fids(surveys, rows)),
-        "synthesis": lambda: with_valid_name(new_records(surveys, rows), taxa),
-    }
-
-
 def with_fids(surveys: DataFrame, rows: DataFrame) -> DataFrame:
     return sized_join(surveys, listed_fids(rows), "id_releve")
 
@@ -211,7 +234,17 @@ def _with_degrees(surveys: DataFrame) -> DataFrame:
     return surveys.withColumn("geom_4326", shape_in_degrees("geom_local"))
 
 
-def _written_back(staging: DataFrame, rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
+def _with_judged_rows(staging: DataFrame, rows: DataFrame, rejects: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Staging in which the numbered rows, and the rejects as they came, take the place of the waiting rows."""
+    if earlier is not None:
+        staging = _written_back(staging, None, earlier)
+    imported = rows.withColumn("observers", observers_or_digitiser())
+    refused = rejects.withColumns({name: F.col(copy) for name, copy in _TYPED.items()})
+    columns = dict.fromkeys([*staging.columns, "id_counting"])
+    return append_rows(staging.where(~is_waiting()), imported, refused).select(*columns)
+
+
+def _written_back(staging: DataFrame, rows: DataFrame | None, earlier: DataFrame | None) -> DataFrame:
     """Staging with the ids and dates of all taken rows. A row that has its date already only gains a counting id."""
     if earlier is not None:
         undated = shuffled_unless_small(staging.where(~is_imported()).select("fid"))

@@ -30,6 +30,8 @@ _SIEVE_WORD_BYTES = 24
 # Rows take many times more room in memory than in Parquet. A task sorts this much of their files without spilling.
 PARTITION_FILE_BYTES = 8 * 1024 * 1024
 MAX_PARTITIONS = 100_000
+# Rows travel in runs of two to this power when they are joined on their own number.
+_RUN_BITS = 5
 # What Spark gives as the size of rows that come from no files.
 _UNKNOWN_BYTES = 2**63 - 1
 
@@ -77,6 +79,26 @@ def _has_bulky_shapes(table: DataFrame) -> bool:
     return sum(filter(None, vertices)) * _VERTEX_BYTES > max(_broadcast_limit(table), 0)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether both a table's files and its decoded shapes are within the session's broadcast threshold."""
+    return is_small(table) and not _has_bulky_shapes(table)
+
+
+def join_in_runs(rows: DataFrame, key: str, *others: DataFrame) -> DataFrame:
+    """Left-join tables on the rows' own number, in one shuffle that keeps runs of consecutive numbers together.
+
+    Neighbours tend to be alike, so they take less room side by side, both on their way and when they are written.
+    """
+    run = F.shiftright(key, _RUN_BITS)
+    if n_partitions := partitions_to_sort(rows):
+        rows = rows.repartition(n_partitions, run)
+    # Spark would make an equality of the numbers part of the key that it deals the rows by.
+    matches = (run == F.shiftright("_number", _RUN_BITS)) & F.col(key).between(F.col("_number"), F.col("_number"))
+    for other in others:
+        rows = rows.join(other.withColumnRenamed(key, "_number").hint("merge"), matches, "left").drop("_number")
+    return rows
+
+
 def sized_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """A join on an evenly spread key. If it is shuffled, its partitions grow in number with the tables, not in size."""
     keys = _names(on)

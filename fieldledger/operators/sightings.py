@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,8 +56,12 @@ def group_surveys(sightings: DataFrame) -> DataFrame:
         F.expr("count(*) AS survey_rows"),
         F.expr(f"any_value(struct({', '.join(present)})) AS fields"),
     )
-    surveys = grouped.selectExpr("* EXCEPT (fields)", "fields.*")
-    return split_date_hours(surveys).withColumn("observers_txt", observers_text())
+    return with_survey_fields(grouped.selectExpr("* EXCEPT (fields)", "fields.*"))
+
+
+def with_survey_fields(rows: DataFrame) -> DataFrame:
+    """Put the times and the team of each row in the form that its survey has them."""
+    return split_date_hours(rows).withColumn("observers_txt", observers_text())
 
 
 def observers_text() -> Column:
@@ -197,12 +201,15 @@ def build_grouped_occurrences(keyed: DataFrame, after: int = 0) -> DataFrame:
     return numbered.join(materialize(listed_fids(keyed, "occurrence_key")), "occurrence_key", "left")
 
 
-def number_shared_occurrences(sightings: DataFrame, after: Mapping[str, int]) -> DataFrame:
+def number_shared_occurrences(
+    sightings: DataFrame, after: Mapping[str, int], fields: Sequence[str] = OCCURRENCE_FIELDS
+) -> DataFrame:
     """Give completed sightings a counting each, and one occurrence to those of a survey that differ only in counts.
 
     Adds both ids, the occurrence's first ``occurrence_fid`` and its ``n_countings``, and the row's ``counting_no``.
+    ``fields`` tell the occurrences of a survey apart.
     """
-    keyed = materialize(sightings.withColumn("occurrence_key", digest("id_releve", *OCCURRENCE_FIELDS)))
+    keyed = materialize(sightings.withColumn("occurrence_key", digest("id_releve", *fields)))
     sizes = F.expr("min(fid) AS occurrence_fid"), F.expr("count(*) AS n_countings")
     groups = keyed.groupBy("occurrence_key").agg(*sizes)
     grouped = attach(keyed, materialize(groups), "occurrence_key").drop("occurrence_key")

@@ -35,25 +35,29 @@ def surveys_of(occurrences: DataFrame, surveys: DataFrame) -> DataFrame:
     return attach(surveys, ids, "id_releve", "left_semi", spread_by="id_releve")
 
 
-def new_records(surveys: DataFrame, sightings: DataFrame) -> DataFrame:
-    """The same for the numbered surveys and sightings of an import, which have no users' fields yet."""
+def new_records(surveys: DataFrame | None, sightings: DataFrame) -> DataFrame:
+    """The same for the numbered surveys and sightings of an import, which have no users' fields yet.
+
+    Sightings that have their survey's fields themselves need no ``surveys``, and aren't shuffled.
+    """
     no_keys = F.expr("CAST(array() AS array<string>)")
-    described = {"presence": presence_label(), "occurrence_fields": F.lit("{}")}
-    return _records(
-        surveys.withColumns({"survey_fields": F.lit("{}"), "survey_keys": no_keys}),
-        sightings.withColumns({**described, "kept_keys": no_keys}),
-    )
+    of_survey = {"survey_fields": F.lit("{}"), "survey_keys": no_keys}
+    described = {"presence": presence_label(), "occurrence_fields": F.lit("{}"), "kept_keys": no_keys}
+    if surveys is None:
+        return _records(None, sightings.withColumns(described | of_survey))
+    return _records(surveys.withColumns(of_survey), sightings.withColumns(described))
 
 
-def _records(surveys: DataFrame, countings: DataFrame, place: Sequence[str] = ("geom_local",)) -> DataFrame:
+def _records(surveys: DataFrame | None, countings: DataFrame, place: Sequence[str] = ("geom_local",)) -> DataFrame:
     own = [*RECORD_KEY, "id_counting", "cd_nom", "nom_cite", "count_min", "count_max", "presence", "occurrence_fields"]
     shared = [*FROM_SURVEY, "survey_fields", *place]
-    # Surveys that share a large shape take little room in a file and much in memory, so they are never broadcast.
-    places = surveys.select(*shared, "survey_keys").hint("merge")
-    joined = salted_join(
-        countings.select(*own, "id_releve", "kept_keys"), places, "id_releve", "inner", "id_occurrence"
-    )
-    return joined.select(*own, *shared, key_list(F.array_union("survey_keys", "kept_keys")).alias("extra_keys"))
+    if surveys is not None:
+        # Surveys that share a large shape take little room in a file and much in memory, so they are never broadcast.
+        places = surveys.select(*shared, "survey_keys").hint("merge")
+        countings = salted_join(
+            countings.select(*own, "id_releve", "kept_keys"), places, "id_releve", "inner", "id_occurrence"
+        )
+    return countings.select(*own, *shared, key_list(F.array_union("survey_keys", "kept_keys")).alias("extra_keys"))
 
 
 def with_valid_name(records: DataFrame, taxa: DataFrame) -> DataFrame:

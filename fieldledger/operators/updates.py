@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldledger.operators.joins import attach, is_small, sieved
+from fieldledger.operators.joins import attach, fits_broadcast, sieved
 from fieldledger.schemas import Layout
 
 
@@ -52,7 +52,7 @@ def update_from(
     ``only`` isn't true stay as they are and get nulls in those columns; they are also spared any shuffle, as are
     most of the others if the source lacks their key.
     """
-    if only is not None and not is_small(source):
+    if only is not None and not fits_broadcast(source):
         update = partial(update_from, source=source, key=key, row_id=row_id)
         return update_subset(sieved(rows, source, key, "_passes"), only & F.col("_passes"), update).drop("_passes")
     given = [name for name in source.columns if name not in key]

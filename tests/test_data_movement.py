@@ -8,9 +8,11 @@ from fieldledger.imports.sightings import _written_back
 from fieldledger.operators import joins
 from fieldledger.operators.numbering import assign_ids
 from fieldledger.operators.updates import conform, update_from
+from fieldledger.plans.importing.jobs import import_occurrences
 from fieldledger.schemas import OCCURRENCE_STAGING
 from fieldledger.sources.folders import Folder
 from fieldledger.sources.scratch import materialize
+from fieldledger.sources.store import Batch
 from tests.support import assert_same_rows, rows_of
 
 
@@ -95,3 +97,17 @@ def test_joins_and_numbering_take_more_partitions_for_more_rows(spark, as_if_lar
     numbered = assign_ids(rows, "number", ["id_releve", "fid"], after=10)
     assert len(numbered.inputFiles()) == 12
     assert sorted(numbered.select("fid", "number").collect()) == [(fid, fid + 11) for fid in range(4_000)]
+
+
+def test_the_tables_of_an_import_are_written_without_shuffling_its_rows_again(spark, data_dir, monkeypatch):
+    shuffled, append = {}, Batch.append
+
+    def recording(batch, name, build):
+        table = build()
+        shuffled[name] = shuffled_rows(table, "geom_local") + shuffled_rows(table, "count_min")
+        return append(batch, name, lambda: table)
+
+    monkeypatch.setattr(Batch, "append", recording)
+    import_occurrences(spark, data_dir)
+    assert {"staging", "surveys", "synthesis"} <= set(shuffled)
+    assert not any(shuffled.values())
