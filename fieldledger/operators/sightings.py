@@ -13,7 +13,7 @@ from fieldledger.functions.json_fields import json_object
 from fieldledger.functions.keys import digest, fingerprint
 from fieldledger.functions.text import listed
 from fieldledger.functions.workflow import observers_or_digitiser
-from fieldledger.operators.joins import attach, look_up
+from fieldledger.operators.joins import attach, look_up, sized_join
 from fieldledger.operators.lineage import listed_fids
 from fieldledger.operators.numbering import assign_ids
 from fieldledger.operators.people import team_names, with_team
@@ -222,6 +222,9 @@ def number_shared_occurrences(
 
 def shared_occurrence_records(sightings: DataFrame) -> DataFrame:
     """Shared occurrences in the store's layout. Their JSON names the first fid, and lists all."""
-    firsts = sightings.where("fid = occurrence_fid").join(listed_fids(sightings, "id_occurrence"), "id_occurrence")
+    alone, shared = sightings.where("n_countings = 1"), sightings.where("n_countings > 1")
+    lists = listed_fids(shared, "id_occurrence")
+    firsts = sized_join(shared.where("fid = occurrence_fid"), lists, "id_occurrence", "inner")
+    firsts = firsts.unionByName(alone.withColumn("fids", F.array("fid")))
     lineage = json_object(F.col("fid").alias(OCCURRENCE_LINEAGE_KEY), F.col("fids").alias(SURVEY_LINEAGE_KEY))
     return firsts.withColumn("additional_fields", lineage).select(*OCCURRENCE_COLUMNS)

@@ -1,15 +1,17 @@
 """Jobs move keys where they can, and whole rows only where they must. All rows are made up for the tests."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from fieldledger.imports.ledger import unseen
 from fieldledger.imports.sightings import _written_back
-from fieldledger.operators import joins
+from fieldledger.operators import joins, sightings
 from fieldledger.operators.numbering import assign_ids
 from fieldledger.operators.updates import conform, update_from
 from fieldledger.plans.importing.jobs import import_occurrences
-from fieldledger.schemas import OCCURRENCE_STAGING
+from fieldledger.schemas import OCCURRENCE_FIELDS, OCCURRENCE_STAGING
 from fieldledger.sources.folders import Folder
 from fieldledger.sources.scratch import materialize
 from fieldledger.sources.store import Batch
@@ -111,3 +113,13 @@ def test_the_tables_of_an_import_are_written_without_shuffling_its_rows_again(sp
     import_occurrences(spark, data_dir)
     assert {"staging", "surveys", "synthesis"} <= set(shuffled)
     assert not any(shuffled.values())
+
+
+def test_occurrences_with_one_counting_are_not_shuffled_to_list_their_fids(spark, as_if_large):
+    given = spark.range(100).selectExpr("id AS fid", "1L AS id_releve", "greatest(id, 2) AS cd_nom")
+    fields = conform(given, OCCURRENCE_STAGING).select("fid", "id_releve", *OCCURRENCE_FIELDS)
+    rows = materialize(sightings.number_shared_occurrences(fields, {"id_occurrence": 10, "id_counting": 20}))
+    records = sightings.shared_occurrence_records(rows)
+    assert shuffled_rows(records, "cd_nom") == 1
+    listed = sorted(json.loads(row.additional_fields)["fids_import"] for row in records.collect())
+    assert listed == [[0, 1, 2], *([fid] for fid in range(3, 100))]
