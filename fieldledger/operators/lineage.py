@@ -13,7 +13,8 @@ from fieldledger.functions.json_fields import (
     top_level_keys,
     without_keys,
 )
-from fieldledger.operators.joins import attach
+from fieldledger.operators.joins import shuffled_unless_small
+from fieldledger.operators.updates import update_from
 from fieldledger.schemas import LINEAGE_KEYS, OCCURRENCE_LINEAGE_KEY, SURVEY_LINEAGE_KEY
 from fieldledger.sources.scratch import materialize
 
@@ -58,15 +59,17 @@ def link_occurrence_ids(staging: DataFrame, occurrences: DataFrame) -> DataFrame
 
 
 def _linked(staging: DataFrame, claims: DataFrame, id_column: str, eligible: Column) -> DataFrame:
-    """Staging with the ids filled, plus ``n_claims`` and ``newly_linked``."""
-    fills = F.isnull(id_column) & F.isnotnull("claimant") & eligible
-    changes = {
-        id_column: F.when(fills, F.col("claimant")).otherwise(F.col(id_column)),
-        "n_claims": F.expr("coalesce(n_claims, 0)"),
-        "newly_linked": fills,
-    }
-    claimed = attach(staging, materialize(first_claims(claims, id_column)), "fid")
-    return claimed.withColumns(changes).drop("claimant")
+    """Staging with the ids filled, plus ``n_claims`` and ``newly_linked``.
+
+    Whole rows are joined only to the claims that fill a gap. All claims are joined just for ``n_claims``, and as they
+    are grouped by fid, Spark leaves that join out where the column isn't used.
+    """
+    claimed, is_open = first_claims(materialize(claims), id_column), F.isnull(id_column) & eligible
+    fills = claimed.join(shuffled_unless_small(staging.where(is_open).select("fid")), "fid", "left_semi")
+    fills = materialize(fills.selectExpr("fid", f"claimant AS {id_column}", "true AS newly_linked"))
+    linked = update_from(staging, fills, ["fid"], only=is_open).join(claimed.drop("claimant"), "fid", "left")
+    outcome = "coalesce(n_claims, 0) AS n_claims", "newly_linked IS TRUE AS newly_linked"
+    return linked.select(*staging.columns, *map(F.expr, outcome))
 
 
 def key_list(keys: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldledger.imports.ledger import unseen
 from fieldledger.imports.sightings import _written_back
-from fieldledger.operators import joins, sightings
+from fieldledger.operators import joins, lineage, sightings
 from fieldledger.operators.numbering import assign_ids
 from fieldledger.operators.updates import conform, update_from
 from fieldledger.plans.importing.jobs import import_occurrences
@@ -123,3 +123,19 @@ def test_occurrences_with_one_counting_are_not_shuffled_to_list_their_fids(spark
     assert shuffled_rows(records, "cd_nom") == 1
     listed = sorted(json.loads(row.additional_fields)["fids_import"] for row in records.collect())
     assert listed == [[0, 1, 2], *([fid] for fid in range(3, 100))]
+
+
+@pytest.mark.parametrize(
+    ("link", "column", "claim"),
+    [
+        (lineage.link_occurrence_ids, "id_occurrence", "'fid_import', id"),
+        (lineage.link_survey_ids, "id_releve", "'fids_import', array(id)"),
+    ],
+)
+def test_linking_leaves_the_rows_that_it_does_not_fill_in_place(spark, small_broadcasts, link, column, claim):
+    staging = spark.range(5_000).selectExpr("id AS fid", "string(id) AS note", "id AS id_releve", "id AS id_occurrence")
+    gapped = materialize(staging.withColumn(column, F.expr("IF(fid < 5, NULL, fid)")))
+    stored = spark.range(5_000).selectExpr(f"id AS {column}", f"to_json(named_struct({claim})) AS additional_fields")
+    linked = link(gapped, stored)
+    assert shuffled_rows(linked.select(*staging.columns), "note") <= 5
+    assert_same_rows(rows_of(linked), rows_of(staging.selectExpr("*", "1L AS n_claims", "fid < 5 AS newly_linked")))
