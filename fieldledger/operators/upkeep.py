@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldledger.functions.json_fields import with_key
 from fieldledger.functions.keys import fingerprint
 from fieldledger.functions.text import all_that_apply
-from fieldledger.operators.joins import attach
+from fieldledger.operators.joins import attach, sieved
 from fieldledger.operators.lineage import first_claims, listed_fids, occurrence_claims, survey_claims
 from fieldledger.operators.sightings import observer_pairs, split_date_hours
 from fieldledger.operators.updates import absent_from, append_rows, update_from, update_subset, update_where
@@ -22,19 +22,28 @@ def merge_delivery(delivery: DataFrame, current: DataFrame | None) -> DataFrame:
     """The new current row of each source record that a delivery of unseen rows touches.
 
     The latest edit wins, then the latest arrival. A row with an incomplete source key is its own record.
+    Repeated records are found from their keys, so that most rows without a rival are never shuffled.
     """
     key = "coalesce(concat(id_import, ' in ', source_import), string(fid))"
     versions = delivery.selectExpr(
         f"{key} AS {RECORD_KEY}", *OCCURRENCE_STAGING, "1L AS n_versions", "date_import IS NOT NULL AS already_imported"
     )
-    if current is not None:
-        versions = append_rows(versions, current.join(versions.select(RECORD_KEY).distinct(), RECORD_KEY, "left_semi"))
+    versions = append_rows(versions.withColumn("is_new", F.lit(True)), current)
+    versions = versions.withColumn("code", F.xxhash64(RECORD_KEY))
+    versions = sieved(versions, versions.groupBy("code").count().where("count > 1"), "code", "may_repeat")
+    latest = _latest_versions(versions.where("may_repeat"))
+    return latest.union(versions.where("is_new AND NOT may_repeat").select(*latest.columns))
+
+
+def _latest_versions(versions: DataFrame) -> DataFrame:
+    """The current row of each record that has a version which ``is_new``."""
     records = versions.groupBy(RECORD_KEY).agg(
         F.expr(f"max_by(struct({', '.join(OCCURRENCE_STAGING)}), struct(date_maj, fid)) AS latest"),
         F.expr("sum(n_versions) AS n_versions"),
         F.expr("bool_or(already_imported) AS already_imported"),
+        F.expr("bool_or(is_new) AS is_new"),
     )
-    return records.select(RECORD_KEY, "latest.*", "n_versions", "already_imported")
+    return records.where("is_new").select(RECORD_KEY, "latest.*", "n_versions", "already_imported")
 
 
 def plan_rollback(staging: DataFrame, surveys: DataFrame, occurrences: DataFrame) -> DataFrame:

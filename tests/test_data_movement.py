@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldledger.imports.ledger import unseen
 from fieldledger.imports.sightings import _written_back
-from fieldledger.operators import joins, lineage, sightings
+from fieldledger.operators import joins, lineage, sightings, upkeep
 from fieldledger.operators.numbering import assign_ids
 from fieldledger.operators.updates import conform, update_from
 from fieldledger.plans.importing.jobs import import_occurrences
@@ -139,3 +139,15 @@ def test_linking_leaves_the_rows_that_it_does_not_fill_in_place(spark, small_bro
     linked = link(gapped, stored)
     assert shuffled_rows(linked.select(*staging.columns), "note") <= 5
     assert_same_rows(rows_of(linked), rows_of(staging.selectExpr("*", "1L AS n_claims", "fid < 5 AS newly_linked")))
+
+
+def test_a_merge_shuffles_only_records_with_several_versions(spark):
+    def delivered(first: int, last: int, record: str):
+        rows = spark.range(first, last).selectExpr("id AS fid", f"{record} AS id_import", "'file' AS source_import")
+        return materialize(conform(rows, OCCURRENCE_STAGING))
+
+    current = materialize(upkeep.merge_delivery(delivered(0, 1_000, "id"), None))
+    merged = upkeep.merge_delivery(delivered(1_000, 2_000, "id - 3"), current)
+    assert shuffled_rows(merged, upkeep.RECORD_KEY) == 6
+    wanted = [(fid, 2 if fid < 1_003 else 1) for fid in range(1_000, 2_000)]
+    assert sorted(merged.select("fid", "n_versions").collect()) == wanted
