@@ -46,7 +46,7 @@ def append_deliveries(
     def work(batch: Batch) -> None:
         staged = store.read(staging) or start
         paths = [(deliveries / name).path for _, name, _ in new]
-        rows = batch.step("numbered", lambda: read_deliveries(spark, layout, paths, staged))
+        rows = read_deliveries(spark, layout, paths, staged, lambda typed: batch.step("typed", lambda: typed))
         rows, is_readable = rows.withColumn("table_name", F.lit(table)), F.size("bad_columns") == 0
         faults = ["table_name", "fid", "source_file", "bad_columns", "cells"]
         batch.inherit({} if start is None else {staging: lambda: start})

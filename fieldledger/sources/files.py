@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,7 +33,11 @@ WHOLE_LINE = "whole_line"
 
 
 def read_deliveries(
-    spark: SparkSession, layout: Layout, paths: Iterable[str], staged: DataFrame | None = None
+    spark: SparkSession,
+    layout: Layout,
+    paths: Iterable[str],
+    staged: DataFrame | None = None,
+    save: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
     """The files' rows in the layout, with ``delivery``, ``line_no``, ``bad_columns``, ``source_file`` and ``cells``.
 
@@ -44,6 +48,7 @@ def read_deliveries(
 
     Rows without a ``fid`` are numbered above all that are delivered or ``staged``: by delivery, then by their
     ``line_no`` if they have one, else as they are read. A ``fid`` that is repeated or already staged is an error.
+    The typed rows go through ``save``, and the same saved rows always get the same fids.
     """
     layout = layout | {"line_no": "bigint"}
     cells = dict.fromkeys([*layout, WHOLE_LINE, "source_file"], "string")
@@ -52,7 +57,7 @@ def read_deliveries(
         .withColumn("delivery", F.lit(path.rpartition("/")[2]))
         for path in paths
     )
-    rows = materialize(_typed(append_rows(*parts), layout))
+    rows = save(_typed(append_rows(*parts), layout))
 
     facts = "max(fid)", "min(IF(count > 1, fid, NULL))", "any(fid IS NULL)"
     last_fid, repeated, is_missing = append_rows(rows, staged).groupBy("fid").count().selectExpr(*facts).first()

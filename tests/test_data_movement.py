@@ -3,8 +3,10 @@
 import json
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from fieldledger.imports.deliveries import append_deliveries
 from fieldledger.imports.ledger import unseen
 from fieldledger.imports.sightings import _written_back
 from fieldledger.operators import joins, lineage, sightings, upkeep
@@ -14,7 +16,7 @@ from fieldledger.plans.importing.jobs import import_occurrences
 from fieldledger.schemas import OCCURRENCE_FIELDS, OCCURRENCE_STAGING
 from fieldledger.sources.folders import Folder
 from fieldledger.sources.scratch import materialize
-from fieldledger.sources.store import Batch
+from fieldledger.sources.store import Batch, Store
 from tests.support import assert_same_rows, rows_of
 
 
@@ -151,3 +153,19 @@ def test_a_merge_shuffles_only_records_with_several_versions(spark):
     assert shuffled_rows(merged, upkeep.RECORD_KEY) == 6
     wanted = [(fid, 2 if fid < 1_003 else 1) for fid in range(1_000, 2_000)]
     assert sorted(merged.select("fid", "n_versions").collect()) == wanted
+
+
+def test_delivered_rows_are_saved_once_on_their_way_to_staging(spark, tmp_path, monkeypatch):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "rows.csv").write_text("fid;comment\n1;one\n2;two\n")
+    written, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        written.append(writer._df.columns)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    folder = Folder(spark, tmp_path)
+    staging = append_deliveries(Store(folder / "out"), "occurrence_staging", folder / "in")
+    assert sorted(staging.select("fid", "comment").collect()) == [(1, "one"), (2, "two")]
+    assert sum("comment" in columns for columns in written) == 2
