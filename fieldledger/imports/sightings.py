@@ -308,7 +308,7 @@ def _traced(pending: DataFrame, existing: Existing, countings: DataFrame) -> Dat
     """The rows with a stored survey, with how far the stopped import got with each."""
     fields = pending.selectExpr("id_releve", "id_occurrence", *_ROW_FIELDS)
     teams = existing.surveys.selectExpr("id_releve", "coalesce(observers, array()) AS stored_team")
-    rows = link_survey_ids(fields, existing.surveys).select(*fields.columns)
+    rows = link_survey_ids(fields, existing.surveys).select(*fields.columns).where("id_releve IS NOT NULL")
     rows = rows.join(first_claims(occurrence_claims(existing.occurrences), "id_occurrence"), "fid", "left")
     rows = attach(rows, teams, "id_releve", "inner")
     stored = existing.occurrences.selectExpr("id_occurrence", "id_occurrence AS own")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldledger.imports.deliveries import append_deliveries
 from fieldledger.imports.ledger import unseen
-from fieldledger.imports.sightings import _written_back
+from fieldledger.imports.sightings import Existing, _traced, _written_back
 from fieldledger.operators import joins, lineage, sightings, upkeep
 from fieldledger.operators.numbering import assign_ids
 from fieldledger.operators.updates import conform, update_from
@@ -17,6 +17,7 @@ from fieldledger.schemas import OCCURRENCE_FIELDS, OCCURRENCE_STAGING
 from fieldledger.sources.folders import Folder
 from fieldledger.sources.scratch import materialize
 from fieldledger.sources.store import Batch, Store
+from fieldledger.sources.tables import Tables
 from tests.support import assert_same_rows, rows_of
 
 
@@ -169,3 +170,12 @@ def test_delivered_rows_are_saved_once_on_their_way_to_staging(spark, tmp_path,
     staging = append_deliveries(Store(folder / "out"), "occurrence_staging", folder / "in")
     assert sorted(staging.select("fid", "comment").collect()) == [(1, "one"), (2, "two")]
     assert sum("comment" in columns for columns in written) == 2
+
+
+def test_tracing_carries_no_row_without_a_survey_along(spark, data_dir, as_if_large, monkeypatch):
+    tables, saved, save = Tables(spark, data_dir), [], joins.materialize
+    monkeypatch.setattr(joins, "materialize", lambda table: saved.append(save(table)) or saved[-1])
+    existing = Existing(tables.stored_surveys, tables.stored_occurrences)
+    unclaimed = materialize(conform(spark.range(10**15, 10**15 + 50).toDF("fid"), OCCURRENCE_STAGING))
+    assert _traced(unclaimed, existing, sightings.stored_countings(existing.occurrences)).isEmpty()
+    assert all(table.isEmpty() for table in saved)
