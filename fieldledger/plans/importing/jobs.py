@@ -14,7 +14,7 @@ from fieldledger.imports.ledger import DEFAULT_RUN_DATE, LEDGER, STAGING, outcom
 from fieldledger.imports.monitoring import TransectImport
 from fieldledger.imports.monitoring_layout import LEVELS
 from fieldledger.imports.sightings import Existing, adopt, as_input_tables, import_sightings, resume_sightings
-from fieldledger.operators.joins import attach
+from fieldledger.operators.joins import attach, salted_join
 from fieldledger.operators.protocol import BUTTERFLY_TRANSECTS, Protocol
 from fieldledger.operators.sheets import LINE_KEY
 from fieldledger.operators.spatial.sites import fill_geometry_from_site
@@ -362,17 +362,28 @@ def import_custom_protocol(
     rows = outcomes(store).select(
         "fid", "status", "sites_group_name", "id_module", "id_dataset", "id_digitiser", *_NEW_IDS
     )
-    described = rows
-    for kind in ("site", "visit", "observation"):
+    return _with_stored_json(rows, store, bool(protocol.detail_fields))
+
+
+def _with_stored_json(rows: DataFrame, store: Store, has_details: bool) -> DataFrame:
+    """Many rows share the long JSON of a site and a visit, so it is added last and isn't shuffled with them."""
+
+    def complements(kind: str) -> DataFrame:
         key = MONITORING_IDS[kind]
-        complements = store.current(f"{kind}_complements", [key])
-        described = attach(described, complements.selectExpr(key, f"data AS {kind}_data"), key)
-    if protocol.detail_fields:
+        return store.current(f"{kind}_complements", [key]).selectExpr(key, f"data AS {kind}_data")
+
+    added = ["site_data", "visit_data", "observation_data"]
+    described = attach(rows, complements("observation"), "id_observation")
+    if has_details:
         details = store.read("observation_details").selectExpr(
             "id_observation", "id_observation_detail", "data AS detail_data"
         )
-        described = attach(described, details, "id_observation")
-    return described.select(*rows.columns, *described.drop(*rows.columns).columns)
+        described = attach(described, details, "id_observation", like=rows)
+        added += details.columns[1:]
+    site, visit = MONITORING_IDS["site"], MONITORING_IDS["visit"]
+    visits = attach(materialize(rows.select(site, visit).distinct()), complements("site"), site, spread_by=visit)
+    visits = attach(visits, complements("visit"), visit, spread_by=visit).hint("merge")
+    return salted_join(described, visits, [site, visit], like=rows).select(*rows.columns, *added)
 
 
 def merge_transects_into_store(

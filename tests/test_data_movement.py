@@ -12,7 +12,7 @@ from fieldledger.imports.sightings import Existing, _traced, _written_back
 from fieldledger.operators import joins, lineage, sightings, upkeep
 from fieldledger.operators.numbering import assign_ids
 from fieldledger.operators.updates import conform, update_from
-from fieldledger.plans.importing.jobs import import_occurrences
+from fieldledger.plans.importing.jobs import import_custom_protocol, import_occurrences
 from fieldledger.schemas import OCCURRENCE_FIELDS, OCCURRENCE_STAGING
 from fieldledger.sources.folders import Folder
 from fieldledger.sources.scratch import materialize
@@ -179,3 +179,10 @@ def test_tracing_carries_no_row_without_a_survey_along(spark, data_dir, as_if_la
     unclaimed = materialize(conform(spark.range(10**15, 10**15 + 50).toDF("fid"), OCCURRENCE_STAGING))
     assert _traced(unclaimed, existing, sightings.stored_countings(existing.occurrences)).isEmpty()
     assert all(table.isEmpty() for table in saved)
+
+
+def test_the_json_of_sites_and_visits_is_not_shuffled_or_saved_with_each_row(spark, data_dir, as_if_large, monkeypatch):
+    saved, write = [], Folder.write
+    monkeypatch.setattr(Folder, "write", lambda folder, table: saved.append(set(table.columns)) or write(folder, table))
+    shuffled = [columns for columns, _ in moved(import_custom_protocol(spark, data_dir))]
+    assert not any("fid" in columns and columns & {"site_data", "visit_data"} for columns in saved + shuffled)
