@@ -191,8 +191,15 @@ def _cell_members(texts: DataFrame, membership: DataFrame, similarity: Similarit
         doc_ids = np.repeat(batch["doc_id"].to_numpy(), sizes)
         return Postings(shingles.view(np.int64), doc_ids, np.zeros(len(shingles), np.int32))
 
-    shared = shared_postings(texts, postings).selectExpr("doc_id", "int(log2(n_postings)) AS band", "first_doc AS cell")
-    kinds = shared.groupBy("doc_id", "band", "cell").count().join(membership.where("doc_id = set_id"), "doc_id")
+    def tally(shared: pa.Table) -> pa.Table:
+        bands = np.log2(shared["n_postings"].to_numpy()).astype(np.int32)
+        kinds = pa.table({"doc_id": shared["doc_id"], "band": bands, "cell": shared["first_doc"]})
+        return kinds.group_by(kinds.column_names, use_threads=False).aggregate([([], "count_all")])
+
+    shared = shared_postings(texts, postings, condense=tally, schema="doc_id long, band int, cell long, count_all long")
+    # One shuffle by document serves the sums, the join and the window.
+    kinds = shared.repartition("doc_id").groupBy("doc_id", "band", "cell").agg(F.sum("count_all").alias("count"))
+    kinds = kinds.join(membership.where("doc_id = set_id"), "doc_id")
     reach = F.sum("count").over(Window.partitionBy("doc_id").orderBy(F.desc("band"), F.desc("cell")))
     kinds = kinds.withColumn("reach", reach).where(100 * F.col("reach") >= similarity.percent * F.col("n_shingles"))
     return materialize(kinds.groupBy("cell", "doc_id", "n_shingles").agg(F.max("reach").alias("reach")))

@@ -29,7 +29,10 @@ MAX_HOT_KEYS = 500_000
 # Only batches that hold a key this often count towards its being hot. This affects balance, never results.
 _NOTED_REPEATS = 3
 _FACTS = "n_postings long, first_doc long, first_position int"
-_PACKED = "bucket int, key binary, doc_id binary, position binary"
+_SHARED = f"doc_id long, position int, {_FACTS}, hot boolean"
+_PACKED = "bucket int, key binary, gap binary, doc_id binary, position binary"
+# A packed id is one byte, its gap to the id before. This value says that it is given in full instead.
+_IN_FULL = 255
 
 
 class Postings(NamedTuple):
@@ -41,16 +44,24 @@ class Postings(NamedTuple):
         return Postings(*(values[chosen] for values in self))
 
 
-_TYPES = {"key": np.int64, "doc_id": np.int64, "position": np.int32}
+_TYPES = {"key": np.int64, "gap": np.uint8, "doc_id": np.int64, "position": np.int32}
 Extractor = Callable[[pa.RecordBatch], Postings]
 
 
-def shared_postings(texts: DataFrame, extract: Extractor, bucket_postings: int = BUCKET_POSTINGS) -> DataFrame:
+def shared_postings(
+    texts: DataFrame,
+    extract: Extractor,
+    bucket_postings: int = BUCKET_POSTINGS,
+    condense: Callable[[pa.Table], pa.Table] = lambda shared: shared,
+    schema: str = _SHARED,
+) -> DataFrame:
     """``(doc_id, position, n_postings, first_doc, first_position, hot)`` for each posting of a shared or hot key.
 
     All postings of a key get the same count and first posting. Those of a hot key never meet: they are dealt out
     by document and learn these facts from a broadcast. Its count is then a lower bound, and its first posting is
     an early one that need not be the earliest.
+
+    ``condense`` may turn the rows of each bucket into fewer ones, of another ``schema``, before they leave their task.
     """
     total, hot_keys, hot_facts = _hot_keys(texts, extract)
     n_buckets = max(-(-total // bucket_postings), texts.sparkSession.sparkContext.defaultParallelism)
@@ -68,13 +79,13 @@ def shared_postings(texts: DataFrame, extract: Extractor, bucket_postings: int =
         return (_packed(postings, bucket_of(postings)) for postings in map(_unpacked, map(pa.table, batches)))
 
     def meet(bucket: pa.Table) -> pa.Table:
-        return _shared(_unpacked(bucket), *hot.value)
+        return condense(_shared(_unpacked(bucket), *hot.value))
 
     packed = texts.mapInArrow(deal, _PACKED)
     if range_width > 1:
         packed = _by_range(packed, range_width).mapInArrow(deal_again, _PACKED)
     buckets = packed.repartitionById(min(n_buckets, MAX_TASKS), "bucket").groupBy("bucket")
-    return buckets.applyInArrow(meet, f"doc_id long, position int, {_FACTS}, hot boolean")
+    return buckets.applyInArrow(meet, schema)
 
 
 def _by_range(packed: DataFrame, range_width: int) -> DataFrame:
@@ -128,19 +139,35 @@ def _by_key(postings: Postings, hot_keys: np.ndarray) -> tuple[Postings, np.ndar
 
 
 def _packed(postings: Postings, buckets: np.ndarray) -> pa.RecordBatch:
-    # A stable order keeps each document's postings together, so that the repeated ids compress.
+    # A stable order keeps the documents in sequence, so that the gaps between their ids are small.
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     starts, _ = equal_runs(buckets[order])
-    columns = {"bucket": buckets[order[starts]].astype(np.int32)}
-    for name, values in postings.take(order)._asdict().items():
-        bounds = (np.append(starts, len(order)) * values.itemsize).astype(np.int32)
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(values)]
-        columns[name] = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
-    return pa.record_batch(columns)
+    postings = postings.take(order)
+    gaps = np.minimum(np.diff(postings.doc_id, prepend=0).view(np.uint64), _IN_FULL).astype(np.uint8)
+    gaps[starts] = _IN_FULL
+    in_full = np.flatnonzero(gaps == _IN_FULL)
+    return pa.record_batch(
+        {
+            "bucket": buckets[order[starts]].astype(np.int32),
+            "key": _cut(postings.key, starts),
+            "gap": _cut(gaps, starts),
+            "doc_id": _cut(postings.doc_id[in_full], np.searchsorted(in_full, starts)),
+            "position": _cut(postings.position, starts),
+        }
+    )
+
+
+def _cut(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The bytes of the values from each start to the next."""
+    bounds = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(values)])
 
 
 def _unpacked(rows: pa.Table) -> Postings:
-    return Postings(*(utf8(rows[name].combine_chunks())[0].view(kind) for name, kind in _TYPES.items()))
+    keys, gaps, full_ids, positions = (utf8(rows[name].combine_chunks())[0].view(kind) for name, kind in _TYPES.items())
+    in_full, sums = np.flatnonzero(gaps == _IN_FULL), np.cumsum(gaps, dtype=np.int64)
+    offsets = np.repeat(full_ids - sums[in_full], np.diff(in_full, append=len(gaps)))
+    return Postings(keys, sums + offsets, positions)
 
 
 def _shared(postings: Postings, hot_keys: np.ndarray, hot_facts: dict[str, np.ndarray]) -> pa.Table:

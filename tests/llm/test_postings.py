@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fieldledger.llm import postings
@@ -31,3 +32,17 @@ def test_two_hops_and_fewer_tasks_than_buckets_change_no_posting(spark, monkeypa
     rows = in_twenty_buckets(spark)
     assert sorted(row[:4] for row in rows) == WANTED
     assert len({row.task for row in rows if row.hot}) == max_tasks
+
+
+@pytest.mark.parametrize("ids", [[], [7, 7, 261, 516, 772, 3, -(2**63), 2**63 - 1, -(2**63), -1, 0]])
+def test_any_ids_survive_packing(ids):
+    given = Postings(np.arange(len(ids)), np.array(ids, np.int64), np.arange(len(ids), dtype=np.int32))
+    for n_buckets in (1, 3):
+        back = postings._unpacked(pa.table(postings._packed(given, given.key % n_buckets)))
+        assert sorted(zip(*back)) == list(zip(*given))
+
+
+def test_the_ids_of_neighbouring_documents_take_a_byte_each():
+    ids = 10**12 + np.arange(50_000)
+    packed = postings._packed(Postings(ids, ids, np.zeros(len(ids), np.int32)), ids % 100)
+    assert packed.nbytes < 13.1 * len(ids)
