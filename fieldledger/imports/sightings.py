@@ -77,11 +77,16 @@ class Existing(NamedTuple):
 
 
 def as_input_tables(read: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
-    """A store in the layout that jobs read: observers listed in their survey, and countings in their occurrence."""
+    """A store in the layout that jobs read: observers listed in their survey, and countings in their occurrence.
+
+    A table that comes with its list isn't shuffled to get it again.
+    """
 
     def with_list(parents: str, children: str, key: str, element: str, name: str) -> DataFrame:
+        if name in (table := read(parents)).columns:
+            return table
         lists = read(children).groupBy(key).agg(F.expr(f"sort_array(collect_list({element})) AS {name}"))
-        return sized_join(read(parents), lists, key).withColumn(name, F.coalesce(name, F.array()))
+        return sized_join(table, lists, key).withColumn(name, F.coalesce(name, F.array()))
 
     counting = f"struct({', '.join(STORED_COUNTING)})"
     tables = {
@@ -91,8 +96,8 @@ def as_input_tables(read: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
     return {name: table.selectExpr(*INPUT_TABLES[name]) for name, table in tables.items()}
 
 
-def adopt(batch: Batch, existing: Existing) -> None:
-    """Copy the stored tables into a new store. Later they must equal that store as some batch left it."""
+def adopt(batch: Batch, existing: Existing) -> dict[str, DataFrame] | None:
+    """Copy the stored tables into a new store and return the copies. Later they must equal it as some batch left it."""
     store = batch.store
     if not store.last_batch:
         return batch.inherit(existing.tables())
@@ -121,7 +126,10 @@ def import_sightings(
     share_occurrences: bool = False,
     terrain: Terrain | None = None,
 ) -> dict[str, DataFrame]:
-    """Import the waiting rows of staging that the ledger ``taken`` lacks, and return what the batch has written."""
+    """Import the waiting rows of staging that the ledger ``taken`` lacks, and return what the batch has written.
+
+    The returned tables last only as long as the batch. Unless they are shared, occurrences list their ``countings``.
+    """
     store = batch.store
     waiting = unseen(staging.where(is_waiting()), taken)
     # One table of distinct shapes serves both the terrain and the repairs.
@@ -158,7 +166,10 @@ def import_sightings(
     tables[LEDGER] = lambda: conform(rows, _LEDGER_ENTRY)
     if write_staging:
         tables[STAGING] = lambda: _with_judged_rows(staging, numbered, rejects, taken)
-    return batch.append_all(tables)
+    written = batch.append_all(tables)
+    if not share_occurrences:
+        written["occurrences"] = sightings.occurrence_records(rows, F.array(sightings.counting()).alias("countings"))
+    return written
 
 
 def _with_ids(accepted: DataFrame, taxa: DataFrame, after: dict[str, int], share_occurrences: bool) -> DataFrame:
@@ -170,7 +181,7 @@ def _with_ids(accepted: DataFrame, taxa: DataFrame, after: dict[str, int], share
     if share_occurrences:
         content = digest(*OCCURRENCE_FIELDS).alias("content")
         keys = materialize(sightings.complete_occurrences(accepted, taxa).select(*_NUMBERING_FIELDS, content))
-    _, ids = number_sightings(keys, after, ["row_no", "fid", *shared_by], shared_by)
+    _, ids = number_sightings(keys, after, ["row_no", "fid", *shared_by], shared_by, whole_surveys=False)
     firsts = ids.where("fid = survey_fid").groupBy("id_releve").agg(F.min("row_no").alias("row_no"))
     lineage, ids = with_fids(firsts, ids).drop("id_releve"), ids.drop("fid", *shared_by)
     unlinked = accepted.drop("id_releve", "id_occurrence", "id_counting", "survey_key")
@@ -194,13 +205,19 @@ def last_ids(store: Store, existing: Existing | None = None) -> dict[str, int]:
 
 
 def number_sightings(
-    accepted: DataFrame, after: dict[str, int], keep: Sequence[str], shared_by: Sequence[str] = ()
+    accepted: DataFrame,
+    after: dict[str, int],
+    keep: Sequence[str],
+    shared_by: Sequence[str] = (),
+    whole_surveys: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """The numbered surveys of rows with a ``survey_key``, and the rows' columns to keep with their three ids.
 
     If ``shared_by`` names columns, the rows of a survey that agree in them share an occurrence.
+    Without ``whole_surveys``, the surveys carry only what it takes to number them.
     """
-    surveys = sightings.number_surveys(sightings.group_surveys(accepted), after["id_releve"])
+    fields = ["*"] if whole_surveys else ["survey_key", "survey_fid", "survey_rows", "date_min"]
+    surveys = sightings.number_surveys(sightings.group_surveys(accepted).select(*fields), after["id_releve"])
     survey_ids = surveys.select("survey_key", "id_releve", "survey_fid", "survey_rows").hint("merge")
     placed = salted_join(accepted.selectExpr("survey_key", *keep), survey_ids, "survey_key").drop("survey_key")
     if shared_by:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldledger.functions.text import first_that_applies, folded, person_name
 from fieldledger.functions.workflow import team
-from fieldledger.operators.joins import attach, look_up
+from fieldledger.operators.joins import attach, is_small, look_up
 from fieldledger.operators.numbering import assign_ids, largest_id
 from fieldledger.sources.scratch import materialize
 
@@ -27,8 +27,15 @@ def team_names(sightings: DataFrame, persons: DataFrame) -> DataFrame:
 
 
 def with_team(sightings: DataFrame, teams: DataFrame) -> DataFrame:
-    """Add each sighting's ``team`` and what ``team_names`` says about it."""
-    return attach(sightings.withColumn("team", team()), teams, "team")
+    """Add each sighting's ``team`` and what ``team_names`` says about it.
+
+    Larger groups account for most distinct teams. When these outgrow a broadcast, only their sightings are shuffled.
+    """
+    rows, is_group = sightings.withColumn("team", team()), F.size("team") > 2
+    if is_small(teams) or not is_small(few := materialize(teams.where(~is_group))):
+        return attach(rows, teams, "team")
+    groups = attach(rows.where(is_group), teams.where(is_group), "team")
+    return attach(rows.where(~is_group), few, "team").unionByName(groups)
 
 
 def match_people(rows: DataFrame, name: str, persons: DataFrame, spread_by: str = "fid") -> DataFrame:

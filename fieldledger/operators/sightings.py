@@ -54,9 +54,10 @@ def group_surveys(sightings: DataFrame) -> DataFrame:
     grouped = sightings.groupBy("survey_key").agg(
         F.expr("min(fid) AS survey_fid"),
         F.expr("count(*) AS survey_rows"),
-        F.expr(f"any_value(struct({', '.join(present)})) AS fields"),
+        # With one aggregate per field, Spark leaves those that aren't used out of the shuffle.
+        *(F.any_value(name).alias(name) for name in present),
     )
-    return with_survey_fields(grouped.selectExpr("* EXCEPT (fields)", "fields.*"))
+    return with_survey_fields(grouped)
 
 
 def with_survey_fields(rows: DataFrame) -> DataFrame:

@@ -99,9 +99,9 @@ def import_and_export_store(
     The three tables under ``export`` can take the place of the input tables for whatever job comes next.
     Returns each exported survey with its numbers of observers, occurrences and countings.
     """
-    out = output_folder(spark, out_dir)
-    import_occurrences(spark, data_dir, out.path, run_date, on_error)
-    store = Store(out)
+    given, store = Tables(spark, data_dir), Store(output_folder(spark, out_dir), _SIGHTINGS)
+    label = given.version(OCCURRENCE_INPUTS)
+    _import_sightings(store, given, label, given.occurrence_staging, run_date, on_error, export=True)
     if not store.last_export.exists():
         tables = as_input_tables(store.read) | {"occurrence_staging": store.snapshot(STAGING).drop("id_counting")}
         store.last_export.publish(lambda attempt: attempt.write_tables(tables))
@@ -173,16 +173,21 @@ def _import_sightings(
     run_date: datetime.date,
     on_error: str = "quarantine",
     share_occurrences: bool = False,
+    export: bool = False,
 ) -> None:
     existing = Existing(tables.stored_surveys, tables.stored_occurrences)
 
     def work(batch: Batch) -> None:
         arguments = batch, staging, tables, run_date, store.read(LEDGER), on_error, existing
-        together(
+        inherited, added = together(
             batch.spark,
             lambda: adopt(batch, existing),
             lambda: import_sightings(*arguments, share_occurrences=share_occurrences),
         )
+        if export:
+            earlier = as_input_tables(inherited.get if inherited else store.read)
+            grown = {name: append_rows(earlier[name], new) for name, new in as_input_tables(added.get).items()}
+            batch.export(grown | {"occurrence_staging": added[STAGING].drop("id_counting")})
 
     store.run(label, work)
 

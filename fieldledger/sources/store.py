@@ -124,10 +124,11 @@ class Batch:
         appends = (partial(self.append, table, build) for table, build in builds.items())
         return dict(zip(builds, together(self.spark, *appends)))
 
-    def inherit(self, builds: Mapping[str, Build]) -> None:
-        """Give new tables the rows they start from. A table that an earlier batch has written is left alone."""
+    def inherit(self, builds: Mapping[str, Build]) -> dict[str, DataFrame]:
+        """Give new tables the rows they start from, and return those. A table of an earlier batch is left alone."""
         new = {table: build for table, build in builds.items() if not (self.store.root / table).exists()}
-        together(self.spark, *(partial(self._partition(table, INHERITED).write_once, new[table]) for table in new))
+        writes = (partial(self._partition(table, INHERITED).write_once, build) for table, build in new.items())
+        return dict(zip(new, together(self.spark, *writes)))
 
     def export(self, tables: Mapping[str, DataFrame]) -> None:
         """Save a folder of tables that is published with this batch, and that jobs can take as their input."""

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 
 from fieldledger.imports.deliveries import append_deliveries
 from fieldledger.imports.ledger import unseen
-from fieldledger.imports.sightings import Existing, _traced, _written_back
-from fieldledger.operators import joins, lineage, sightings, upkeep
+from fieldledger.imports.sightings import Existing, _traced, _written_back, as_input_tables
+from fieldledger.operators import joins, lineage, people, sightings, upkeep
 from fieldledger.operators.numbering import assign_ids
 from fieldledger.operators.updates import conform, update_from
-from fieldledger.plans.importing.jobs import import_custom_protocol, import_occurrences
+from fieldledger.plans.importing.jobs import import_and_export_store, import_custom_protocol, import_occurrences
 from fieldledger.schemas import OCCURRENCE_FIELDS, OCCURRENCE_STAGING
 from fieldledger.sources.folders import Folder
 from fieldledger.sources.scratch import materialize
 from fieldledger.sources.store import Batch, Store
 from fieldledger.sources.tables import Tables
+from tests import made_up
 from tests.support import assert_same_rows, rows_of
 
 
@@ -186,3 +187,53 @@ def test_the_json_of_sites_and_visits_is_not_shuffled_or_saved_with_each_row(spa
     monkeypatch.setattr(Folder, "write", lambda folder, table: saved.append(set(table.columns)) or write(folder, table))
     shuffled = [columns for columns, _ in moved(import_custom_protocol(spark, data_dir))]
     assert not any("fid" in columns and columns & {"site_data", "visit_data"} for columns in saved + shuffled)
+
+
+def test_surveys_are_numbered_without_their_names_and_notes(spark, data_dir, monkeypatch):
+    shuffled, number = [], sightings.number_surveys
+
+    def recording(surveys, after):
+        shuffled.extend([set(surveys.columns), *(columns for columns, _ in moved(surveys))])
+        return number(surveys, after)
+
+    monkeypatch.setattr(sightings, "number_surveys", recording)
+    import_and_export_store(spark, data_dir)
+    assert shuffled
+    assert not any(columns & {"names", "observers_txt"} for columns in shuffled)
+
+
+def test_sightings_by_one_or_two_people_stay_in_place_however_many_teams_there_are(spark, small_broadcasts):
+    observers = "IF(id < 1000, array(id % 10, id DIV 10 % 10 + 10, id DIV 100 + 20), array(id % 2, 1L)) AS observers"
+    rows = materialize(spark.range(0, 5_000, 1, 1).selectExpr("id AS fid", "0L AS id_digitiser", observers))
+    persons = spark.range(30).selectExpr("id AS id_role", "hex(id) AS nom_role", "'A' AS prenom_role")
+    named = people.with_team(rows, people.team_names(rows, persons))
+    assert shuffled_rows(named, "fid") == 1_000
+    result = named.collect()
+    assert sorted(row.fid for row in result) == list(range(5_000))
+    assert all(row.names == sorted({f"{person:X} A" for person in row.observers}) for row in result)
+
+
+@pytest.fixture
+def shuffled_for_export(monkeypatch):
+    """Counts the whole occurrences and surveys that a batch shuffles in order to export them."""
+    counts, export = {}, Batch.export
+
+    def recording(batch, tables):
+        counts["occurrences"] = shuffled_rows(tables["stored_occurrences"], "cd_nom")
+        counts["surveys"] = shuffled_rows(tables["stored_surveys"], "geom_local")
+        export(batch, tables)
+
+    monkeypatch.setattr(Batch, "export", recording)
+    return counts
+
+
+def assert_export_equals(store: Store) -> None:
+    exported = Tables(store.spark, store.last_export.path)
+    for name, table in as_input_tables(store.read).items():
+        assert_same_rows(rows_of(getattr(exported, name)), rows_of(table))
+
+
+def test_new_occurrences_are_exported_without_another_shuffle(spark, tables, out, as_if_large, shuffled_for_export):
+    import_and_export_store(spark, tables(occurrence_staging=[made_up.sighting(1), made_up.sighting(2)]), str(out))
+    assert shuffled_for_export["occurrences"] == 0
+    assert_export_equals(Store(Folder(spark, out)))
