@@ -86,6 +86,8 @@ def as_input_tables(read: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
         if name in (table := read(parents)).columns:
             return table
         lists = read(children).groupBy(key).agg(F.expr(f"sort_array(collect_list({element})) AS {name}"))
+        if "team" in table.columns:
+            return _with_observers(table, lists)
         return sized_join(table, lists, key).withColumn(name, F.coalesce(name, F.array()))
 
     counting = f"struct({', '.join(STORED_COUNTING)})"
@@ -96,6 +98,14 @@ def as_input_tables(read: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
     return {name: table.selectExpr(*INPUT_TABLES[name]) for name, table in tables.items()}
 
 
+def _with_observers(surveys: DataFrame, lists: DataFrame) -> DataFrame:
+    """Most new surveys have no observers but the ``team`` of their first row. Only the others need their list."""
+    sizes = shuffled_unless_small(surveys.selectExpr("id_releve", "size(team) AS n_known"))
+    longer = sized_join(lists, sizes, "id_releve", "inner").where("size(observers) > n_known").drop("n_known")
+    known = surveys.withColumnRenamed("team", "observers")
+    return update_from(known, materialize(longer), ["id_releve"], row_id="id_releve", only=F.lit(True))
+
+
 def adopt(batch: Batch, existing: Existing) -> dict[str, DataFrame] | None:
     """Copy the stored tables into a new store and return the copies. Later they must equal it as some batch left it."""
     store = batch.store
@@ -129,6 +139,7 @@ def import_sightings(
     """Import the waiting rows of staging that the ledger ``taken`` lacks, and return what the batch has written.
 
     The returned tables last only as long as the batch. Unless they are shared, occurrences list their ``countings``.
+    Surveys have the ``team`` of their first row.
     """
     store = batch.store
     waiting = unseen(staging.where(is_waiting()), taken)
@@ -167,6 +178,7 @@ def import_sightings(
     if write_staging:
         tables[STAGING] = lambda: _with_judged_rows(staging, numbered, rejects, taken)
     written = batch.append_all(tables)
+    written["surveys"] = sightings.survey_records(placed.where("fids IS NOT NULL"), team().alias("team"))
     if not share_occurrences:
         written["occurrences"] = sightings.occurrence_records(rows, F.array(sightings.counting()).alias("countings"))
     return written

@@ -103,10 +103,10 @@ def _with_survey_key(sightings: DataFrame, persons: DataFrame) -> DataFrame:
     return named.withColumn("survey_key", survey_key("array_join(names, ', ')"))
 
 
-def survey_records(surveys: DataFrame) -> DataFrame:
+def survey_records(surveys: DataFrame, *further: Column | str) -> DataFrame:
     """Numbered surveys in the store's layout, with their ``fids`` as JSON."""
     lineage = json_object(F.col("fids").alias(SURVEY_LINEAGE_KEY))
-    return surveys.withColumn("additional_fields", lineage).selectExpr(*SURVEY_COLUMNS)
+    return surveys.withColumn("additional_fields", lineage).select(*SURVEY_COLUMNS, *further)
 
 
 def survey_observers(sightings: DataFrame) -> DataFrame:

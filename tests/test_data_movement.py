@@ -12,7 +12,12 @@ from fieldledger.imports.sightings import Existing, _traced, _written_back, as_i
 from fieldledger.operators import joins, lineage, people, sightings, upkeep
 from fieldledger.operators.numbering import assign_ids
 from fieldledger.operators.updates import conform, update_from
-from fieldledger.plans.importing.jobs import import_and_export_store, import_custom_protocol, import_occurrences
+from fieldledger.plans.importing.jobs import (
+    import_and_export_store,
+    import_custom_protocol,
+    import_into_live_store,
+    import_occurrences,
+)
 from fieldledger.schemas import OCCURRENCE_FIELDS, OCCURRENCE_STAGING
 from fieldledger.sources.folders import Folder
 from fieldledger.sources.scratch import materialize
@@ -237,3 +242,14 @@ def test_new_occurrences_are_exported_without_another_shuffle(spark, tables, out
     import_and_export_store(spark, tables(occurrence_staging=[made_up.sighting(1), made_up.sighting(2)]), str(out))
     assert shuffled_for_export["occurrences"] == 0
     assert_export_equals(Store(Folder(spark, out)))
+
+
+def test_new_surveys_reach_a_live_store_without_a_shuffle(spark, tables, out, small_broadcasts, shuffled_for_export):
+    staging = [made_up.sighting(fid, place_name=str(fid), observers=[10_000]) for fid in range(1, 3_000)]
+    # Unknown people have no names, so this row joins the first survey and brings it a second observer.
+    staging.append(made_up.sighting(3_000, place_name="1", observers=[9_999]))
+    import_into_live_store(spark, tables(occurrence_staging=staging), str(out))
+    assert shuffled_for_export == {"occurrences": 0, "surveys": 0}
+    store = Store(Folder(spark, out))
+    assert (store.read("surveys").count(), store.read("survey_observers").count()) == (2_999, 3_000)
+    assert_export_equals(store)
