@@ -167,7 +167,9 @@ def import_sightings(
         accepted = clean_rows(judged).withColumn("date_import", F.col("run_date")).drop("run_date", *_TYPED.values())
         return quarantined_rows(judged), _with_ids(accepted, lists.taxa, after, share_occurrences)
 
-    (rejects, numbered), repairs = together(batch.spark, judge_and_number, lambda: find_repairs(shapes, "shape"))
+    (rejects, numbered), repairs = together(
+        batch.spark, judge_and_number, lambda: find_repairs(shapes, "shape", are_distinct=True)
+    )
     placed = _with_repaired_shapes(sightings.with_survey_fields(numbered), repairs)
     rows, records = (sightings.complete_occurrences(table.drop("fids"), lists.taxa) for table in (numbered, placed))
     tables = row_tables(rows, share_occurrences)

@@ -15,6 +15,7 @@ from fieldledger.functions.text import first_that_applies
 from fieldledger.operators.spatial.segments import (
     attach_by_shape,
     distinct_shapes,
+    each,
     grid_rows,
     nearby_cells,
     pieces,
@@ -28,6 +29,8 @@ from fieldledger.sources.scratch import materialize
 FAULTS = ("bad_coordinate", "open_ring", "too_few_points", "self_crossing", "rings_cross", "hole_outside")
 
 _POLYGON = ["shape_key", "piece_no"]
+# Up to this many edges, trying every pair in a ring is cheaper than finding the close ones through a grid.
+_FEW_EDGES = 48
 
 
 def audit_geometries(rows: DataFrame, shape: str = "geom_local") -> DataFrame:
@@ -109,11 +112,29 @@ def _ends(points: str) -> list[str]:
     return [f"{point}_{axis}" for point in points for axis in "xy"]
 
 
-def _contacts(polygons: DataFrame) -> DataFrame:
-    edges = nearby_cells(segments(polygons.selectExpr("*", "size(ring) - 1 AS n_edges")), "cell")
+def _pairs_in_ring(polygons: DataFrame) -> DataFrame:
+    """Each edge ``ab`` with every later edge ``cd`` of its ring. Needs no shuffle."""
+    edges = segments(polygons.withColumn("path", F.col("ring")))
+    pairs = edges.selectExpr("*", f"{each('edge_no + 1', 'n_edges - 1')} AS other_edge")
+    ends = [*planar.as_point("path[other_edge]", "c"), *planar.as_point("path[other_edge + 1]", "d")]
+    # A generator keeps Spark from repeating these lookups wherever a later filter names an end.
+    other = f"inline(array(struct({', '.join(ends)})))"
+    return pairs.selectExpr("*", "ring_no AS other_ring", "n_edges AS other_n_edges", other)
+
+
+def _pairs_in_cells(polygons: DataFrame) -> DataFrame:
+    """The pairs of edges ``ab`` and ``cd`` of a polygon that share a cell of its grid."""
+    edges = nearby_cells(segments(polygons), "cell")
     cell = [*_POLYGON, "ix", "iy"]
     ours = edges.select(*cell, "ring_no", "edge_no", "n_edges", *_ends("ab"))
     theirs = ours.toDF(*cell, "other_ring", "other_edge", "other_n_edges", *_ends("cd"))
+    return ours.join(theirs.hint("merge"), cell).drop("ix", "iy")
+
+
+def _contacts(polygons: DataFrame) -> DataFrame:
+    counted = polygons.selectExpr("*", "size(ring) - 1 AS n_edges")
+    is_short = F.expr(f"NOT has_holes AND n_edges <= {_FEW_EDGES}")
+    close = _pairs_in_cells(counted.where(~is_short))
 
     one_ring = "ring_no = other_ring"
     neighbours = f"{one_ring} AND other_edge - edge_no IN (1, greatest(n_edges, other_n_edges) - 1)"
@@ -121,7 +142,7 @@ def _contacts(polygons: DataFrame) -> DataFrame:
     meet = f"IF({neighbours}, {planar.run_opposite(*'abcd')}, {planar.segments_meet(*'abcd')})"
     cross = planar.segments_cross(*"abcd")
     return (
-        ours.join(theirs.hint("merge"), cell)
+        close.union(_pairs_in_ring(counted.where(is_short)).select(*close.columns))
         .where(f"(ring_no < other_ring OR {one_ring} AND edge_no < other_edge) AND {meet}")
         .selectExpr(
             "shape_key",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldledger.operators.spatial import outlines, snapping
-from fieldledger.operators.spatial.audit import find_faults, suspect_shapes, with_findings
+from fieldledger.operators.spatial.audit import find_faults, is_suspect, suspect_shapes, with_findings
 from fieldledger.operators.updates import append_rows
 from fieldledger.schemas import SHAPE
 from fieldledger.sources.scratch import materialize
@@ -20,14 +20,16 @@ cloudpickle.register_pickle_by_value(outlines)
 cloudpickle.register_pickle_by_value(snapping)
 
 
-def find_repairs(rows: DataFrame, shape: str = "geom_local") -> DataFrame:
+def find_repairs(rows: DataFrame, shape: str = "geom_local", are_distinct: bool = False) -> DataFrame:
     """``(shape_key, fault, repaired)`` for each distinct invalid shape.
 
     Open rings are closed, a polygon becomes the region its rings enclose by the even-odd rule, and what
     encloses nothing becomes a line or a point. Every result has passed the audit again. ``repaired`` is
     null exactly for a shape with a missing or non-finite coordinate, which is beyond repair.
+    Rows that come from ``distinct_shapes`` ``are_distinct``, and aren't hashed and shuffled again.
     """
-    invalid = _invalid(suspect_shapes(rows, shape))
+    suspects = rows.where(is_suspect(shape)) if are_distinct else suspect_shapes(rows, shape)
+    invalid = _invalid(suspects.select("shape_key", "shape"))
     sound, unsound = [], invalid.where("reason != 'bad_coordinate'")
     while not unsound.isEmpty():
         if len(sound) > EXACT_PASSES:

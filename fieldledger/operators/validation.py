@@ -53,12 +53,13 @@ def check_new_sightings(sightings: DataFrame, lists: Tables) -> DataFrame:
 def _checked(sightings: DataFrame, lists: Tables, further_rules: Rules) -> DataFrame:
     entries = Entries(lists, LISTED_COLUMNS)
     rules = {f"required:{name}": f"{name} IS NULL" for name in REQUIRED_COLUMNS} | RANGE_RULES
+    # Outside a CASE, Spark computes what two rules share for every row, and so searches the vocabulary for each term.
     for name in LISTED_COLUMNS:
         suspect = f"{name} IS NOT NULL"
         if name in TERM_COLUMNS:
             suspect += f" AND NOT {entries.has_type(name, TERM_COLUMNS[name])}"
-            rules[f"term_type:{name}"] = f"{suspect} AND {entries.is_listed(name)}"
-        rules[f"foreign_key:{name}"] = f"{suspect} AND NOT {entries.is_listed(name)}"
+            rules[f"term_type:{name}"] = f"CASE WHEN {suspect} THEN {entries.is_listed(name)} END"
+        rules[f"foreign_key:{name}"] = f"CASE WHEN {suspect} THEN NOT {entries.is_listed(name)} END"
     misplaced = F.expr(f"NOT geom_local.srid <=> {LOCAL_SRID}") | ~is_finite("geom_local")
     rules["domain:meta_device_entry"] = f"length(meta_device_entry) > {MAX_LABEL_LENGTH}"
     rules["domain:geom_local"] = F.isnotnull("geom_local") & misplaced

@@ -1,6 +1,7 @@
 """Jobs move keys where they can, and whole rows only where they must. All rows are made up for the tests."""
 
 import json
+import random
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -11,6 +12,7 @@ from fieldledger.imports.ledger import unseen
 from fieldledger.imports.sightings import Existing, _traced, _written_back, as_input_tables
 from fieldledger.operators import joins, lineage, people, sightings, upkeep
 from fieldledger.operators.numbering import assign_ids
+from fieldledger.operators.spatial import audit
 from fieldledger.operators.updates import conform, update_from
 from fieldledger.plans.importing.jobs import (
     import_and_export_store,
@@ -18,7 +20,7 @@ from fieldledger.plans.importing.jobs import (
     import_into_live_store,
     import_occurrences,
 )
-from fieldledger.schemas import OCCURRENCE_FIELDS, OCCURRENCE_STAGING
+from fieldledger.schemas import OCCURRENCE_FIELDS, OCCURRENCE_STAGING, SHAPE
 from fieldledger.sources.folders import Folder
 from fieldledger.sources.scratch import materialize
 from fieldledger.sources.store import Batch, Store
@@ -253,3 +255,19 @@ def test_new_surveys_reach_a_live_store_without_a_shuffle(spark, tables, out, sm
     store = Store(Folder(spark, out))
     assert (store.read("surveys").count(), store.read("survey_observers").count()) == (2_999, 3_000)
     assert_export_equals(store)
+
+
+def test_short_rings_are_audited_without_shuffling_their_edges(spark, monkeypatch):
+    draw = random.Random(0).randrange
+    paths = [[(float(draw(6)), float(draw(6))) for _ in range(1 + draw(8))] for _ in range(300)]
+    given = [(key, ("Polygon", 2154, [(2, [[*path, path[0]]])])) for key, path in enumerate(paths)]
+    shapes = materialize(spark.createDataFrame(given, f"shape_key bigint, shape {SHAPE}"))
+
+    def faults():
+        return audit.find_faults(shapes).withColumn("contacts", F.sort_array("contacts"))
+
+    in_place = faults()
+    assert shuffled_rows(in_place, "edge_no") == 0
+    assert any(row.contacts for row in in_place.collect())
+    monkeypatch.setattr(audit, "_FEW_EDGES", -1)
+    assert sorted(in_place.collect()) == sorted(faults().collect())
