@@ -26,7 +26,7 @@ from fieldledger.operators.numbering import largest_ids
 from fieldledger.operators.people import team_names, with_team
 from fieldledger.operators.spatial.audit import is_suspect
 from fieldledger.operators.spatial.repair import apply_repairs, find_repairs
-from fieldledger.operators.spatial.segments import distinct_shapes
+from fieldledger.operators.spatial.segments import common_shapes, distinct_shapes, with_shapes_aside
 from fieldledger.operators.spatial.terrain import Terrain, fill_from_terrain, needs_range
 from fieldledger.operators.synthesis import build_synthesis, new_records, surveys_of, with_valid_name
 from fieldledger.operators.updates import absent_from, append_rows, conform, update_from, update_subset, update_where
@@ -145,9 +145,10 @@ def import_sightings(
     waiting = unseen(staging.where(is_waiting()), taken)
     # One table of distinct shapes serves both the terrain and the repairs.
     shaped = waiting.where(needs_range() | is_suspect("geom_local"))
+    measures = F.bool_or(needs_range()).alias("needs_range"), F.count("*").alias("n_rows")
     shapes, ground, teams, after = together(
         batch.spark,
-        lambda: materialize(distinct_shapes(shaped, "geom_local", F.bool_or(needs_range()).alias("needs_range"))),
+        lambda: materialize(distinct_shapes(shaped, "geom_local", *measures)),
         lambda: terrain or Terrain(lists.terrain_cells),
         lambda: team_names(waiting, lists.persons),
         lambda: last_ids(store, existing),
@@ -162,10 +163,10 @@ def import_sightings(
         return keyed.drop("team", "n_unnamed").withColumns(marks)
 
     def judge_and_number() -> tuple[DataFrame, DataFrame]:
-        judged = batch.step("judged", judge)
+        judged, common = together(batch.spark, lambda: batch.step("judged", judge), lambda: common_shapes(shapes))
         refuse_bad_rows(quarantined_rows(judged).select("fid", "reasons"), on_error)
         accepted = clean_rows(judged).withColumn("date_import", F.col("run_date")).drop("run_date", *_TYPED.values())
-        return quarantined_rows(judged), _with_ids(accepted, lists.taxa, after, share_occurrences)
+        return quarantined_rows(judged), _with_ids(accepted, lists.taxa, after, share_occurrences, common)
 
     (rejects, numbered), repairs = together(
         batch.spark, judge_and_number, lambda: find_repairs(shapes, "shape", are_distinct=True)
@@ -186,10 +187,13 @@ def import_sightings(
     return written
 
 
-def _with_ids(accepted: DataFrame, taxa: DataFrame, after: dict[str, int], share_occurrences: bool) -> DataFrame:
+def _with_ids(
+    accepted: DataFrame, taxa: DataFrame, after: dict[str, int], share_occurrences: bool, common: DataFrame | None
+) -> DataFrame:
     """The rows with their ids, and one row of each survey with all its ``fids``.
 
     The numbering works on a few columns, so that whole rows are shuffled just once, for all tables of the store.
+    Even then they leave the ``common`` shapes, such as the outlines of sites, behind.
     """
     keys, shared_by = accepted.select(*_NUMBERING_FIELDS), ["content"] if share_occurrences else []
     if share_occurrences:
@@ -199,7 +203,8 @@ def _with_ids(accepted: DataFrame, taxa: DataFrame, after: dict[str, int], share
     firsts = ids.where("fid = survey_fid").groupBy("id_releve").agg(F.min("row_no").alias("row_no"))
     lineage, ids = with_fids(firsts, ids).drop("id_releve"), ids.drop("fid", *shared_by)
     unlinked = accepted.drop("id_releve", "id_occurrence", "id_counting", "survey_key")
-    return materialize(join_in_runs(unlinked, "row_no", ids, lineage).drop("row_no"))
+    linked = with_shapes_aside(unlinked, "geom_local", common, lambda rows: join_in_runs(rows, "row_no", ids, lineage))
+    return materialize(linked.drop("row_no"))
 
 
 def _with_repaired_shapes(rows: DataFrame, repairs: DataFrame) -> DataFrame:

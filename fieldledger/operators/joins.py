@@ -72,11 +72,16 @@ def shuffled_unless_small(table: DataFrame) -> DataFrame:
     return table if is_small(table) else table.hint("merge")
 
 
+def broadcast_vertices(table: DataFrame) -> int:
+    """How many decoded vertices the session's broadcast threshold allows."""
+    return max(_broadcast_limit(table), 0) // _VERTEX_BYTES
+
+
 def _has_bulky_shapes(table: DataFrame) -> bool:
     """Whether a table's shapes, once decoded, exceed the session's broadcast threshold."""
     shapes = [name for name, kind in table.dtypes if kind.startswith("struct<type:string,srid:int,pieces:")]
     vertices = table.agg(*(F.sum(vertex_count(name)) for name in shapes)).first() if shapes else ()
-    return sum(filter(None, vertices)) * _VERTEX_BYTES > max(_broadcast_limit(table), 0)
+    return sum(filter(None, vertices)) > broadcast_vertices(table)
 
 
 def fits_broadcast(table: DataFrame) -> bool:

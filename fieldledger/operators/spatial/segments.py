@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,11 +11,17 @@ from pyspark.sql import functions as F
 
 from fieldledger.functions.keys import fingerprint
 from fieldledger.functions.planar import as_point
-from fieldledger.operators.joins import attach, is_small
+from fieldledger.functions.shapes import has_vertices, vertex_count
+from fieldledger.operators.joins import attach, broadcast_vertices, is_small
 from fieldledger.operators.updates import update_subset
+from fieldledger.sources.scratch import materialize
 
 _FAR = 2**62
 
+# From this many vertices, and this many rows that share it, a shape is cheaper to broadcast than to shuffle.
+_COMMON_VERTICES = 16
+_COMMON_ROWS = 32
+
 
 class Extent(NamedTuple):
     """The columns and rows of a grid that matter, ends included. Nothing is generated outside them."""
@@ -39,6 +46,29 @@ def distinct_shapes(rows: DataFrame, shape: str, *measures: Column) -> DataFrame
     return with_shape_key(rows, shape).groupBy("shape_key").agg(F.any_value(shape).alias("shape"), *measures)
 
 
+def common_shapes(shapes: DataFrame) -> DataFrame | None:
+    """Of ``distinct_shapes`` with their ``n_rows``, the commonest long ones, as far as a broadcast allows."""
+    common = shapes.where(F.col("n_rows") >= _COMMON_ROWS).where(has_vertices("shape", _COMMON_VERTICES))
+    level, room = F.floor(F.log2("n_rows")), broadcast_vertices(shapes)
+    sizes = sorted(common.groupBy(level).agg(F.sum(vertex_count("shape"))).collect(), reverse=True)
+    fitting = [number for (number, _), total in zip(sizes, accumulate(size for _, size in sizes)) if total <= room]
+    return materialize(common.where(level >= fitting[-1]).select("shape_key", "shape")) if fitting else None
+
+
+def with_shapes_aside(
+    rows: DataFrame, shape: str, common: DataFrame | None, move: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Pass the rows through ``move``, which doesn't look at shapes, with keys in place of the ``common_shapes``."""
+    if common is None:
+        return move(rows)
+    known = F.broadcast(common.toDF("_aside_key", "_aside"))
+    key = F.when(has_vertices(shape, _COMMON_VERTICES), fingerprint(shape))
+    keyed = rows.join(known.drop("_aside"), key == F.col("_aside_key"), "left")
+    moved = move(keyed.withColumn(shape, F.when(F.isnull("_aside_key"), F.col(shape))))
+    restored = moved.join(known, "_aside_key", "left").withColumn(shape, F.coalesce(shape, "_aside"))
+    return restored.drop("_aside_key", "_aside")
+
+
 def attach_by_shape(
     rows: DataFrame, shape: str, results: DataFrame, only: Column, spread_by: str = "fid"
 ) -> DataFrame:

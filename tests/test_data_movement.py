@@ -12,13 +12,14 @@ from fieldledger.imports.ledger import unseen
 from fieldledger.imports.sightings import Existing, _traced, _written_back, as_input_tables
 from fieldledger.operators import joins, lineage, people, sightings, upkeep
 from fieldledger.operators.numbering import assign_ids
-from fieldledger.operators.spatial import audit
+from fieldledger.operators.spatial import audit, segments
 from fieldledger.operators.updates import conform, update_from
 from fieldledger.plans.importing.jobs import (
     import_and_export_store,
     import_custom_protocol,
     import_into_live_store,
     import_occurrences,
+    import_occurrences_on_sites,
 )
 from fieldledger.schemas import OCCURRENCE_FIELDS, OCCURRENCE_STAGING, SHAPE
 from fieldledger.sources.folders import Folder
@@ -271,3 +272,31 @@ def test_short_rings_are_audited_without_shuffling_their_edges(spark, monkeypatc
     assert any(row.contacts for row in in_place.collect())
     monkeypatch.setattr(audit, "_FEW_EDGES", -1)
     assert sorted(in_place.collect()) == sorted(faults().collect())
+
+
+def arch(n_vertices: int) -> dict:
+    ring = [{"x": 700_000.0 + step, "y": 6_600_000.0 + step * step / 16} for step in (*range(n_vertices - 1), 0)]
+    return {"type": "Polygon", "srid": 2154, "pieces": [{"dim": 2, "rings": [ring]}]}
+
+
+def test_the_outline_of_a_site_is_not_shuffled_with_each_sighting_on_it(spark, tables, out, monkeypatch):
+    staging = [made_up.sighting(0), *(made_up.sighting(fid, geom_local=None) for fid in range(1, 41))]
+    site = {"id_cor_dataset_site": 1, "id_dataset": staging[0]["id_dataset"], "id_area": 1, "geom": arch(30)}
+    carried = []
+
+    def recording(rows, *arguments):
+        carried.extend(row.fid for row in rows.where("geom_local IS NOT NULL").select("fid").collect())
+        return joins.join_in_runs(rows, *arguments)
+
+    monkeypatch.setattr("fieldledger.imports.sightings.join_in_runs", recording)
+    import_occurrences_on_sites(spark, tables(occurrence_staging=staging, dataset_sites=[site]), str(out))
+    assert carried == [0]
+    written = Store(Folder(spark, out)).snapshot("staging").where("date_import IS NOT NULL")
+    wanted = [{"fid": row["fid"], "geom_local": row["geom_local"] or site["geom"]} for row in staging]
+    assert_same_rows(rows_of(written.select("fid", "geom_local")), wanted)
+
+
+def test_the_commonest_long_shapes_are_set_aside_as_far_as_a_broadcast_allows(spark, small_broadcasts):
+    given = [(1, arch(60), 5_000), (2, arch(61), 500), (3, arch(62), 50), (4, arch(5), 9_000)]
+    shapes = spark.createDataFrame(given, f"shape_key bigint, shape {SHAPE}, n_rows bigint")
+    assert sorted(row.shape_key for row in segments.common_shapes(shapes).collect()) == [1, 2]
